@@ -64,8 +64,8 @@ class NearestSites:
 
         def measure(candidate: Column) -> Column:
             metres = geo.arc_length(_length([candidate[axis] - F.col(axis) for axis in _AXES]))
-            # To the micrometre, so that floating-point noise does not decide a tie.
-            return F.struct((F.rint(metres * 1e6) / 1e6).alias("distance_m"), candidate["site"])
+            # Compared in whole micrometres, so that floating-point noise does not decide a tie.
+            return F.struct(F.rint(metres * 1e6), candidate["site"], metres.alias("distance_m"))
 
         nearest = with_computed(located, _nearest=F.array_min(F.transform("_candidates", measure)))
         found = F.when(F.col("_nearest.distance_m") <= self._radius_m, F.col("_nearest"))
