@@ -8,6 +8,7 @@ from typing import get_args
 
 from civitally.catalog import Job, all_jobs
 from civitally.session import create_session
+from civitally.sources import filesystem
 from civitally.sources.exports import export_csv, export_json, export_parquet
 from civitally.sources.scratch import clear_scratch
 from civitally.streaming.runner import StreamSettings
@@ -19,7 +20,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("data_dir", help="the folder that holds the inputs")
-    shared.add_argument("--save-result", metavar="PATH", help="write the whole result there")
+    shared.add_argument("--save-result", metavar="PATH", help="a new folder for the whole result")
     shared.add_argument("--result-format", choices=_EXPORTS, default="parquet")
     shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     shared.add_argument("--print-schema", action="store_true", help="print the result's columns")
@@ -38,12 +39,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, deliver its result and remove the scratch tables it made."""
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("civitally").setLevel(logging.INFO)
 
     job: Job = arguments.job
     spark = create_session(f"civitally {job.__name__}")
+    if arguments.save_result and filesystem.exists(spark, arguments.save_result):
+        parser.error(f"{arguments.save_result} exists already")
     result = job(spark, arguments.data_dir, **_chosen_options(arguments, job))
     if arguments.save_result:
         result = _EXPORTS[arguments.result_format](result, arguments.save_result)

@@ -33,5 +33,5 @@ def z_order(lat: Column, lon: Column, bits: int = 24) -> Column:
         # Binary digits read in base four get a zero bit between each pair.
         return F.conv(F.bin(F.floor(share * (2**bits - 1))), 4, 10).cast("bigint")
 
-    interleaved = 2 * spaced_bits((lat + 90) / 360) + spaced_bits((lon + 180) / 360)
+    interleaved = 2 * spaced_bits((lat + 90) / 180) + spaced_bits((lon + 180) / 360)
     return F.when(is_position(lat, lon), interleaved)

@@ -16,10 +16,13 @@ def parse_object(text: Column, data_type: str) -> Column:
     A field of the wrong type is null and leaves the other fields intact.
     """
     # from_json ignores whatever follows the first value, and recovers from some syntax errors.
-    # Inside an array, ahead of one more element, either shows in the array's length.
-    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
-    elements = F.from_json(enclosed, f"array<{data_type}>", _STANDARD_JSON)
-    return F.when(F.json_array_length(enclosed) == 2, F.get(elements, 0))
+    # Only one sound value makes an array of one element, and of two when another is put after it.
+    alone = F.concat(F.lit("["), text, F.lit("]"))
+    followed = F.concat(F.lit("["), text, F.lit(",null]"))
+    elements = F.from_json(alone, f"array<{data_type}>", _STANDARD_JSON)
+    # Text without a closing bracket cannot end the array early, which spares it the second count.
+    is_alone = ~text.contains("]") | (F.json_array_length(alone) == 1)
+    return F.when((F.json_array_length(followed) == 2) & is_alone, F.get(elements, 0))
 
 
 def json_type(value: Column) -> Column:

@@ -20,6 +20,8 @@ IMPORTANCE_SCHEMA = "model string, feature string, importance double, depth int,
 _ELASTIC_NET = {"maxIter": 100, "regParam": 0.1, "elasticNetParam": 0.8}
 _TREE = {"maxDepth": 5, "maxBins": 32, "seed": SEED}
 
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 
 @dataclass(frozen=True)
 class Model:
@@ -81,10 +83,18 @@ class Recipe:
         """A new estimator with the recipe's settings."""
         return self.algorithm(**self.settings)
 
+    def training_input(self, examples: DataFrame, scaling: PipelineModel) -> DataFrame:
+        """The scaled training rows, as the estimator needs them."""
+        rows = scaling.transform(training_rows(examples))
+        # A tree keeps both classes only if they are declared. The logistic regression always does,
+        # and with the declaration it would take labels that are all 0 for labels that are all 1.
+        declared = self.algorithm is DecisionTreeClassifier
+        return rows.withMetadata("label", _TWO_CLASSES) if declared else rows
+
     def fit(self, examples: DataFrame) -> Model:
         """Fit the scaling and the model on the training rows."""
         scaling = self.task.fit_scaling(examples)
-        fitted = self.estimator().fit(scaling.transform(training_rows(examples)))
+        fitted = self.estimator().fit(self.training_input(examples, scaling))
         return Model(self.name, self.task, PipelineModel([*scaling.stages, fitted]))
 
     def is_saved(self, spark: SparkSession, folder: str) -> bool:

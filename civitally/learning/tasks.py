@@ -11,9 +11,6 @@ from civitally.functions.text import is_finite
 from civitally.learning.split import side_by_last_digit, training_rows
 from civitally.operators.rows import all_of
 
-# Declaring the classes spares MLlib a pass, and keeps both when only one occurs.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class Task:
@@ -39,11 +36,10 @@ class Task:
 
     def examples(self, rows: DataFrame) -> DataFrame:
         """The complete rows as the key, ``side``, ``label`` and the features."""
-        metadata = _TWO_CLASSES if self.is_classification else {}
         return rows.filter(self.is_complete()).select(
             self.key,
             side_by_last_digit(F.col(self.key)),
-            F.col(self.target).cast("double").alias("label", metadata=metadata),
+            F.col(self.target).cast("double").alias("label"),
             *self.features,
         )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from civitally.learning.metrics import classification_metrics
 from civitally.learning.models import CHURN_LOGISTIC, CHURN_TREE, Model, Recipe
-from civitally.learning.split import fold_of, held_out_rows, training_rows
+from civitally.learning.split import fold_of, held_out_rows
 from civitally.session import cached
 from civitally.sources.tables import from_rows
 
@@ -46,7 +46,7 @@ class Search:
         # One scaling serves all folds without a leak: trees are indifferent to scale, and the
         # logistic regression standardises again by the rows it is given.
         scaling = task.fit_scaling(examples)
-        training = scaling.transform(training_rows(examples))
+        training = self.recipe.training_input(examples, scaling)
         fold = fold_of(training[task.key], FOLDS).alias("fold")
         with cached(training.select("features", "label", fold)) as folds:
             validated = validator.fit(folds)

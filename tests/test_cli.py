@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from civitally import cli
@@ -26,6 +28,14 @@ def test_job_parameters_become_options(spark, folder, output, capsys):
     assert "days_over: long" in printed and "north" in printed
 
 
+def test_result_is_not_saved_over_an_existing_folder(folder, capsys):
+    folder.add_text_file("pm10_lines", "a.txt", "north,2024-01-01,60\n")
+    with pytest.raises(SystemExit):
+        cli.main(["pm10_days_over_limit", folder.path, "--save-result", folder.path])
+    assert "exists already" in capsys.readouterr().err
+    assert Path(folder.path, "pm10_lines", "a.txt").exists()
+
+
 def test_streams_take_source_output_and_checkpoint_locations(spark, folder, output, tmp_path):
     folder.add_text_file("inbox", "a.txt", "north,2024-01-01,60\n")
     checkpoints = tmp_path / "progress"

@@ -71,6 +71,7 @@ def test_json_objects_are_recognised_as_by_the_json_module(spark):
     generator = random.Random(1)
     intact = '{"a":"xy","q":[1,{"z":null}],"m":{"c":12,"v":3.5},"t":"zz"}'
     texts = ["", "[]", "[{}]", "null", "{}", "{} x", "{}{}", "{},{}", "{'a':1}", '{"a":1,"a":2}']
+    texts += ["{}]", "{},null]", "{},{}]x"]
     for _ in range(20_000):
         damaged = intact
         for _ in range(generator.randint(1, 3)):

@@ -110,7 +110,8 @@ def test_classification_metrics_follow_their_definitions(spark, as_if_large):
     metrics = classification_metrics(scored).first()
     assert metrics.auc == pytest.approx(exact_models.auc(labels, scores))
     names = ["accuracy", "weightedPrecision", "weightedRecall", "f1"]
-    expected = [MulticlassClassificationEvaluator(metricName=name).evaluate(scored) for name in names]
+    evaluators = [MulticlassClassificationEvaluator(metricName=name) for name in names]
+    expected = [evaluator.evaluate(scored.drop("probability")) for evaluator in evaluators]
     assert list(metrics[-4:]) == pytest.approx(expected)
 
 
@@ -144,11 +145,12 @@ def test_features_without_spread_in_training_become_zero(spark, folder, training
 
 
 @pytest.mark.parametrize("recipe", [CHURN_LOGISTIC, CHURN_TREE], ids=lambda recipe: recipe.name)
-def test_training_rows_of_one_class(spark, folder, recipe):
-    folder.add("churn_customers", [(n, 20 + n, 1_000, 1, 1, 1, 1, 0) for n in range(10)])
+@pytest.mark.parametrize("label", [0, 1])
+def test_training_rows_of_one_class(spark, folder, recipe, label):
+    folder.add("churn_customers", [(n, 20 + n, 1_000, 1, 1, 1, 1, label) for n in range(10)])
     customers = read_table(spark, folder.path, CHURN.table)
     scored = recipe.fit(CHURN.examples(customers)).score(customers)
-    assert set(rows(scored.select("probability", "prediction"))) == {(0.0, 0)}
+    assert set(rows(scored.select("probability", "prediction"))) == {(label, label)}
 
 
 def test_training_run_saves_models_and_reports(spark, tiny_data, output):
