@@ -16,12 +16,12 @@ def classification_metrics(scored: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == 1).alias("positives"),
         F.count_if(F.col("label") == 0).alias("negatives"),
     )
-    ranked = with_running_total(histogram, [], "probability", "negatives", "negatives_so_far")
+    ranked = with_running_total(histogram, [], "probability", "negatives")
 
     def counted(rows: str, predicted: int) -> Column:
         return F.coalesce(F.sum(F.when(F.col("prediction") == predicted, F.col(rows))), F.lit(0))
 
-    outranked = F.col("negatives_so_far") - F.col("negatives") / 2
+    outranked = F.col("running") - F.col("negatives") / 2
     counts = ranked.agg(
         counted("positives", 1).alias("tp"),
         counted("negatives", 1).alias("fp"),

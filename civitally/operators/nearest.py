@@ -1,7 +1,6 @@
 """Exact nearest-site lookup within a radius, for batches and streams of positions."""
 
 import math
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,15 +61,20 @@ class NearestSites:
             located = located.withColumn("_candidates", F.coalesce("_listed", "_candidates"))
             located = located.drop("_listed")
 
-        def measure(candidate: Column) -> Column:
-            metres = geo.arc_length(_length([candidate[axis] - F.col(axis) for axis in _AXES]))
-            # Compared in whole micrometres, so that floating-point noise does not decide a tie.
-            return F.struct(F.rint(metres * 1e6), candidate["site"], metres.alias("distance_m"))
+        def chord(place: Column) -> Column:
+            return _length([place[axis] - F.col(axis) for axis in _AXES])
 
-        nearest = with_computed(located, _nearest=F.array_min(F.transform("_candidates", measure)))
-        found = F.when(F.col("_nearest.distance_m") <= self._radius_m, F.col("_nearest"))
-        return nearest.select(
-            *points.columns, found["site"].alias("site"), found["distance_m"].alias("distance_m")
+        def by_distance(place: Column) -> Column:
+            # Compared in whole micrometres, so that floating-point noise does not decide a tie.
+            return F.struct(F.rint(chord(place) * 1e6), place.alias("place"))
+
+        nearest = F.array_min(F.transform("_candidates", by_distance))["place"]
+        metres = geo.arc_length(chord(F.col("_nearest")))
+        in_reach = metres <= self._radius_m
+        return with_computed(located, _nearest=nearest).select(
+            *points.columns,
+            F.when(in_reach, F.col("_nearest.site")).alias("site"),
+            F.when(in_reach, metres).alias("distance_m"),
         )
 
     def _add_level(self, edge: float, candidates: DataFrame) -> None:
@@ -79,20 +83,16 @@ class NearestSites:
 
     def _spread(self, candidates: DataFrame, edge: float, scale: int, steps: range) -> DataFrame:
         """Copy each site to the cells ``scale * cell + step`` that are in reach on the surface."""
-        offsets = F.explode(F.lit([list(offset) for offset in product(steps, repeat=3)]))
-        moved = {name: F.col(name) * scale + F.col("_step")[i] for i, name in enumerate(_CELL)}
+        for name in _CELL:
+            cells = F.sequence(F.col(name) * scale + steps[0], F.col(name) * scale + steps[-1])
+            candidates = candidates.withColumn(name, F.explode(cells))
         centre = _centre(edge)
         gaps = [
             F.greatest(F.abs(F.col(axis) - middle) - edge / 2, F.lit(0.0))
             for axis, middle in zip(_AXES, centre)
         ]
         on_surface = F.abs(_length(centre) - geo.EARTH_RADIUS_M) <= edge * math.sqrt(3) / 2
-        return (
-            candidates.withColumn("_step", offsets)
-            .withColumns(moved)
-            .drop("_step")
-            .filter(on_surface & (_length(gaps) <= self._radius_m))
-        )
+        return candidates.filter(on_surface & (_length(gaps) <= self._radius_m))
 
 
 def _crowded_cells(candidates: DataFrame, edge: float, capacity: int) -> DataFrame:
@@ -124,7 +124,7 @@ def _can_beat_rival(edge: float) -> Column:
 def _with_axes(df: DataFrame) -> DataFrame:
     lat, lon = F.col("lat"), F.col("lon")
     axes = [F.when(geo.is_position(lat, lon), axis) for axis in geo.cartesian(lat, lon)]
-    return df.withColumns(dict(zip(_AXES, axes)))
+    return with_computed(df, **dict(zip(_AXES, axes)))
 
 
 def _cell_of(edge: float) -> dict[str, Column]:
@@ -136,4 +136,4 @@ def _centre(edge: float) -> list[Column]:
 
 
 def _length(vector: list[Column]) -> Column:
-    return F.sqrt(sum(part * part for part in vector))
+    return F.sqrt(sum(part**2 for part in vector))

@@ -2,7 +2,7 @@
 
 A window function sorts each group in a single task. These operators cut the sorted order into
 slices of equal size instead, which may end in the middle of a group, work within each slice, and
-add what the earlier slices contribute. That correction has at most one row per slice.
+add what the other slices contribute. That correction has at most two rows per slice.
 """
 
 from itertools import accumulate
@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civitally.operators.joins import fits_broadcast
 from civitally.sources.scratch import checkpoint, materialize
 
 # monotonically_increasing_id keeps the partition number above the lower 33 bits.
@@ -63,18 +64,34 @@ def with_descending_rank(
     return ranked.select(*df.columns, (F.col("_rank") + F.coalesce(ahead, F.lit(0))).alias(name))
 
 
-def with_running_total(
-    df: DataFrame, group: list[str], order: str, amount: str, name: str
-) -> DataFrame:
-    """Add the sum of ``amount`` up to and including each row; ``order`` is unique in a group."""
+def with_running_total(df: DataFrame, group: list[str], order: str, amount: str) -> DataFrame:
+    """Add the sum of ``amount`` up to and including each row, ``running``, and its group's ``total``.
+
+    ``order`` is unique within a group.
+    """
     sliced = materialize(_sliced(df, [*group, order]))
-    totals = sliced.groupBy("_slice", *group).agg(F.sum(amount).alias("_total"))
-    slices = Window.partitionBy(*group).orderBy("_slice")
-    within = F.sum(amount).over(Window.partitionBy("_slice", *group).orderBy(order))
+    slices, own = Window.partitionBy(*group), Window.partitionBy("_slice", *group)
     carried = _with_carry(
-        sliced, totals, group, total=F.sum("_total").over(slices) - F.col("_total")
+        sliced,
+        sliced.groupBy("_slice", *group).agg(F.sum(amount).alias("_sum")),
+        group,
+        before=F.sum("_sum").over(slices.orderBy("_slice")) - F.col("_sum"),
+        elsewhere=F.sum("_sum").over(slices) - F.col("_sum"),
+    )
+    return carried.select(
+        *df.columns,
+        (F.sum(amount).over(own.orderBy(order)) + F.zeroifnull("_carry.before")).alias("running"),
+        (F.sum(amount).over(own) + F.zeroifnull("_carry.elsewhere")).alias("total"),
     )
-    return carried.select(*df.columns, (within + F.coalesce("_carry.total", F.lit(0))).alias(name))
+
+
+def with_next_value(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the next higher value of a column without repeats; null for the highest."""
+    if fits_broadcast(df):
+        return df.withColumn(name, F.lead(column).over(Window.orderBy(column)))
+    numbered = with_position(df, [column], "_position")
+    successors = numbered.select(F.col("_position") - 1, column).toDF("_position", name)
+    return numbered.join(successors, "_position", "left").drop("_position")
 
 
 def _sliced(df: DataFrame, order: list[Column | str]) -> DataFrame:
@@ -84,12 +101,12 @@ def _sliced(df: DataFrame, order: list[Column | str]) -> DataFrame:
 def _with_carry(
     df: DataFrame, per_slice: DataFrame, group: list[str], **carried: Column
 ) -> DataFrame:
-    """Attach ``_carry`` to the rows of groups that began in an earlier slice.
+    """Attach ``_carry`` to the rows of groups that reach into another slice.
 
-    Only the first group of a slice can have, which bounds what is broadcast.
+    Only the first and the last group of a slice can, which bounds what is broadcast.
     """
     place = F.struct("_slice", *group)
-    continued = F.row_number().over(Window.partitionBy(*group).orderBy("_slice")) > 1
+    continued = F.count("*").over(Window.partitionBy(*group)) > 1
     carry = F.struct(*[column.alias(name) for name, column in carried.items()])
     carries = per_slice.select(
         place.alias("_place"), F.when(continued, carry).alias("_carry")

@@ -34,7 +34,7 @@ def shortest_paths(
     numbered = with_position(edges, ["locality", "source", "target"], "position")
     size = max(1, min(block_edges, math.ceil(numbered.count() / MIN_BLOCKS)))
     block = F.floor((F.col("position") - 1) / size).alias("block")
-    blocks = numbered.select(block, "source", "target", "penalty", "cost")
+    blocks = materialize(numbered.select(block, "source", "target", "penalty", "cost"))
     entries = materialize(blocks.select("block", F.col("source").alias("node")).distinct())
 
     labels = origins.select(
@@ -48,10 +48,12 @@ def shortest_paths(
     while True:
         crossing = F.col("block") != F.col("found_in")
         seeds = materialize(labels.filter("improved").join(entries, "node").filter(crossing))
-        if seeds.isEmpty():
+        active = [row.block for row in seeds.select("block").distinct().collect()]
+        if not active:
             return labels.select("node", "penalty", "cost", "previous")
+        # The edges are stored in block order, so the scan skips the files of idle blocks.
         reached = (
-            blocks.join(seeds.select("block").distinct(), "block", "left_semi")
+            blocks.filter(F.col("block").isin(active))
             .groupBy("block")
             .cogroup(seeds.groupBy("block"))
             .applyInPandas(_block_search(), _LABELS)

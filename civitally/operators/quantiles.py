@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitally.operators.joins import lookup
 from civitally.operators.ordering import with_running_total
 
 
@@ -14,13 +13,12 @@ def exact_quantile(counts: DataFrame, group: list[str], value: str, share: float
     ``percentile`` holds all of a group's values in one task's memory; here they stay spread out and
     only the two around the wanted position are picked.
     """
-    running = with_running_total(counts, group, value, "count", "through")
-    totals = running.groupBy(*group).agg(F.sum("count").alias("total"))
+    counted = with_running_total(counts, group, value, "count")
     position = share * (F.col("total") - 1)
 
     def value_at(place: Column) -> Column:
-        return F.min(F.when(F.col("through") > place, F.col(value)))
+        return F.min(F.when(F.col("running") > place, F.col(value)))
 
     below, above = value_at(F.floor(position)), value_at(F.ceil(position))
     quantile = below + (position - F.floor(position)) * (above - below)
-    return lookup(running, totals, group).groupBy(*group, "total").agg(quantile.alias("quantile"))
+    return counted.groupBy(*group, "total").agg(quantile.alias("quantile"))

@@ -56,7 +56,9 @@ def power_iteration(matrix: DataFrame, vector: DataFrame, steps: int) -> DataFra
     Only the direction matters along the way, so vectors are rescaled now and then by a power of
     two, which is exact, and divided by their length once at the end.
     """
-    cells = materialize(matrix.groupBy("i", "j").agg(F.sum("val").alias("val")).filter("val != 0"))
+    # Stored in row order, a row's terms add up before the shuffle; a long row spans several files.
+    by_row = matrix.repartitionByRange("i", "j").groupBy("i", "j").agg(F.sum("val").alias("val"))
+    cells = materialize(by_row.filter(F.col("val") != 0).sortWithinPartitions("i", "j"))
     smallest, largest = _exponent_range(cells, "val")
     bits_per_product = largest - smallest + _SUM_GROWTH_BITS
     chained = max(1, min(_MAX_CHAINED_PRODUCTS, _EXPONENT_ROOM // bits_per_product))

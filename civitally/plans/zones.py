@@ -83,7 +83,8 @@ def zone_congestion_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_congestion_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the zones by congestion within every window."""
-    ranked = congestion.rank_zones(City(spark, data_dir).indexed_windows(), ["window_start"])
+    city = City(spark, data_dir)
+    ranked = congestion.rank_zones(city.indexed_windows(), city.intersections, ["window_start"])
     return ranked.select("window_start", "zone_id", "congestion_index", "zone_rank")
 
 

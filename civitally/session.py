@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,7 +36,10 @@ def map_concurrently(
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Wrapped once per item: threads must not share one copy of the job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 

@@ -21,6 +21,14 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's own entries; none if it does not exist."""
+    filesystem, path = resolve(spark, folder)
+    if not filesystem.exists(path):
+        return []
+    return [entry.getPath().getName() for entry in filesystem.listStatus(path)]
+
+
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Store one line of text, replacing the previous one."""
     filesystem, path = resolve(spark, location)

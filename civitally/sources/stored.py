@@ -1,12 +1,12 @@
 """Partitioned Parquet tables that jobs keep up to date."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from civitally.functions import utc
 from civitally.session import map_concurrently
@@ -19,23 +19,30 @@ class Layout:
     """A table's partition column and how a row's value for it is found."""
 
     name: str
-    data_type: DataType
+    data_type: str
     value: Column
 
 
 def by_day(time: Column | str) -> Layout:
     """One folder per UTC day, so that date ranges and retention touch only their own days."""
-    return Layout("day", DateType(), utc.day(time))
+    return Layout("day", "date", utc.day(time))
+
+
+def by_hour(time: Column | str, whole_days: Collection[str] = ()) -> Layout:
+    """One folder per UTC hour, such as ``2025-03-10T08``, but only one for each of ``whole_days``."""
+    day = utc.day(time).cast("string")
+    hour = F.format_string("%sT%02d", day, utc.hour_of_day(time))
+    return Layout("period", "string", F.when(day.isin(sorted(whole_days)), day).otherwise(hour))
 
 
 def by_hash(key: str, buckets: int = 8) -> Layout:
     """A fixed number of folders, for state that has no date. A folder may hold many files."""
-    return Layout("bucket", IntegerType(), F.pmod(F.hash(key), F.lit(buckets)))
+    return Layout("bucket", "int", F.pmod(F.hash(key), F.lit(buckets)))
 
 
 def in_one_folder() -> Layout:
     """For a table that is always read and changed as a whole."""
-    return Layout("bucket", IntegerType(), F.lit(0))
+    return Layout("bucket", "int", F.lit(0))
 
 
 @dataclass(frozen=True)
@@ -56,25 +63,29 @@ class StoredTable:
         """Whether a first write has gone through."""
         return filesystem.exists(self.spark, self._pending_note)
 
-    def read(self, partitions: Column | None = None) -> DataFrame:
-        """The stored rows, optionally under a condition on the partition column."""
+    def partitions(self) -> set[str]:
+        """The values of the partition column that have a folder, as text."""
+        entries = (name.partition("=") for name in filesystem.names_in(self.spark, self.path))
+        return {value for column, _, value in entries if column == self.layout.name}
+
+    def read(self) -> DataFrame:
+        """The stored rows."""
         if not filesystem.exists(self.spark, self.path):
             return self._no_rows()
-        rows = self._scan(self.path)
-        return (rows if partitions is None else rows.filter(partitions)).select(*self.schema.names)
+        return self._scan(self.path).select(*self.schema.names)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into."""
-        return self.read(F.col(self.layout.name).isin(self._partitions_of(rows)))
+        """The stored rows of the partitions that ``rows`` fall into; no other files are listed."""
+        return self._read_partitions(self.partitions() & _distinct(rows, self.layout.value))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole contents; the old ones stay readable while they are computed."""
         stale = set()
         if self.exists():
             rows = scratch.materialize(rows)
-            stale = self._partitions_of(self.read()) - self._partitions_of(rows)
+            stale = _distinct(self.read(), self.layout.value) - _distinct(rows, self.layout.value)
         self.replace_partitions(rows)
-        map_concurrently(self.spark, self._empty_partition, stale)
+        self._leave_without_rows(stale)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole contents of their partitions; leave the others as they are."""
@@ -108,18 +119,18 @@ class StoredTable:
         stays behind as a partition without rows.
         """
         self.recover()
-        day = F.col(self.layout.name)
+        last_day = cutoff.date().isoformat()
         affected = (
-            self.read(day <= cutoff.date())
-            .groupBy(self.layout.value.alias("day"))
+            self._read_partitions([day for day in self.partitions() if day <= last_day])
+            .groupBy(self.layout.value.cast("string").alias("day"))
             .agg(F.count("*").alias("entries"), F.count_if(time < cutoff).alias("expired"))
             .filter(F.col("expired") > 0)
             .collect()
         )
         emptied = [row.day for row in affected if row.expired == row.entries]
         if len(emptied) < len(affected):
-            self._rewrite(self.read(day == cutoff.date()).filter(time >= cutoff))
-        map_concurrently(self.spark, self._empty_partition, emptied)
+            self._rewrite(self._read_partitions([last_day]).filter(time >= cutoff))
+        self._leave_without_rows(emptied)
         return sum(row.expired for row in affected)
 
     def recover(self) -> None:
@@ -132,8 +143,14 @@ class StoredTable:
     def _pending_note(self) -> str:
         return f"{self.path}/_pending"
 
-    def _partitions_of(self, rows: DataFrame) -> set:
-        return {row[0] for row in rows.select(self.layout.value).distinct().collect()}
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.layout.name}={partition}"
+
+    def _read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        if not partitions:
+            return self._no_rows()
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._folder, sorted(partitions)))
 
     def _change(self, rows: DataFrame, contents: Callable[[DataFrame], DataFrame]) -> None:
         if self.exists():
@@ -155,8 +172,14 @@ class StoredTable:
         )
         filesystem.write_note(self.spark, self._pending_note, "")
 
-    def _empty_partition(self, value: object) -> None:
-        self._no_rows().write.parquet(f"{self.path}/{self.layout.name}={value}", mode="overwrite")
+    def _leave_without_rows(self, partitions: Collection[str]) -> None:
+        # A dynamic overwrite reaches only the partitions that get rows.
+        nothing = self._no_rows()
+
+        def overwrite(partition: str) -> None:
+            nothing.write.parquet(self._folder(partition), mode="overwrite")
+
+        map_concurrently(self.spark, overwrite, partitions)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
@@ -164,8 +187,49 @@ class StoredTable:
         return placed.hint("rebalance", self.layout.name)
 
     def _scan(self, folder: str) -> DataFrame:
-        partition = StructField(self.layout.name, self.layout.data_type)
-        return self.spark.read.schema(StructType([*self.schema, partition])).parquet(folder)
+        partition = StructType.fromDDL(f"{self.layout.name} {self.layout.data_type}")
+        return self.spark.read.schema(StructType([*self.schema, *partition])).parquet(folder)
 
     def _no_rows(self) -> DataFrame:
         return empty_table(self.spark, self.schema)
+
+
+@dataclass(frozen=True)
+class WindowTable:
+    """Time windows that a stream keeps updating, laid out by the hour of their ``time`` column.
+
+    A micro-batch therefore rewrites only the hours that are still open. Past days that arrive all
+    at once, in a backfill, get one folder each.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    time: str
+
+    def read(self) -> DataFrame:
+        """The stored windows."""
+        return self._table(whole_days=()).read()
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """At least the stored windows of the hours that ``rows`` fall into."""
+        whole_days = [period for period in self._stored_periods() if "T" not in period]
+        return self._table(whole_days).read_beside(rows)
+
+    def upsert(self, rows: DataFrame, key: list[str]) -> None:
+        """Insert ``rows``, one per key, in place of the stored windows with the same key."""
+        periods, days = self._stored_periods(), _distinct(rows, utc.day(self.time))
+        begun = {period.partition("T")[0] for period in periods}
+        backfilled = days - begun - {max(days, default=None)}
+        self._table((days & periods) | backfilled).upsert(rows, key)
+
+    def _stored_periods(self) -> set[str]:
+        return self._table(whole_days=()).partitions()
+
+    def _table(self, whole_days: Collection[str]) -> StoredTable:
+        return StoredTable(self.spark, self.path, self.schema, by_hour(self.time, whole_days))
+
+
+def _distinct(rows: DataFrame, partition: Column) -> set[str]:
+    """The partition values of ``rows`` as text: one per folder, however many rows there are."""
+    return {row[0] for row in rows.select(partition.cast("string")).distinct().collect()}

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from civitally.sources import broker, filesystem, lines
 from civitally.sources.scratch import materialize, output_folder, scratch_scope
-from civitally.sources.stored import Layout, StoredTable
+from civitally.sources.stored import Layout, StoredTable, WindowTable
 from civitally.sources.tables import SCHEMAS, table_path
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -126,6 +126,12 @@ class StreamRun:
         self.on_change(name, rows, lambda changed: table.upsert(changed, key))
         return table
 
+    def upsert_windows(self, name: str, rows: DataFrame, key: list[str]) -> WindowTable:
+        """Like ``upsert`` for time windows; the last column of ``key`` is their start."""
+        table = WindowTable(self._spark, f"{self.folder}/{name}", rows.schema, key[-1])
+        self.on_change(name, rows, lambda changed: table.upsert(changed, key))
+        return table
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         checkpoints = self._settings.checkpoint_dir or f"{self.folder}/_checkpoints"
         seconds = self._settings.trigger_seconds

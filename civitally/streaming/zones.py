@@ -25,7 +25,7 @@ def zone_window_stats_stream(
     """Keep five-minute zone statistics current, open windows included; set late readings aside."""
     with StreamRun(spark, data_dir, output_dir, settings) as run:
         windows = _live_windows(run, City(spark, data_dir)).select(*WINDOW_COLUMNS)
-        table = run.upsert("live_zone_windows", windows, WINDOW_KEY, by_day("window_start"))
+        table = run.upsert_windows("live_zone_windows", windows, WINDOW_KEY)
         late = usable_readings(run.read_table("sensor_readings")).filter(~is_on_time())
         run.append("late_readings", late, in_one_folder())
     return table.read()

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civitally.operators.joins import fits_broadcast
 from civitally.operators.ordering import with_descending_rank
 from civitally.traffic.windows import STATISTICS, WINDOW_KEY, latest_windows
-from civitally.traffic.zones import free_flow_speeds
+from civitally.traffic.zones import free_flow_speeds, sensor_zones
 
 # Stop-and-go traffic, in km/h: a low mean speed together with widely varying speeds.
 CONGESTED_BELOW_SPEED = 20
@@ -53,10 +54,17 @@ def rankable(indexed: DataFrame) -> DataFrame:
     return indexed.filter(F.isnotnull("congestion_index")).select(*WINDOW_KEY, index)
 
 
-def rank_zones(indexed: DataFrame, within: list[str]) -> DataFrame:
-    """Add ``zone_rank``, 1 for the most congested; equal indexes share a rank."""
+def rank_zones(indexed: DataFrame, intersections: DataFrame, within: list[str]) -> DataFrame:
+    """Add ``zone_rank``, 1 for the most congested; equal indexes share a rank.
+
+    A group has at most one row per registered zone, so it is sliced only if the register is large.
+    """
+    zones = rankable(indexed)
+    if fits_broadcast(sensor_zones(intersections)):
+        worst_first = Window.partitionBy(*within).orderBy(F.desc("congestion_index"))
+        return zones.withColumn("zone_rank", F.rank().over(worst_first))
     ranked = with_descending_rank(
-        rankable(indexed), within, "congestion_index", spread_by="zone_id", name="zone_rank"
+        zones, within, "congestion_index", spread_by="zone_id", name="zone_rank"
     )
     return ranked.withColumn("zone_rank", F.col("zone_rank").cast("int"))
 

@@ -45,9 +45,9 @@ def test_positions_follow_the_order_without_gaps(skewed, any_size):
 
 
 def test_running_total_carries_across_slices(skewed, as_if_large):
-    expected = F.sum("id").over(Window.partitionBy("grp").orderBy("id"))
-    running = with_running_total(skewed, ["grp"], "id", "id", "total")
-    assert_same_rows(running, skewed.withColumn("total", expected))
+    group = Window.partitionBy("grp")
+    expected = skewed.select("*", F.sum("id").over(group.orderBy("id")), F.sum("id").over(group))
+    assert_same_rows(with_running_total(skewed, ["grp"], "id", "id"), expected)
 
 
 def test_ordering_of_no_rows(skewed):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from civitally.sources import broker, scratch
 from civitally.sources.exports import export_csv, export_json
 from civitally.sources.lines import read_lines
-from civitally.sources.stored import StoredTable, by_day
+from civitally.sources.stored import StoredTable, WindowTable, by_day
 from civitally.sources.tables import from_rows
 from tests.support import assert_same_rows, at, configured, files_under, rows
 
@@ -74,6 +74,19 @@ def test_upsert_rewrites_only_the_touched_day(table, make, output):
     assert files_under(f"{output}/day=2025-03-11") == untouched
 
 
+def test_live_windows_rewrite_only_their_hour(spark, make, output):
+    windows = WindowTable(spark, output, make().schema, "ts")
+    morning, noon = at(days=1, hours=8), at(days=1, hours=12)
+    windows.upsert(make((1, at(), 10), (2, at(hours=5), 20), (3, morning, 30)), ["id"])
+    untouched = files_under(f"{output}/period=2025-03-11T08")
+    windows.upsert(make((1, at(), 11), (4, noon, 40), (5, at(days=2), 50)), ["id"])
+    windows.upsert(make((4, noon, 41)), ["id"])
+    assert dict(rows(windows.read().drop("ts"))) == {1: 11, 2: 20, 3: 30, 4: 41, 5: 50}
+    assert files_under(f"{output}/period=2025-03-11T08") == untouched
+    beside = windows.read_beside(make((0, at(), 0), (0, noon, 0)))
+    assert sorted(row.id for row in beside.collect()) == [1, 2, 4]
+
+
 def test_overwrite_leaves_no_rows_in_other_partitions(table, make):
     table.overwrite(make((9, at(), 90)))
     assert rows(table.read()) == [(9, at(), 90)]
