@@ -11,13 +11,15 @@ from civitally.functions import text
 from civitally.functions.json_values import json_type, parse_object
 from civitally.operators.ordering import with_position
 from civitally.operators.rows import with_computed
+from civitally.operators.sizing import spread
 
 
 def infer_csv_columns(lines: DataFrame) -> DataFrame:
     """``column_name``, ``ordinal`` and ``data_type`` under the first file's first line."""
-    header = F.lit(lines.orderBy("file_name", "line_order").limit(1).agg(F.max("line")).first()[0])
+    line = F.col("line")
+    header = F.lit(lines.orderBy("file_name", "line_order").limit(1).agg(F.max(line)).first()[0])
     names = text.split_csv(header.cast("string"))
-    records = with_computed(lines.filter(F.col("line") != header), fields=text.split_csv(F.col("line")))
+    records = with_computed(spread(lines.filter(line != header)), fields=text.split_csv(line))
     fields = records.filter(F.size("fields") == F.size(names)).select(F.posexplode("fields"))
     value = F.col("value")
     value_type = (
@@ -41,12 +43,13 @@ def infer_json_columns(lines: DataFrame) -> DataFrame:
     """``column_name``, ``ordinal`` and ``data_type`` of every top-level key, in name order."""
     line = F.col("line")
     objects = with_computed(
-        lines,
+        spread(lines),
         body=parse_object(line, "map<string, variant>"),
         # A variant holds an integer beyond 64 bits like a fraction; only its text can tell.
         spelled=F.when(line.rlike("[0-9]{19}"), parse_object(line, "map<string, string>")),
     )
-    entries = with_computed(objects.select(F.explode("body"), "spelled"), kind=json_type(F.col("value")))
+    entries = objects.select(F.explode("body"), "spelled")
+    entries = with_computed(entries, kind=json_type(F.col("value")))
     whole = text.matches(F.try_element_at("spelled", "key"), text.INTEGER)
     value_type = F.when((F.col("kind") == "number") & whole, "integer").otherwise(F.col("kind"))
     values = entries.select(F.col("key").alias("column_name"), value_type.alias("value_type"))

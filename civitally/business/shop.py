@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.operators.ordering import with_position
+from civitally.operators.ordering import sorted_evenly, with_position
 
 # Labels as the shop writes them: electronics; completed; small, medium and large.
 ELECTRONICS = "Elettronica"
@@ -13,6 +13,18 @@ SMALL, MEDIUM, LARGE = "Piccolo", "Medio", "Grande"
 LOW_PRICE = 100.0
 MEDIUM_ORDER_RANGE = (100, 300)
 
+# The customers whose completed orders add up to more than the average customer's, in Spark SQL.
+BEST_CUSTOMERS = f"""
+WITH customers AS (
+    SELECT cliente, count(*) AS num_ordini, sum(importo) AS importo_totale
+    FROM ordini
+    WHERE stato = '{COMPLETED}' AND cliente IS NOT NULL
+    GROUP BY cliente
+)
+SELECT * FROM customers
+WHERE importo_totale > (SELECT avg(importo_totale) FROM customers)
+ORDER BY importo_totale DESC, cliente"""
+
 
 def category_statistics(products: DataFrame) -> DataFrame:
     """Product count, mean price and total stock of each category."""
@@ -35,7 +47,7 @@ def above_average_price(products: DataFrame) -> DataFrame:
     """The products that cost more than the catalogue's mean price, dearest first."""
     mean_price = products.agg(F.avg("prezzo")).scalar()
     dear = products.filter(F.col("prezzo") > mean_price)
-    return dear.select("prodotto", "categoria", "prezzo").orderBy(F.desc("prezzo"))
+    return sorted_evenly(dear.select("prodotto", "categoria", "prezzo"), F.desc("prezzo"))
 
 
 def by_price(products: DataFrame) -> DataFrame:

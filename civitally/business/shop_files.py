@@ -1,7 +1,8 @@
 """Parsing the shop's export folder: products as CSV with a header, orders as JSON lines.
 
 Column names are those of the export: ``prodotto`` (product), ``categoria``, ``prezzo`` (price),
-``quantita`` (stock), ``cliente`` (customer), ``ordine_id``, ``importo`` (amount), ``stato`` (status).
+``quantita`` (stock), ``cliente`` (customer), ``ordine_id``, ``importo`` (amount) and ``stato``
+(status).
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from civitally.functions import text
 from civitally.functions.json_values import json_type, parse_object
 from civitally.operators.rows import all_of, with_computed
+from civitally.operators.sizing import spread
 
 PRODUCT_SCHEMA = {
     "id": "bigint",
@@ -22,12 +24,6 @@ ORDER_SCHEMA = {"cliente": "string", "importo": "double", "ordine_id": "bigint",
 
 LOADED, HEADER, BLANK, REJECTED = "loaded", "header", "blank", "rejected"
 
-_ACCEPTED_JSON_TYPES = {
-    "string": ["null", "string"],
-    "bigint": ["null", "integer"],
-    "double": ["null", "integer", "number"],
-}
-
 
 def csv_lines(lines: DataFrame) -> DataFrame:
     """The lines of the product files."""
@@ -41,31 +37,35 @@ def json_lines(lines: DataFrame) -> DataFrame:
 
 def parse_products(lines: DataFrame) -> DataFrame:
     """Every line of the product files with its typed fields and its ``outcome``."""
-    split = with_computed(csv_lines(lines), fields=text.split_csv(F.col("line")))
-    given = {name: text.csv_value(F.get("fields", i)) for i, name in enumerate(PRODUCT_SCHEMA)}
-    typed = with_computed(
-        split, **{name: text.to_type(given[name], kind) for name, kind in PRODUCT_SCHEMA.items()}
-    )
-    converted = all_of(F.isnotnull(name) | given[name].isNull() for name in PRODUCT_SCHEMA)
+    given = {name: f"{name}_text" for name in PRODUCT_SCHEMA}
+    texts = {name: text.csv_value(F.get("fields", i)) for i, name in enumerate(given.values())}
+    values = {name: text.to_type(F.col(given[name]), kind) for name, kind in PRODUCT_SCHEMA.items()}
+    split = with_computed(spread(csv_lines(lines)), fields=text.split_csv(F.col("line")))
+    unquoted = with_computed(split, width=F.size("fields"), **texts)
+    converted = all_of(F.isnotnull(name) | F.isnull(given[name]) for name in PRODUCT_SCHEMA)
     outcome = (
-        F.when((F.size("fields") == len(PRODUCT_SCHEMA)) & converted, LOADED)
+        F.when((F.col("width") == len(PRODUCT_SCHEMA)) & converted, LOADED)
         .when(F.col("line") == ",".join(PRODUCT_SCHEMA), HEADER)
         .when(F.col("line") != "", REJECTED)
         .otherwise(BLANK)
     )
+    typed = with_computed(unquoted, **values)
     return typed.select("file_name", "line", outcome.alias("outcome"), *PRODUCT_SCHEMA)
 
 
 def parse_orders(lines: DataFrame) -> DataFrame:
     """Every line of the order files with its typed fields and its ``outcome``."""
-    untyped = ", ".join(f"{name} variant" for name in ORDER_SCHEMA)
-    parsed = with_computed(json_lines(lines), body=parse_object(F.col("line"), f"struct<{untyped}>"))
-    body = F.col("body")
-    well_typed = all_of(
-        json_type(body[name]).isin(_ACCEPTED_JSON_TYPES[kind]) for name, kind in ORDER_SCHEMA.items()
+    texts = [name for name, kind in ORDER_SCHEMA.items() if kind == "string"]
+    declared = ORDER_SCHEMA | dict.fromkeys(texts, "variant")
+    schema = ", ".join(f"{name} {kind}" for name, kind in declared.items())
+    parsed = with_computed(
+        spread(json_lines(lines)),
+        body=parse_object(F.col("line"), f"struct<{schema}>", well_typed=True),
     )
+    body = F.col("body")
+    are_texts = all_of(json_type(body[name]).isin("null", "string") for name in texts)
     outcome = (
-        F.when(body.isNotNull() & well_typed, LOADED)
+        F.when(body.isNotNull() & are_texts, LOADED)
         .when(F.col("line") != "", REJECTED)
         .otherwise(BLANK)
     )

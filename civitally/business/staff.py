@@ -7,7 +7,7 @@ Column names are those of the source system: ``nome`` and ``cognome`` (first and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitally.operators.ordering import with_descending_rank, with_position
+from civitally.operators.ordering import sorted_evenly, with_descending_rank, with_position
 
 HIGH_SALARY = 2800.0
 HIGH_JUNIOR_SALARY = 2600.0
@@ -50,15 +50,13 @@ def young_high_earners(
 ) -> DataFrame:
     """The employees under an age who earn more than a bound, best paid first."""
     chosen = employees.filter((F.col("eta") < below_age) & _earns_more_than(above))
-    return chosen.select("nome", "cognome", "eta", "stipendio").orderBy(F.desc("stipendio"))
+    return sorted_evenly(chosen.select("nome", "cognome", "eta", "stipendio"), F.desc("stipendio"))
 
 
 def salary_ranks(employees: DataFrame) -> DataFrame:
     """Each employee's rank by salary in the department; ties share a rank and gaps follow."""
     listed = employees.select("employee_id", "nome", "dipartimento", "stipendio")
-    return with_descending_rank(
-        listed, ["dipartimento"], "stipendio", spread_by="employee_id", name="rank_stipendio"
-    )
+    return with_descending_rank(listed, ["dipartimento"], "stipendio", "rank_stipendio")
 
 
 def by_salary(employees: DataFrame) -> DataFrame:

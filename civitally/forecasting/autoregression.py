@@ -28,7 +28,8 @@ def fit_autoregression(features: DataFrame, cut: datetime) -> dict[str, Column]:
 
 
 def _changes() -> list[Column]:
-    return [F.col(later) - F.col(earlier) for later, earlier in pairwise(["congestion_index", *LAGS])]
+    levels = map(F.col, ["congestion_index", *LAGS])
+    return [later - earlier for later, earlier in pairwise(levels)]
 
 
 def _moments(horizon: int, cut: datetime) -> Column:

@@ -4,41 +4,66 @@ A ``string`` field of ``from_json`` takes any JSON value as text. Declare a fiel
 where its JSON type matters, and read it with the functions here.
 """
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+# Spark's names for the scalar types of a variant, and the JSON types that they stand for.
+_JSON_TYPES = {
+    "VOID": "null",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "BIGINT": "integer",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+}
 
 
-def parse_object(text: Column, data_type: str) -> Column:
+def parse_object(text: Column, data_type: str, well_typed: bool = False) -> Column:
     """``text`` as a struct or map; null unless it is exactly one JSON object.
 
-    A field of the wrong type is null and leaves the other fields intact.
+    A field of the wrong type is null and leaves the other fields intact, unless the object has to
+    be ``well_typed``.
     """
-    # from_json ignores whatever follows the first value, and recovers from some syntax errors.
-    # Only one sound value makes an array of one element, and of two when another is put after it.
-    alone = F.concat(F.lit("["), text, F.lit("]"))
-    followed = F.concat(F.lit("["), text, F.lit(",null]"))
-    elements = F.from_json(alone, f"array<{data_type}>", _STANDARD_JSON)
-    # Text without a closing bracket cannot end the array early, which spares it the second count.
-    is_alone = ~text.contains("]") | (F.json_array_length(alone) == 1)
-    return F.when((F.json_array_length(followed) == 2) & is_alone, F.get(elements, 0))
+
+    def only_value(parsed: Column) -> Column:
+        flawless = parsed["fault"].isNull()
+        # Text without a closing bracket cannot have ended the array early. Other text, and text
+        # with a fault that may be one of syntax, is read again to be sure.
+        plainly_alone = flawless & ~text.contains("]") & (F.size(parsed["values"]) == 1)
+        alone = plainly_alone | _is_one_value(text)
+        return F.when(flawless & alone if well_typed else alone, F.get(parsed["values"], 0))
+
+    # from_json ignores whatever follows the first value, but not inside an array.
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit("]}"))
+    parsed = F.from_json(wrapped, f"values array<{data_type}>, fault string", _STANDARD_JSON)
+    # As the argument of a lambda, the text is parsed once however often the result is used.
+    return F.transform(F.array(parsed), only_value)[0]
 
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: null, string, boolean, integer (64 bits), number or nested."""
-    name = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(name == "STRING", "string")
-        .when(name == "BIGINT", "integer")
-        .when(name.isin("DECIMAL", "DOUBLE"), "number")
-        .when(name == "BOOLEAN", "boolean")
-        .otherwise("nested")
-    )
+    name = F.coalesce(F.substring_index(F.schema_of_variant(value), "(", 1), F.lit("VOID"))
+    types = F.create_map(*map(F.lit, chain(*_JSON_TYPES.items())))
+    return F.coalesce(F.try_element_at(types, name), F.lit("nested"))
 
 
 def identifier(value: Column) -> Column:
     """A variant's text if it is a non-empty JSON string, else null."""
-    text = value.try_cast("string")
-    return F.when((F.schema_of_variant(value) == "STRING") & (text != ""), text)
+    # Every JSON value can be cast to text, but only a string to bytes.
+    return F.nullif(value.try_cast("binary").cast("string"), F.lit(""))
+
+
+def _is_one_value(text: Column) -> Column:
+    """Only one sound value makes an array of one element, and of two with another put after it."""
+
+    def elements(closing: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(closing)))
+
+    return (elements(",null]") == 2) & (elements("]") == 1)

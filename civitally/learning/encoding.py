@@ -1,7 +1,7 @@
 """Index and one-hot encoding of a categorical column with any number of categories.
 
-``StringIndexer`` keeps all categories in one process's memory. Here the numbering is a table, built
-by a distributed sort and applied by a join.
+``StringIndexer`` and ``OneHotEncoder`` keep all categories in one process's memory. Here the
+numbering is a table, built by a distributed sort and applied by a join.
 """
 
 from pyspark.ml.linalg import VectorUDT
@@ -17,23 +17,32 @@ _ONE_HOT_JSON = '{"vector": {"type": 0, "size": %s, "indices": [%s], "values": [
 
 
 def fit_numbering(rows: DataFrame, column: str) -> DataFrame:
-    """Each non-null value's ``category_index``: from 0 by descending frequency, then by value."""
+    """Each value's ``category_index``, ``vector_size`` and ``one_hot`` vector.
+
+    Values are numbered from 0 by descending frequency, then by value. Null always comes last.
+    """
     frequencies = rows.filter(F.isnotnull(column)).groupBy(column).count()
-    ranked = with_position(frequencies, [F.desc("count"), column], "position")
-    return ranked.select(column, (F.col("position") - 1).cast("int").alias("category_index"))
+    null_value = rows.sparkSession.range(1).select(F.lit(0).alias("count"))
+    values = frequencies.unionByName(null_value, allowMissingColumns=True)
+    ranked = with_position(values, [F.desc("count"), column], "position")
+    index, size = (F.col("position") - 1).cast("int"), F.lit(ranked.count())
+    return ranked.select(
+        column,
+        index.alias("category_index"),
+        size.alias("vector_size"),
+        _one_hot(index, size).alias("one_hot"),
+    )
 
 
 def encode(rows: DataFrame, numbering: DataFrame, column: str) -> DataFrame:
-    """Add ``category_index``, ``vector_size`` and ``one_hot``; null and unseen values come last."""
-    categories = numbering.count()
-    return (
-        lookup(rows, numbering, [column])
-        .select(
-            *rows.columns,
-            F.coalesce("category_index", F.lit(categories)).alias("category_index"),
-            F.lit(categories + 1).alias("vector_size"),
-        )
-        .withColumn("one_hot", _one_hot(F.col("category_index"), F.col("vector_size")))
+    """Add the columns of the numbering; a value that it has not seen is encoded like null."""
+    size = F.lit(numbering.count())
+    unseen = {"category_index": size - 1, "vector_size": size, "one_hot": _one_hot(size - 1, size)}
+    # Inside a struct, null joins like any other value.
+    value = F.struct(column).alias("_value")
+    encoded = lookup(rows.select("*", value), numbering.select(value, *unseen), ["_value"])
+    return encoded.select(
+        *rows.columns, *[F.coalesce(name, other).alias(name) for name, other in unseen.items()]
     )
 
 

@@ -60,7 +60,7 @@ def error_measures(error: Column) -> list[Column]:
 
 
 def regression_metrics(scored: DataFrame) -> DataFrame:
-    """One row with ``test_rows``, ``rmse``, ``mae`` and ``r2`` of ``prediction`` against ``label``."""
+    """The ``test_rows``, ``rmse``, ``mae`` and ``r2`` of ``prediction`` against ``label``."""
     error = F.col("prediction") - F.col("label")
     r2 = 1 - F.try_divide(F.avg(error * error), F.var_pop("label"))
     return scored.agg(F.count("*").alias("test_rows"), *error_measures(error), r2.alias("r2"))

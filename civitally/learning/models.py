@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from civitally.learning.split import SEED, training_rows
 from civitally.learning.tasks import CHURN, HOUSES, Task
+from civitally.operators.sizing import spread
 from civitally.sources import filesystem
 
 COEFFICIENT_SCHEMA = "model string, term string, coefficient double"
@@ -36,18 +37,17 @@ class Model:
 
         ``rows`` may be a stream and needs no label. Where a feature is missing, both are null.
         """
-        usable = self.task.has_features()
-        filled = [F.when(usable, F.col(name)).otherwise(0).alias(name) for name in self.task.features]
-        scored = self.pipeline.transform(
-            rows.select(F.struct("*").alias("given"), usable.alias("usable"), *filled)
-        )
+        given, usable = F.col("given"), F.col("usable")
+        marked = rows.select(F.struct("*").alias("given"), self.task.has_features().alias("usable"))
+        filled = {name: F.when(usable, given[name]).otherwise(0) for name in self.task.features}
+        scored = self.pipeline.transform(marked.withColumns(filled))
         outputs = {"prediction": F.col("prediction")}
         if self.task.is_classification:
             outputs = {
                 "probability": vector_to_array(F.col("probability"))[1],
                 "prediction": F.col("prediction").cast("int"),
             }
-        known = [F.when(F.col("usable"), value).alias(name) for name, value in outputs.items()]
+        known = [F.when(usable, value).alias(name) for name, value in outputs.items()]
         return scored.select("given.*", *known)
 
     def save(self, folder: str) -> None:
@@ -85,7 +85,7 @@ class Recipe:
 
     def training_input(self, examples: DataFrame, scaling: PipelineModel) -> DataFrame:
         """The scaled training rows, as the estimator needs them."""
-        rows = scaling.transform(training_rows(examples))
+        rows = scaling.transform(spread(training_rows(examples)))
         # A tree keeps both classes only if they are declared. The logistic regression always does,
         # and with the declaration it would take labels that are all 0 for labels that are all 1.
         declared = self.algorithm is DecisionTreeClassifier

@@ -73,7 +73,14 @@ HOUSES = Task(
     name="houses",
     table="house_listings",
     key="house_id",
-    features=("mq", "num_stanze", "num_bagni", "anno_costruzione", "ha_garage", "distanza_centro_km"),
+    features=(
+        "mq",
+        "num_stanze",
+        "num_bagni",
+        "anno_costruzione",
+        "ha_garage",
+        "distanza_centro_km",
+    ),
     target="prezzo",
     is_classification=False,
 )

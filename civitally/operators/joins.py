@@ -1,8 +1,9 @@
 """Joining a large table to a lookup table that may or may not be small."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civitally.operators.sizing import fits_broadcast
 from civitally.sources.scratch import materialize
 
 ROWS_PER_SHARD = 200_000
@@ -15,20 +16,6 @@ _SHARD = "_shard"
 _SHARDS = "_shards"
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's broadcast limit, going by the size of its files.
-
-    That estimate does not see rows multiply: ``materialize`` a frame that explodes its input.
-    """
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= broadcast_limit(df.sparkSession)
-
-
 class HotKeySplit:
     """Spreads the rows of the heaviest join keys over several shards.
 
@@ -49,7 +36,7 @@ class HotKeySplit:
         self.join_key = [*key, _SHARD]
         self.facts = _pick_shard(self._with_shard_count(facts))
 
-    def spread(self, dimension: DataFrame) -> DataFrame:
+    def replicate(self, dimension: DataFrame) -> DataFrame:
         """``dimension`` with a copy of each row for every shard of its key."""
         return _every_shard(self._with_shard_count(dimension))
 
@@ -74,7 +61,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: list[str], how: str = "l
         copies = _every_shard(dimension.withColumn(_SHARDS, shards))
     else:
         split = HotKeySplit(facts, key)
-        sharded, copies = split.facts, split.spread(dimension)
+        sharded, copies = split.facts, split.replicate(dimension)
     return sharded.join(copies, [*key, _SHARD], how).drop(_SHARD)
 
 

@@ -23,9 +23,9 @@ class NearestSites:
     """A grid of cubes that lists, for each cube, the sites that can be nearest to a point in it.
 
     Looking a position up is an equi-join on its cube and a minimum over one short list: positions
-    are never multiplied or regrouped. Where sites crowd, cubes are cut into smaller ones and lose
-    the sites that are provably not nearest anywhere in them, so the lists stay short and the
-    answer exact.
+    are never multiplied or regrouped. A list leaves out the sites that are provably not nearest
+    anywhere in its cube, and where sites crowd, cubes are cut into smaller ones. So the lists stay
+    short and the answer exact.
     """
 
     def __init__(self, sites: DataFrame, radius_m: float, cell_capacity: int = CELL_CAPACITY):
@@ -33,24 +33,25 @@ class NearestSites:
         self._radius_m = radius_m
         self._levels: list[tuple[float, DataFrame]] = []
 
-        edge = radius_m
+        edge = radius_m / 2
         places = (
             _with_axes(sites.groupBy("lat", "lon").agg(F.min("site").alias("site")))
             .dropna(subset=_AXES)
-            .select("site", *_AXES)
             .withColumns(_cell_of(edge))
+            .select(F.struct("site", *_AXES).alias("_place"), *_CELL)
         )
-        candidates = self._spread(places, edge, scale=1, steps=range(-1, 2))
+        candidates = self._in_reach(places, edge, scale=1, steps=range(-2, 3))
         while edge > _SMALLEST_EDGE_M:
             crowded = materialize(_crowded_cells(candidates, edge, cell_capacity))
             if crowded.isEmpty():
                 break
             marked = lookup(candidates, crowded, _CELL)
             self._add_level(edge, marked.filter(F.col("_rival").isNull()))
-            contenders = marked.filter(F.col("_rival").isNotNull() & _can_beat_rival(edge))
+            contenders = marked.filter(_can_beat_rival(F.col("_place"), edge))
             edge /= _CUTS
-            finer = self._spread(contenders, edge, scale=_CUTS, steps=range(_CUTS))
-            candidates = materialize(finer.filter(_can_beat_rival(edge)).drop("_rival"))
+            finer = self._in_reach(contenders, edge, scale=_CUTS, steps=range(_CUTS))
+            candidates = finer.filter(_can_beat_rival(F.col("_place"), edge))
+            candidates = materialize(candidates.drop("_rival"))
         self._add_level(edge, candidates)
 
     def attach(self, points: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ class NearestSites:
             located = located.drop("_listed")
 
         def chord(place: Column) -> Column:
-            return _length([place[axis] - F.col(axis) for axis in _AXES])
+            return F.sqrt(_squared_length([place[axis] - F.col(axis) for axis in _AXES]))
 
         def by_distance(place: Column) -> Column:
             # Compared in whole micrometres, so that floating-point noise does not decide a tie.
@@ -78,47 +79,43 @@ class NearestSites:
         )
 
     def _add_level(self, edge: float, candidates: DataFrame) -> None:
-        listed = F.collect_list(F.struct("site", *_AXES)).alias("_listed")
-        self._levels.append((edge, materialize(candidates.groupBy(*_CELL).agg(listed))))
+        """``candidates`` has no cell over capacity, unless cells cannot get any smaller."""
+        cells = candidates.groupBy(*_CELL).agg(F.collect_list("_place").alias("_all"), _rival(edge))
+        listed = F.filter("_all", lambda place: _can_beat_rival(place, edge))
+        self._levels.append((edge, materialize(cells.select(*_CELL, listed.alias("_listed")))))
 
-    def _spread(self, candidates: DataFrame, edge: float, scale: int, steps: range) -> DataFrame:
+    def _in_reach(self, candidates: DataFrame, edge: float, scale: int, steps: range) -> DataFrame:
         """Copy each site to the cells ``scale * cell + step`` that are in reach on the surface."""
         for name in _CELL:
             cells = F.sequence(F.col(name) * scale + steps[0], F.col(name) * scale + steps[-1])
             candidates = candidates.withColumn(name, F.explode(cells))
-        centre = _centre(edge)
-        gaps = [
-            F.greatest(F.abs(F.col(axis) - middle) - edge / 2, F.lit(0.0))
-            for axis, middle in zip(_AXES, centre)
-        ]
-        on_surface = F.abs(_length(centre) - geo.EARTH_RADIUS_M) <= edge * math.sqrt(3) / 2
-        return candidates.filter(on_surface & (_length(gaps) <= self._radius_m))
+        offsets = _from_centre(F.col("_place"), edge)
+        gaps = [F.greatest(F.abs(offset) - edge / 2, F.lit(0.0)) for offset in offsets]
+        altitude = F.sqrt(_squared_length(_centre(edge))) - geo.EARTH_RADIUS_M
+        on_surface = F.abs(altitude) <= edge * math.sqrt(3) / 2
+        return candidates.filter(on_surface & (_squared_length(gaps) <= self._radius_m**2))
 
 
 def _crowded_cells(candidates: DataFrame, edge: float, capacity: int) -> DataFrame:
-    """The cells over capacity, each with ``_rival``, the site nearest to its centre."""
-    to_centre = _length([F.col(axis) - middle for axis, middle in zip(_AXES, _centre(edge))])
-    return (
-        candidates.groupBy(*_CELL)
-        .agg(F.count("*").alias("sites"), F.min_by(F.struct(*_AXES), to_centre).alias("_rival"))
-        .filter(F.col("sites") > capacity)
-        .drop("sites")
-    )
+    """The cells over capacity, each with its ``_rival``."""
+    cells = candidates.groupBy(*_CELL).agg(F.count("*").alias("sites"), _rival(edge))
+    return cells.filter(F.col("sites") > capacity).drop("sites")
 
 
-def _can_beat_rival(edge: float) -> Column:
-    """Whether the site is as near as the rival in the corner of the cell that favours it most."""
-    site = [F.col(axis) for axis in _AXES]
-    rival = [F.col("_rival")[axis] for axis in _AXES]
-    corner = [
-        middle + F.signum(own - other) * edge / 2
-        for middle, own, other in zip(_centre(edge), site, rival)
-    ]
+def _rival(edge: float) -> Column:
+    """The aggregate ``_rival``: the site nearest to a cell's centre."""
+    return F.min_by("_place", _squared_length(_from_centre(F.col("_place"), edge))).alias("_rival")
 
-    def from_corner(place: list[Column]) -> Column:
-        return _length([a - b for a, b in zip(place, corner)])
 
-    return from_corner(site) <= from_corner(rival) + 1e-6
+def _can_beat_rival(place: Column, edge: float) -> Column:
+    """Whether the site is as near as the rival, to a micrometre, somewhere in the cell.
+
+    The difference of their squared distances is linear in the position, so it is least in a corner.
+    """
+    rival = F.col("_rival")
+    own, other = (_squared_length(_from_centre(each, edge)) for each in (place, rival))
+    gain_in_best_corner = edge * sum(F.abs(place[axis] - rival[axis]) for axis in _AXES)
+    return own - other - gain_in_best_corner <= 2e-6 * (F.sqrt(own) + edge)
 
 
 def _with_axes(df: DataFrame) -> DataFrame:
@@ -135,5 +132,10 @@ def _centre(edge: float) -> list[Column]:
     return [(F.col(name) + 0.5) * edge for name in _CELL]
 
 
-def _length(vector: list[Column]) -> Column:
-    return F.sqrt(sum(part**2 for part in vector))
+def _from_centre(place: Column, edge: float) -> list[Column]:
+    return [place[axis] - middle for axis, middle in zip(_AXES, _centre(edge))]
+
+
+def _squared_length(vector: list[Column]) -> Column:
+    x, y, z = vector
+    return x * x + y * y + z * z

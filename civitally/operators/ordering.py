@@ -10,17 +10,28 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civitally.operators.joins import fits_broadcast
+from civitally.operators.joins import lookup
+from civitally.operators.sizing import fits_broadcast
 from civitally.sources.scratch import checkpoint, materialize
 
 # monotonically_increasing_id keeps the partition number above the lower 33 bits.
 _IDS_PER_PARTITION = 2**33
 
 
+def sorted_evenly(df: DataFrame, *order: Column | str) -> DataFrame:
+    """``orderBy``, except that a huge tie is shared by several tasks rather than given to one."""
+    return _with_origin(df).orderBy(*order, "_origin").drop("_origin")
+
+
 def with_position(df: DataFrame, order: list[Column | str], name: str) -> DataFrame:
-    """Sort ``df`` and put each row's place in that order, from 1, into a first column."""
+    """Sort ``df`` and put each row's place in that order, from 1, into a first column.
+
+    ``df`` is read twice, first to find the bounds of the slices.
+    """
     sliced = checkpoint(
-        df.repartitionByRange(*order)
+        _with_origin(df)
+        .repartitionByRange(*order, "_origin")
+        .drop("_origin")
         .sortWithinPartitions(*order)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_place", F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1)
@@ -31,57 +42,46 @@ def with_position(df: DataFrame, order: list[Column | str], name: str) -> DataFr
     return sliced.select(position.alias(name), *df.columns)
 
 
-def with_descending_rank(
-    df: DataFrame, group: list[str], value: str, spread_by: str, name: str
-) -> DataFrame:
+def with_descending_rank(df: DataFrame, group: list[str], value: str, name: str) -> DataFrame:
     """Add ``RANK()`` by descending ``value``, nulls last, within ``group``.
 
-    ``spread_by`` names a column that tells rows apart, so that even one huge tie can be sliced.
+    Only the distinct values are sorted, with their counts, and the rows then look their rank up.
+    Even one huge tie is therefore a single row of the sort. ``df`` is read more than once.
     """
-    by_value = Window.partitionBy("_slice", *group).orderBy(F.desc(value))
-    ranked = materialize(
-        _sliced(df, [*group, F.desc(value), spread_by]).withColumns(
-            {"_rank": F.rank().over(by_value), "_row": F.row_number().over(by_value)}
-        )
-    )
-    last_rows = ranked.groupBy("_slice", *group).agg(
-        F.max("_row").alias("_rows"),
-        (F.max("_row") - F.max("_rank") + 1).alias("_tied"),
-        F.max_by(value, "_row").alias("_value"),
-    )
-    slices = Window.partitionBy(*group).orderBy("_slice")
-    same_tie = Window.partitionBy(*group, "_value").orderBy("_slice")
-    ranked = _with_carry(
-        ranked,
-        last_rows.withColumn("_tied", F.sum("_tied").over(same_tie)),
-        group,
-        rows=F.sum("_rows").over(slices) - F.col("_rows"),
-        value=F.lag("_value").over(slices),
-        tied=F.lag("_tied").over(slices),
-    )
-    continues_tie = F.col(value).eqNullSafe(F.col("_carry.value"))
-    ahead = F.col("_carry.rows") - F.when(continues_tie, F.col("_carry.tied")).otherwise(0)
-    return ranked.select(*df.columns, (F.col("_rank") + F.coalesce(ahead, F.lit(0))).alias(name))
+    # Structs are equal even where their fields are null.
+    tie = F.struct(*group, value).alias("_tie")
+    counted = with_running_total(df.groupBy(*group, value).count(), group, value, "count")
+    ranks = materialize(counted.select(tie, (F.col("total") - F.col("running") + 1).alias(name)))
+    return lookup(df.select("*", tie), ranks, ["_tie"]).drop("_tie")
 
 
 def with_running_total(df: DataFrame, group: list[str], order: str, amount: str) -> DataFrame:
-    """Add the sum of ``amount`` up to and including each row, ``running``, and its group's ``total``.
+    """Add ``running``, the sum of ``amount`` up to and including a row, and its group's ``total``.
 
     ``order`` is unique within a group.
     """
-    sliced = materialize(_sliced(df, [*group, order]))
+    sliced = materialize(
+        df.repartitionByRange(*group, order).withColumn("_slice", F.spark_partition_id())
+    )
+    part = F.struct("_slice", *group)
     slices, own = Window.partitionBy(*group), Window.partitionBy("_slice", *group)
-    carried = _with_carry(
-        sliced,
-        sliced.groupBy("_slice", *group).agg(F.sum(amount).alias("_sum")),
-        group,
-        before=F.sum("_sum").over(slices.orderBy("_slice")) - F.col("_sum"),
-        elsewhere=F.sum("_sum").over(slices) - F.col("_sum"),
+    # Only the first and the last group of a slice can reach into another slice, which bounds what
+    # is broadcast.
+    carries = (
+        sliced.groupBy("_slice", *group)
+        .agg(F.sum(amount).alias("_sum"))
+        .select(
+            part.alias("_part"),
+            F.count("*").over(slices).alias("_slices"),
+            (F.sum("_sum").over(slices.orderBy("_slice")) - F.col("_sum")).alias("_before"),
+            (F.sum("_sum").over(slices) - F.col("_sum")).alias("_elsewhere"),
+        )
+        .filter(F.col("_slices") > 1)
     )
-    return carried.select(
+    return sliced.join(F.broadcast(carries), part == F.col("_part"), "left").select(
         *df.columns,
-        (F.sum(amount).over(own.orderBy(order)) + F.zeroifnull("_carry.before")).alias("running"),
-        (F.sum(amount).over(own) + F.zeroifnull("_carry.elsewhere")).alias("total"),
+        (F.sum(amount).over(own.orderBy(order)) + F.zeroifnull("_before")).alias("running"),
+        (F.sum(amount).over(own) + F.zeroifnull("_elsewhere")).alias("total"),
     )
 
 
@@ -94,21 +94,6 @@ def with_next_value(df: DataFrame, column: str, name: str) -> DataFrame:
     return numbered.join(successors, "_position", "left").drop("_position")
 
 
-def _sliced(df: DataFrame, order: list[Column | str]) -> DataFrame:
-    return df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-
-
-def _with_carry(
-    df: DataFrame, per_slice: DataFrame, group: list[str], **carried: Column
-) -> DataFrame:
-    """Attach ``_carry`` to the rows of groups that reach into another slice.
-
-    Only the first and the last group of a slice can, which bounds what is broadcast.
-    """
-    place = F.struct("_slice", *group)
-    continued = F.count("*").over(Window.partitionBy(*group)) > 1
-    carry = F.struct(*[column.alias(name) for name, column in carried.items()])
-    carries = per_slice.select(
-        place.alias("_place"), F.when(continued, carry).alias("_carry")
-    ).filter(F.col("_carry").isNotNull())
-    return df.join(F.broadcast(carries), place == F.col("_place"), "left")
+def _with_origin(df: DataFrame) -> DataFrame:
+    # This tells even identical copies apart, and is the same when a lost task is run again.
+    return df.withColumn("_origin", F.spark_partition_id())

@@ -8,8 +8,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civitally.operators.joins import lookup
 from civitally.operators.ordering import with_position
-from civitally.sources.scratch import materialize
+from civitally.sources.scratch import materialize, release
 
 BLOCK_EDGES = 250_000
 MIN_BLOCKS = 4
@@ -58,7 +59,27 @@ def shortest_paths(
             .cogroup(seeds.groupBy("block"))
             .applyInPandas(_block_search(), _LABELS)
         )
-        labels = materialize(_keep_best(labels, reached))
+        outdated, labels = labels, materialize(_keep_best(labels, reached))
+        release(outdated, seeds)
+
+
+def path_to(labels: DataFrame, destination: DataFrame) -> DataFrame:
+    """The rows of a ``shortest_paths`` result on the way to the ``node`` of ``destination``.
+
+    Every step doubles both the part of the path that is known and the length of the jumps back
+    from it, so a path of a thousand edges takes ten steps.
+    """
+    path = destination.select("node")
+    jumps = labels.select("node", F.col("previous").alias("landing")).dropna()
+    while True:
+        earlier = jumps.join(path, "node", "left_semi").select(F.col("landing").alias("node"))
+        earlier = materialize(earlier)
+        if earlier.isEmpty():
+            return labels.join(path, "node", "left_semi")
+        path = path.unionByName(earlier)
+        doubled = lookup(jumps.toDF("node", "via"), jumps.toDF("via", "landing"), ["via"], "inner")
+        shorter, jumps = jumps, materialize(doubled.select("node", "landing"))
+        release(shorter)
 
 
 def _keep_best(known: DataFrame, reached: DataFrame) -> DataFrame:

@@ -29,8 +29,13 @@ def latest_per_key(df: DataFrame, key: list[str], version: list[str]) -> DataFra
     repeats.
     """
     others = [name for name in df.columns if name not in key]
-    latest = F.max_by(F.struct(*others), F.struct(*version)).alias("latest")
-    return df.groupBy(*key).agg(latest).select(*key, "latest.*").select(*df.columns)
+    if len(version) == 1:
+        # Column by column, numbers and times are aggregated in a hash table rather than by sorting.
+        latest = F.struct(*[F.max_by(name, *version).alias(name) for name in others])
+    else:
+        latest = F.max_by(F.struct(*others), F.struct(*version))
+    per_key = df.groupBy(*key).agg(latest.alias("latest"))
+    return per_key.select(*key, "latest.*").select(*df.columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

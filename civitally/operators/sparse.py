@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions.text import is_finite
-from civitally.operators.joins import HotKeySplit, broadcast_limit, lookup
+from civitally.operators.joins import HotKeySplit, lookup
+from civitally.operators.sizing import broadcast_limit
 from civitally.session import cached, shuffle_partitions
 from civitally.sources.scratch import materialize
 
@@ -85,7 +86,8 @@ def _multiplier(cells: DataFrame, dimension: int) -> Iterator[Callable[[DataFram
     key = split.join_key
     by_column = split.facts.repartition(shuffle_partitions(spark), *key).sortWithinPartitions(*key)
     with cached(by_column):
-        yield lambda vector: _summed(_terms(by_column.hint("merge").join(split.spread(vector), key)))
+        in_place = by_column.hint("merge")
+        yield lambda vector: _summed(_terms(in_place.join(split.replicate(vector), key)))
 
 
 def _terms(joined: DataFrame) -> DataFrame:

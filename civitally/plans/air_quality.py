@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civitally.operators import air_quality
 from civitally.operators.air_quality import PM10_LIMIT, READING_COLUMNS
+from civitally.operators.sizing import spread
 from civitally.session import cached
 from civitally.sources.exports import export_parquet
 from civitally.sources.lines import read_lines
@@ -48,7 +49,7 @@ def pm10_worst_sensors_by_year(
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return air_quality.parse_readings(read_lines(spark, data_dir, "pm10_lines"))
+    return air_quality.parse_readings(spread(read_lines(spark, data_dir, "pm10_lines")))
 
 
 def _report(spark: SparkSession, data_dir: str, measure: str, threshold: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from civitally.business import inference, shop, shop_files, staff
 from civitally.operators.rows import union_all
-from civitally.session import cached, map_concurrently
+from civitally.session import cached, map_concurrently, run_concurrently
 from civitally.sources.exports import export_csv, export_json, export_parquet
 from civitally.sources.lines import read_lines
 from civitally.sources.scratch import materialize, output_folder
@@ -58,12 +58,28 @@ def business_report_run(
     return union_all(map_concurrently(spark, deliver, _REPORTS))
 
 
+def business_sql_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    statement: str = shop.BEST_CUSTOMERS,
+) -> DataFrame:
+    """Load the three sources and answer a SQL statement; by default, who the best customers are.
+
+    The statement sees employees, products and orders as ``dipendenti``, ``prodotti`` and
+    ``ordini``.
+    """
+    load_sources(spark, data_dir, output_folder(spark, output_dir))
+    return spark.sql(statement)
+
+
 def load_sources(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
     """Load employees, products and orders into ``folder`` and offer them to SQL as views."""
     lines = _shop_lines(spark, data_dir)
-    parsed = {"products": shop_files.parse_products(lines), "orders": shop_files.parse_orders(lines)}
-    products, orders = map_concurrently(
-        spark, lambda name: _load(parsed[name], f"{folder}/{name}", export_parquet), parsed
+    products, orders = run_concurrently(
+        spark,
+        lambda: _load(shop_files.parse_products(lines), f"{folder}/products", export_parquet),
+        lambda: _load(shop_files.parse_orders(lines), f"{folder}/orders", export_parquet),
     )
     employees = _employees(spark, data_dir)
     sources = {EMPLOYEES_VIEW: employees, PRODUCTS_VIEW: products, ORDERS_VIEW: orders}
@@ -80,7 +96,9 @@ def products_csv_load(
     return _load(parsed, f"{output_folder(spark, output_dir)}/products", export_parquet)
 
 
-def orders_json_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def orders_json_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rewrite the order files as clean JSON lines and set malformed lines aside."""
     parsed = shop_files.parse_orders(_shop_lines(spark, data_dir))
     return _load(parsed, f"{output_folder(spark, output_dir)}/clean_orders", export_json)
@@ -158,7 +176,8 @@ def products_above_average_price(spark: SparkSession, data_dir: str) -> DataFram
 
 def products_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue by descending price."""
-    return shop.by_price(_products(spark, data_dir))
+    with cached(_products(spark, data_dir)) as products:
+        return shop.by_price(products)
 
 
 def completed_order_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

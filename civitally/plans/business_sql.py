@@ -79,3 +79,8 @@ BUSINESS_REPORT_RUN = " UNION ALL ".join(
         "completed_order_sizes": COMPLETED_ORDER_SIZES,
     }.items()
 )
+
+BUSINESS_SQL_REPORT = f"""WITH {ORDERS}
+SELECT cliente, count(*) AS num_ordini, sum(importo) AS importo_totale
+FROM shop_orders WHERE stato = 'Completato' AND cliente IS NOT NULL
+GROUP BY cliente QUALIFY importo_totale > avg(importo_totale) OVER ()"""

@@ -46,7 +46,7 @@ def congestion_forecast_autoregression(spark: SparkSession, data_dir: str) -> Da
 def congestion_forecast_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and save random forests on history, weather, events and season; forecast the last week."""
+    """Train and save forests on history, weather, events and season; forecast the last week."""
     city = City(spark, data_dir)
     archived = archive_features(city)
     forecaster = Forecaster.fit(city, archived)

@@ -5,6 +5,7 @@ Fitted models are saved under ``<output_dir>/models``, each with its scaling.
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,8 @@ from civitally.learning.models import (
 from civitally.learning.tasks import CHURN, HOUSES, TASKS, Task
 from civitally.learning.tuning import LOGISTIC_SEARCH, TREE_SEARCH, Search
 from civitally.operators.rows import union_all
-from civitally.session import map_concurrently
+from civitally.operators.sizing import spread
+from civitally.session import map_concurrently, run_concurrently
 from civitally.sources.exports import export_parquet
 from civitally.sources.scratch import output_folder
 from civitally.sources.tables import from_rows, read_table
@@ -50,14 +52,19 @@ def model_training_run(
         shown = ["auc", "accuracy", "f1"] if model.task.is_classification else ["rmse", "mae", "r2"]
         return _evaluate(spark, data_dir, model).unpivot("model", shown, "metric", "score")
 
-    report("data_sizes", union_all(_data_sizes(spark, data_dir, task) for task in TASKS))
-    recipes = [CHURN_LOGISTIC, HOUSE_LINEAR, CHURN_TREE, HOUSE_TREE]
-    models = _fit(spark, data_dir, recipes, save_in=folder)
-    report("coefficients", _coefficients(spark, models[:2]))
-    report("feature_importances", _importances(spark, models[2:]))
-    map_concurrently(spark, tune, [LOGISTIC_SEARCH, TREE_SEARCH])
-    report("new_customer_scores", _score_new_customers(spark, data_dir, folder))
-    return report("comparison", union_all(map_concurrently(spark, compare, models)))
+    def train_and_compare() -> DataFrame:
+        report("data_sizes", union_all(_data_sizes(spark, data_dir, task) for task in TASKS))
+        recipes = [CHURN_LOGISTIC, HOUSE_LINEAR, CHURN_TREE, HOUSE_TREE]
+        models = _fit(spark, data_dir, recipes, save_in=folder)
+        report("coefficients", _coefficients(spark, models[:2]))
+        report("feature_importances", _importances(spark, models[2:]))
+        report("new_customer_scores", _score_new_customers(spark, data_dir, folder))
+        return report("comparison", union_all(map_concurrently(spark, compare, models)))
+
+    comparison, _, _ = run_concurrently(
+        spark, train_and_compare, partial(tune, LOGISTIC_SEARCH), partial(tune, TREE_SEARCH)
+    )
+    return comparison
 
 
 def train_test_split(
@@ -102,9 +109,8 @@ def department_encoding(
     """Encode each employee's department; store the one-hot vectors and keep the numbering."""
     folder = output_folder(spark, output_dir)
     employees = read_table(spark, data_dir, "employees").select("employee_id", "dipartimento")
-    numbering = export_parquet(
-        encoding.fit_numbering(employees, "dipartimento"), model_path(folder, "department_numbering")
-    )
+    numbering = encoding.fit_numbering(employees, "dipartimento")
+    numbering = export_parquet(numbering, model_path(folder, "department_numbering"))
     encoded = encoding.encode(employees, numbering, "dipartimento")
     return export_parquet(encoded, f"{folder}/encoded_departments").drop("one_hot")
 
@@ -117,7 +123,9 @@ def churn_logistic_model(
     return split.held_out_rows(scored).drop("side")
 
 
-def churn_tree_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def churn_tree_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train a decision tree for churn and score all complete customers."""
     return _train_and_score(spark, data_dir, output_dir, CHURN_TREE)
 
@@ -130,7 +138,9 @@ def house_linear_model(
     return split.held_out_rows(scored).drop("side")
 
 
-def house_tree_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def house_tree_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train a regression tree for prices and price all complete houses."""
     return _train_and_score(spark, data_dir, output_dir, HOUSE_TREE)
 
@@ -240,12 +250,13 @@ def _train_and_score(
     spark: SparkSession, data_dir: str, output_dir: str | None, recipe: Recipe
 ) -> DataFrame:
     (model,) = _fit(spark, data_dir, [recipe], save_in=output_folder(spark, output_dir))
-    scored = model.score(_examples(spark, data_dir, recipe.task)).drop(*recipe.task.features)
+    examples = spread(_examples(spark, data_dir, recipe.task))
+    scored = model.score(examples).drop(*recipe.task.features)
     return scored.withColumn("label", F.col("label").cast(scored.schema["prediction"].dataType))
 
 
 def _evaluate(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
-    scored = model.score(split.held_out_rows(_examples(spark, data_dir, model.task)))
+    scored = model.score(spread(split.held_out_rows(_examples(spark, data_dir, model.task))))
     measure = classification_metrics if model.task.is_classification else regression_metrics
     return measure(scored).select(F.lit(model.name).alias("model"), "*")
 

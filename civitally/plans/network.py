@@ -15,6 +15,13 @@ def fastest_routes(spark: SparkSession, data_dir: str, origin: str = DEFAULT_ORI
     return routing.fastest_routes(city.readings(), city.intersections, origin, city.now)
 
 
+def route_directions(
+    spark: SparkSession, data_dir: str, origin: str = DEFAULT_ORIGIN, destination: str | None = None
+) -> DataFrame:
+    """The fastest route to one destination, stop by stop; by default, to the remotest one."""
+    return routing.directions(fastest_routes(spark, data_dir, origin), destination)
+
+
 def alternative_routes(
     spark: SparkSession, data_dir: str, origin: str = DEFAULT_ORIGIN
 ) -> DataFrame:

@@ -46,7 +46,7 @@ def incident_reports_upsert(
 def traffic_patterns_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fold new sensor messages into the permanent patterns. Only the first run reads the archive."""
+    """Fold new sensor messages into the permanent patterns; only a first run reads the archive."""
     city = City(spark, data_dir)
     patterns = store.Patterns(spark, output_folder(spark, output_dir))
     if not patterns.table.exists():
@@ -80,12 +80,12 @@ def _collections(city: City, folder: str) -> list[_Collection]:
         return _Collection(name, table, rows, time, retention)
 
     hourly, patterns = store.hourly_table(city.spark, folder), store.Patterns(city.spark, folder)
-    hours = hourly_rollup(city.windows())
+    hours, hour_start = hourly_rollup(city.windows()), F.col("hour_start")
     archived_patterns = patterns.from_archive(city.readings(), city.intersections)
     reports = city.incident_reports
     return [
         log("raw_traffic_data", city.archive, F.coalesce("ts", "received_at"), store.RAW_RETENTION),
-        _Collection("aggregated_hourly", hourly, hours, F.col("hour_start"), store.HOURLY_RETENTION),
+        _Collection("aggregated_hourly", hourly, hours, hour_start, store.HOURLY_RETENTION),
         _Collection("traffic_patterns", patterns.table, archived_patterns),
         log("incident_reports", reports, F.col("reported_at"), store.INCIDENT_RETENTION),
     ]

@@ -19,6 +19,9 @@ from civitally.traffic.windows import (
     hourly_rollup,
     zone_history,
 )
+from civitally.traffic.zones import UNKNOWN_ZONE
+
+_INDEX_COLUMNS = [*WINDOW_KEY, "current_speed", "avg_speed", "free_flow_speed", "congestion_index"]
 
 
 def zone_window_stats(
@@ -41,7 +44,9 @@ def zone_hourly_rollup(
     return table.read()
 
 
-def traffic_patterns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def traffic_patterns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build each zone's pattern by weekday and hour as the permanent pattern table."""
     city = City(spark, data_dir)
     patterns = Patterns(spark, output_folder(spark, output_dir))
@@ -77,8 +82,19 @@ def zone_free_flow_speed_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def zone_congestion_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The congestion index of each zone and window, with the speeds behind it."""
-    speeds = ["current_speed", "avg_speed", "free_flow_speed"]
-    return City(spark, data_dir).indexed_windows().select(*WINDOW_KEY, *speeds, "congestion_index")
+    return City(spark, data_dir).indexed_windows().select(*_INDEX_COLUMNS)
+
+
+def zone_congestion_index_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The congestion index against each zone's measured free-flow speed instead of its limit.
+
+    This suits zones whose traffic never reaches the limit, or that have none on record.
+    """
+    city = City(spark, data_dir)
+    measured = free_flow.measure(city.readings(), city.intersections)
+    known = measured.filter(F.col("zone_id") != UNKNOWN_ZONE)
+    speeds = materialize(known.select("zone_id", F.col("p95_speed").alias("free_flow_speed")))
+    return congestion.with_index_against(city.windows(), speeds).select(*_INDEX_COLUMNS)
 
 
 def zone_congestion_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +109,11 @@ def congestion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return congestion.alerts(City(spark, data_dir).windows())
 
 
+def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join each zone's consecutive alerts into jams, with their start, end and severity."""
+    return congestion.episodes(congestion_alerts(spark, data_dir))
+
+
 def active_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones that are congested according to their latest window."""
     return congestion.active_alerts(City(spark, data_dir).windows())
@@ -109,7 +130,8 @@ def alert_subscriber_fanout(
 ) -> DataFrame:
     """Address each active alert to its zone's subscribers; the outbox gets each one only once."""
     city = City(spark, data_dir)
-    alerts = materialize(congestion.active_alerts(city.windows()).select(*WINDOW_KEY, "alert_level"))
+    active = congestion.active_alerts(city.windows())
+    alerts = materialize(active.select(*WINDOW_KEY, "alert_level"))
     addressed = lookup(subscriptions(city.messages), alerts, ["zone_id"], "inner")
     notifications = materialize(addressed.select("user_id", *alerts.columns))
     path = f"{output_folder(spark, output_dir)}/alert_outbox"

@@ -29,6 +29,15 @@ ZONE_CONGESTION_INDEX = f"""WITH {ARCHIVE_WINDOWS}
 SELECT zone_id, window_start, current_speed, avg_speed, free_flow_speed, congestion_index
 FROM windows"""
 
+ZONE_CONGESTION_INDEX_CALIBRATED = f"""WITH {ARCHIVE_WINDOWS}
+SELECT zone_id, window_start, current_speed, avg_speed, p95 AS free_flow_speed,
+       CASE WHEN p95 > 0 AND avg_speed > 0
+            THEN 1 - current_speed / p95 * (1 + coalesce(speed_stddev, 0) / avg_speed)
+       END AS congestion_index
+FROM windows
+LEFT JOIN (SELECT zone_id, quantile_cont(speed, 0.95) AS p95 FROM zoned
+           WHERE zone_id <> 'UNKNOWN' GROUP BY zone_id) USING (zone_id)"""
+
 ZONE_CONGESTION_RANKING = f"""WITH {ARCHIVE_WINDOWS}
 SELECT *, (rank() OVER (PARTITION BY window_start ORDER BY congestion_index DESC))::INTEGER
               AS zone_rank
@@ -38,6 +47,19 @@ FROM (SELECT window_start, zone_id, round(w.congestion_index, 6) AS congestion_i
 CONGESTION_ALERTS = f"""WITH {ARCHIVE_WINDOWS}
 SELECT {ALERT_COLUMNS} FROM windows WHERE alert_level IS NOT NULL"""
 
+CONGESTION_EPISODES = f"""WITH {ARCHIVE_WINDOWS},
+alerts AS (
+    SELECT *, lag(window_end) OVER in_time IS DISTINCT FROM window_start AS after_gap
+    FROM windows WHERE alert_level IS NOT NULL
+    WINDOW in_time AS (PARTITION BY zone_id ORDER BY window_start)
+)
+SELECT zone_id, min(window_start) AS started_at, max(window_end) AS ended_at, count(*) AS windows,
+       count(*) FILTER (alert_level = 'severe') AS severe_windows, min(avg_speed) AS lowest_speed,
+       sum(total_vehicles)::BIGINT AS total_vehicles
+FROM (SELECT *, count_if(after_gap) OVER (PARTITION BY zone_id ORDER BY window_start) AS episode
+      FROM alerts)
+GROUP BY zone_id, episode"""
+
 ACTIVE_ALERTS = f"""WITH {ARCHIVE_WINDOWS}
 SELECT {ALERT_COLUMNS} FROM latest WHERE alert_level IS NOT NULL"""
 

@@ -14,15 +14,18 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# No result depends on these: jobs run on any session.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def create_session(app_name: str) -> SparkSession:
     """Start or join a session; the master and the resources come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -43,6 +46,11 @@ def map_concurrently(
         return [future.result() for future in futures]
 
 
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps side by side and return their results in order."""
+    return map_concurrently(spark, lambda step: step(), steps)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the duration of the block."""

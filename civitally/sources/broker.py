@@ -1,23 +1,38 @@
-"""Kafka topics as a message log. Needs Spark's Kafka connector on the class path."""
+"""Reading and writing Kafka topics. Needs Spark's Kafka connector on the class path."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KAFKA_SCHEME = "kafka://"
+from civitally.sources.exports import JSON_DIALECT
+
+_SCHEME = "kafka://"
 _PARTITION_BITS = 16
 
 
-def kafka_options(location: str, topics: Sequence[str]) -> dict[str, str]:
-    """Source options for ``kafka://host:port[,host:port...]``; a new query starts at the beginning."""
+def is_broker(location: str) -> bool:
+    """Whether a location names Kafka servers rather than files."""
+    return location.startswith(_SCHEME)
+
+
+def source_options(location: str, topics: Sequence[str]) -> dict[str, str]:
+    """Options to read from ``kafka://host:port[,...]``; a new query starts at the beginning."""
     return {
-        "kafka.bootstrap.servers": location.removeprefix(KAFKA_SCHEME),
+        "kafka.bootstrap.servers": location.removeprefix(_SCHEME),
         "subscribe": ",".join(topics),
         "startingOffsets": "earliest",
     }
 
 
+def sink_options(location: str) -> dict[str, str]:
+    """Options to write to ``kafka://host:port[,...]/topic``."""
+    servers, _, topic = location.removeprefix(_SCHEME).partition("/")
+    if not topic:
+        raise ValueError(f"{location} names no topic.")
+    return {"kafka.bootstrap.servers": servers, "topic": topic}
+
+
 def as_message_log(records: DataFrame) -> DataFrame:
     """Kafka records with the columns of the archived log.
 
@@ -32,7 +47,13 @@ def as_message_log(records: DataFrame) -> DataFrame:
     )
 
 
+def as_records(rows: DataFrame, key: str) -> DataFrame:
+    """Rows as Kafka records: the column ``key``, and the whole row as a JSON ``value``."""
+    value = F.to_json(F.struct("*"), JSON_DIALECT)
+    return rows.select(F.col(key).alias("key"), value.alias("value"))
+
+
 def stream_topics(spark: SparkSession, location: str, topics: Sequence[str]) -> DataFrame:
-    """Subscribe to topics."""
-    reader = spark.readStream.format("kafka").options(**kafka_options(location, topics))
-    return as_message_log(reader.load())
+    """Subscribe to topics. A busy partition is read by several tasks."""
+    reader = spark.readStream.format("kafka").options(**source_options(location, topics))
+    return as_message_log(reader.load(minPartitions=spark.sparkContext.defaultParallelism))

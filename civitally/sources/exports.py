@@ -13,7 +13,11 @@ _CSV_DIALECT = {
 }
 # Spark reads "" as null unless null goes by another name; bare empty fields stay null regardless.
 _CSV_NULL = "\x00null\x00"
-_JSON_DIALECT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX"}
+JSON_DIALECT = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX",
+    "ignoreNullFields": "false",
+}
 
 
 def export_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -37,8 +41,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame
 
 def export_json(df: DataFrame, path: str) -> DataFrame:
     """Write JSON lines with explicit nulls and ISO 8601 times in UTC, to the second."""
-    df.write.options(**_JSON_DIALECT).json(path, mode="overwrite", ignoreNullFields=False)
-    return df.sparkSession.read.schema(df.schema).options(**_JSON_DIALECT).json(path)
+    df.write.options(**JSON_DIALECT).json(path, mode="overwrite")
+    return df.sparkSession.read.schema(df.schema).options(**JSON_DIALECT).json(path)
 
 
 def export_text(values: DataFrame, path: str) -> DataFrame:

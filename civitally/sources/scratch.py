@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,9 @@ from civitally.sources import filesystem
 
 # The folders this process has named itself. Nothing else is ever deleted.
 _own_folders: set[str] = set()
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
+_TABLES = f"tables-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,24 +69,43 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        for folder in tables:
+        for folder in _own_folders.intersection(tables):
             discard(spark, folder)
 
 
 def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch table and continue from there.
 
-    This cuts the lineage, and tells the optimizer the true size of the result. ``reader`` is the
-    session to continue in, if not that of ``df``.
+    This cuts the lineage, and tells the optimizer the true size of the result. The table lasts
+    until the application ends. ``reader`` is the session to continue in, if not that of ``df``.
     """
     spark = reader or df.sparkSession
-    folder = fresh_folder(shared_folder(spark), "table")
+    folder = fresh_folder(_tables_folder(spark), "table")
     _scope.get([]).append(folder)
     df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    table = spark.read.schema(df.schema).parquet(folder)
+    _folder_of[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete results of ``materialize`` that nothing reads any more; other frames are ignored."""
+    for table in tables:
+        if table in _folder_of:
+            discard(table.sparkSession, _folder_of.pop(table))
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """A reliable checkpoint; unlike a table, it keeps the partitions and their order."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def _tables_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark)}/{_TABLES}"
+    if folder not in _own_folders:
+        _own_folders.add(folder)
+        hadoop, path = filesystem.resolve(spark, folder)
+        hadoop.mkdirs(path)
+        hadoop.deleteOnExit(path)
+    return folder

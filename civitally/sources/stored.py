@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ def by_day(time: Column | str) -> Layout:
 
 
 def by_hour(time: Column | str, whole_days: Collection[str] = ()) -> Layout:
-    """One folder per UTC hour, such as ``2025-03-10T08``, but only one for each of ``whole_days``."""
+    """One folder per UTC hour, such as ``2025-03-10T08``, but one per day in ``whole_days``."""
     day = utc.day(time).cast("string")
     hour = F.format_string("%sT%02d", day, utc.hour_of_day(time))
     return Layout("period", "string", F.when(day.isin(sorted(whole_days)), day).otherwise(hour))
@@ -74,9 +74,16 @@ class StoredTable:
             return self._no_rows()
         return self._scan(self.path).select(*self.schema.names)
 
+    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        """The stored rows of some of the ``partitions``; no other files are listed."""
+        if not partitions:
+            return self._no_rows()
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._folder, sorted(partitions)))
+
     def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into; no other files are listed."""
-        return self._read_partitions(self.partitions() & _distinct(rows, self.layout.value))
+        """The stored rows of the partitions that ``rows`` fall into."""
+        return self.read_partitions(self.partitions() & _distinct(rows, self.layout.value))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole contents; the old ones stay readable while they are computed."""
@@ -121,7 +128,7 @@ class StoredTable:
         self.recover()
         last_day = cutoff.date().isoformat()
         affected = (
-            self._read_partitions([day for day in self.partitions() if day <= last_day])
+            self.read_partitions([day for day in self.partitions() if day <= last_day])
             .groupBy(self.layout.value.cast("string").alias("day"))
             .agg(F.count("*").alias("entries"), F.count_if(time < cutoff).alias("expired"))
             .filter(F.col("expired") > 0)
@@ -129,7 +136,7 @@ class StoredTable:
         )
         emptied = [row.day for row in affected if row.expired == row.entries]
         if len(emptied) < len(affected):
-            self._rewrite(self._read_partitions([last_day]).filter(time >= cutoff))
+            self._rewrite(self.read_partitions([last_day]).filter(time >= cutoff))
         self._leave_without_rows(emptied)
         return sum(row.expired for row in affected)
 
@@ -146,12 +153,6 @@ class StoredTable:
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.layout.name}={partition}"
 
-    def _read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        if not partitions:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(self._folder, sorted(partitions)))
-
     def _change(self, rows: DataFrame, contents: Callable[[DataFrame], DataFrame]) -> None:
         if self.exists():
             self.recover()
@@ -216,6 +217,13 @@ class WindowTable:
         whole_days = [period for period in self._stored_periods() if "T" not in period]
         return self._table(whole_days).read_beside(rows)
 
+    def read_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The stored windows from ``start`` up to ``end``; only their own folders are listed."""
+        first, last = (f"{bound.astimezone(UTC):%Y-%m-%dT%H}" for bound in (start, end))
+        periods = [each for each in self._stored_periods() if first[: len(each)] <= each <= last]
+        in_range = (F.col(self.time) >= start) & (F.col(self.time) < end)
+        return self._table(whole_days=()).read_partitions(periods).filter(in_range)
+
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Insert ``rows``, one per key, in place of the stored windows with the same key."""
         periods, days = self._stored_periods(), _distinct(rows, utc.day(self.time))

@@ -69,4 +69,5 @@ def describe_columns(spark: SparkSession, sources: Mapping[str, DataFrame]) -> D
         for source, df in sources.items()
         for ordinal, (name, data_type) in enumerate(df.dtypes, start=1)
     ]
-    return from_rows(spark, rows, "source string, column_name string, ordinal int, data_type string")
+    schema = "source string, column_name string, ordinal int, data_type string"
+    return from_rows(spark, rows, schema)

@@ -1,5 +1,7 @@
 """Streaming jobs over arriving text files. A line counts however late it comes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +36,8 @@ def integer_summary_stream(
             )
         )
         table = run.table("integer_summary", _batch_summary(state), in_one_folder())
-        run.on_change(
-            "integer_summary", state, lambda changed: table.merge(_batch_summary(changed), _add_up)
-        )
+        add_batch = partial(table.merge, combine=_add_up)
+        run.on_change("integer_summary", state, add_batch, condense=_batch_summary)
     return _add_up(table.read()).select(
         "integers", "bad_lines", "max_value", integers.mean_value(), "distinct_count"
     )

@@ -7,3 +7,10 @@ MESSAGE_WINDOWS = f"{MESSAGES}, {windows_of(f'from_broker WHERE {ON_TIME}')}"
 TRAFFIC_MONITOR_STREAM = f"""WITH {MESSAGE_WINDOWS}
 SELECT zone_id, window_start, readings, avg_speed, speed_stddev, total_vehicles, alert_level
 FROM windows"""
+
+LIVE_ZONE_STATUS = f"""WITH {MESSAGE_WINDOWS}
+SELECT zone_id, window_start, readings, avg_speed, speed_stddev, total_vehicles,
+       rounded AS congestion_index,
+       if(rounded IS NULL, NULL, rank() OVER (ORDER BY rounded DESC))::INTEGER AS zone_rank,
+       alert_level
+FROM (SELECT *, round(congestion_index, 6) AS rounded FROM latest)"""

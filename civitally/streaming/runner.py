@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from civitally.operators.sizing import spread
 from civitally.sources import broker, filesystem, lines
 from civitally.sources.scratch import materialize, output_folder, scratch_scope
 from civitally.sources.stored import Layout, StoredTable, WindowTable
@@ -16,7 +18,7 @@ from civitally.sources.tables import SCHEMAS, table_path
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Spark would skip a file that turns up with a modification time more than a week old.
-_MAX_FILE_AGE = "36500d"
+_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,19 @@ class StreamSettings:
 CATCH_UP = StreamSettings()
 
 
+@dataclass(frozen=True)
+class AppendedTable:
+    """A table that a stream appends to. A log in its folder lists the files of finished batches."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """The rows of the finished batches, with the table's partition columns last."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+
 class StreamRun:
     """The queries of one job. Leaving the ``with`` block waits for them; one failure stops all."""
 
@@ -59,17 +74,16 @@ class StreamRun:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        running = self._queries if error_type is None else []
         try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            if error_type is None:
+                self._await_queries()
         finally:
             for query in self._queries:
                 query.stop()
 
     def read_table(self, name: str) -> DataFrame:
         """An input table as a stream of its files."""
-        return self._parquet(self._settings.source or table_path(self._data_dir, name), name)
+        return self._parquet(self._location(name), name)
 
     def read_lines(self, name: str) -> DataFrame:
         """``file_name`` and ``line`` of arriving text files or archives of them, each file once."""
@@ -80,22 +94,47 @@ class StreamRun:
 
     def read_topic(self, topic: str) -> DataFrame:
         """One topic's raw messages, from the broker or from its archived log."""
-        source = self._settings.source
-        if source and source.startswith(broker.KAFKA_SCHEME):
-            return broker.stream_topics(self._spark, source, [topic])
-        return self.read_table("topic_messages").filter(F.col("topic") == topic)
+        location = self._location("topic_messages")
+        if broker.is_broker(location):
+            return broker.stream_topics(self._spark, location, [topic])
+        arriving = self._parquet(location, "topic_messages")
+        arrived = self._spark.read.schema(arriving.schema).parquet(location)
+        return spread(arriving.filter(F.col("topic") == topic), sized_like=arrived)
+
+    def follow(self, table: AppendedTable) -> DataFrame:
+        """What this job appends to ``table``, as a stream for its further queries.
+
+        Their batches are made of whole batches of the table, so rows keep their order of arrival.
+        """
+        if not self._settings.trigger_seconds:
+            self._await_queries()
+        return self._spark.readStream.options(**_ANY_AGE).schema(table.schema).parquet(table.path)
 
     def table(self, name: str, like: DataFrame, layout: Layout) -> StoredTable:
         """A table in the output folder with the columns of ``like``."""
         return StoredTable(self._spark, f"{self.folder}/{name}", like.schema, layout)
 
-    def append(self, name: str, rows: DataFrame, layout: Layout) -> StoredTable:
+    def append(self, name: str, rows: DataFrame, *layouts: Layout) -> AppendedTable:
         """Append final rows to a table exactly once, through Spark's file sink and its log."""
-        table = self.table(name, rows, layout)
-        writer = rows.withColumn(layout.name, layout.value).writeStream.partitionBy(layout.name)
-        self._start(name, writer.format("parquet").option("path", table.path))
+        partitions = {layout.name: layout.value for layout in layouts}
+        placed = rows.withColumns(partitions)
+        table = AppendedTable(self._spark, f"{self.folder}/{name}", placed.schema)
+        writer = placed.writeStream.partitionBy(*partitions).format("parquet")
+        self._start(name, writer.option("path", table.path))
         return table
 
+    def publish(self, name: str, rows: DataFrame, key: str, destination: str) -> None:
+        """Send final rows as JSON to ``kafka://host:port/topic``, or to a folder of JSON lines.
+
+        After a stop the broker may be sent the last batch again; a folder gets each row once.
+        """
+        records = broker.as_records(rows, key)
+        if broker.is_broker(destination):
+            writer = records.writeStream.format("kafka").options(**broker.sink_options(destination))
+        else:
+            writer = records.select("value").writeStream.format("text").option("path", destination)
+        self._start(name, writer)
+
     def on_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> None:
@@ -110,11 +149,20 @@ class StreamRun:
 
         self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy))
 
-    def on_change(self, name: str, rows: DataFrame, handle: Callable[[DataFrame], None]) -> None:
-        """Like ``on_batch`` for an aggregation, whose changed rows may then be read repeatedly."""
+    def on_change(
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: Callable[[DataFrame], None],
+        condense: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    ) -> None:
+        """Like ``on_batch`` for an aggregation, whose changed rows may then be read repeatedly.
+
+        They are stored for that, after ``condense`` has reduced them to what ``handle`` needs.
+        """
 
         def handle_stored(batch: DataFrame, _: int) -> None:
-            changed = materialize(batch, reader=self._spark)
+            changed = materialize(condense(batch), reader=self._spark)
             if not changed.isEmpty():
                 handle(changed)
 
@@ -139,8 +187,16 @@ class StreamRun:
         writer = writer.option("checkpointLocation", f"{checkpoints}/{name}").trigger(**trigger)
         self._queries.append(writer.start())
 
+    def _await_queries(self) -> None:
+        running = self._queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+
+    def _location(self, name: str) -> str:
+        return self._settings.source or table_path(self._data_dir, name)
+
     def _files(self) -> DataStreamReader:
-        reader = self._spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
+        reader = self._spark.readStream.options(**_ANY_AGE)
         limit = self._settings.files_per_batch
         return reader.option("maxFilesPerTrigger", limit) if limit else reader
 
@@ -153,7 +209,7 @@ class StreamRun:
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries whose state never expires on RocksDB, unless the session names another store."""
+    """Start queries whose state never expires on RocksDB, unless the session names its store."""
     if spark.conf.get(_STATE_STORE, None) is not None:
         yield
         return

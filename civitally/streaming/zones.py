@@ -1,5 +1,7 @@
 """Streaming jobs that follow each zone's traffic from the on-time sensor readings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civitally.sources.stored import by_day, by_hash, in_one_folder
@@ -11,6 +13,7 @@ from civitally.traffic.windows import (
     WINDOW_COLUMNS,
     WINDOW_KEY,
     hourly_rollup,
+    latest_versions,
     latest_windows,
     zone_windows,
 )
@@ -27,7 +30,7 @@ def zone_window_stats_stream(
         windows = _live_windows(run, City(spark, data_dir)).select(*WINDOW_COLUMNS)
         table = run.upsert_windows("live_zone_windows", windows, WINDOW_KEY)
         late = usable_readings(run.read_table("sensor_readings")).filter(~is_on_time())
-        run.append("late_readings", late, in_one_folder())
+        run.append("late_readings", late)
     return table.read()
 
 
@@ -40,7 +43,7 @@ def congestion_alerts_stream(
     """Publish one alert for each congested zone and window as the window closes."""
     with StreamRun(spark, data_dir, output_dir, settings) as run:
         alerts = congestion.alerts(_live_windows(run, City(spark, data_dir)))
-        table = run.append("published_alerts", alerts, in_one_folder())
+        table = run.append("published_alerts", alerts)
     return table.read()
 
 
@@ -54,7 +57,7 @@ def zone_hourly_rollup_stream(
     with StreamRun(spark, data_dir, output_dir, settings) as run:
         hours = hourly_rollup(_live_windows(run, City(spark, data_dir)))
         table = run.append("closed_hours", hours, by_day("hour_start"))
-    return table.read()
+    return table.read().drop("day")
 
 
 def zone_current_state_stream(
@@ -67,7 +70,8 @@ def zone_current_state_stream(
     with StreamRun(spark, data_dir, output_dir, settings) as run:
         windows = _live_windows(run, City(spark, data_dir)).select(*WINDOW_COLUMNS)
         state = run.table("zone_state", windows, by_hash("zone_id"))
-        run.on_change("zone_state", windows, lambda changed: state.merge(changed, latest_windows))
+        advance = partial(state.merge, combine=latest_versions)
+        run.on_change("zone_state", windows, advance, condense=latest_windows)
     return state.read()
 
 
@@ -90,11 +94,11 @@ def top_congested_zones_stream(
             return congestion.top_zones(indexed, top)
 
         def update(changed: DataFrame) -> None:
-            candidates.merge(changed, latest_windows)
+            candidates.merge(changed, latest_versions)
             ranking.overwrite(leaders())
 
         ranking = run.table("top_zones", leaders(), in_one_folder())
-        run.on_change("top_zones", windows, update)
+        run.on_change("top_zones", windows, update, condense=latest_windows)
     return ranking.read()
 
 

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civitally.operators.joins import fits_broadcast
+from civitally.functions import utc
 from civitally.operators.ordering import with_descending_rank
-from civitally.traffic.windows import STATISTICS, WINDOW_KEY, latest_windows
+from civitally.operators.sizing import fits_broadcast
+from civitally.sources.scratch import materialize
+from civitally.traffic.windows import STATISTICS, WINDOW, WINDOW_KEY, latest_windows, window_end
 from civitally.traffic.zones import free_flow_speeds, sensor_zones
 
 # Stop-and-go traffic, in km/h: a low mean speed together with widely varying speeds.
@@ -26,8 +28,8 @@ def alert_level() -> Column:
 
 def alerts(windows: DataFrame) -> DataFrame:
     """The congested windows with their severity."""
-    graded = windows.select(*WINDOW_KEY, "avg_speed", "speed_stddev", "total_vehicles", alert_level())
-    return graded.filter(F.isnotnull("alert_level"))
+    evidence = ["avg_speed", "speed_stddev", "total_vehicles"]
+    return windows.select(*WINDOW_KEY, *evidence, alert_level()).filter(F.isnotnull("alert_level"))
 
 
 def active_alerts(windows: DataFrame) -> DataFrame:
@@ -35,17 +37,46 @@ def active_alerts(windows: DataFrame) -> DataFrame:
     return alerts(latest_windows(windows.select(*WINDOW_KEY, *STATISTICS)))
 
 
+def episodes(alerts: DataFrame) -> DataFrame:
+    """Each unbroken run of a zone's alerts as one row, with its span and how bad it got.
+
+    Within a run, a window's number and its row number grow together, so their difference names
+    the run. A zone has no more alerts than the calendar has windows.
+    """
+    in_time = Window.partitionBy("zone_id").orderBy("window_start")
+    run = utc.slot("window_start", WINDOW) - F.row_number().over(in_time)
+    return (
+        alerts.withColumn("run", run)
+        .groupBy("zone_id", "run")
+        .agg(
+            F.min("window_start").alias("started_at"),
+            window_end(F.max("window_start")).alias("ended_at"),
+            F.count("*").alias("windows"),
+            F.count_if(F.col("alert_level") == "severe").alias("severe_windows"),
+            F.min("avg_speed").alias("lowest_speed"),
+            F.sum("total_vehicles").alias("total_vehicles"),
+        )
+        .drop("run")
+    )
+
+
 def with_congestion_index(windows: DataFrame, intersections: DataFrame) -> DataFrame:
-    """Add ``free_flow_speed`` and ``congestion_index``: 1 at a standstill, lower as traffic flows.
+    """``with_index_against`` each zone's speed limit."""
+    return with_index_against(windows, free_flow_speeds(intersections))
+
+
+def with_index_against(windows: DataFrame, zone_speeds: DataFrame) -> DataFrame:
+    """Add the zone's ``free_flow_speed`` and ``congestion_index``, which is 1 at a standstill.
 
     The index is ``1 - (current / free flow) * (1 + deviation / mean)``. It is not clamped, and is
     null unless the free-flow and the mean speed are positive.
     """
     free_flow, mean = F.col("free_flow_speed"), F.col("avg_speed")
     dispersion = 1 + F.coalesce("speed_stddev", F.lit(0.0)) / mean
-    index = F.when((free_flow > 0) & (mean > 0), 1 - F.col("current_speed") / free_flow * dispersion)
-    limits = free_flow_speeds(intersections)
-    return windows.join(limits, "zone_id", "left").withColumn("congestion_index", index)
+    index = 1 - F.col("current_speed") / free_flow * dispersion
+    return windows.join(zone_speeds, "zone_id", "left").withColumn(
+        "congestion_index", F.when((free_flow > 0) & (mean > 0), index)
+    )
 
 
 def rankable(indexed: DataFrame) -> DataFrame:
@@ -57,15 +88,14 @@ def rankable(indexed: DataFrame) -> DataFrame:
 def rank_zones(indexed: DataFrame, intersections: DataFrame, within: list[str]) -> DataFrame:
     """Add ``zone_rank``, 1 for the most congested; equal indexes share a rank.
 
-    A group has at most one row per registered zone, so it is sliced only if the register is large.
+    A group has at most one row per registered zone, so a plain window does unless the register
+    is large.
     """
     zones = rankable(indexed)
     if fits_broadcast(sensor_zones(intersections)):
         worst_first = Window.partitionBy(*within).orderBy(F.desc("congestion_index"))
         return zones.withColumn("zone_rank", F.rank().over(worst_first))
-    ranked = with_descending_rank(
-        zones, within, "congestion_index", spread_by="zone_id", name="zone_rank"
-    )
+    ranked = with_descending_rank(materialize(zones), within, "congestion_index", "zone_rank")
     return ranked.withColumn("zone_rank", F.col("zone_rank").cast("int"))
 
 

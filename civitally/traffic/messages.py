@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from civitally.functions import text
 from civitally.functions.json_values import identifier, parse_object
 from civitally.operators.rows import with_computed
+from civitally.operators.sizing import spread
 from civitally.traffic.readings import is_plausible_speed
 
 SUBSCRIPTIONS_TOPIC = "alert-subscriptions"
@@ -25,7 +26,9 @@ class Feed:
 
 
 def _position_feed(topic: str, source: str, id_field: str) -> Feed:
-    schema = f"struct<{id_field} variant, timestamp string, lat double, lon double, speed_kmh double>"
+    schema = f"""struct<
+        {id_field} variant, timestamp string, lat double, lon double, speed_kmh double
+    >"""
     fields = {"device_id": id_field, "ts": "timestamp", "lat": "lat", "lon": "lon"}
     return Feed(topic, source, schema, {**fields, "speed_kmh": "speed_kmh"})
 
@@ -63,7 +66,8 @@ def parse_messages(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
         feed.source: F.when(topic == feed.topic, parse_object(F.col("payload"), feed.schema))
         for feed in feeds
     }
-    parsed = with_computed(messages.filter(topic.isin([feed.topic for feed in feeds])), **bodies)
+    wanted = messages.filter(topic.isin([feed.topic for feed in feeds]))
+    parsed = with_computed(wanted if wanted.isStreaming else spread(wanted), **bodies)
 
     names = dict.fromkeys(name for feed in feeds for name in feed.fields)
     fields = {name: _common_field(feeds, name) for name in names}
@@ -92,7 +96,12 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def as_readings(parsed: DataFrame) -> DataFrame:
     """The accepted sensor messages as readings, numbered by their place in the log."""
-    return accepted(parsed).select(
+    return as_checked_readings(accepted(parsed)).drop("reason", "payload")
+
+
+def as_checked_readings(parsed: DataFrame) -> DataFrame:
+    """All sensor messages as readings; a rejected one also has its ``reason`` and ``payload``."""
+    return parsed.select(
         F.col("message_id").alias("reading_id"),
         F.col("device_id").alias("sensor_id"),
         "ts",
@@ -102,6 +111,8 @@ def as_readings(parsed: DataFrame) -> DataFrame:
         F.col("speed_kmh").alias("avg_speed_kmh"),
         "occupancy_percentage",
         "received_at",
+        "reason",
+        F.when(F.isnotnull("reason"), F.col("payload")).alias("payload"),
     )
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from civitally.functions import geo
 from civitally.operators.joins import lookup
-from civitally.operators.paths import shortest_paths
+from civitally.operators.ordering import with_position
+from civitally.operators.paths import path_to, shortest_paths
 from civitally.sources.scratch import materialize
 from civitally.traffic.zones import UNKNOWN_ZONE
 
@@ -15,6 +16,7 @@ RECENT = timedelta(minutes=15)
 DEFAULT_SPEED_KMH = 30.0
 CRAWL_SPEED_KMH = 5.0
 _KMH_PER_METRE_PER_SECOND = 3.6
+_ROUTE_NAMES = {"node": "sensor_id", "previous": "previous_sensor_id"}
 
 
 def road_network(intersections: DataFrame, ends: DataFrame) -> DataFrame:
@@ -72,6 +74,21 @@ def calmest_routes(active_alerts: DataFrame, intersections: DataFrame, origin: s
     )
 
 
+def directions(routes: DataFrame, destination: str | None) -> DataFrame:
+    """The numbered stops on the way to ``destination``, from a result of ``fastest_routes``.
+
+    Without a destination it is the intersection that takes longest to reach. An unreachable one
+    gives no rows.
+    """
+    labels = routes.withColumnsRenamed({name: label for label, name in _ROUTE_NAMES.items()})
+    if destination is None:
+        last_stop = materialize(labels.orderBy(F.desc("travel_seconds"), "node").limit(1))
+    else:
+        last_stop = labels.filter(F.col("node") == destination)
+    stops = path_to(labels, last_stop).withColumnsRenamed(_ROUTE_NAMES)
+    return with_position(stops, ["travel_seconds"], "stop_number")
+
+
 def _best_routes(
     intersections: DataFrame, ends: DataFrame, origin: str, penalty: Column, cost: Column
 ) -> DataFrame:
@@ -84,8 +101,7 @@ def _best_routes(
         F.coalesce("at_source.locality", "at_target.locality").alias("locality"),
     )
     origins = ends.select(F.col("sensor_id").alias("node")).filter(F.col("node") == origin)
-    names = {"node": "sensor_id", "previous": "previous_sensor_id"}
-    return shortest_paths(edges, origins).withColumnsRenamed(names)
+    return shortest_paths(edges, origins).withColumnsRenamed(_ROUTE_NAMES)
 
 
 def _locality() -> Column:

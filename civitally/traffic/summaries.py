@@ -7,7 +7,7 @@ sensors, windows or batches therefore combine into exactly the summary of all th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civitally.operators.joins import fits_broadcast
+from civitally.operators.sizing import fits_broadcast
 from civitally.traffic.zones import sensor_zones, with_zone
 
 MOMENTS = ["readings", "speed_sum", "speed_m2", "total_vehicles", "vehicle_readings"]
@@ -51,7 +51,9 @@ def combine(summaries: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     )
 
 
-def summarize_by_zone(readings: DataFrame, intersections: DataFrame, period: list[str]) -> DataFrame:
+def summarize_by_zone(
+    readings: DataFrame, intersections: DataFrame, period: list[str]
+) -> DataFrame:
     """Summaries per ``zone_id`` and the ``period`` columns.
 
     If the register is too large to broadcast, readings are summarized per sensor before the join.

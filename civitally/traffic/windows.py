@@ -2,12 +2,12 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions import utc
-from civitally.operators.joins import fits_broadcast
 from civitally.operators.rows import latest_per_key
+from civitally.operators.sizing import fits_broadcast
 from civitally.sources.scratch import materialize
 from civitally.traffic.summaries import MOMENTS, summarize_by_zone, with_statistics
 from civitally.traffic.zones import UNKNOWN_ZONE, sensor_zones
@@ -29,6 +29,11 @@ def with_window(rows: DataFrame) -> DataFrame:
     return rows.withColumn("window", F.window("ts", f"{WINDOW.total_seconds():.0f} seconds"))
 
 
+def window_end(start: Column) -> Column:
+    """The first instant after the window that begins at ``start``."""
+    return F.timestamp_seconds(F.unix_seconds(start) + int(WINDOW.total_seconds()))
+
+
 def with_week_hour(rows: DataFrame, time: str) -> DataFrame:
     """Add ``iso_weekday`` and ``hour_of_day``."""
     return rows.withColumns(
@@ -37,10 +42,15 @@ def with_week_hour(rows: DataFrame, time: str) -> DataFrame:
 
 
 def zone_windows(readings: DataFrame, intersections: DataFrame) -> DataFrame:
-    """The summary and statistics of each zone and window. Select what you need: the rest is free."""
-    summaries = summarize_by_zone(with_window(readings), intersections, ["window"])
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    return with_statistics(summaries).withColumns(bounds)
+    """The summary and statistics of each zone and window. Columns not selected cost nothing."""
+    if readings.isStreaming:
+        # Only a window column lets the watermark close a group. A plain time is faster to group by.
+        summaries = summarize_by_zone(with_window(readings), intersections, ["window"])
+        summaries = summaries.withColumn("window_start", F.col("window.start"))
+    else:
+        timed = readings.withColumn("window_start", utc.floor_to("ts", WINDOW))
+        summaries = summarize_by_zone(timed, intersections, ["window_start"])
+    return with_statistics(summaries).withColumn("window_end", window_end(F.col("window_start")))
 
 
 def zone_history(
@@ -59,8 +69,13 @@ def zone_history(
 
 
 def latest_windows(windows: DataFrame) -> DataFrame:
+    """Each zone's latest window."""
+    return latest_per_key(windows, ["zone_id"], ["window_start"])
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
     """Each zone's latest window; of several versions of it, the one with the most readings."""
-    return latest_per_key(windows, ["zone_id"], ["window_start", "readings"])
+    return latest_per_key(versions, ["zone_id"], ["window_start", "readings"])
 
 
 def hourly_rollup(windows: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def with_zone(rows: DataFrame, intersections: DataFrame, even: bool = False) ->
 def with_nearest_intersection(
     positions: DataFrame, intersections: DataFrame, radius_m: float = MATCH_RADIUS_M
 ) -> DataFrame:
-    """Add the ``sensor_id``, ``zone_id`` and ``distance_m`` of the nearest intersection in reach."""
+    """Add ``sensor_id``, ``zone_id`` and ``distance_m`` of the nearest intersection in reach."""
     sites = intersections.select("lat", "lon", F.struct("sensor_id", "zone_id").alias("site"))
     return (
         NearestSites(sites, radius_m)

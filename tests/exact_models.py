@@ -37,7 +37,8 @@ def exhaustive_tree(features, labels, train, depth=5):
     def splits(node):
         for column in range(features.shape[1]):
             order = np.argsort(features[node, column])
-            values, centred = features[node, column][order], labels[node][order] - labels[node].mean()
+            values = features[node, column][order]
+            centred = labels[node][order] - labels[node].mean()
             left = np.arange(1, len(values))
             gain = np.cumsum(centred)[:-1] ** 2 * len(values) / (left * (len(values) - left))
             gain[values[:-1] == values[1:]] = 0

@@ -114,6 +114,11 @@ def files_under(path):
     return files
 
 
+def lines_under(path):
+    """The lines of the text files that Spark has written to a folder."""
+    return [line for file in Path(path).glob("part-*") for line in file.read_text().splitlines()]
+
+
 @contextmanager
 def configured(spark, settings):
     """Session settings for the duration of a block."""

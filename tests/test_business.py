@@ -1,4 +1,4 @@
-"""The reporting jobs on small files. People, orders and malformed lines are made up for the tests."""
+"""Reporting jobs on small files. People, orders and malformed lines are made up for the tests."""
 
 import math
 
@@ -108,13 +108,12 @@ def test_inference_takes_its_header_from_the_first_file(spark, folder):
 
 
 def test_staff_bounds_are_strict_and_nan_is_highest(spark, shop, folder):
-    folder.add("employees", [(6, "Fi", "Six", 25, "IT", math.nan), (7, "Gil", "Low", 25, "IT", 1.0)])
-    assert [row.nome for row in business.young_high_earners(spark, shop).collect()] == [
-        "Fi",
-        "Ada",
-        "Cy",
-    ]
-    assert {row.nome for row in business.it_high_earners_export(spark, shop).collect()} == {"Bo", "Fi"}
+    hired = [(6, "Fi", "Six", 25, "IT", math.nan), (7, "Gil", "Low", 25, "IT", 1.0)]
+    folder.add("employees", hired)
+    young = business.young_high_earners(spark, shop).collect()
+    assert [row.nome for row in young] == ["Fi", "Ada", "Cy"]
+    exported = business.it_high_earners_export(spark, shop).collect()
+    assert {row.nome for row in exported} == {"Bo", "Fi"}
     departments = business.well_paid_departments(spark, shop).collect()
     assert [row.dipartimento for row in departments] == ["IT", None]
 
@@ -128,3 +127,13 @@ def test_report_run_replaces_its_output_and_offers_views(spark, shop, output):
     assert spark.read.parquet(f"{output}/source_columns").count() == 6 + 5 + 4
     counts = [spark.table(view).count() for view in ("dipendenti", "prodotti", "ordini")]
     assert counts == [5, 4, 5]
+
+
+def test_any_sql_statement_can_combine_the_sources(spark, shop):
+    statement = """
+        SELECT nome, rank() OVER (PARTITION BY dipartimento ORDER BY stipendio DESC),
+               (SELECT count(*) FROM ordini WHERE importo BETWEEN 100 AND 300)
+        FROM dipendenti
+        WHERE dipartimento = 'IT' AND stipendio > (SELECT max(prezzo) FROM prodotti)"""
+    answer = business.business_sql_report(spark, shop, statement=statement)
+    assert_same_rows(answer, [("Bo", 1, 2), ("Ada", 2, 2)])

@@ -55,7 +55,8 @@ def least_squares(series, cut, horizon):
 
 
 def test_autoregression_is_the_least_squares_solution(spark, sample_data, series):
-    found = keyed(forecasts.congestion_forecast_autoregression(spark, sample_data).toArrow().to_pandas())
+    predicted = forecasts.congestion_forecast_autoregression(spark, sample_data)
+    found = keyed(predicted.toArrow().to_pandas())
     for horizon in HORIZONS:
         expected = least_squares(series, cut_of(sample_data), horizon)
         assert list(found.index) == list(expected.index)
@@ -145,6 +146,13 @@ def test_no_forecast_without_training_pairs(spark, quiet_city, output):
     assert not Forecaster.load(spark, output).forests.pipelines[15].stages
 
 
+def test_impossible_weather_counts_as_missing(spark, quiet_city, folder):
+    folder.add("weather_reports", [(1, at(), np.inf, np.nan), (2, at(50), None, -np.inf)])
+    folder.add("sensor_readings", [reading("a", at(days=9), 30.0)])
+    (predicted,) = rows(forecasts.congestion_forecast_forest(spark, quiet_city))
+    assert np.isfinite(predicted[2:]).all()
+
+
 def test_no_autoregression_from_constant_changes(spark, quiet_city, folder):
     folder.add("sensor_readings", [reading("a", at(5 * step, days=9), 30.0) for step in range(4)])
     predicted = forecasts.congestion_forecast_autoregression(spark, quiet_city)
@@ -163,7 +171,8 @@ def test_features_do_not_change_with_later_data(spark, quiet_city, folder):
 
 
 def test_live_forecasts_equal_batch_forecasts(spark, tiny_data, folder, output):
-    folder.copy_from(tiny_data, "sensor_readings", "intersections", "weather_reports", "incident_reports")
+    archive = ["sensor_readings", "intersections", "weather_reports", "incident_reports"]
+    folder.copy_from(tiny_data, *archive)
     job = congestion_forecast_stream
     live = run_with_a_crash(spark, job, tiny_data, "topic_messages", folder, output)
     sql = f"""WITH {MESSAGE_WINDOWS} SELECT zone_id, max(window_start) AS latest,

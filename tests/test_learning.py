@@ -34,7 +34,9 @@ def exact(data_dir, task):
     ids, labels = table[task.key].to_numpy(), table[task.target].to_numpy(float)
     train = ids % 10 < 7
     features = exact_models.standardized(table[list(task.features)].to_numpy(float), train)
-    weights, intercept = exact_models.elastic_net(features[train], labels[train], task.is_classification)
+    weights, intercept = exact_models.elastic_net(
+        features[train], labels[train], task.is_classification
+    )
     tree, importances = exact_models.exhaustive_tree(features, labels, train)
     return SimpleNamespace(
         ids=ids,
@@ -53,7 +55,8 @@ def by_id(df):
 
 
 def test_logistic_model_is_the_penalised_optimum(spark, sample_data):
-    truth, scored = exact(sample_data, CHURN), by_id(modelling.churn_logistic_model(spark, sample_data))
+    truth = exact(sample_data, CHURN)
+    scored = by_id(modelling.churn_logistic_model(spark, sample_data))
     assert list(scored.customer_id) == list(truth.ids[truth.test])
     expected = exact_models.sigmoid(truth.margins[truth.test])
     np.testing.assert_allclose(scored.probability, expected, atol=0.001)
@@ -61,12 +64,15 @@ def test_logistic_model_is_the_penalised_optimum(spark, sample_data):
 
 
 def test_linear_model_is_the_penalised_optimum(spark, sample_data):
-    truth, priced = exact(sample_data, HOUSES), by_id(modelling.house_linear_model(spark, sample_data))
-    np.testing.assert_allclose(priced.prediction, truth.margins[truth.test], atol=0.001 * truth.scale)
+    truth = exact(sample_data, HOUSES)
+    priced = by_id(modelling.house_linear_model(spark, sample_data))
+    expected = truth.margins[truth.test]
+    np.testing.assert_allclose(priced.prediction, expected, atol=0.001 * truth.scale)
 
 
 def test_coefficients_are_reported_by_name(spark, sample_data):
-    truths = {"churn_logistic": exact(sample_data, CHURN), "house_linear": exact(sample_data, HOUSES)}
+    tasks = {"churn_logistic": CHURN, "house_linear": HOUSES}
+    truths = {model: exact(sample_data, task) for model, task in tasks.items()}
     reported = rows(modelling.linear_model_coefficients(spark, sample_data))
     assert len(reported) == 14
     for model, term, value in reported:
@@ -83,7 +89,8 @@ def test_churn_tree_predicts_leaf_shares_nearly_as_well_as_an_exhaustive_tree(sp
 
 
 def test_house_tree_predicts_leaf_means_nearly_as_well_as_an_exhaustive_tree(spark, sample_data):
-    truth, priced = exact(sample_data, HOUSES), by_id(modelling.house_tree_model(spark, sample_data))
+    truth = exact(sample_data, HOUSES)
+    priced = by_id(modelling.house_tree_model(spark, sample_data))
     means = priced[priced.side == "train"].groupby("prediction").label.mean()
     assert len(means) <= 32
     np.testing.assert_allclose(means.index, means)
@@ -117,7 +124,8 @@ def test_classification_metrics_follow_their_definitions(spark, as_if_large):
 
 def test_undefined_metrics_are_null(spark):
     one_class = from_rows(spark, [(0.0, 0.2, 0.0), (0.0, 0.7, 1.0)], SCORED)
-    assert_same_rows(classification_metrics(one_class), [(2, 0, 0, 1, 1, 0, None, 0.5, 1, 0.5, 2 / 3)])
+    expected = [(2, 0, 0, 1, 1, 0, None, 0.5, 1, 0.5, 2 / 3)]
+    assert_same_rows(classification_metrics(one_class), expected)
     assert rows(classification_metrics(one_class.limit(0))) == [(0,) * 6 + (None,) * 5]
     assert_same_rows(regression_metrics(one_class), [(2, math.sqrt(0.5), 0.5, None)])
     assert rows(regression_metrics(one_class.limit(0))) == [(0, None, None, None)]
@@ -125,7 +133,8 @@ def test_undefined_metrics_are_null(spark):
 
 def test_model_comparisons_cover_all_held_out_rows(spark, sample_data):
     churn, houses = exact(sample_data, CHURN), exact(sample_data, HOUSES)
-    logistic, tree = records(modelling.churn_classifier_metrics(spark, sample_data).orderBy("model"))
+    classifiers = modelling.churn_classifier_metrics(spark, sample_data)
+    logistic, tree = records(classifiers.orderBy("model"))
     assert logistic["test_rows"] == tree["test_rows"] == churn.test.sum()
     assert logistic["churners"] == tree["tp"] + tree["fn"] == churn.labels[churn.test].sum()
     best = exact_models.auc(churn.labels[churn.test], churn.margins[churn.test])
@@ -140,7 +149,8 @@ def test_features_without_spread_in_training_become_zero(spark, folder, training
     customers = [(row_id, 30, 1_000, 1, 1, 1, 1, 0) for row_id in training_ids]
     folder.add("churn_customers", [*customers, (-3, 99, 9, 9, 9, 0, 0, 1)])
     prepared = rows(modelling.churn_features_standardized(spark, folder.path))
-    assert {row[0]: row[1] for row in prepared} == {**dict.fromkeys(training_ids, "train"), -3: "test"}
+    sides = {row[0]: row[1] for row in prepared}
+    assert sides == {**dict.fromkeys(training_ids, "train"), -3: "test"}
     assert {row[3:] for row in prepared} == {(0.0,) * 6}
 
 
@@ -183,7 +193,8 @@ def test_new_listings_without_a_feature_get_no_price(spark, folder):
     distances = {100: 1.0, 101: math.nan, 102: None, 103: math.inf}
     unpriced = [(n, 200, 2, 1, 1990, 0, km, None) for n, km in distances.items()]
     folder.add("house_listings", priced + unpriced)
-    (_, linear, tree), *others = sorted(rows(modelling.house_price_new_listings(spark, folder.path)))
+    listings = modelling.house_price_new_listings(spark, folder.path)
+    (_, linear, tree), *others = sorted(rows(listings))
     assert linear == pytest.approx(200_000, rel=0.001)
     assert tree == 76_000
     assert others == [(101, None, None), (102, None, None), (103, None, None)]
@@ -212,10 +223,11 @@ def test_split_is_balanced_and_depends_on_id_and_seed_only(spark, sample_data, t
 
 def test_saved_numbering_encodes_new_data(spark, folder, output):
     departments = ["b", "b", "a", "", None]
-    folder.add("employees", [(n, None, None, None, name, None) for n, name in enumerate(departments)])
+    employees = [(n, None, None, None, name, None) for n, name in enumerate(departments)]
+    folder.add("employees", employees)
     encoded = modelling.department_encoding(spark, folder.path, output)
     assert [row[2:] for row in sorted(rows(encoded))] == [(0, 4), (0, 4), (2, 4), (1, 4), (3, 4)]
     numbering = spark.read.parquet(f"{output}/models/department_numbering")
     newcomers = from_rows(spark, [("a",), ("unseen",)], "dipartimento string")
-    vectors = encoding.encode(newcomers, numbering, "dipartimento").orderBy("dipartimento").collect()
+    vectors = sorted(encoding.encode(newcomers, numbering, "dipartimento").collect())
     assert [row.one_hot for row in vectors] == [SparseVector(4, {2: 1}), SparseVector(4, {3: 1})]

@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 from civitally.functions.geo import EARTH_RADIUS_M
 from civitally.operators.asof import Timeline
 from civitally.operators.intervals import count_covering, with_covered
-from civitally.operators.joins import HotKeySplit, fits_broadcast, lookup
+from civitally.operators.joins import HotKeySplit, lookup
 from civitally.operators.nearest import NearestSites
-from civitally.operators.ordering import with_descending_rank, with_position, with_running_total
-from civitally.operators.paths import shortest_paths
+from civitally.operators.ordering import (
+    sorted_evenly,
+    with_descending_rank,
+    with_position,
+    with_running_total,
+)
+from civitally.operators.paths import path_to, shortest_paths
 from civitally.operators.quantiles import exact_quantile
+from civitally.operators.sizing import fits_broadcast, spread
+from civitally.sources.scratch import materialize
 from civitally.sources.tables import from_rows
 from tests.support import assert_same_rows, at, configured, rows
 
@@ -34,7 +41,7 @@ def skewed(spark):
 
 def test_rank_matches_the_window_function(skewed, any_size):
     expected = F.rank().over(Window.partitionBy("grp").orderBy(F.desc("value")))
-    ranked = with_descending_rank(skewed, ["grp"], "value", "id", "rank")
+    ranked = with_descending_rank(skewed, ["grp"], "value", "rank")
     assert_same_rows(ranked, skewed.withColumn("rank", expected))
 
 
@@ -44,6 +51,15 @@ def test_positions_follow_the_order_without_gaps(skewed, any_size):
     assert numbered == list(enumerate([row.id for row in skewed.orderBy(*order).collect()], 1))
 
 
+def test_identical_copies_are_sorted_by_several_tasks(spark, as_if_large):
+    copies = spark.range(8_000, numPartitions=8).selectExpr("if(id % 2 = 0, 4000, id) AS value")
+    expected = sorted(row.value for row in copies.collect())
+    for ordered in (sorted_evenly(copies, "value"), with_position(copies, ["value"], "position")):
+        values, tasks = zip(*rows(ordered.select("value", F.spark_partition_id())))
+        assert list(values) == expected
+        assert max(Counter(tasks).values()) < 2_000
+
+
 def test_running_total_carries_across_slices(skewed, as_if_large):
     group = Window.partitionBy("grp")
     expected = skewed.select("*", F.sum("id").over(group.orderBy("id")), F.sum("id").over(group))
@@ -53,7 +69,7 @@ def test_running_total_carries_across_slices(skewed, as_if_large):
 def test_ordering_of_no_rows(skewed):
     empty = skewed.filter("id < 0")
     assert with_position(empty, ["id"], "position").isEmpty()
-    assert with_descending_rank(empty, [], "value", "id", "rank").isEmpty()
+    assert with_descending_rank(empty, [], "value", "rank").isEmpty()
 
 
 def test_exact_quantile_interpolates_like_numpy(spark, as_if_large):
@@ -83,9 +99,20 @@ def test_broadcast_follows_the_session_limit(spark, skewed):
         assert not fits_broadcast(skewed)
 
 
+def test_only_inputs_of_a_few_splits_are_dealt_out(spark):
+    def is_dealt_out(df):
+        return spread(df) is not df
+
+    one_file = materialize(spark.range(100_000, numPartitions=1).select(F.xxhash64("id")))
+    assert is_dealt_out(one_file) == (spark.sparkContext.defaultParallelism > 1)
+    assert spread(one_file).count() == 100_000
+    assert not is_dealt_out(spark.range(10))
+    assert not is_dealt_out(spark.range(10**12))
+
+
 def test_only_hot_keys_are_split(spark, skewed):
     split = HotKeySplit(skewed.repartition(8, "id"), ["grp"], rows_per_shard=400)
-    copies = split.spread(from_rows(spark, [("hot",), ("a",)], "grp string"))
+    copies = split.replicate(from_rows(spark, [("hot",), ("a",)], "grp string"))
     assert Counter(row.grp for row in copies.collect()) == {"hot": 4, "a": 1}
     assert split.facts.groupBy(*split.join_key).count().agg(F.max("count")).first()[0] < 450
     matches = skewed.filter(F.col("grp").isin("hot", "a")).count()
@@ -95,7 +122,8 @@ def test_only_hot_keys_are_split(spark, skewed):
 def test_timeline_finds_the_latest_entry_across_gaps_and_bursts(spark, any_size):
     generator = random.Random(4)
     far = [datetime(year, 1, 1, tzinfo=timezone.utc) for year in (1950, 9000)]
-    times = sorted({*far, *[at(15 * i) for i in range(50)], *[at(microseconds=i) for i in range(99)]})
+    burst = [at(microseconds=i) for i in range(99)]
+    times = sorted({*far, *[at(15 * i) for i in range(50)], *burst})
     probes = [None, datetime(1949, 1, 1, tzinfo=timezone.utc), *times]
     probes += [at(generator.uniform(-100, 2_000)) for _ in range(200)]
     timeline = Timeline(from_rows(spark, [(time,) for time in times], "since timestamp"), "since")
@@ -107,7 +135,8 @@ def test_timeline_finds_the_latest_entry_across_gaps_and_bursts(spark, any_size)
 
 def test_empty_timeline_keeps_every_row(spark):
     timeline = Timeline(from_rows(spark, [], "since timestamp"), "since")
-    assert rows(timeline.attach(from_rows(spark, [(at(),)], "ts timestamp"), "ts")) == [(at(), None)]
+    facts = from_rows(spark, [(at(),)], "ts timestamp")
+    assert rows(timeline.attach(facts, "ts")) == [(at(), None)]
 
 
 def test_intervals_match_a_pairwise_check(spark):
@@ -148,10 +177,10 @@ def haversine(a, b):
 def test_nearest_site_in_a_crowd_at_a_pole_and_on_the_date_line(spark):
     generator = random.Random(6)
 
-    def scatter(count, spread):
+    def scatter(count, reach):
         places = []
         for _ in range(count):
-            north, east = generator.uniform(-spread, spread), generator.uniform(-spread, spread)
+            north, east = generator.uniform(-reach, reach), generator.uniform(-reach, reach)
             places += [(45 + north, 9 + east), (10 + north, (east + 360) % 360 - 180)]
             places.append((90 - abs(north), generator.uniform(-180, 180)))
         return places
@@ -166,7 +195,8 @@ def test_nearest_site_in_a_crowd_at_a_pole_and_on_the_date_line(spark):
 
     invalid = [(None, 9.0), (math.nan, 9.0), (405.0, 9.0)]
     table = [*sites, *[(*place, ("invalid",)) for place in invalid]]
-    index = NearestSites(from_rows(spark, table, "lat double, lon double, site struct<id string>"), 500)
+    schema = "lat double, lon double, site struct<id string>"
+    index = NearestSites(from_rows(spark, table, schema), 500)
     found = index.attach(from_rows(spark, points + invalid, "lat double, lon double"))
     assert_same_rows(
         found.select("lat", "lon", "site.id", F.round("distance_m", 3)),
@@ -194,5 +224,14 @@ def test_shortest_paths_match_edge_by_edge_relaxation(spark):
     found = rows(shortest_paths(from_rows(spark, edges, schema), origins, block_edges=50))
     assert_same_rows([row[:3] for row in found], [(node, *total) for node, total in best.items()])
     for node, _, cost, previous in found:
-        last_legs = [edge[3] for edge in edges if edge[:2] == (previous, node)]
-        assert node == "n40" or any(math.isclose(best[previous][1] + leg, cost) for leg in last_legs)
+        legs = [edge[3] for edge in edges if edge[:2] == (previous, node)]
+        assert node == "n40" or any(math.isclose(best[previous][1] + leg, cost) for leg in legs)
+
+
+@pytest.mark.parametrize("depth", [0, 8, 11])
+def test_path_is_traced_back_to_the_origin_and_takes_no_side_road(spark, depth):
+    main_road = [(f"n{i}", f"n{i - 1}" if i else None) for i in range(13)]
+    side_roads = [(f"side{i}", f"n{i}") for i in range(13)]
+    labels = from_rows(spark, main_road + side_roads, "node string, previous string")
+    destination = from_rows(spark, [(f"n{depth}",)], "node string")
+    assert_same_rows(path_to(labels, destination), main_road[: depth + 1])

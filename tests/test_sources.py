@@ -11,7 +11,7 @@ from civitally.sources.exports import export_csv, export_json
 from civitally.sources.lines import read_lines
 from civitally.sources.stored import StoredTable, WindowTable, by_day
 from civitally.sources.tables import from_rows
-from tests.support import assert_same_rows, at, configured, files_under, rows
+from tests.support import assert_same_rows, at, configured, files_under, lines_under, rows
 
 SCHEMA = "id int, ts timestamp, amount bigint"
 
@@ -32,7 +32,8 @@ def test_text_lines_keep_their_order_across_splits(spark, folder):
     lines = [f"line {number}" for number in range(2_000)] + ["lone\rreturn", ""]
     folder.add_text_file("notes", "a.txt", "\r\n".join(lines) + "\n")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        read = rows(read_lines(spark, folder.path, "notes").orderBy("line_order").drop("line_order"))
+        in_order = read_lines(spark, folder.path, "notes").orderBy("line_order")
+        read = rows(in_order.drop("line_order"))
     assert read == [("a.txt", line) for line in lines]
 
 
@@ -49,7 +50,7 @@ def test_csv_export_reads_back_exactly(spark, output, single_file):
 
 def test_json_export_writes_utc_times_and_nulls(make, output):
     assert rows(export_json(make((1, at(5), None)), output)) == [(1, at(5), None)]
-    (line,) = [line for file in Path(output).glob("*.json") for line in file.read_text().splitlines()]
+    (line,) = lines_under(output)
     assert json.loads(line) == {"id": 1, "ts": "2025-03-10T00:05:00Z", "amount": None}
 
 
@@ -61,6 +62,14 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert not file.parent.exists()
 
 
+def test_released_tables_are_deleted_once(spark):
+    with scratch.scratch_scope(spark):
+        table = scratch.materialize(spark.range(3))
+        file = Path(table.inputFiles()[0].removeprefix("file://"))
+        scratch.release(table, table, spark.range(3))
+        assert not file.parent.exists()
+
+
 def test_other_folders_are_never_deleted(spark, tmp_path):
     with pytest.raises(ValueError, match="not made by this run"):
         scratch.discard(spark, str(tmp_path))
@@ -85,6 +94,9 @@ def test_live_windows_rewrite_only_their_hour(spark, make, output):
     assert files_under(f"{output}/period=2025-03-11T08") == untouched
     beside = windows.read_beside(make((0, at(), 0), (0, noon, 0)))
     assert sorted(row.id for row in beside.collect()) == [1, 2, 4]
+    between = windows.read_between(at(hours=1), noon)
+    assert sorted(row.id for row in between.collect()) == [2, 3]
+    assert not any("2025-03-12" in file for file in between.inputFiles())
 
 
 def test_overwrite_leaves_no_rows_in_other_partitions(table, make):
@@ -125,5 +137,14 @@ def test_kafka_records_become_a_message_log(spark):
     log = rows(broker.as_message_log(from_rows(spark, table, schema)).orderBy("message_id"))
     assert [row[1:] for row in log] == [("t", at(), "{}"), ("t", at(), None), ("t", at(1), "x")]
     assert len({row[0] for row in log}) == 3
-    options = broker.kafka_options("kafka://a:9092,b:9092", ["t"])
+    options = broker.source_options("kafka://a:9092,b:9092", ["t"])
     assert options["kafka.bootstrap.servers"] == "a:9092,b:9092"
+
+
+def test_rows_become_kafka_records(make):
+    ((key, value),) = rows(broker.as_records(make((7, at(5), None)), "id"))
+    assert (key, json.loads(value)) == (7, {"id": 7, "ts": "2025-03-10T00:05:00Z", "amount": None})
+    options = {"kafka.bootstrap.servers": "a:9092,b:9092", "topic": "alerts"}
+    assert broker.sink_options("kafka://a:9092,b:9092/alerts") == options
+    with pytest.raises(ValueError, match="names no topic"):
+        broker.sink_options("kafka://a:9092")

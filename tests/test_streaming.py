@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from civitally.plans.inputs_sql import ALERT_COLUMNS, MESSAGES, WINDOW_COLUMNS
-from civitally.streaming import feeds, files, monitor, zones
-from civitally.streaming.monitor_sql import MESSAGE_WINDOWS
+from civitally.plans.inputs_sql import MESSAGES
+from civitally.sources.stored import StoredTable
+from civitally.streaming import feeds, files, zones
 from civitally.streaming.runner import StreamRun, StreamSettings
 from tests.support import (
     assert_same_rows,
@@ -46,34 +46,14 @@ def test_final_result_matches_sql(spark, tiny_data, folder, output, job, source)
     assert_same_rows(result, expected)
 
 
-def test_monitor_keeps_all_its_tables_right(spark, sample_data, folder, output):
-    job = monitor.traffic_monitor_stream
-    folder.copy_from(sample_data, "intersections")
-    windows = run_with_a_crash(spark, job, sample_data, "topic_messages", folder, output)
-    assert_same_rows(windows, query(sample_data, sql_of(job)))
-    expected = {
-        "readings": "SELECT reading_id, sensor_id, ts FROM zoned",
-        "quarantine": """SELECT message_id, coalesce(reason, 'late') AS reason FROM messages
-            WHERE source = 'sensor' AND message_id NOT IN (SELECT reading_id FROM zoned)""",
-        "aggregated_hourly": "FROM hours",
-        "state": f"SELECT {WINDOW_COLUMNS} FROM latest",
-        "ranking": """SELECT zone_id, rank() OVER (ORDER BY round(congestion_index, 6) DESC)
-            AS zone_rank FROM latest WHERE congestion_index IS NOT NULL""",
-        "alerts": f"""SELECT {ALERT_COLUMNS} FROM windows WHERE alert_level IS NOT NULL
-            AND window_end <= (SELECT max(ts) - INTERVAL 10 MINUTE FROM zoned)""",
-    }
-    for name, sql in expected.items():
-        wanted = query(sample_data, f"WITH {MESSAGE_WINDOWS} {sql}")
-        assert_same_rows(spark.read.parquet(f"{output}/monitor/{name}").select(*wanted[0]), wanted)
-
-
 def test_app_users_are_estimated_within_five_percent(spark, sample_data, folder, output):
     job = feeds.app_users_per_hour_approx
     hours = run_with_a_crash(spark, job, sample_data, "topic_messages", folder, output)
     sql = f"""WITH {MESSAGES} SELECT count(*) AS messages, count(DISTINCT device_id) AS users
         FROM (SELECT *, epoch_us(received_at) // 3600000000 AS hour_number FROM messages)
         WHERE source = 'app' AND device_id IS NOT NULL GROUP BY hour_number ORDER BY hour_number"""
-    for (_, messages, users), exact in zip(sorted(rows(hours)), query(sample_data, sql), strict=True):
+    expected = query(sample_data, sql)
+    for (_, messages, users), exact in zip(sorted(rows(hours)), expected, strict=True):
         assert messages == exact["messages"]
         assert abs(users - exact["users"]) <= max(3, 0.05 * exact["users"])
 
@@ -104,7 +84,8 @@ def test_a_topic_that_runs_ahead_closes_nothing_for_the_others(spark, folder, ou
         return message(topic, at(minute), {**payload, "lat": 45.0, "lon": 9.0})
 
     def positions(minute):
-        return [moving("gps-tracking", "vehicle_id", minute), moving("mobile-app", "user_id", minute)]
+        id_fields = {"gps-tracking": "vehicle_id", "mobile-app": "user_id"}
+        return [moving(topic, id_field, minute) for topic, id_field in id_fields.items()]
 
     folder.add("intersections", [intersection("a", lat=45.001, lon=9.0)])
     folder.add("topic_messages", [*positions(0), sensor_message("a", at(300), 10)])
@@ -119,13 +100,13 @@ def test_new_weather_is_picked_up_without_a_restart(spark, folder, output, monke
     folder.add("weather_reports", [(1, at(), 5.0, 0.0)])
     folder.add("sensor_readings", [reading("a", at(1), 10.0)])
     folder.add("sensor_readings", [reading("a", at(16), 10.0)])
-    append_batch = feeds.StoredTable.append_batch
+    append_batch = StoredTable.append_batch
 
     def append_then_report(table, batch, batch_id):
         append_batch(table, batch, batch_id)
         folder.add("weather_reports", [(2 + batch_id, at(20), 6.0, 0.0)])
 
-    monkeypatch.setattr(feeds.StoredTable, "append_batch", append_then_report)
+    monkeypatch.setattr(StoredTable, "append_batch", append_then_report)
     settings = StreamSettings(files_per_batch=1)
     enriched = feeds.readings_with_weather_stream(spark, folder.path, output, settings)
     assert dict(rows(enriched.select("ts", "report_id"))) == {at(1): 1, at(16): 2}
@@ -137,7 +118,8 @@ def test_integer_summary_follows_arriving_text_files(spark, folder, output):
     folder.add_text_file("integer_lines", "a.txt", "1\n1\n4\n")
     folder.add_text_file("integer_lines", "b.txt", "x\n")
     folder.add_text_file("integer_lines", "c.txt", "+4\n-5\n")
-    summary = files.integer_summary_stream(spark, folder.path, output, StreamSettings(files_per_batch=1))
+    settings = StreamSettings(files_per_batch=1)
+    summary = files.integer_summary_stream(spark, folder.path, output, settings)
     assert rows(summary) == [(5, 1, 4, 1.0, 3)]
 
 

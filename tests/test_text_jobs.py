@@ -70,7 +70,8 @@ def test_days_and_readings_over_the_limit_differ(spark, folder, caplog):
     assert dict(rows(days)) == {"north": 2, "North": 1}
     readings = air_quality.pm10_readings_over_limit(spark, folder.path)
     assert dict(rows(readings)) == {"north": 3, "North": 1}
-    assert rows(air_quality.pm10_days_over_limit(spark, folder.path, threshold=65)) == [("north", 1)]
+    over_65 = air_quality.pm10_days_over_limit(spark, folder.path, threshold=65)
+    assert rows(over_65) == [("north", 1)]
 
 
 def test_every_pm10_line_is_loaded_or_quarantined(spark, folder, output):
@@ -84,7 +85,7 @@ def test_every_pm10_line_is_loaded_or_quarantined(spark, folder, output):
 
 def test_worst_sensors_keep_whole_ties(spark, folder):
     days = {"a": 3, "b": 2, "c": 2, "d": 1}
-    lines = [f"{name},2023-01-0{day + 1},60" for name, count in days.items() for day in range(count)]
+    lines = [f"{name},2023-01-0{day + 1},60" for name in days for day in range(days[name])]
     folder.add_lines("pm10_lines", [*lines, *lines, "d,2024-01-01,60"])
     assert_same_rows(
         air_quality.pm10_worst_sensors_by_year(spark, folder.path, top=2),

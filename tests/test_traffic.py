@@ -5,7 +5,6 @@ import random
 import statistics
 
 import pytest
-from pyspark.sql import functions as F
 
 from civitally.plans import feeds, network, zones
 from civitally.plans.inputs_sql import ARCHIVE_WINDOWS
@@ -42,7 +41,8 @@ def test_combined_summaries_equal_one_pass(spark, spread):
     speeds = [133.3 + spread * generator.random() for _ in range(200)]
     table = [(i, at(), speed, 1, int(math.log(i + 1))) for i, speed in enumerate(speeds)]
     schema = "reading_id long, ts timestamp, avg_speed_kmh double, vehicle_count int, part int"
-    whole = with_statistics(combine(summarize(from_rows(spark, table, schema), ["part"]), [])).first()
+    parts = summarize(from_rows(spark, table, schema), ["part"])
+    whole = with_statistics(combine(parts, [])).first()
     assert whole.avg_speed == pytest.approx(statistics.mean(speeds), rel=1e-12)
     assert whole.speed_stddev == pytest.approx(statistics.stdev(speeds), abs=1e-11)
 
@@ -85,13 +85,40 @@ def test_alert_bounds_and_what_ends_an_alert(spark, alerting):
     assert [row.zone_id for row in zones.active_alerts(spark, alerting).collect()] == ["a"]
 
 
+def test_a_calm_or_empty_window_ends_an_episode(spark, folder):
+    speeds = {0: (0, 19), 5: (0, 30), 10: (50, 50), 15: (0, 20), 25: (0, 18)}
+    folder.add("intersections", [intersection("a")])
+    for minute, pair in speeds.items():
+        folder.add("sensor_readings", window_of("a", minute, *pair))
+    assert_same_rows(
+        zones.congestion_episodes(spark, folder.path),
+        [
+            ("Z", at(), at(10), 2, 1, 9.5, 4),
+            ("Z", at(15), at(20), 1, 0, 10.0, 2),
+            ("Z", at(25), at(30), 1, 1, 9.0, 2),
+        ],
+    )
+
+
+def test_calibrated_index_needs_no_speed_limit(spark, folder):
+    folder.add("intersections", [intersection("a", limit=None)])
+    free, slow = window_of("a", 0, *[40] * 30), window_of("a", 5, 10)
+    folder.add("sensor_readings", [*free, *slow, *window_of("x", 0, 9)])
+    indexed = zones.zone_congestion_index_calibrated(spark, folder.path)
+    assert_same_rows(
+        indexed.select("zone_id", "window_start", "free_flow_speed", "congestion_index"),
+        [("Z", at(), 40, 0), ("Z", at(5), 40, 0.75), ("UNKNOWN", at(), None, None)],
+    )
+
+
 def test_outbox_gets_each_notification_once(spark, folder, alerting, output):
     def subscribe(user, zone):
         return message("alert-subscriptions", at(), {"user_id": user, "zone_id": zone})
 
     requests = [("u", "a"), ("u", "a"), ("u", "b"), ("", "a"), (7, "a"), ("v", "A")]
     folder.add("topic_messages", [subscribe(*request) for request in requests])
-    assert rows(zones.alert_subscriber_fanout(spark, alerting, output)) == [("u", "a", at(), "severe")]
+    notifications = zones.alert_subscriber_fanout(spark, alerting, output)
+    assert rows(notifications) == [("u", "a", at(), "severe")]
     folder.add("topic_messages", [subscribe("w", "a")])
     zones.alert_subscriber_fanout(spark, alerting, output)
     outbox = spark.read.parquet(f"{output}/alert_outbox")
@@ -157,7 +184,10 @@ def test_a_message_is_either_an_observation_or_rejected_for_its_first_fault(spar
     )
     assert_same_rows(
         feeds.unified_observations(spark, folder.path),
-        [(50, "app", "u", at(), None, None, 250, None), (51, "sensor", " s", at(), None, None, 0, None)],
+        [
+            (50, "app", "u", at(), None, None, 250, None),
+            (51, "sensor", " s", at(), None, None, 0, None),
+        ],
     )
 
 
@@ -178,10 +208,11 @@ def test_history_filters_reach_the_scan(spark, tiny_data, capsys):
 @pytest.fixture
 def square(folder):
     """From o to t by way of the slow, congested s or the longer, free l; i is an island."""
+    from_origin = [("s", 100), ("s", 900), ("l", 200), ("?", 1)]
     folder.add(
         "intersections",
         [
-            intersection("o", "west", 36, 45.0, 9.0, [("s", 100), ("s", 900), ("l", 200), ("?", 1)]),
+            intersection("o", "west", 36, 45.0, 9.0, from_origin),
             intersection("s", "jam", 36, 45.001, 9.0, [("t", 100), ("i", 0), ("i", None), None]),
             intersection("l", None, None, 45.0, 9.002, None),
             intersection("t", "east", 36, None, None, [("l", 50)]),
@@ -200,6 +231,16 @@ def test_fastest_routes_use_recent_speeds_then_limits(spark, square):
     )
 
 
+def test_directions_list_the_stops_in_order(spark, square):
+    def stops(destination):
+        directions = network.route_directions(spark, square, "o", destination)
+        return sorted(rows(directions.select("stop_number", "sensor_id")))
+
+    assert stops("s") == [(1, "o"), (2, "s")]
+    assert stops(None) == [(1, "o"), (2, "l"), (3, "t")]
+    assert stops("i") == []
+
+
 def test_alternative_routes_go_around_congestion(spark, square):
     assert_same_rows(
         network.alternative_routes(spark, square, "o"),
@@ -221,7 +262,7 @@ def test_green_time_follows_the_busier_axis(spark, square, folder):
 
 def test_signal_plans_respect_their_rules(spark, sample_data):
     rules = SignalRules()
-    plans = records(network.signal_timing_plan(spark, sample_data).orderBy(F.col("vehicles_per_hour")))
+    plans = records(network.signal_timing_plan(spark, sample_data).orderBy("vehicles_per_hour"))
     cycles = [plan["cycle_seconds"] for plan in plans]
     assert cycles == sorted(cycles)
     assert rules.min_cycle <= cycles[0] < cycles[-1] <= rules.max_cycle
