@@ -19,7 +19,7 @@ def infer_csv_columns(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     header = F.lit(lines.orderBy("file_name", "line_order").limit(1).agg(F.max(line)).first()[0])
     names = text.split_csv(header.cast("string"))
-    records = with_computed(spread(lines.filter(line != header)), fields=text.split_csv(line))
+    records = with_computed(lines.filter(line != header), fields=text.split_csv(line))
     fields = records.filter(F.size("fields") == F.size(names)).select(F.posexplode("fields"))
     value = F.col("value")
     value_type = (
@@ -43,7 +43,7 @@ def infer_json_columns(lines: DataFrame) -> DataFrame:
     """``column_name``, ``ordinal`` and ``data_type`` of every top-level key, in name order."""
     line = F.col("line")
     objects = with_computed(
-        spread(lines),
+        spread(lines, "line_order"),
         body=parse_object(line, "map<string, variant>"),
         # A variant holds an integer beyond 64 bits like a fraction; only its text can tell.
         spelled=F.when(line.rlike("[0-9]{19}"), parse_object(line, "map<string, string>")),

@@ -40,7 +40,8 @@ def parse_products(lines: DataFrame) -> DataFrame:
     given = {name: f"{name}_text" for name in PRODUCT_SCHEMA}
     texts = {name: text.csv_value(F.get("fields", i)) for i, name in enumerate(given.values())}
     values = {name: text.to_type(F.col(given[name]), kind) for name, kind in PRODUCT_SCHEMA.items()}
-    split = with_computed(spread(csv_lines(lines)), fields=text.split_csv(F.col("line")))
+    dealt = spread(csv_lines(lines), "line_order")
+    split = with_computed(dealt, fields=text.split_csv(F.col("line")))
     unquoted = with_computed(split, width=F.size("fields"), **texts)
     converted = all_of(F.isnotnull(name) | F.isnull(given[name]) for name in PRODUCT_SCHEMA)
     outcome = (
@@ -59,7 +60,7 @@ def parse_orders(lines: DataFrame) -> DataFrame:
     declared = ORDER_SCHEMA | dict.fromkeys(texts, "variant")
     schema = ", ".join(f"{name} {kind}" for name, kind in declared.items())
     parsed = with_computed(
-        spread(json_lines(lines)),
+        spread(json_lines(lines), "line_order"),
         body=parse_object(F.col("line"), f"struct<{schema}>", well_typed=True),
     )
     body = F.col("body")

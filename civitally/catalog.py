@@ -23,17 +23,16 @@ from civitally.streaming import zones as zone_streams
 
 Job = Callable[..., DataFrame]
 
-_JOB_MODULES = (
-    *(feeds, zones, upkeep, network, forecasts, monitor, zone_streams, feed_streams, predictions),
-    *(air_quality, integers, matrix, files, business, modelling),
-)
+_TRAFFIC = [feeds, zones, upkeep, network, forecasts]
+_STREAMS = [monitor, zone_streams, feed_streams, predictions, files]
+_OTHERS = [air_quality, integers, matrix, business, modelling]
 
 
 def all_jobs() -> dict[str, Job]:
     """The public functions of the job modules that need only a session and a data folder."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in _TRAFFIC + _STREAMS + _OTHERS
         for name, member in vars(module).items()
         if not name.startswith("_") and _is_job(member)
     }

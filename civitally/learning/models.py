@@ -1,5 +1,8 @@
 """The four models: their settings, and fitting, saving, loading, inspecting and applying them."""
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
@@ -12,8 +15,11 @@ from pyspark.sql import functions as F
 from civitally.learning.split import SEED, training_rows
 from civitally.learning.tasks import CHURN, HOUSES, Task
 from civitally.operators.sizing import spread
+from civitally.session import cached
 from civitally.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 COEFFICIENT_SCHEMA = "model string, term string, coefficient double"
 IMPORTANCE_SCHEMA = "model string, feature string, importance double, depth int, nodes int"
 
@@ -21,12 +27,17 @@ IMPORTANCE_SCHEMA = "model string, feature string, importance double, depth int,
 _ELASTIC_NET = {"maxIter": 100, "regParam": 0.1, "elasticNetParam": 0.8}
 _TREE = {"maxDepth": 5, "maxBins": 32, "seed": SEED}
 
+_CLASSIFIER_OUTPUTS = {"probability": "double", "prediction": "int"}
+_REGRESSOR_OUTPUTS = {"prediction": "double"}
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted model together with its scaling, so that scoring never fits anything."""
+    """A fitted model together with its scaling, so that scoring never fits anything.
+
+    A model that had no rows to learn from has no stages, and predicts null.
+    """
 
     name: str
     task: Task
@@ -37,17 +48,17 @@ class Model:
 
         ``rows`` may be a stream and needs no label. Where a feature is missing, both are null.
         """
+        outputs = _CLASSIFIER_OUTPUTS if self.task.is_classification else _REGRESSOR_OUTPUTS
+        if not self.pipeline.stages:
+            return rows.withColumns({name: F.lit(None).cast(outputs[name]) for name in outputs})
+
         given, usable = F.col("given"), F.col("usable")
         marked = rows.select(F.struct("*").alias("given"), self.task.has_features().alias("usable"))
         filled = {name: F.when(usable, given[name]).otherwise(0) for name in self.task.features}
         scored = self.pipeline.transform(marked.withColumns(filled))
-        outputs = {"prediction": F.col("prediction")}
         if self.task.is_classification:
-            outputs = {
-                "probability": vector_to_array(F.col("probability"))[1],
-                "prediction": F.col("prediction").cast("int"),
-            }
-        known = [F.when(usable, value).alias(name) for name, value in outputs.items()]
+            scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
+        known = [F.when(usable, F.col(name).cast(outputs[name])).alias(name) for name in outputs]
         return scored.select("given.*", *known)
 
     def save(self, folder: str) -> None:
@@ -56,12 +67,17 @@ class Model:
 
     def coefficients(self) -> list[tuple]:
         """Rows of ``COEFFICIENT_SCHEMA`` for a linear model, on the standardised features."""
+        terms = [*self.task.features, "intercept"]
+        if not self.pipeline.stages:
+            return [(self.name, term, None) for term in terms]
         fitted = self.pipeline.stages[-1]
-        terms = [*zip(self.task.features, fitted.coefficients), ("intercept", fitted.intercept)]
-        return [(self.name, term, float(value)) for term, value in terms]
+        values = [*fitted.coefficients, fitted.intercept]
+        return [(self.name, term, float(value)) for term, value in zip(terms, values)]
 
     def importances(self) -> list[tuple]:
         """Rows of ``IMPORTANCE_SCHEMA`` for the features that a tree uses."""
+        if not self.pipeline.stages:
+            return []
         tree = self.pipeline.stages[-1]
         return [
             (self.name, feature, float(share), tree.depth, tree.numNodes)
@@ -83,18 +99,24 @@ class Recipe:
         """A new estimator with the recipe's settings."""
         return self.algorithm(**self.settings)
 
-    def training_input(self, examples: DataFrame, scaling: PipelineModel) -> DataFrame:
-        """The scaled training rows, as the estimator needs them."""
-        rows = scaling.transform(spread(training_rows(examples)))
-        # A tree keeps both classes only if they are declared. The logistic regression always does,
-        # and with the declaration it would take labels that are all 0 for labels that are all 1.
-        declared = self.algorithm is DecisionTreeClassifier
-        return rows.withMetadata("label", _TWO_CLASSES) if declared else rows
+    @contextmanager
+    def prepared(self, examples: DataFrame) -> Iterator[tuple[PipelineModel, DataFrame]]:
+        """The fitted scaling and the scaled training rows, which are cached inside the block."""
+        with cached(spread(training_rows(examples), self.task.key)) as training:
+            scaling = self.task.fit_scaling(training)
+            rows = scaling.transform(training)
+            # A tree keeps both classes only if they are declared. The logistic regression always
+            # does, and with the declaration it would take labels that are all 0 for all 1.
+            declared = self.algorithm is DecisionTreeClassifier
+            yield scaling, rows.withMetadata("label", _TWO_CLASSES) if declared else rows
 
     def fit(self, examples: DataFrame) -> Model:
         """Fit the scaling and the model on the training rows."""
-        scaling = self.task.fit_scaling(examples)
-        fitted = self.estimator().fit(self.training_input(examples, scaling))
+        with self.prepared(examples) as (scaling, training):
+            if training.isEmpty():
+                log.warning("%s has no training rows and will predict null", self.name)
+                return Model(self.name, self.task, PipelineModel([]))
+            fitted = self.estimator().fit(training)
         return Model(self.name, self.task, PipelineModel([*scaling.stages, fitted]))
 
     def is_saved(self, spark: SparkSession, folder: str) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions.text import is_finite
-from civitally.learning.split import side_by_last_digit, training_rows
+from civitally.learning.split import side_by_last_digit
 from civitally.operators.rows import all_of
 
 
@@ -43,15 +43,14 @@ class Task:
             *self.features,
         )
 
-    def fit_scaling(self, examples: DataFrame) -> PipelineModel:
+    def fit_scaling(self, training: DataFrame) -> PipelineModel:
         """Learn from the training rows how to make the standardised vector ``features``.
 
         A feature without spread becomes 0; without training rows, all do.
         """
-        training = training_rows(examples)
         if training.isEmpty():
             zeros = dict.fromkeys(self.features, F.lit(0.0))
-            training = examples.sparkSession.range(1).withColumns(zeros)
+            training = training.sparkSession.range(1).withColumns(zeros)
         stages = [
             VectorAssembler(inputCols=list(self.features), outputCol="unscaled"),
             StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),

@@ -1,6 +1,6 @@
 """Choosing a classifier's settings by cross-validation over a grid."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.ml import PipelineModel
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from civitally.learning.metrics import classification_metrics
 from civitally.learning.models import CHURN_LOGISTIC, CHURN_TREE, Model, Recipe
 from civitally.learning.split import fold_of, held_out_rows
-from civitally.session import cached
 from civitally.sources.tables import from_rows
 
 FOLDS = 3
@@ -31,8 +30,23 @@ class Search:
         On equal scores the first setting in the grid wins. Held-out rows only give the winner's
         ``test_auc``.
         """
-        task, estimator = self.recipe.task, self.recipe.estimator()
         settings = list(product(*self.grid.values()))
+        pipeline, scores = self._cross_validate(examples, settings)
+        model = Model(f"{self.recipe.name}_tuned", self.recipe.task, pipeline)
+        test_auc = classification_metrics(model.score(held_out_rows(examples))).first()["auc"]
+        best = max(settings, key=lambda values: scores.get(values, 0))
+        rows = [
+            (*values, scores.get(values), values == best, test_auc if values == best else None)
+            for values in settings
+        ]
+        schema = f"{self.columns}, mean_auc double, is_best boolean, test_auc double"
+        return model, from_rows(examples.sparkSession, rows, schema)
+
+    def _cross_validate(
+        self, examples: DataFrame, settings: list[tuple]
+    ) -> tuple[PipelineModel, dict[tuple, float]]:
+        """The refitted winner and each setting's mean score; no scores if a fold has no rows."""
+        estimator = self.recipe.estimator()
         parameters = [estimator.getParam(name) for name in self.grid]
         validator = CrossValidator(
             estimator=estimator,
@@ -45,23 +59,14 @@ class Search:
         )
         # One scaling serves all folds without a leak: trees are indifferent to scale, and the
         # logistic regression standardises again by the rows it is given.
-        scaling = task.fit_scaling(examples)
-        training = self.recipe.training_input(examples, scaling)
-        fold = fold_of(training[task.key], FOLDS).alias("fold")
-        with cached(training.select("features", "label", fold)) as folds:
-            validated = validator.fit(folds)
-
-        pipeline = PipelineModel([*scaling.stages, validated.bestModel])
-        model = Model(f"{self.recipe.name}_tuned", task, pipeline)
-        test_auc = classification_metrics(model.score(held_out_rows(examples))).first()["auc"]
-        scores = [float(score) for score in validated.avgMetrics]
-        best = scores.index(max(scores))
-        rows = [
-            (*values, score, index == best, test_auc if index == best else None)
-            for index, (values, score) in enumerate(zip(settings, scores))
-        ]
-        schema = f"{self.columns}, mean_auc double, is_best boolean, test_auc double"
-        return model, from_rows(examples.sparkSession, rows, schema)
+        with self.recipe.prepared(examples) as (scaling, training):
+            fold = fold_of(training[self.recipe.task.key], FOLDS).alias("fold")
+            if training.select(fold).distinct().count() == FOLDS:
+                validated = validator.fit(training.select("features", "label", fold))
+                scores = dict(zip(settings, map(float, validated.avgMetrics)))
+                return PipelineModel([*scaling.stages, validated.bestModel]), scores
+        first = self.recipe.settings | dict(zip(self.grid, settings[0]))
+        return replace(self.recipe, settings=first).fit(examples).pipeline, {}
 
 
 LOGISTIC_SEARCH = Search(

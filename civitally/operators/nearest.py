@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civitally.functions import geo
 from civitally.operators.joins import lookup
 from civitally.operators.rows import with_computed
+from civitally.operators.sizing import fits_broadcast
 from civitally.sources.scratch import materialize
 
 CELL_CAPACITY = 64
@@ -56,6 +57,9 @@ class NearestSites:
 
     def attach(self, points: DataFrame) -> DataFrame:
         """Add ``site`` and ``distance_m`` by ``lat`` and ``lon``; null if no site is in reach."""
+        if not points.isStreaming and not all(fits_broadcast(cells) for _, cells in self._levels):
+            # They will be read twice, first to find the cells that hold too many of them.
+            points = materialize(points)
         located = _with_axes(points).withColumn("_candidates", F.lit(None))
         for edge, cells in self._levels:
             located = lookup(located.withColumns(_cell_of(edge)), cells, _CELL)

@@ -2,11 +2,14 @@
 
 import heapq
 import math
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from civitally.operators.joins import lookup
 from civitally.operators.ordering import with_position
@@ -57,7 +60,7 @@ def shortest_paths(
             blocks.filter(F.col("block").isin(active))
             .groupBy("block")
             .cogroup(seeds.groupBy("block"))
-            .applyInPandas(_block_search(), _LABELS)
+            .applyInArrow(_block_search(), _LABELS)
         )
         outdated, labels = labels, materialize(_keep_best(labels, reached))
         release(outdated, seeds)
@@ -94,27 +97,31 @@ def _keep_best(known: DataFrame, reached: DataFrame) -> DataFrame:
     )
 
 
-def _block_search() -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+def _block_search() -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Dijkstra's search within one block. As a closure it needs no package on the executors."""
+    schema = to_arrow_schema(StructType.fromDDL(_LABELS))
 
-    def search(edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-        exits = {}
-        for source, *edge in zip(edges.source, edges.target, edges.penalty, edges.cost):
-            exits.setdefault(source, []).append(edge)
-        best = dict(zip(seeds.node, zip(seeds.penalty, seeds.cost)))
+    def rows_of(table: pa.Table, *columns: str) -> Iterator[tuple]:
+        return zip(*table.select(columns).to_pydict().values())
+
+    def search(edges: pa.Table, seeds: pa.Table) -> pa.Table:
+        exits = defaultdict(list)
+        for source, *edge in rows_of(edges, "source", "target", "penalty", "cost"):
+            exits[source].append(edge)
+        best = {node: tuple(total) for node, *total in rows_of(seeds, "node", "penalty", "cost")}
         previous = {}
         queue = sorted((total, node) for node, total in best.items())
         while queue:
             total, node = heapq.heappop(queue)
             if total > best[node]:
                 continue
-            for target, penalty, cost in exits.get(node, ()):
+            for target, penalty, cost in exits[node]:
                 onward = (total[0] + penalty, total[1] + cost)
                 if target not in best or onward < best[target]:
                     best[target], previous[target] = onward, node
                     heapq.heappush(queue, (onward, target))
-        found = [(node, *best[node], before) for node, before in previous.items()]
-        labels = pd.DataFrame(found, columns=["node", "penalty", "cost", "previous"])
-        return labels.assign(found_in=seeds.block.iloc[0])
+        block = seeds["block"][0].as_py()
+        found = [(node, *best[node], before, block) for node, before in previous.items()]
+        return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
 
     return search

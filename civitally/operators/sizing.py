@@ -26,8 +26,8 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
-def spread(df: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal an input of a few splits out to more cores, ahead of costly work on every row.
+def spread(df: DataFrame, row_id: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal an input of a few splits out to more cores by ``row_id``, ahead of costly work per row.
 
     Spark splits files by their bytes, so a well compressed one would be parsed or trained on by a
     single task. A large input is left as it is, without a shuffle. A stream has no size of its
@@ -36,4 +36,6 @@ def spread(df: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(df if sized_like is None else sized_like)
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return df.repartition(tasks) if tasks > 1 and size < cores * _SPLITS_WELL_BYTES else df
+    if tasks < 2 or size >= cores * _SPLITS_WELL_BYTES:
+        return df
+    return df.repartition(tasks, row_id)

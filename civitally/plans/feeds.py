@@ -35,9 +35,9 @@ def position_zone_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each bus and app position at its nearest intersection, and so in a zone."""
     city = City(spark, data_dir)
     parsed = messages.parse_messages(city.messages, [messages.BUSES, messages.APP])
-    positions = parsed.filter(geo.is_position(F.col("lat"), F.col("lon")))
-    matched = with_nearest_intersection(positions, city.intersections)
-    return matched.select("message_id", "sensor_id", "zone_id", "distance_m")
+    located = parsed.filter(geo.is_position(F.col("lat"), F.col("lon")))
+    positions = located.select("message_id", "lat", "lon")
+    return with_nearest_intersection(positions, city.intersections).drop("lat", "lon")
 
 
 def readings_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:

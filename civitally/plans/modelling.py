@@ -223,9 +223,10 @@ def _data_sizes(spark: SparkSession, data_dir: str, task: Task) -> DataFrame:
 
 def _standardize(spark: SparkSession, data_dir: str, folder: str, task: Task) -> DataFrame:
     examples = _examples(spark, data_dir, task)
-    scaling = task.fit_scaling(examples)
+    scaling = task.fit_scaling(split.training_rows(examples))
     scaling.write().overwrite().save(model_path(folder, f"{task.name}_scaling"))
-    vectors = scaling.transform(examples).select(task.key, "side", "label", "features")
+    scaled = scaling.transform(spread(examples, task.key))
+    vectors = scaled.select(task.key, "side", "label", "features")
     values = vector_to_array(F.col("features"))
     return (
         export_parquet(vectors, f"{folder}/{task.name}_features")
@@ -250,13 +251,14 @@ def _train_and_score(
     spark: SparkSession, data_dir: str, output_dir: str | None, recipe: Recipe
 ) -> DataFrame:
     (model,) = _fit(spark, data_dir, [recipe], save_in=output_folder(spark, output_dir))
-    examples = spread(_examples(spark, data_dir, recipe.task))
+    examples = spread(_examples(spark, data_dir, recipe.task), recipe.task.key)
     scored = model.score(examples).drop(*recipe.task.features)
     return scored.withColumn("label", F.col("label").cast(scored.schema["prediction"].dataType))
 
 
 def _evaluate(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
-    scored = model.score(spread(split.held_out_rows(_examples(spark, data_dir, model.task))))
+    held_out = split.held_out_rows(_examples(spark, data_dir, model.task))
+    scored = model.score(spread(held_out, model.task.key))
     measure = classification_metrics if model.task.is_classification else regression_metrics
     return measure(scored).select(F.lit(model.name).alias("model"), "*")
 

@@ -97,10 +97,14 @@ def zone_congestion_index_calibrated(spark: SparkSession, data_dir: str) -> Data
     return congestion.with_index_against(city.windows(), speeds).select(*_INDEX_COLUMNS)
 
 
-def zone_congestion_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the zones by congestion within every window."""
+def zone_congestion_ranking(
+    spark: SparkSession, data_dir: str, top: int | None = None
+) -> DataFrame:
+    """Rank the zones by congestion within every window: all of them, or those up to a rank."""
     city = City(spark, data_dir)
     ranked = congestion.rank_zones(city.indexed_windows(), city.intersections, ["window_start"])
+    if top is not None:
+        ranked = ranked.filter(F.col("zone_rank") <= top)
     return ranked.select("window_start", "zone_id", "congestion_index", "zone_rank")
 
 

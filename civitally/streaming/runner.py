@@ -15,8 +15,13 @@ from civitally.sources.scratch import materialize, output_folder, scratch_scope
 from civitally.sources.stored import Layout, StoredTable, WindowTable
 from civitally.sources.tables import SCHEMAS, table_path
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# A batch then uploads only its own changes, and a write is not preceded by a read.
+_ON_ROCKSDB = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 # Spark would skip a file that turns up with a modification time more than a week old.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
@@ -99,7 +104,7 @@ class StreamRun:
             return broker.stream_topics(self._spark, location, [topic])
         arriving = self._parquet(location, "topic_messages")
         arrived = self._spark.read.schema(arriving.schema).parquet(location)
-        return spread(arriving.filter(F.col("topic") == topic), sized_like=arrived)
+        return spread(arriving.filter(F.col("topic") == topic), "message_id", sized_like=arrived)
 
     def follow(self, table: AppendedTable) -> DataFrame:
         """What this job appends to ``table``, as a stream for its further queries.
@@ -210,11 +215,12 @@ class StreamRun:
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Start queries whose state never expires on RocksDB, unless the session names its store."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    defaults = {f"{_STATE_STORE}.{name}": value for name, value in _ON_ROCKSDB.items()}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

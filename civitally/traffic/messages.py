@@ -67,7 +67,7 @@ def parse_messages(messages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
         for feed in feeds
     }
     wanted = messages.filter(topic.isin([feed.topic for feed in feeds]))
-    parsed = with_computed(wanted if wanted.isStreaming else spread(wanted), **bodies)
+    parsed = with_computed(wanted if wanted.isStreaming else spread(wanted, "message_id"), **bodies)
 
     names = dict.fromkeys(name for feed in feeds for name in feed.fields)
     fields = {name: _common_field(feeds, name) for name in names}

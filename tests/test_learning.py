@@ -163,6 +163,21 @@ def test_training_rows_of_one_class(spark, folder, recipe, label):
     assert set(rows(scored.select("probability", "prediction"))) == {(label, label)}
 
 
+def test_models_without_training_rows_predict_null(spark, folder, output):
+    folder.add("churn_customers", [(1, 30, 1_000, 1, 1, 1, 1, None)])
+    folder.add("house_listings", [(9, 50, 2, 1, 1990, 0, 1.0, 50_000)])
+    scores = rows(modelling.model_training_run(spark, folder.path, output))
+    assert [score for _, _, score in scores] == [None] * 12
+    assert rows(spark.read.parquet(f"{output}/reports/new_customer_scores")) == [(1, None, None)]
+
+
+def test_too_few_rows_to_cross_validate_get_the_first_setting(spark, folder):
+    folder.add("churn_customers", [(n, 30, 1_000, 1, 1, 1, 1, n % 2) for n in (1, 2, 7, 8)])
+    first, *others = sorted(rows(modelling.churn_tree_tuning(spark, folder.path)))
+    assert first == (3, 1, None, True, 0.5)
+    assert [row[2:] for row in others] == [(None, False, None)] * 8
+
+
 def test_training_run_saves_models_and_reports(spark, tiny_data, output):
     scores = rows(modelling.model_training_run(spark, tiny_data, output))
     assert len({row[:2] for row in scores}) == 12

@@ -101,11 +101,11 @@ def test_broadcast_follows_the_session_limit(spark, skewed):
 
 def test_only_inputs_of_a_few_splits_are_dealt_out(spark):
     def is_dealt_out(df):
-        return spread(df) is not df
+        return spread(df, "id") is not df
 
-    one_file = materialize(spark.range(100_000, numPartitions=1).select(F.xxhash64("id")))
+    one_file = materialize(spark.range(100_000, numPartitions=1).select("id", F.hash("id")))
     assert is_dealt_out(one_file) == (spark.sparkContext.defaultParallelism > 1)
-    assert spread(one_file).count() == 100_000
+    assert spread(one_file, "id").count() == 100_000
     assert not is_dealt_out(spark.range(10))
     assert not is_dealt_out(spark.range(10**12))
 

@@ -85,6 +85,14 @@ def test_alert_bounds_and_what_ends_an_alert(spark, alerting):
     assert [row.zone_id for row in zones.active_alerts(spark, alerting).collect()] == ["a"]
 
 
+def test_a_short_ranking_keeps_its_ties(spark, folder, any_size):
+    speeds = {"a": 5, "b": 10, "c": 10, "d": 20}
+    folder.add("intersections", [intersection(name, name) for name in speeds])
+    folder.add("sensor_readings", [reading(name, at(), speed) for name, speed in speeds.items()])
+    ranking = zones.zone_congestion_ranking(spark, folder.path, top=2)
+    assert dict(rows(ranking.select("zone_id", "zone_rank"))) == {"a": 1, "b": 2, "c": 2}
+
+
 def test_a_calm_or_empty_window_ends_an_episode(spark, folder):
     speeds = {0: (0, 19), 5: (0, 30), 10: (50, 50), 15: (0, 20), 25: (0, 18)}
     folder.add("intersections", [intersection("a")])
