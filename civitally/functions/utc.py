@@ -1,6 +1,6 @@
 """Calendar arithmetic in UTC, whatever time zone the session is set to."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,11 @@ def parse_instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
 
 
+def parse_day(text: str) -> datetime:
+    """The first instant of an ISO 8601 date given as a parameter."""
+    return datetime.combine(date.fromisoformat(text), time.min, timezone.utc)
+
+
 def latest_instant(df: DataFrame, column: str) -> datetime:
     """The greatest time in a column, or the epoch if there is none.
 

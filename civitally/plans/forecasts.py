@@ -13,7 +13,7 @@ from civitally.learning.metrics import error_measures
 from civitally.sources.exports import export_json
 from civitally.sources.scratch import materialize, output_folder
 from civitally.traffic.city import City
-from civitally.traffic.windows import WINDOW, WINDOW_KEY
+from civitally.traffic.windows import WINDOW_KEY, window_end
 
 
 def forecast_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,21 +107,21 @@ def congestion_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def zone_record_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_saved: bool = False
 ) -> DataFrame:
-    """Publish a nested JSON record per zone and window; those of the last week carry forecasts."""
-    city = City(spark, data_dir)
+    """Publish a nested JSON record per zone and window; those of the last week carry forecasts.
+
+    The forests are trained first, unless ``use_saved`` asks for those in ``output_dir``.
+    """
+    city, folder = City(spark, data_dir), output_folder(spark, output_dir)
     cut, archived = training_cut(city.now), archive_features(city)
     start = F.col("window_start")
     forecasts = [F.when(start >= cut, F.col(name)).alias(name) for name in FORECASTS.values()]
-    records = (
-        Forests.fit(archived, cut)
-        .predict(archived)
-        .select(
-            "zone_id",
-            F.struct(start.alias("start"), (start + WINDOW).alias("end")).alias("time_window"),
-            F.struct("avg_speed", "total_vehicles", "congestion_index").alias("statistics"),
-            F.struct(*forecasts).alias("predictions"),
-        )
+    forests = Forests.load(spark, folder) if use_saved else Forests.fit(archived, cut)
+    records = forests.predict(archived).select(
+        "zone_id",
+        F.struct(start.alias("start"), window_end(start).alias("end")).alias("time_window"),
+        F.struct("avg_speed", "total_vehicles", "congestion_index").alias("statistics"),
+        F.struct(*forecasts).alias("predictions"),
     )
-    return export_json(records, f"{output_folder(spark, output_dir)}/zone_records")
+    return export_json(records, f"{folder}/zone_records")

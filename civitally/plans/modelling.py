@@ -181,21 +181,29 @@ def churn_tree_tuning(
 
 
 def churn_score_new_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_saved: bool = False
 ) -> DataFrame:
-    """Save the logistic model, load it back and score the customers that have no label."""
+    """Score the customers that have no label with the saved logistic model.
+
+    The model is trained and saved first, unless ``use_saved`` asks for the one in ``output_dir``.
+    """
     folder = output_folder(spark, output_dir)
-    _fit(spark, data_dir, [CHURN_LOGISTIC], save_in=folder)
+    if not use_saved:
+        _fit(spark, data_dir, [CHURN_LOGISTIC], save_in=folder)
     return _score_new_customers(spark, data_dir, folder)
 
 
 def house_price_new_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_saved: bool = False
 ) -> DataFrame:
-    """Save both price models, load them back and price the houses that have no price yet."""
+    """Price the houses that have no price yet with both saved models.
+
+    The models are trained and saved first, unless ``use_saved`` asks for those in ``output_dir``.
+    """
     folder = output_folder(spark, output_dir)
     recipes = {"linear_price": HOUSE_LINEAR, "tree_price": HOUSE_TREE}
-    _fit(spark, data_dir, list(recipes.values()), save_in=folder)
+    if not use_saved:
+        _fit(spark, data_dir, list(recipes.values()), save_in=folder)
     models = map_concurrently(spark, lambda recipe: recipe.load(folder), recipes.values())
     houses = _unlabelled(spark, data_dir, HOUSES)
     for column, model in zip(recipes, models):

@@ -18,6 +18,7 @@ from civitally.traffic.windows import (
     WINDOW_KEY,
     hourly_rollup,
     zone_history,
+    zone_windows,
 )
 from civitally.traffic.zones import UNKNOWN_ZONE
 
@@ -25,10 +26,17 @@ _INDEX_COLUMNS = [*WINDOW_KEY, "current_speed", "avg_speed", "free_flow_speed",
 
 
 def zone_window_stats(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
 ) -> DataFrame:
-    """Backfill speed and vehicle statistics per zone and five minutes, replacing their days."""
-    windows = City(spark, data_dir).windows().select(*WINDOW_COLUMNS)
+    """Backfill speed and vehicle statistics per zone and five minutes.
+
+    The days from ``first_day`` to ``last_day``, by default all, are replaced in the stored table.
+    """
+    windows = _windows_of_days(City(spark, data_dir), first_day, last_day).select(*WINDOW_COLUMNS)
     path = f"{output_folder(spark, output_dir)}/zone_windows"
     table = StoredTable(spark, path, windows.schema, by_day("window_start"))
     table.replace_partitions(windows)
@@ -36,11 +44,19 @@ def zone_window_stats(
 
 
 def zone_hourly_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
 ) -> DataFrame:
-    """Roll the five-minute statistics up to hours, replacing their days."""
+    """Roll the five-minute statistics up to hours, in which every reading weighs the same.
+
+    The days from ``first_day`` to ``last_day``, by default all, are replaced in the stored table.
+    """
+    windows = _windows_of_days(City(spark, data_dir), first_day, last_day)
     table = hourly_table(spark, output_folder(spark, output_dir))
-    table.replace_partitions(hourly_rollup(City(spark, data_dir).windows()))
+    table.replace_partitions(hourly_rollup(windows))
     return table.read()
 
 
@@ -142,3 +158,12 @@ def alert_subscriber_fanout(
     outbox = StoredTable(spark, path, notifications.schema, by_day("window_start"))
     outbox.insert_missing(notifications, ["user_id", *WINDOW_KEY])
     return notifications
+
+
+def _windows_of_days(city: City, first_day: str | None, last_day: str | None) -> DataFrame:
+    readings = city.readings()
+    if first_day:
+        readings = readings.filter(F.col("ts") >= utc.parse_day(first_day))
+    if last_day:
+        readings = readings.filter(F.col("ts") < utc.parse_day(last_day) + utc.DAY)
+    return zone_windows(readings, city.intersections)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civitally.functions import utc
+from civitally.operators.rows import all_of
 from civitally.session import map_concurrently
 from civitally.sources import filesystem, scratch
 from civitally.sources.tables import empty_table
@@ -85,6 +86,12 @@ class StoredTable:
         """The stored rows of the partitions that ``rows`` fall into."""
         return self.read_partitions(self.partitions() & _distinct(rows, self.layout.value))
 
+    def find(self, **values: object) -> DataFrame:
+        """The rows with the given column values, which must tell the one partition to read."""
+        wanted = {name: F.lit(values[name]).cast(self.schema[name].dataType) for name in values}
+        stored = self.read_beside(self.spark.range(1).withColumns(wanted))
+        return stored.filter(all_of(F.col(name) == value for name, value in wanted.items()))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole contents; the old ones stay readable while they are computed."""
         stale = set()

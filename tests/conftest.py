@@ -1,6 +1,7 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -27,6 +28,31 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def computed_ahead():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(spark, request, computed_ahead):
+    """Gives ``compute(spark, **parameters)`` for one case of a parametrised test.
+
+    A job on a few rows leaves most cores idle, so the first case computes all the selected ones
+    together, each in a session of its own. An error is raised in the case that it belongs to.
+    """
+
+    def result_of(compute):
+        if request.node not in computed_ahead:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(5) as pool:
+                for case in cases:
+                    parameters = case.callspec.params
+                    computed_ahead[case] = pool.submit(compute, spark.newSession(), **parameters)
+        return computed_ahead.pop(request.node).result()
+
+    return result_of
+
+
 @pytest.fixture(scope="session")
 def tiny_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

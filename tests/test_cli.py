@@ -19,6 +19,11 @@ def test_help_lists_every_job():
     assert all(name in listing for name in all_jobs())
 
 
+def test_documentation_lists_every_job():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in listing] == []
+
+
 def test_job_parameters_become_options(spark, folder, output, capsys):
     folder.add_text_file("pm10_lines", "a.txt", "north,2024-01-01,30\nsouth,2024-01-01,20\n")
     options = ["--threshold", "25", "--save-result", output, "--result-format", "csv"]

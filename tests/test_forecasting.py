@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civitally.forecasting import arima
-from civitally.forecasting.service import WINDOW_FACTS, Forecaster, archive_features
+from civitally.forecasting.service import WINDOW_FACTS, Forecaster, archive_features, forecast_table
 from civitally.plans import forecasts
 from civitally.plans.forecasts_sql import FORECAST_LAG_FEATURES
 from civitally.plans.inputs_sql import ARCHIVE_WINDOWS
@@ -187,3 +187,5 @@ def test_live_forecasts_equal_batch_forecasts(spark, tiny_data, folder, output):
         indexed.select(*WINDOW_FACTS), city.weather_reports, city.incident_reports
     )
     assert_same_rows(live, batch)
+    one = rows(live)[0]
+    assert rows(forecast_table(spark, output).find(zone_id=one[0])) == [one]

@@ -215,6 +215,14 @@ def test_new_listings_without_a_feature_get_no_price(spark, folder):
     assert others == [(101, None, None), (102, None, None), (103, None, None)]
 
 
+def test_saved_model_scores_a_delivery_without_labels(spark, tiny_data, folder, output):
+    scores = modelling.churn_score_new_customers(spark, tiny_data, output)
+    unlabelled = read_table(spark, tiny_data, CHURN.table).filter(F.isnull("churn"))
+    folder.add(CHURN.table, unlabelled.toArrow())
+    again = modelling.churn_score_new_customers(spark, folder.path, output, use_saved=True)
+    assert_same_rows(again, scores)
+
+
 def test_stream_scores_equal_batch_scores(spark, tiny_data, folder, output):
     streamed = run_with_a_crash(spark, churn_score_stream, tiny_data, CHURN.table, folder, output)
     batch = CHURN_LOGISTIC.load(output).score(read_table(spark, tiny_data, CHURN.table))

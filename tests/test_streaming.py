@@ -10,6 +10,7 @@ from civitally.sources.stored import StoredTable
 from civitally.streaming import feeds, files, zones
 from civitally.streaming.runner import StreamRun, StreamSettings
 from tests.support import (
+    DataFolder,
     assert_same_rows,
     at,
     intersection,
@@ -38,9 +39,14 @@ from tests.support import (
         (files.pm10_days_over_limit_stream, "pm10_lines"),
     ],
 )
-def test_final_result_matches_sql(spark, tiny_data, folder, output, job, source):
-    folder.copy_from(tiny_data, "intersections", "weather_reports")
-    result = run_with_a_crash(spark, job, tiny_data, source, folder, output)
+def test_final_result_matches_sql(side_by_side, tiny_data, tmp_path, job, source):
+    def stream(spark, job, source):
+        root = tmp_path / job.__name__
+        folder = DataFolder(root / "data")
+        folder.copy_from(tiny_data, "intersections", "weather_reports")
+        return run_with_a_crash(spark, job, tiny_data, source, folder, str(root / "output"))
+
+    result = side_by_side(stream)
     expected = query(tiny_data, sql_of(job))
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)

@@ -35,6 +35,17 @@ def test_only_usable_readings_count(spark, folder):
     )
 
 
+@pytest.mark.parametrize("job", [zones.zone_window_stats, zones.zone_hourly_rollup])
+def test_backfill_replaces_only_the_chosen_days(spark, folder, output, job):
+    times = [at(microseconds=-1), at(), at(days=1)]
+    folder.add("intersections", [intersection("a")])
+    folder.add("sensor_readings", [reading("a", ts, 10.0) for ts in times])
+    job(spark, folder.path, output)
+    folder.add("sensor_readings", [reading("a", ts, 30.0) for ts in times])
+    table = job(spark, folder.path, output, first_day="2025-03-10", last_day="2025-03-10")
+    assert rows(table.orderBy(table.columns[1]).select("avg_speed")) == [(10,), (20,), (10,)]
+
+
 @pytest.mark.parametrize("spread", [0, 1e-6, 40])
 def test_combined_summaries_equal_one_pass(spark, spread):
     generator = random.Random(1)
