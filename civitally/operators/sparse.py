@@ -1,7 +1,7 @@
 """Sparse matrix-vector products as joins.
 
 A matrix is a frame of cells ``(i, j, val)`` and a vector a frame of entries ``(j, x)``. Repeated
-cells or entries add up, and absent ones are zero.
+cells add up, a vector has each position once, and absent ones are zero.
 """
 
 import math
@@ -36,18 +36,17 @@ def matrix_of(elements: DataFrame) -> DataFrame:
 
 
 def vector_of(elements: DataFrame) -> DataFrame:
-    """The vector among valid tagged elements, with an entry for every index that occurs."""
-    is_cell = F.col("kind") == "matrix"
-    indices = F.when(is_cell, F.array("i", "j")).otherwise(F.array("j"))
-    entries = elements.select(
-        F.explode(indices).alias("j"), F.when(is_cell, 0.0).otherwise(F.col("val")).alias("x")
-    )
-    return _summed(entries)
+    """The vector among valid tagged elements, with one entry per position."""
+    entries = elements.filter(F.col("kind") == "vector")
+    return _summed(entries.select("j", F.col("val").alias("x")))
 
 
 def multiply(matrix: DataFrame, vector: DataFrame) -> DataFrame:
-    """The product, with a zero at each index of ``vector`` whose matrix row gives nothing."""
-    terms = _terms(lookup(matrix, vector, ["j"], "inner"))
+    """The product, with an entry, if only a zero, at every index that either operand has."""
+    term = F.struct(F.col("i").alias("j"), (F.col("val") * F.zeroifnull("x")).alias("x"))
+    zero = F.struct("j", F.lit(0.0).alias("x"))
+    entries = F.when(F.isnull("x"), F.array(term, zero)).otherwise(F.array(term))
+    terms = lookup(matrix, vector, ["j"]).select(F.inline(entries))
     return _summed(terms.unionByName(_zeros(vector)))
 
 
@@ -64,15 +63,17 @@ def power_iteration(matrix: DataFrame, vector: DataFrame, steps: int) -> DataFra
     bits_per_product = largest - smallest + _SUM_GROWTH_BITS
     chained = max(1, min(_MAX_CHAINED_PRODUCTS, _EXPONENT_ROOM // bits_per_product))
 
+    in_matrix = matrix.select(F.explode(F.array("i", "j")).alias("j"))
+    indices = materialize(in_matrix.union(vector.select("j")).distinct())
     current = _rescaled(vector)
-    with _multiplier(_shifted(cells, "val", largest), vector.count()) as times:
+    with _multiplier(_shifted(cells, "val", largest), indices.count()) as times:
         for done in range(0, steps, chained):
             for _ in range(min(chained, steps - done)):
                 current = times(current)
             current = _rescaled(materialize(current))
     length = current.agg(F.sqrt(F.sum(F.col("x") * F.col("x")))).first()[0]
     unit = current.withColumn("x", F.col("x") / (length or 1.0))
-    return _summed(unit.unionByName(_zeros(vector)))
+    return _summed(unit.unionByName(_zeros(indices)))
 
 
 @contextmanager

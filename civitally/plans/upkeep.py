@@ -14,7 +14,7 @@ from civitally.sources.stored import StoredTable, by_day
 from civitally.traffic import store
 from civitally.traffic.city import City
 from civitally.traffic.messages import sensor_readings
-from civitally.traffic.windows import PATTERN_KEY, hourly_rollup
+from civitally.traffic.windows import PATTERN_KEY, zone_hours
 
 
 def raw_traffic_merge(
@@ -72,15 +72,16 @@ class _Collection(NamedTuple):
     first_contents: DataFrame
     time: Column | None = None
     retention: timedelta | None = None
+    is_copy: bool = False
 
 
 def _collections(city: City, folder: str) -> list[_Collection]:
     def log(name: str, rows: DataFrame, time: Column, retention: timedelta) -> _Collection:
         table = StoredTable(city.spark, f"{folder}/{name}", rows.schema, by_day(time))
-        return _Collection(name, table, rows, time, retention)
+        return _Collection(name, table, rows, time, retention, is_copy=True)
 
     hourly, patterns = store.hourly_table(city.spark, folder), store.Patterns(city.spark, folder)
-    hours, hour_start = hourly_rollup(city.windows()), F.col("hour_start")
+    hours, hour_start = zone_hours(city.readings(), city.intersections), F.col("hour_start")
     archived_patterns = patterns.from_archive(city.readings(), city.intersections)
     reports = city.incident_reports
     return [
@@ -92,9 +93,9 @@ def _collections(city: City, folder: str) -> list[_Collection]:
 
 
 def _sweep(collection: _Collection, now: datetime) -> DataFrame:
-    name, table, first_contents, time, retention = collection
+    name, table, first_contents, time, retention, is_copy = collection
     if not table.exists():
-        table.replace_partitions(first_contents)
+        table.replace_partitions(first_contents, regroup=not is_copy)
     expired = table.expire(time, now - retention) if retention else 0
     return table.read().agg(
         F.lit(name).alias("collection_name"),

@@ -16,8 +16,8 @@ from civitally.traffic.windows import (
     PATTERN_KEY,
     WINDOW_COLUMNS,
     WINDOW_KEY,
-    hourly_rollup,
     zone_history,
+    zone_hours,
     zone_windows,
 )
 from civitally.traffic.zones import UNKNOWN_ZONE
@@ -36,7 +36,9 @@ def zone_window_stats(
 
     The days from ``first_day`` to ``last_day``, by default all, are replaced in the stored table.
     """
-    windows = _windows_of_days(City(spark, data_dir), first_day, last_day).select(*WINDOW_COLUMNS)
+    city = City(spark, data_dir)
+    readings = _of_days(city.readings(), first_day, last_day)
+    windows = zone_windows(readings, city.intersections).select(*WINDOW_COLUMNS)
     path = f"{output_folder(spark, output_dir)}/zone_windows"
     table = StoredTable(spark, path, windows.schema, by_day("window_start"))
     table.replace_partitions(windows)
@@ -54,9 +56,10 @@ def zone_hourly_rollup(
 
     The days from ``first_day`` to ``last_day``, by default all, are replaced in the stored table.
     """
-    windows = _windows_of_days(City(spark, data_dir), first_day, last_day)
+    city = City(spark, data_dir)
+    readings = _of_days(city.readings(), first_day, last_day)
     table = hourly_table(spark, output_folder(spark, output_dir))
-    table.replace_partitions(hourly_rollup(windows))
+    table.replace_partitions(zone_hours(readings, city.intersections))
     return table.read()
 
 
@@ -160,10 +163,9 @@ def alert_subscriber_fanout(
     return notifications
 
 
-def _windows_of_days(city: City, first_day: str | None, last_day: str | None) -> DataFrame:
-    readings = city.readings()
+def _of_days(readings: DataFrame, first_day: str | None, last_day: str | None) -> DataFrame:
     if first_day:
         readings = readings.filter(F.col("ts") >= utc.parse_day(first_day))
     if last_day:
         readings = readings.filter(F.col("ts") < utc.parse_day(last_day) + utc.DAY)
-    return zone_windows(readings, city.intersections)
+    return readings

@@ -9,6 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civitally.session import is_local
 from civitally.sources import filesystem
 
 # The folders this process has named itself. Nothing else is ever deleted.
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
+        if configured is None and not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="civitally-"))
     return context.getCheckpointDir()

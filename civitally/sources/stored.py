@@ -101,10 +101,13 @@ class StoredTable:
         self.replace_partitions(rows)
         self._leave_without_rows(stale)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole contents of their partitions; leave the others as they are."""
+    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
+        """Make ``rows`` the whole contents of their partitions; leave the others as they are.
+
+        A plain copy of large files needs no shuffle to ``regroup`` it into large files.
+        """
         self.recover()
-        self._publish(self._laid_out(rows))
+        self._publish(self._laid_out(rows) if regroup else self._placed(rows))
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Insert ``rows``, one per key, in place of the stored rows with the same key."""
@@ -123,8 +126,7 @@ class StoredTable:
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch to an append-only table; a replayed batch overwrites itself."""
-        placed = {self.layout.name: self.layout.value, "batch": F.lit(batch_id)}
-        self._publish(rows.select(*self.schema.names).withColumns(placed), "batch")
+        self._publish(self._placed(rows).withColumn("batch", F.lit(batch_id)), "batch")
 
     def expire(self, time: Column, cutoff: datetime) -> int:
         """Drop the rows older than ``cutoff`` from a table laid out by the day of ``time``.
@@ -189,10 +191,12 @@ class StoredTable:
 
         map_concurrently(self.spark, overwrite, partitions)
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, self.layout.value.alias(self.layout.name))
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        placed = rows.select(*self.schema.names, self.layout.value.alias(self.layout.name))
-        return placed.hint("rebalance", self.layout.name)
+        return self._placed(rows).hint("rebalance", self.layout.name)
 
     def _scan(self, folder: str) -> DataFrame:
         partition = StructType.fromDDL(f"{self.layout.name} {self.layout.data_type}")

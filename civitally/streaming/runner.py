@@ -1,7 +1,7 @@
 """Opening sources, starting queries and waiting for them: what all streaming jobs share."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from civitally.operators.sizing import spread
+from civitally.session import configured, is_local, shuffle_partitions
 from civitally.sources import broker, filesystem, lines
 from civitally.sources.scratch import materialize, output_folder, scratch_scope
 from civitally.sources.stored import Layout, StoredTable, WindowTable
@@ -39,12 +40,15 @@ class StreamSettings:
             are taken by modification time, which must follow their rows' order of arrival.
         trigger_seconds: Keep running with a micro-batch this often, instead of stopping once
             everything that has arrived is processed.
+        state_partitions: Into how many parts the state is split; the first run fixes this for good.
+            By default the session's shuffle partitions, but on one machine no more than its cores.
     """
 
     source: str | None = None
     checkpoint_dir: str | None = None
     files_per_batch: int | None = None
     trigger_seconds: int | None = None
+    state_partitions: int | None = None
 
 
 CATCH_UP = StreamSettings()
@@ -190,7 +194,15 @@ class StreamRun:
         seconds = self._settings.trigger_seconds
         trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{checkpoints}/{name}").trigger(**trigger)
-        self._queries.append(writer.start())
+        partitions = self._settings.state_partitions or self._default_state_partitions()
+        # A query works with a copy of the session's settings as they are when it starts.
+        with configured(self._spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            self._queries.append(writer.start())
+
+    def _default_state_partitions(self) -> int:
+        # Spark cannot merge the partitions of a stream, and each writes files in every batch.
+        wanted, cores = shuffle_partitions(self._spark), self._spark.sparkContext.defaultParallelism
+        return min(wanted, cores) if is_local(self._spark) else wanted
 
     def _await_queries(self) -> None:
         running = self._queries
@@ -212,15 +224,8 @@ class StreamRun:
         return self._files().schema(SCHEMAS[name]).parquet(location)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Start queries whose state never expires on RocksDB, unless the session names its store."""
     defaults = {f"{_STATE_STORE}.{name}": value for name, value in _ON_ROCKSDB.items()}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return configured(spark, unset)

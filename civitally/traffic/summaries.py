@@ -13,8 +13,8 @@ from civitally.traffic.zones import sensor_zones, with_zone
 MOMENTS = ["readings", "speed_sum", "speed_m2", "total_vehicles", "vehicle_readings"]
 
 
-def summarize(readings: DataFrame, keys: list[str]) -> DataFrame:
-    """The ``MOMENTS`` per key, and ``current_speed``, that of the latest reading."""
+def summarize(readings: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """The ``MOMENTS`` per key, the latest reading's ``current_speed`` and ``more`` aggregates."""
     speed = F.col("avg_speed_kmh")
     # Time, then id, as one number: a struct would force the whole aggregation to sort its input.
     recency = F.unix_micros("ts").cast("decimal(19,0)") * F.expr(f"{2**64}BD") + F.col("reading_id")
@@ -28,6 +28,7 @@ def summarize(readings: DataFrame, keys: list[str]) -> DataFrame:
             F.sum("vehicle_count").alias("total_vehicles"),
             F.count("vehicle_count").alias("vehicle_readings"),
             *_latest_speed(speed),
+            *more,
         )
     )
 
@@ -52,19 +53,20 @@ def combine(summaries: DataFrame, keys: list[str], *more: Column) -> DataFrame:
 
 
 def summarize_by_zone(
-    readings: DataFrame, intersections: DataFrame, period: list[str]
+    readings: DataFrame, intersections: DataFrame, period: list[str], *more: Column
 ) -> DataFrame:
     """Summaries per ``zone_id`` and the ``period`` columns.
 
     If the register is too large to broadcast, readings are summarized per sensor before the join.
-    The busiest sensor then has no more rows than any other.
+    The busiest sensor then has no more rows than any other. Any ``more`` aggregates are then also
+    applied to their own results, so they must allow that, as a maximum does.
     """
     keys = ["zone_id", *period]
     if readings.isStreaming or fits_broadcast(sensor_zones(intersections)):
-        return summarize(with_zone(readings, intersections), keys).drop("recency")
-    per_sensor = summarize(readings, ["sensor_id", *period])
+        return summarize(with_zone(readings, intersections), keys, *more).drop("recency")
+    per_sensor = summarize(readings, ["sensor_id", *period], *more)
     zoned = with_zone(per_sensor, intersections, even=True)
-    return combine(zoned, keys, *_latest_speed(F.col("current_speed"))).drop("recency")
+    return combine(zoned, keys, *_latest_speed(F.col("current_speed")), *more).drop("recency")
 
 
 def with_statistics(summaries: DataFrame) -> DataFrame:

@@ -95,6 +95,23 @@ def hourly_rollup(windows: DataFrame) -> DataFrame:
     )
 
 
+def zone_hours(readings: DataFrame, intersections: DataFrame) -> DataFrame:
+    """The ``hourly_rollup`` of a batch's ``zone_windows``, without shuffling the windows.
+
+    All that an hour needs to know about its windows is which of them have readings: one bit each.
+    """
+    place = F.pmod(utc.slot("ts", WINDOW), F.lit(utc.HOUR // WINDOW)).cast("int")
+    timed = readings.withColumns(
+        {
+            "hour_start": utc.floor_to("ts", utc.HOUR),
+            "filled": F.call_function("shiftleft", F.lit(1), place),
+        }
+    )
+    filled = F.bit_or("filled").alias("filled")
+    hours = with_statistics(summarize_by_zone(timed, intersections, ["hour_start"], filled))
+    return hours.withColumn("windows", F.bit_count("filled").cast("bigint")).select(*HOUR_COLUMNS)
+
+
 def weekly_patterns(readings: DataFrame, intersections: DataFrame) -> DataFrame:
     """The summary of each zone, weekday and hour over all weeks."""
     summaries = summarize_by_zone(with_week_hour(readings, "ts"), intersections, WEEK_HOUR)

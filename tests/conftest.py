@@ -6,7 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import DataFolder, configured
+from civitally.session import configured
+from tests.support import DataFolder
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,6 @@ import importlib.util
 import json
 import math
 import os
-from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from civitally.session import configured
 from civitally.sources.tables import SCHEMAS, table_path
 from civitally.streaming.runner import StreamSettings
 
@@ -119,19 +119,6 @@ def lines_under(path):
     return [line for file in Path(path).glob("part-*") for line in file.read_text().splitlines()]
 
 
-@contextmanager
-def configured(spark, settings):
-    """Session settings for the duration of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def sql_of(job):
     """The SQL that states a job's result, if there is any."""
     module = f"{job.__module__}_sql"

@@ -24,9 +24,10 @@ from civitally.operators.ordering import (
 from civitally.operators.paths import path_to, shortest_paths
 from civitally.operators.quantiles import exact_quantile
 from civitally.operators.sizing import fits_broadcast, spread
+from civitally.session import configured
 from civitally.sources.scratch import materialize
 from civitally.sources.tables import from_rows
-from tests.support import assert_same_rows, at, configured, rows
+from tests.support import assert_same_rows, at, rows
 
 
 @pytest.fixture

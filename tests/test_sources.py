@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from civitally.session import configured
 from civitally.sources import broker, scratch
 from civitally.sources.exports import export_csv, export_json
 from civitally.sources.lines import read_lines
 from civitally.sources.stored import StoredTable, WindowTable, by_day
 from civitally.sources.tables import from_rows
-from tests.support import assert_same_rows, at, configured, files_under, lines_under, rows
+from tests.support import assert_same_rows, at, files_under, lines_under, rows
 
 SCHEMA = "id int, ts timestamp, amount bigint"
 

@@ -129,6 +129,17 @@ def test_integer_summary_follows_arriving_text_files(spark, folder, output):
     assert rows(summary) == [(5, 1, 4, 1.0, 3)]
 
 
+def test_state_is_split_as_asked_and_the_session_keeps_its_settings(spark, folder, output):
+    folder.add_lines("pm10_lines", ["north,2024-01-01,60"])
+    before = spark.conf.getAll
+    settings = StreamSettings(state_partitions=2)
+    days = files.pm10_days_over_limit_stream(spark, folder.path, output, settings)
+    assert rows(days) == [("north", 1)]
+    state = spark.read.format("state-metadata").load(f"{output}/_checkpoints/pm10_days_over_limit")
+    assert state.first().numPartitions == 2
+    assert spark.conf.getAll == before
+
+
 def test_one_failing_query_stops_a_long_running_job(spark, tiny_data, output):
     def fail(batch, batch_id):
         raise OSError("sink is down")
