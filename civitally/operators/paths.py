@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from civitally.operators.joins import lookup
 from civitally.operators.ordering import with_position
+from civitally.operators.rows import union_all
 from civitally.sources.scratch import materialize, release
 
 BLOCK_EDGES = 250_000
@@ -39,31 +40,34 @@ def shortest_paths(
     size = max(1, min(block_edges, math.ceil(numbered.count() / MIN_BLOCKS)))
     block = F.floor((F.col("position") - 1) / size).alias("block")
     blocks = materialize(numbered.select(block, "source", "target", "penalty", "cost"))
-    entries = materialize(blocks.select("block", F.col("source").alias("node")).distinct())
 
-    labels = origins.select(
+    unreached = blocks.groupBy(F.col("source").alias("node")).agg(
+        F.collect_set("block").alias("exits_in")
+    )
+    start = origins.select(
         "node",
         F.lit(0).cast("bigint").alias("penalty"),
         F.lit(0.0).alias("cost"),
-        F.lit(True).alias("improved"),
         F.lit(None).cast("string").alias("previous"),
         F.lit(-1).cast("bigint").alias("found_in"),
     )
+    labels = materialize(_keep_best(unreached, start))
     while True:
-        crossing = F.col("block") != F.col("found_in")
-        seeds = materialize(labels.filter("improved").join(entries, "node").filter(crossing))
-        active = [row.block for row in seeds.select("block").distinct().collect()]
+        reached = labels.filter(F.isnotnull("cost"))
+        is_seed = F.col("improved") & (F.col("block") != F.col("found_in"))
+        known = reached.withColumn("block", F.explode("exits_in")).select(
+            "block", "node", "penalty", "cost", is_seed.alias("is_seed")
+        )
+        active = [row.block for row in known.filter("is_seed").select("block").distinct().collect()]
         if not active:
-            return labels.select("node", "penalty", "cost", "previous")
+            return reached.select("node", "penalty", "cost", "previous")
         # The edges are stored in block order, so the scan skips the files of idle blocks.
-        reached = (
-            blocks.filter(F.col("block").isin(active))
-            .groupBy("block")
-            .cogroup(seeds.groupBy("block"))
-            .applyInArrow(_block_search(), _LABELS)
+        roads, stops = (
+            each.filter(F.col("block").isin(active)).groupBy("block") for each in (blocks, known)
         )
-        outdated, labels = labels, materialize(_keep_best(labels, reached))
-        release(outdated, seeds)
+        found = roads.cogroup(stops).applyInArrow(_block_search(), _LABELS)
+        outdated, labels = labels, materialize(_keep_best(labels, found))
+        release(outdated)
 
 
 def path_to(labels: DataFrame, destination: DataFrame) -> DataFrame:
@@ -85,16 +89,17 @@ def path_to(labels: DataFrame, destination: DataFrame) -> DataFrame:
         release(shorter)
 
 
-def _keep_best(known: DataFrame, reached: DataFrame) -> DataFrame:
-    """One label per node; on equal totals the known label stays, so the search ends."""
+def _keep_best(known: DataFrame, found: DataFrame) -> DataFrame:
+    """One row per node; on equal totals the known label stays, so the search ends."""
+    candidates = union_all(
+        [known.withColumn("improved", F.lit(False)), found.withColumn("improved", F.lit(True))]
+    )
     label = F.struct("penalty", "cost", "improved", "previous", "found_in")
-    return (
-        known.withColumn("improved", F.lit(False))
-        .unionByName(reached.withColumn("improved", F.lit(True)))
-        .groupBy("node")
-        .agg(F.min(label).alias("label"))
-        .select("node", "label.*")
+    best = candidates.groupBy("node").agg(
+        F.min(F.when(F.isnotnull("cost"), label)).alias("label"),
+        F.max("exits_in").alias("exits_in"),
     )
+    return best.select("node", "exits_in", "label.*")
 
 
 def _block_search() -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -104,13 +109,14 @@ def _block_search() -> Callable[[pa.Table, pa.Table], pa.Table]:
     def rows_of(table: pa.Table, *columns: str) -> Iterator[tuple]:
         return zip(*table.select(columns).to_pydict().values())
 
-    def search(edges: pa.Table, seeds: pa.Table) -> pa.Table:
+    def search(edges: pa.Table, known: pa.Table) -> pa.Table:
         exits = defaultdict(list)
         for source, *edge in rows_of(edges, "source", "target", "penalty", "cost"):
             exits[source].append(edge)
-        best = {node: tuple(total) for node, *total in rows_of(seeds, "node", "penalty", "cost")}
+        best = {node: tuple(total) for node, *total in rows_of(known, "node", "penalty", "cost")}
         previous = {}
-        queue = sorted((total, node) for node, total in best.items())
+        seeds = known.filter(known["is_seed"])["node"].to_pylist()
+        queue = sorted((best[node], node) for node in seeds)
         while queue:
             total, node = heapq.heappop(queue)
             if total > best[node]:
@@ -120,7 +126,7 @@ def _block_search() -> Callable[[pa.Table, pa.Table], pa.Table]:
                 if target not in best or onward < best[target]:
                     best[target], previous[target] = onward, node
                     heapq.heappush(queue, (onward, target))
-        block = seeds["block"][0].as_py()
+        block = known["block"][0].as_py()
         found = [(node, *best[node], before, block) for node, before in previous.items()]
         return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
 

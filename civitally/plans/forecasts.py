@@ -48,7 +48,7 @@ def congestion_forecast_forest(
 ) -> DataFrame:
     """Train and save forests on history, weather, events and season; forecast the last week."""
     city = City(spark, data_dir)
-    archived = archive_features(city)
+    archived = materialize(archive_features(city))
     forecaster = Forecaster.fit(city, archived)
     forecaster.save(output_folder(spark, output_dir))
     series = held_out(archived, training_cut(city.now)).filter(F.isnotnull("congestion_index"))
@@ -63,9 +63,9 @@ def congestion_forecast_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     city = City(spark, data_dir)
     cut = training_cut(city.now)
-    changes = arima.with_changes(archive_features(city).filter(F.isnotnull("congestion_index")))
-    models = materialize(arima.fit_arima(changes, cut))
-    linear = materialize(arima.with_arima_forecasts(changes, models))
+    series = archive_features(city).filter(F.isnotnull("congestion_index"))
+    changes = materialize(arima.with_changes(series))
+    linear = arima.with_arima_forecasts(changes, materialize(arima.fit_arima(changes, cut)))
     forests = Forests.fit(
         linear,
         cut,
@@ -84,7 +84,7 @@ def congestion_forecast_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 def congestion_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the forecasts on the last week with simply repeating the current index."""
     city = City(spark, data_dir)
-    cut, archived = training_cut(city.now), archive_features(city)
+    cut, archived = training_cut(city.now), materialize(archive_features(city))
     autoregression = fit_autoregression(archived, cut)
     tested = Forests.fit(archived, cut).predict(
         held_out(archived, cut).dropna(subset=["congestion_index", *LAGS])
@@ -114,7 +114,7 @@ def zone_record_export(
     The forests are trained first, unless ``use_saved`` asks for those in ``output_dir``.
     """
     city, folder = City(spark, data_dir), output_folder(spark, output_dir)
-    cut, archived = training_cut(city.now), archive_features(city)
+    cut, archived = training_cut(city.now), materialize(archive_features(city))
     start = F.col("window_start")
     forecasts = [F.when(start >= cut, F.col(name)).alias(name) for name in FORECASTS.values()]
     forests = Forests.load(spark, folder) if use_saved else Forests.fit(archived, cut)

@@ -90,9 +90,14 @@ class StreamRun:
             for query in self._queries:
                 query.stop()
 
-    def read_table(self, name: str) -> DataFrame:
-        """An input table as a stream of its files."""
-        return self._parquet(self._location(name), name)
+    def read_table(self, name: str, spread_by: str | None = None) -> DataFrame:
+        """An input table as a stream of its files; for costly work, ``spread`` by an id column."""
+        location = self._settings.source or table_path(self._data_dir, name)
+        arriving = self._parquet(location, name)
+        if spread_by is None:
+            return arriving
+        arrived = self._spark.read.schema(arriving.schema).parquet(location)
+        return spread(arriving, spread_by, sized_like=arrived)
 
     def read_lines(self, name: str) -> DataFrame:
         """``file_name`` and ``line`` of arriving text files or archives of them, each file once."""
@@ -103,12 +108,11 @@ class StreamRun:
 
     def read_topic(self, topic: str) -> DataFrame:
         """One topic's raw messages, from the broker or from its archived log."""
-        location = self._location("topic_messages")
-        if broker.is_broker(location):
-            return broker.stream_topics(self._spark, location, [topic])
-        arriving = self._parquet(location, "topic_messages")
-        arrived = self._spark.read.schema(arriving.schema).parquet(location)
-        return spread(arriving.filter(F.col("topic") == topic), "message_id", sized_like=arrived)
+        source = self._settings.source
+        if source and broker.is_broker(source):
+            return broker.stream_topics(self._spark, source, [topic])
+        log = self.read_table("topic_messages", spread_by="message_id")
+        return log.filter(F.col("topic") == topic)
 
     def follow(self, table: AppendedTable) -> DataFrame:
         """What this job appends to ``table``, as a stream for its further queries.
@@ -209,9 +213,6 @@ class StreamRun:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
 
-    def _location(self, name: str) -> str:
-        return self._settings.source or table_path(self._data_dir, name)
-
     def _files(self) -> DataStreamReader:
         reader = self._spark.readStream.options(**_ANY_AGE)
         limit = self._settings.files_per_batch

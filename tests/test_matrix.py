@@ -28,6 +28,15 @@ def test_product_adds_repeats_and_keeps_empty_rows(spark, folder, any_size):
     assert_same_rows(product, [(1, 2.0), (2, 0.0), (3, 0.0), (4, 0.0)])
 
 
+def test_product_matches_dense_arithmetic_with_a_full_row_and_column(spark, folder, any_size):
+    generator = np.random.default_rng(2)
+    matrix = generator.normal(size=(40, 40)) * (generator.random((40, 40)) < 0.05)
+    matrix[:, 0], matrix[1], vector = generator.normal(size=(3, 40))
+    cells = [(int(i), int(j), matrix[i, j]) for i, j in zip(*matrix.nonzero())]
+    add_elements(folder, cells, enumerate(vector))
+    assert_same_rows(matrix_vector_product(spark, folder.path), enumerate(matrix @ vector))
+
+
 def test_power_iteration_matches_dense_arithmetic(spark, folder, any_size):
     generator = np.random.default_rng(1)
     matrix = generator.normal(size=(30, 30)) * (generator.random((30, 30)) < 0.2)

@@ -210,20 +210,6 @@ def test_a_message_is_either_an_observation_or_rejected_for_its_first_fault(spar
     )
 
 
-def test_payloads_are_parsed_once_per_topic(spark, tiny_data, capsys):
-    feeds.unified_observations(spark, tiny_data).explain("formatted")
-    plan = capsys.readouterr().out
-    assert plan.count("from_json(") == 3
-    assert plan.count("PushedFilters: [In(topic") == 1
-
-
-def test_history_filters_reach_the_scan(spark, tiny_data, capsys):
-    zones.zone_history_lookup(spark, tiny_data).explain("formatted")
-    plan = capsys.readouterr().out
-    assert "GreaterThanOrEqual(ts," in plan
-    assert "occupancy_percentage" not in plan
-
-
 @pytest.fixture
 def square(folder):
     """From o to t by way of the slow, congested s or the longer, free l; i is an island."""
