@@ -11,6 +11,8 @@ ROWS_PER_SHARD = 200_000
 MAX_HOT_KEYS = 1_000
 MAX_SHARDS = 10_000
 STREAM_SHARDS = 16
+# A bitmap of keys has at most this many 64-bit words, which bounds what is broadcast.
+_BITMAP_WORDS = 2**20
 
 _SHARD = "_shard"
 _SHARDS = "_shards"
@@ -65,6 +67,27 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: list[str], how: str = "l
     return sharded.join(copies, [*key, _SHARD], how).drop(_SHARD)
 
 
+def split_by_keys(rows: DataFrame, others: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``others``, and those whose key certainly does not.
+
+    ``rows`` are tested against a broadcast bitmap of hashed keys, so they are not shuffled.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(*key), 6), F.lit(_BITMAP_WORDS))
+    place = F.pmod(F.xxhash64(*key), F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.getbit(F.zeroifnull("_bits"), place) == 1
+    return marked.filter(is_set).select(*rows.columns), marked.filter(~is_set).select(*rows.columns)
+
+
+def needed_part(dimension: DataFrame, facts: DataFrame, key: list[str]) -> DataFrame:
+    """A dimension too large to broadcast, cut down to about the keys of a small batch of facts."""
+    if fits_broadcast(dimension):
+        return dimension
+    return materialize(split_by_keys(dimension, facts, key)[0])
+
+
 def _pick_shard(facts: DataFrame) -> DataFrame:
     # Unlike a random salt, the partition number is the same when a lost task is run again; unlike
     # a hash of the row, it separates identical copies.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions import geo
-from civitally.operators.joins import lookup
+from civitally.operators.joins import lookup, needed_part
 from civitally.operators.rows import with_computed
 from civitally.operators.sizing import fits_broadcast
 from civitally.sources.scratch import materialize
@@ -55,13 +55,18 @@ class NearestSites:
             candidates = materialize(candidates.drop("_rival"))
         self._add_level(edge, candidates)
 
-    def attach(self, points: DataFrame) -> DataFrame:
-        """Add ``site`` and ``distance_m`` by ``lat`` and ``lon``; null if no site is in reach."""
+    def attach(self, points: DataFrame, few: bool = False) -> DataFrame:
+        """Add ``site`` and ``distance_m`` by ``lat`` and ``lon``; null if no site is in reach.
+
+        For ``few`` points, such as a micro-batch, only their own cubes take part in the join.
+        """
         if not points.isStreaming and not all(fits_broadcast(cells) for _, cells in self._levels):
             # They will be read twice, first to find the cells that hold too many of them.
             points = materialize(points)
         located = _with_axes(points).withColumn("_candidates", F.lit(None))
         for edge, cells in self._levels:
+            if few:
+                cells = needed_part(cells, _with_axes(points).withColumns(_cell_of(edge)), _CELL)
             located = lookup(located.withColumns(_cell_of(edge)), cells, _CELL)
             located = located.withColumn("_candidates", F.coalesce("_listed", "_candidates"))
             located = located.drop("_listed")
