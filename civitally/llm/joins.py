@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civitally.operators.joins import split_by_keys
 from civitally.operators.sizing import fits_broadcast
 from civitally.session import shuffle_partitions
 from civitally.sources.scratch import materialize
 
 _MIN_SHARD_ROWS = 128
-# The key bitmap has at most this many 64-bit words, which bounds what is broadcast.
-_BITMAP_WORDS = 2**20
 
 
 def join_to_groups(
@@ -48,7 +47,7 @@ def pick_rows(rows: DataFrame, notes: DataFrame, on: str = "key") -> DataFrame:
     """
     if fits_broadcast(notes):
         return rows.join(F.broadcast(notes), on)
-    likely, _ = _split_by_bitmap(rows, notes, on)
+    likely, _ = split_by_keys(rows, notes, [on])
     return likely.join(notes, on)
 
 
@@ -56,7 +55,7 @@ def annotate_rows(rows: DataFrame, notes: DataFrame, on: str = "key") -> DataFra
     """Like ``pick_rows``, but a left join: rows that the bitmap rules out bypass the shuffle."""
     if fits_broadcast(notes):
         return rows.join(F.broadcast(notes), on, "left")
-    likely, others = _split_by_bitmap(rows, notes, on)
+    likely, others = split_by_keys(rows, notes, [on])
     return likely.join(notes, on, "left").unionByName(others, allowMissingColumns=True)
 
 
@@ -75,14 +74,3 @@ def repeat_rows(df: DataFrame, key: Column, copies: DataFrame) -> DataFrame:
         .select("row", F.explode(F.sequence(F.lit(1), "copies")))
     )
     return unlisted.select("row").union(repeated.select("row")).select("row.*")
-
-
-def _split_by_bitmap(rows: DataFrame, notes: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have a note, and those that certainly have none."""
-    word = F.pmod(F.shiftright(F.xxhash64(on), 6), F.lit(_BITMAP_WORDS))
-    place = F.pmod(F.xxhash64(on), F.lit(64)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    bitmap = notes.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    is_set = F.getbit(F.zeroifnull("_bits"), place) == 1
-    return marked.filter(is_set).select(*rows.columns), marked.filter(~is_set).select(*rows.columns)
