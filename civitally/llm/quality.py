@@ -28,12 +28,16 @@ _POSITION_BITS = 32
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a document must keep. Distances run from 0 to 1."""
+    """The limits that a document must keep.
+
+    Distances run from 0 to 1. The two share one allowance: taken as shares of their limits, their
+    squares must not add up to more than 1.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.2
-    max_word_distance: float = 0.3
+    max_char_distance: float = 0.32
+    max_word_distance: float = 0.36
     common_words: int = 24
     # A language with fewer words in the corpus gets no reference of its own.
     min_reference_words: int = 2_000
@@ -67,7 +71,7 @@ def assess_quality(
 
     A document fails the base rules if it is too short for its histograms to mean anything, or if
     too many of its words lie in repeated three-word windows. ``references`` default to those fitted
-    on ``docs``. The limit on the word distance widens for short texts by their sampling noise.
+    on ``docs``. Sampling noise is taken off the word distance, which spares short texts.
 
     A null or empty text has no words and fails. Where ``lang`` is null or has no reference, only
     the characters are judged, against the whole corpus. Texts are measured whole. Null ids and
@@ -116,11 +120,10 @@ def _assessed(
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | too_repetitive
-    # Twice the divergence to be expected of so many words drawn from the reference itself.
-    noise = F.try_divide(F.lit(rules.common_words / (4 * math.log(2))), n_words)
-    diverges = (F.col("char_distance") > rules.max_char_distance) | (
-        F.col("word_distance") > F.sqrt(rules.max_word_distance**2 + noise)
-    )
+    # The divergence to be expected of so many words drawn from the reference itself.
+    noise = F.try_divide(F.lit(rules.common_words / (8 * math.log(2))), n_words)
+    of_words = F.greatest(F.col("word_distance") ** 2 - noise, F.lit(0)) / rules.max_word_distance**2
+    diverges = (F.col("char_distance") / rules.max_char_distance) ** 2 + of_words > 1
     return with_computed(texts, **measures).select(
         *["row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         base_failed.alias("base_failed"),
@@ -208,7 +211,8 @@ def _with_repeat_words(texts: DataFrame) -> DataFrame:
 
     def text_and_position(packed: Column) -> Column:
         at = packed.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
-        return F.struct(F.array_join(F.slice(words, at + 1, 3), " ").alias("text"), at.alias("at"))
+        text = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+        return F.struct(text.alias("text"), at.alias("at"))
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
     texts = with_computed(texts, hashed=F.transform(firsts, hash_and_position))
