@@ -38,7 +38,7 @@ _FURNITURE_WORDS = frozenset(
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 # Class names such as "has-sidebar" describe a layout or a topic, not the element's own purpose.
-_DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+_DESCRIPTIVE = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z]+(?![a-z])|[0-9][a-z0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CONTAINERS = frozenset("article body center div form main section td".split())
@@ -114,52 +114,58 @@ def _composite_density(own: Density, page_link_share: float) -> float:
         return 0.0
     tags, plain_chars = max(own.tags, 1), max(own.chars - own.link_chars, 1)
     link_weight = own.chars / plain_chars * own.link_chars + page_link_share * own.chars
-    # The extra 1 keeps the base of the logarithm above 1 on a page without links.
+    # Each extra 1 keeps a logarithm positive: without links, and for a single character.
     base = math.log(link_weight + math.e + 1)
     text_to_links = own.chars / max(own.link_chars, 1) * tags / max(own.links, 1)
-    return own.chars / tags * math.log(max(text_to_links, 1), base)
+    return own.chars / tags * math.log(text_to_links + 1, base)
 
 
 def _remove_furniture(body: Element) -> None:
-    elements = body.subtree()
     # A wrapper of the whole article stays, whatever it is called.
-    wrappers = {x for main in elements if _is_main(main) for x in main.path_up()}
-    headline = next((x for x in elements if x.tag == "h1" and _heads_paragraphs(x)), None)
-    wrappers.update(headline.path_up() if headline else ())
-    in_article = set()
-    for element in elements:
-        if element.tag == "article" or _is_main(element) or element.parent in in_article:
-            in_article.add(element)
+    elements = body.subtree()
+    headed = next(filter(None, (_headed_by(x) for x in elements if x.tag == "h1")), body)
+    wrappers = {x for inner in [headed, *filter(_is_main, elements)] for x in inner.path_up()}
+    pending = [(body, False)]
+    for element, in_article in pending:
+        in_article |= element.tag == "article" or (element is headed and element is not body)
         content = []
         for item in element.content:
             if isinstance(item, str) or item in wrappers or not _is_furniture(item):
                 content.append(item)
-            elif element in in_article and "header" in (item.tag, *_name_words(item)):
-                content += _lifted_headings(item)
+            elif in_article and _is_header(item):
+                content += _headlines(item)
             elif item.tag in BLOCKS:
                 content.append(Element("hr", {}, element))
         element.content = content
+        for child in element.children():
+            child.parent = element
+            pending.append((child, in_article))
 
 
 def _is_main(element: Element) -> bool:
     return element.tag == "main" or element.attributes.get("role") == "main"
 
 
-def _heads_paragraphs(heading: Element) -> bool:
-    container = heading.parent
-    if container.tag == "header" or "header" in _name_words(container):
-        return container.parent.tag == "article"
-    return container.tag == "article" or sum(x.tag == "p" for x in container.children()) > 1
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or _FURNITURE_WORDS.intersection(_name_words(element)) == {"header"}
+
 
+def _headed_by(heading: Element) -> Element | None:
+    """The article, or the run of paragraphs, that a top heading belongs to."""
+    container = next(x for x in heading.parent.path_up() if not _is_header(x))
+    paragraphs = sum(child.tag == "p" for child in container.children())
+    return container if container.tag == "article" or _is_main(container) or paragraphs > 1 else None
 
-def _lifted_headings(header: Element) -> list[Element]:
+
+def _headlines(header: Element) -> Iterator[Element]:
     """Of an article's own header, the headlines stay, without byline and date."""
-    headings = [element for element in header.subtree() if element.tag in HEADINGS]
-    container = header.parent
-    headings = [x for x in headings if x.parent.tag not in HEADINGS]
-    for heading in headings:
-        heading.parent = container
-    return headings
+    pending = header.children()[::-1]
+    while pending:
+        element = pending.pop()
+        if element.tag in HEADINGS:
+            yield element
+        elif _is_header(element) or not _is_furniture(element):
+            pending += element.children()[::-1]
 
 
 def _name_words(element: Element) -> list[str]:
@@ -171,6 +177,8 @@ def _is_furniture(element: Element) -> bool:
     if element.tag in _UNSEEN or element.tag in _FURNITURE_TAGS:
         return True
     attributes = element.attributes
+    if element.tag in HEADINGS and _is_header(element):
+        return False
     return bool(attributes) and (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
