@@ -12,6 +12,7 @@ from civitally.llm.jaccard import Similarity, similar_groups
 from civitally.llm.line_dedup import MIN_LINE_LENGTH, drop_repeated_lines
 from civitally.llm.quality import assess_quality
 from civitally.llm.toxicity import ToxicitySettings, fit_toxicity
+from civitally.operators.sizing import spread
 from civitally.sources.scratch import output_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -34,7 +35,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and tell whether it reads like running text in its language."""
-    return assess_quality(read_corpus(spark, data_dir))
+    return assess_quality(spread(read_corpus(spark, data_dir), "doc_id"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
