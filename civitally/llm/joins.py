@@ -64,12 +64,11 @@ def repeat_rows(df: DataFrame, key: Column, copies: DataFrame) -> DataFrame:
 
     Rows whose key is not listed stay as they are. The columns of ``df`` may have any names.
     """
-    copies = materialize(copies)
-    rows = df.select(key, F.struct("*").alias("row"))
-    unlisted = annotate_rows(rows, copies).filter(F.col("copies").isNull())
-    listed = pick_rows(rows, copies.filter(F.col("copies") > 0))
+    rows = annotate_rows(df.select(key, F.struct("*").alias("row")), materialize(copies))
+    unlisted = rows.filter(F.col("copies").isNull())
     repeated = (
-        listed.groupBy("key", "copies")
+        rows.filter(F.col("copies") > 0)
+        .groupBy("key", "copies")
         .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
         .select("row", F.explode(F.sequence(F.lit(1), "copies")))
     )
