@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions import text
-from civitally.functions.json_values import json_type, parse_object
+from civitally.functions.json_values import STRING_BODY, json_type, parse_object
 from civitally.operators.ordering import with_position
 from civitally.operators.rows import with_computed
 from civitally.operators.sizing import spread
@@ -43,20 +43,38 @@ def infer_json_columns(lines: DataFrame) -> DataFrame:
     """``column_name``, ``ordinal`` and ``data_type`` of every top-level key, in name order."""
     line = F.col("line")
     objects = with_computed(
-        spread(lines, "line_order"),
-        body=parse_object(line, "map<string, variant>"),
-        # A variant holds an integer beyond 64 bits like a fraction; only its text can tell.
-        spelled=F.when(line.rlike("[0-9]{19}"), parse_object(line, "map<string, string>")),
+        spread(lines, "line_order"), body=parse_object(line, "map<string, variant>")
     )
-    entries = objects.select(F.explode("body"), "spelled")
-    entries = with_computed(entries, kind=json_type(F.col("value")))
-    whole = text.matches(F.try_element_at("spelled", "key"), text.INTEGER)
-    value_type = F.when((F.col("kind") == "number") & whole, "integer").otherwise(F.col("kind"))
-    values = entries.select(F.col("key").alias("column_name"), value_type.alias("value_type"))
+    # A variant cannot hold a key twice, and holds an integer beyond 64 bits like a fraction.
+    is_exact = F.isnotnull("body") & ~line.rlike("[0-9]{19}")
+    of_variants = F.transform(F.map_entries("body"), lambda x: _entry(x.key, json_type(x.value)))
+    values = objects.select(F.inline(F.when(is_exact, of_variants).otherwise(_as_spelled(line))))
     numbered = with_position(_column_types(values, "column_name"), ["column_name"], "ordinal")
     return numbered.select("column_name", F.col("ordinal").cast("int"), "data_type")
 
 
+def _entry(name: Column, value_type: Column) -> Column:
+    return F.struct(name.alias("column_name"), value_type.alias("value_type"))
+
+
+def _as_spelled(line: Column) -> Column:
+    """An object's keys and types from the text of its values. A mark tells the strings apart."""
+    marked = F.regexp_replace(line, f'"({STRING_BODY})"', '"s$1"')
+
+    def entry(pair: Column) -> Column:
+        value_type = (
+            F.when(pair.value.isNull(), "null")
+            .when(text.matches(pair.value, text.INTEGER), "integer")
+            .when(pair.value.isin("true", "false"), "boolean")
+            .when(pair.value.startswith("s"), "string")
+            .when(pair.value.rlike(r"^[\[{]"), "nested")
+            .otherwise("number")
+        )
+        return _entry(F.substr(pair.key, F.lit(2)), value_type)
+
+    return F.transform(F.map_entries(parse_object(marked, "map<string, string>")), entry)
+
+
 def _column_types(values: DataFrame, column: str) -> DataFrame:
     def only(*types: str) -> Column:
         return F.bool_and(F.col("value_type").isin("null", *types))

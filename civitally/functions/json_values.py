@@ -14,6 +14,10 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# The parser refuses a number of over 1,000 digits. Runs of 320 are beyond a double already.
+_LONGEST_NUMBER = 1_000
+_STRING_OR_LONG_DIGITS = f'("{STRING_BODY}")|([0-9]{{320}})[0-9]++'
 # Spark's names for the scalar types of a variant, and the JSON types that they stand for.
 _JSON_TYPES = {
     "VOID": "null",
@@ -31,6 +35,8 @@ def parse_object(text: Column, data_type: str, well_typed: bool = False) -> Colu
     A field of the wrong type is null and leaves the other fields intact, unless the object has to
     be ``well_typed``.
     """
+    shortened = F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$2")
+    text = F.when(F.octet_length(text) > _LONGEST_NUMBER, shortened).otherwise(text)
 
     def only_value(parsed: Column) -> Column:
         flawless = parsed["fault"].isNull()

@@ -107,6 +107,14 @@ def test_inference_takes_its_header_from_the_first_file(spark, folder):
     ]
 
 
+def test_a_repeated_nested_key_hides_no_column(spark, folder):
+    line = r'{"a \"b\"": "1", "n": 1, "x": 1.5, "ok": true, "no": null, "rare": {"k": 1, "k": 2}}'
+    folder.add_text_file("shop_file_lines", "orders.json", line)
+    inferred = business.shop_schema_inference(spark, folder.path).select("column_name", "data_type")
+    strings = dict.fromkeys(['a "b"', "no", "rare"], "string")
+    assert dict(rows(inferred)) == {"n": "integer", "x": "double", "ok": "boolean", **strings}
+
+
 def test_staff_bounds_are_strict_and_nan_is_highest(spark, shop, folder):
     hired = [(6, "Fi", "Six", 25, "IT", math.nan), (7, "Gil", "Low", 25, "IT", 1.0)]
     folder.add("employees", hired)
