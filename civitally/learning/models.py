@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civitally.learning.split import SEED, training_rows
 from civitally.learning.tasks import CHURN, HOUSES, Task
-from civitally.operators.sizing import spread
+from civitally.operators.sizing import repeatable_layout
 from civitally.session import cached
 from civitally.sources import filesystem
 
@@ -43,6 +43,11 @@ class Model:
     task: Task
     pipeline: PipelineModel
 
+    @classmethod
+    def load(cls, folder: str, name: str, task: Task) -> "Model":
+        """The model that was saved in ``folder`` under a name."""
+        return cls(name, task, PipelineModel.load(model_path(folder, name)))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and, for a classifier, the ``probability`` of class 1.
 
@@ -86,6 +91,24 @@ class Model:
         ]
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """A task's fitted ``scaling`` and its scaled training ``rows``, for any number of models."""
+
+    scaling: PipelineModel
+    rows: DataFrame
+    size: int
+
+
+@contextmanager
+def prepared(task: Task, examples: DataFrame) -> Iterator[TrainingSet]:
+    """The training side of ``examples``, cached inside the block."""
+    size = training_rows(examples).count()
+    with cached(repeatable_layout(training_rows(examples), [task.key], size)) as rows:
+        scaling = task.fit_scaling(rows)
+        yield TrainingSet(scaling, scaling.transform(rows), size)
+
+
 @dataclass(frozen=True)
 class Recipe:
     """How to fit one model."""
@@ -99,25 +122,25 @@ class Recipe:
         """A new estimator with the recipe's settings."""
         return self.algorithm(**self.settings)
 
-    @contextmanager
-    def prepared(self, examples: DataFrame) -> Iterator[tuple[PipelineModel, DataFrame]]:
-        """The fitted scaling and the scaled training rows, which are cached inside the block."""
-        with cached(spread(training_rows(examples), self.task.key)) as training:
-            scaling = self.task.fit_scaling(training)
-            rows = scaling.transform(training)
-            # A tree keeps both classes only if they are declared. The logistic regression always
-            # does, and with the declaration it would take labels that are all 0 for all 1.
-            declared = self.algorithm is DecisionTreeClassifier
-            yield scaling, rows.withMetadata("label", _TWO_CLASSES) if declared else rows
+    def rows_of(self, training: TrainingSet) -> DataFrame:
+        """The training rows as this algorithm needs them."""
+        # A tree keeps both classes only if they are declared. The logistic regression always
+        # does, and with the declaration it would take labels that are all 0 for all 1.
+        declared = self.algorithm is DecisionTreeClassifier
+        return training.rows.withMetadata("label", _TWO_CLASSES) if declared else training.rows
 
     def fit(self, examples: DataFrame) -> Model:
         """Fit the scaling and the model on the training rows."""
-        with self.prepared(examples) as (scaling, training):
-            if training.isEmpty():
-                log.warning("%s has no training rows and will predict null", self.name)
-                return Model(self.name, self.task, PipelineModel([]))
-            fitted = self.estimator().fit(training)
-        return Model(self.name, self.task, PipelineModel([*scaling.stages, fitted]))
+        with prepared(self.task, examples) as training:
+            return self.fit_on(training)
+
+    def fit_on(self, training: TrainingSet) -> Model:
+        """Fit the model on rows that are ``prepared`` already."""
+        if not training.size:
+            log.warning("%s has no training rows and will predict null", self.name)
+            return Model(self.name, self.task, PipelineModel([]))
+        fitted = self.estimator().fit(self.rows_of(training))
+        return Model(self.name, self.task, PipelineModel([*training.scaling.stages, fitted]))
 
     def is_saved(self, spark: SparkSession, folder: str) -> bool:
         """Whether ``folder`` holds a model of this name."""
@@ -125,7 +148,7 @@ class Recipe:
 
     def load(self, folder: str) -> Model:
         """The model that was saved in ``folder``."""
-        return Model(self.name, self.task, PipelineModel.load(model_path(folder, self.name)))
+        return Model.load(folder, self.name, self.task)
 
 
 def model_path(folder: str, name: str) -> str:

@@ -7,15 +7,46 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civitally.learning.metrics import classification_metrics
-from civitally.learning.models import CHURN_LOGISTIC, CHURN_TREE, Model, Recipe
+from civitally.learning.models import (
+    CHURN_LOGISTIC,
+    CHURN_TREE,
+    Model,
+    Recipe,
+    TrainingSet,
+    prepared,
+)
 from civitally.learning.split import fold_of, held_out_rows
 from civitally.sources.tables import from_rows
 
 FOLDS = 3
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """A search's ``best`` setting, that setting refitted, and each setting's mean area under the
+    ROC curve. There are no ``scores`` if a fold has no rows.
+    """
+
+    search: "Search"
+    best: tuple
+    model: Model
+    scores: dict[tuple, float]
+
+    def report(self, examples: DataFrame) -> DataFrame:
+        """A row per setting. Held-out rows only give the winner's ``test_auc``."""
+        test_auc = classification_metrics(self.model.score(held_out_rows(examples))).first()["auc"]
+        rows = [
+            (*values, self.scores.get(values), is_best, test_auc if is_best else None)
+            for values in self.search.settings()
+            for is_best in [values == self.best]
+        ]
+        schema = f"{self.search.columns}, mean_auc double, is_best boolean, test_auc double"
+        return from_rows(examples.sparkSession, rows, schema)
+
+
 @dataclass(frozen=True)
 class Search:
     """A grid of values per estimator parameter, and the report columns for those parameters."""
@@ -24,49 +55,45 @@ class Search:
     grid: dict[str, tuple]
     columns: str
 
+    def settings(self) -> list[tuple]:
+        """Every combination of the grid's values."""
+        return list(product(*self.grid.values()))
+
     def run(self, examples: DataFrame) -> tuple[Model, DataFrame]:
-        """The best setting refitted on all training rows, and a report with a row per setting.
+        """The best setting refitted on all training rows, and the report."""
+        with prepared(self.recipe.task, examples) as training:
+            outcome = self.run_on(training)
+        return outcome.model, outcome.report(examples)
 
-        On equal scores the first setting in the grid wins. Held-out rows only give the winner's
-        ``test_auc``.
-        """
-        settings = list(product(*self.grid.values()))
-        pipeline, scores = self._cross_validate(examples, settings)
+    def run_on(self, training: TrainingSet) -> Outcome:
+        """Search on rows that are ``prepared`` already. On equal scores the first setting wins."""
+        # One scaling serves all folds without a leak: trees are indifferent to scale, and the
+        # logistic regression standardises again by the rows it is given.
+        fold = fold_of(F.col(self.recipe.task.key), FOLDS).alias("fold")
+        rows = self.recipe.rows_of(training).select("features", "label", fold)
+        if rows.select("fold").distinct().count() == FOLDS:
+            validated = self._validator().fit(rows)
+            scores = dict(zip(self.settings(), map(float, validated.avgMetrics)))
+            pipeline = PipelineModel([*training.scaling.stages, validated.bestModel])
+        else:
+            first = self.recipe.settings | dict(zip(self.grid, self.settings()[0]))
+            scores, pipeline = {}, replace(self.recipe, settings=first).fit_on(training).pipeline
+        best = max(self.settings(), key=lambda values: scores.get(values, 0))
         model = Model(f"{self.recipe.name}_tuned", self.recipe.task, pipeline)
-        test_auc = classification_metrics(model.score(held_out_rows(examples))).first()["auc"]
-        best = max(settings, key=lambda values: scores.get(values, 0))
-        rows = [
-            (*values, scores.get(values), values == best, test_auc if values == best else None)
-            for values in settings
-        ]
-        schema = f"{self.columns}, mean_auc double, is_best boolean, test_auc double"
-        return model, from_rows(examples.sparkSession, rows, schema)
+        return Outcome(self, best, model, scores)
 
-    def _cross_validate(
-        self, examples: DataFrame, settings: list[tuple]
-    ) -> tuple[PipelineModel, dict[tuple, float]]:
-        """The refitted winner and each setting's mean score; no scores if a fold has no rows."""
+    def _validator(self) -> CrossValidator:
         estimator = self.recipe.estimator()
         parameters = [estimator.getParam(name) for name in self.grid]
-        validator = CrossValidator(
+        return CrossValidator(
             estimator=estimator,
-            estimatorParamMaps=[dict(zip(parameters, values)) for values in settings],
+            estimatorParamMaps=[dict(zip(parameters, values)) for values in self.settings()],
             # A tree's raw prediction is a row count, which would rank large leaves first.
-            evaluator=BinaryClassificationEvaluator(rawPredictionCol="probability"),
+            evaluator=BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0),
             numFolds=FOLDS,
             foldCol="fold",
-            parallelism=len(settings),
+            parallelism=len(self.settings()),
         )
-        # One scaling serves all folds without a leak: trees are indifferent to scale, and the
-        # logistic regression standardises again by the rows it is given.
-        with self.recipe.prepared(examples) as (scaling, training):
-            fold = fold_of(training[self.recipe.task.key], FOLDS).alias("fold")
-            if training.select(fold).distinct().count() == FOLDS:
-                validated = validator.fit(training.select("features", "label", fold))
-                scores = dict(zip(settings, map(float, validated.avgMetrics)))
-                return PipelineModel([*scaling.stages, validated.bestModel]), scores
-        first = self.recipe.settings | dict(zip(self.grid, settings[0]))
-        return replace(self.recipe, settings=first).fit(examples).pipeline, {}
 
 
 LOGISTIC_SEARCH = Search(
@@ -79,3 +106,4 @@ TREE_SEARCH = Search(
     grid={"maxDepth": (3, 5, 7), "minInstancesPerNode": (1, 2, 5)},
     columns="max_depth int, min_leaf_rows int",
 )
+CHURN_SEARCHES = (LOGISTIC_SEARCH, TREE_SEARCH)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 _SPLITS_WELL_BYTES = 16 * 2**20
 # Less compressed input than this is not worth a task of its own.
 _MIN_TASK_BYTES = 128 * 2**10
+# Every training partition sends a histogram per tree node, which a handful of rows is not worth.
+_FEWEST_ROWS, _MOST_ROWS = 25_000, 1_000_000
+_EARLY_PARTITIONS = 64
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -39,3 +42,13 @@ def spread(df: DataFrame, row_id: str, sized_like: DataFrame | None = None) -> D
     if tasks < 2 or size >= cores * _SPLITS_WELL_BYTES:
         return df
     return df.repartition(tasks, row_id)
+
+
+def repeatable_layout(df: DataFrame, key: list[str], rows: int) -> DataFrame:
+    """Partitions and an order that follow from the rows alone, whatever the files and the session.
+
+    MLlib draws bin edges and bootstrap samples per partition, so only then is a tree repeatable.
+    Partitions start small, to use several cores early, and grow to a fixed size.
+    """
+    partitions = min(rows // _FEWEST_ROWS, max(_EARLY_PARTITIONS, rows // _MOST_ROWS)) + 1
+    return df.repartition(partitions, *key).sortWithinPartitions(*key)

@@ -5,6 +5,8 @@ Fitted models are saved under ``<output_dir>/models``, each with its scaling.
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
+from dataclasses import replace
 from functools import partial
 
 from pyspark.ml.functions import vector_to_array
@@ -22,10 +24,12 @@ from civitally.learning.models import (
     IMPORTANCE_SCHEMA,
     Model,
     Recipe,
+    TrainingSet,
     model_path,
+    prepared,
 )
 from civitally.learning.tasks import CHURN, HOUSES, TASKS, Task
-from civitally.learning.tuning import LOGISTIC_SEARCH, TREE_SEARCH, Search
+from civitally.learning.tuning import CHURN_SEARCHES, LOGISTIC_SEARCH, TREE_SEARCH, Outcome, Search
 from civitally.operators.rows import union_all
 from civitally.operators.sizing import spread
 from civitally.session import map_concurrently, run_concurrently
@@ -35,6 +39,8 @@ from civitally.sources.tables import from_rows, read_table
 
 log = logging.getLogger(__name__)
 
+_BEST_CHURN_MODEL = "churn_best"
+
 
 def model_training_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -45,26 +51,22 @@ def model_training_run(
     def report(name: str, df: DataFrame) -> DataFrame:
         return export_parquet(df, f"{folder}/reports/{name}")
 
-    def tune(search: Search) -> None:
-        report(f"{search.recipe.name}_tuning", _tune(spark, data_dir, folder, search))
-
     def compare(model: Model) -> DataFrame:
         shown = ["auc", "accuracy", "f1"] if model.task.is_classification else ["rmse", "mae", "r2"]
         return _evaluate(spark, data_dir, model).unpivot("model", shown, "metric", "score")
 
-    def train_and_compare() -> DataFrame:
-        report("data_sizes", union_all(_data_sizes(spark, data_dir, task) for task in TASKS))
-        recipes = [CHURN_LOGISTIC, HOUSE_LINEAR, CHURN_TREE, HOUSE_TREE]
-        models = _fit(spark, data_dir, recipes, save_in=folder)
-        report("coefficients", _coefficients(spark, models[:2]))
-        report("feature_importances", _importances(spark, models[2:]))
-        report("new_customer_scores", _score_new_customers(spark, data_dir, folder))
-        return report("comparison", union_all(map_concurrently(spark, compare, models)))
-
-    comparison, _, _ = run_concurrently(
-        spark, train_and_compare, partial(tune, LOGISTIC_SEARCH), partial(tune, TREE_SEARCH)
-    )
-    return comparison
+    recipes = [CHURN_LOGISTIC, HOUSE_LINEAR, CHURN_TREE, HOUSE_TREE]
+    models, outcomes = _train(spark, data_dir, recipes, CHURN_SEARCHES, save_in=folder)
+    customers = _examples(spark, data_dir, CHURN)
+    reports = {
+        "comparison": lambda: union_all(map_concurrently(spark, compare, models)),
+        "data_sizes": lambda: union_all(_data_sizes(spark, data_dir, task) for task in TASKS),
+        "coefficients": partial(_coefficients, spark, models[:2]),
+        "feature_importances": partial(_importances, spark, models[2:]),
+        "new_customer_scores": partial(_score_new_customers, spark, data_dir, folder),
+        **{f"{x.search.recipe.name}_tuning": partial(x.report, customers) for x in outcomes},
+    }
+    return map_concurrently(spark, lambda name: report(name, reports[name]()), reports)[0]
 
 
 def train_test_split(
@@ -193,6 +195,33 @@ def churn_score_new_customers(
     return _score_new_customers(spark, data_dir, folder)
 
 
+def churn_best_model_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_saved: bool = False
+) -> DataFrame:
+    """Score every customer with the best model of both tuning grids, saved as ``churn_best``.
+
+    The grids are searched first, unless ``use_saved`` asks for the winner in ``output_dir``. On
+    equal scores the logistic regression wins.
+    """
+    folder = output_folder(spark, output_dir)
+    choice = model_path(folder, f"{_BEST_CHURN_MODEL}_settings")
+    if not use_saved:
+        _, outcomes = _train(spark, data_dir, [], CHURN_SEARCHES)
+        winner = max(outcomes, key=lambda outcome: outcome.scores.get(outcome.best, 0))
+        replace(winner.model, name=_BEST_CHURN_MODEL).save(folder)
+        values = [value if each is winner else None for each in outcomes for value in each.best]
+        schema = ", ".join(["model string", *(search.columns for search in CHURN_SEARCHES)])
+        export_parquet(from_rows(spark, [(winner.search.recipe.name, *values)], schema), choice)
+    settings = spark.read.parquet(choice)
+    chosen = [
+        F.lit(value).cast(x.dataType).alias(x.name)
+        for x, value in zip(settings.schema, settings.first())
+    ]
+    customers = read_table(spark, data_dir, CHURN.table).drop(CHURN.target)
+    scored = Model.load(folder, _BEST_CHURN_MODEL, CHURN).score(customers)
+    return scored.select(CHURN.key, *chosen, "probability", "prediction")
+
+
 def house_price_new_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, use_saved: bool = False
 ) -> DataFrame:
@@ -243,16 +272,37 @@ def _standardize(spark: SparkSession, data_dir: str, folder: str, task: Task) ->
     )
 
 
+def _train(
+    spark: SparkSession,
+    data_dir: str,
+    recipes: Sequence[Recipe],
+    searches: Sequence[Search] = (),
+    save_in: str | None = None,
+) -> tuple[list[Model], list[Outcome]]:
+    """Fit and search side by side. Each task's rows are prepared once, and shared."""
+    with ExitStack() as caches:
+
+        def prepare(task: Task) -> TrainingSet:
+            return caches.enter_context(prepared(task, _examples(spark, data_dir, task)))
+
+        tasks = list({recipe.task for recipe in [*recipes, *(x.recipe for x in searches)]})
+        training = dict(zip(tasks, map_concurrently(spark, prepare, tasks)))
+        results = run_concurrently(
+            spark,
+            *(partial(recipe.fit_on, training[recipe.task]) for recipe in recipes),
+            *(partial(search.run_on, training[search.recipe.task]) for search in searches),
+        )
+    models, outcomes = results[: len(recipes)], results[len(recipes) :]
+    if save_in:
+        tuned = [outcome.model for outcome in outcomes]
+        map_concurrently(spark, lambda model: model.save(save_in), models + tuned)
+    return models, outcomes
+
+
 def _fit(
     spark: SparkSession, data_dir: str, recipes: Sequence[Recipe], save_in: str | None = None
 ) -> list[Model]:
-    def fit(recipe: Recipe) -> Model:
-        model = recipe.fit(_examples(spark, data_dir, recipe.task))
-        if save_in:
-            model.save(save_in)
-        return model
-
-    return map_concurrently(spark, fit, recipes)
+    return _train(spark, data_dir, recipes, save_in=save_in)[0]
 
 
 def _train_and_score(

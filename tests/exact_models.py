@@ -14,15 +14,15 @@ def sigmoid(margin):
     return 1 / (1 + np.exp(-margin))
 
 
-def elastic_net(features, labels, logistic):
+def elastic_net(features, labels, logistic, lasso=L1, ridge=L2):
     """Coefficients and intercept at the penalised optimum, by proximal gradient descent."""
-    ridge = L2 if logistic else L2 / labels.std()
+    ridge = ridge if logistic else ridge / labels.std()
     weights, intercept, step = np.zeros(features.shape[1]), 0.0, 1 / features.shape[1]
     for _ in range(5_000):
         margin = features @ weights + intercept
         errors = (sigmoid(margin) if logistic else margin) - labels
         moved = weights - step * (features.T @ errors / len(labels) + ridge * weights)
-        weights = np.sign(moved) * np.maximum(np.abs(moved) - step * L1, 0)
+        weights = np.sign(moved) * np.maximum(np.abs(moved) - step * lasso, 0)
         intercept -= step * errors.mean()
     return weights, intercept
 

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from civitally.learning import encoding
 from civitally.learning.metrics import classification_metrics, regression_metrics
-from civitally.learning.models import CHURN_LOGISTIC, CHURN_TREE
+from civitally.learning.models import CHURN_LOGISTIC, CHURN_TREE, HOUSE_LINEAR, HOUSE_TREE
+from civitally.learning.split import fold_of
 from civitally.learning.tasks import CHURN, HOUSES
 from civitally.plans import modelling
+from civitally.session import configured
+from civitally.sources.scratch import materialize
 from civitally.sources.tables import from_rows, read_table, table_path
 from civitally.streaming.predictions import churn_score_stream
 from tests import exact_models
@@ -40,6 +43,7 @@ def exact(data_dir, task):
     tree, importances = exact_models.exhaustive_tree(features, labels, train)
     return SimpleNamespace(
         ids=ids,
+        features=features,
         labels=labels,
         test=~train,
         scale=1 if task.is_classification else labels[train].std(),
@@ -178,9 +182,79 @@ def test_too_few_rows_to_cross_validate_get_the_first_setting(spark, folder):
     assert [row[2:] for row in others] == [(None, False, None)] * 8
 
 
+def test_logistic_grid_scores_match_cross_validation_in_numpy(spark, tiny_data):
+    data = exact(tiny_data, CHURN)
+    ids = from_rows(spark, [(int(n),) for n in data.ids], "id bigint")
+    folds = np.array([fold for _, fold in sorted(rows(ids.select("id", fold_of(ids.id, 3))))])
+
+    def minimiser(chosen, strength, share):
+        penalties = strength * share, strength * (1 - share)
+        return exact_models.elastic_net(
+            data.features[chosen], data.labels[chosen], True, *penalties
+        )
+
+    def fold_auc(fold, *setting):
+        weights, _ = minimiser(~data.test & (folds != fold), *setting)
+        judged = ~data.test & (folds == fold)
+        return exact_models.auc(data.labels[judged], data.features[judged] @ weights)
+
+    for *setting, mean_auc, _, _ in rows(modelling.churn_logistic_tuning(spark, tiny_data)):
+        assert mean_auc == pytest.approx(
+            np.mean([fold_auc(n, *setting) for n in range(3)]), abs=2e-3
+        )
+
+
+def test_best_model_of_both_grids_is_saved_and_scores_everyone(spark, folder, output):
+    # Only the middle ages leave, which a tree can learn and a logistic regression cannot.
+    labelled = [(n, n % 61, 1_000, 1, 1, 1, 1, int(20 <= n % 61 < 40)) for n in range(600)]
+    unlabelled = [(700, 30, 1_000, 1, 1, 1, 1, None), (701, None, 1_000, 1, 1, 1, 1, None)]
+    folder.add("churn_customers", labelled + unlabelled)
+    scores = sorted(rows(modelling.churn_best_model_scores(spark, folder.path, output)))
+    assert {row[1:4] for row in scores} == {("churn_tree", None, None)}
+    assert [row[6:] for row in (scores[0], *scores[-2:])] == [(0, 0), (1, 1), (None, None)]
+    assert_same_rows(
+        modelling.churn_best_model_scores(spark, folder.path, output, use_saved=True), scores
+    )
+
+
+def test_a_tree_does_not_depend_on_the_shuffle_width_or_the_files(spark):
+    features = {
+        name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(99_999)) for name in CHURN.features
+    }
+    customers = spark.range(90_000).withColumns({"customer_id": F.col("id"), **features})
+    customers = customers.withColumn("churn", (F.col("eta") > F.col("reddito")).cast("long"))
+    trees = []
+    for width in (2, 5):
+        with configured(spark, {"spark.sql.shuffle.partitions": str(width)}):
+            model = CHURN_TREE.fit(CHURN.examples(materialize(customers.repartition(width))))
+        trees.append(rows(model.score(customers).select("probability")))
+    assert trees[0] == trees[1]
+
+
+def scores_by_hand(spark, data_dir, output, recipe):
+    examples = recipe.task.examples(read_table(spark, data_dir, recipe.task.table))
+    scored = recipe.load(output).score(examples.filter("side = 'test'")).toArrow().to_pandas()
+    label, prediction = scored.label.to_numpy(), scored.prediction.to_numpy()
+    if not recipe.task.is_classification:
+        errors, fit = prediction - label, exact_models.r_squared(label, prediction)
+        return {"rmse": np.sqrt(np.mean(errors**2)), "mae": np.abs(errors).mean(), "r2": fit}
+    classes = [(label == value, prediction == value) for value in (0, 1)]
+    f1 = sum(
+        true.mean() * 2 * (true & said).sum() / (true.sum() + said.sum()) for true, said in classes
+    )
+    auc = exact_models.auc(label, scored.probability.to_numpy())
+    return {"auc": auc, "accuracy": np.mean(label == prediction), "f1": f1}
+
+
 def test_training_run_saves_models_and_reports(spark, tiny_data, output):
-    scores = rows(modelling.model_training_run(spark, tiny_data, output))
-    assert len({row[:2] for row in scores}) == 12
+    assert_same_rows(
+        modelling.model_training_run(spark, tiny_data, output),
+        [
+            (recipe.name, *score)
+            for recipe in (CHURN_LOGISTIC, CHURN_TREE, HOUSE_LINEAR, HOUSE_TREE)
+            for score in scores_by_hand(spark, tiny_data, output, recipe).items()
+        ],
+    )
     assert len(list(Path(output, "models").iterdir())) == 6
 
     def report(name):
