@@ -1,6 +1,7 @@
 """Jobs that keep the stored traffic collections current. Each can be rerun after a stop."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from civitally.functions import utc
 from civitally.operators.rows import union_all
-from civitally.session import map_concurrently
-from civitally.sources.scratch import materialize, output_folder
+from civitally.session import run_concurrently
+from civitally.sources import filesystem
+from civitally.sources.scratch import output_folder
 from civitally.sources.stored import StoredTable, by_day
 from civitally.traffic import store
 from civitally.traffic.city import City
@@ -22,14 +24,12 @@ def raw_traffic_merge(
 ) -> DataFrame:
     """Merge new sensor messages into the raw table, applying corrections and retention.
 
-    The first run fills the table from the archive.
+    Every run also takes in what the archive has gained.
     """
     city = City(spark, data_dir)
     raw = store.RawTraffic(spark, output_folder(spark, output_dir))
     now = max(city.now, utc.latest_instant(city.messages, "received_at"))
-    if not raw.table.exists():
-        raw.merge(city.readings(), from_broker=False, now=now)
-    raw.merge(materialize(sensor_readings(city.messages)), from_broker=True, now=now)
+    raw.merge(city.readings(), sensor_readings(city.messages), now)
     raw.expire(now)
     return raw.read()
 
@@ -58,46 +58,76 @@ def traffic_patterns_merge(
 def retention_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop the expired entries of the four collections and count what stays and what went.
 
-    A collection that is not stored yet is first built from the data folder, so the aggregates
-    still see the readings that are about to expire.
+    Each collection first takes in what the data folder has gained, so the aggregates still see the
+    readings that are about to expire. The tables that the merge jobs keep in the same output folder
+    are swept too.
     """
-    city = City(spark, data_dir)
-    now, collections = city.now, _collections(city, output_folder(spark, output_dir))
-    return union_all(map_concurrently(spark, lambda each: _sweep(each, now), collections))
+    city, folder = City(spark, data_dir), output_folder(spark, output_dir)
+    for merged in (store.RawTraffic(spark, folder), store.Incidents(spark, folder)):
+        if merged.table.exists():
+            merged.expire(city.now)
+    sweeps = [partial(_sweep, each, city.now) for each in _dated_collections(city, folder)]
+    return union_all(run_concurrently(spark, *sweeps, partial(_keep_patterns, city, folder)))
 
 
 class _Collection(NamedTuple):
     name: str
     table: StoredTable
-    first_contents: DataFrame
-    time: Column | None = None
-    retention: timedelta | None = None
+    contents: DataFrame
+    time: Column
+    retention: timedelta
     is_copy: bool = False
 
 
-def _collections(city: City, folder: str) -> list[_Collection]:
+def _dated_collections(city: City, folder: str) -> list[_Collection]:
     def log(name: str, rows: DataFrame, time: Column, retention: timedelta) -> _Collection:
         table = StoredTable(city.spark, f"{folder}/{name}", rows.schema, by_day(time))
         return _Collection(name, table, rows, time, retention, is_copy=True)
 
-    hourly, patterns = store.hourly_table(city.spark, folder), store.Patterns(city.spark, folder)
+    hourly = store.hourly_table(city.spark, folder)
     hours, hour_start = zone_hours(city.readings(), city.intersections), F.col("hour_start")
-    archived_patterns = patterns.from_archive(city.readings(), city.intersections)
     reports = city.incident_reports
     return [
         log("raw_traffic_data", city.archive, F.coalesce("ts", "received_at"), store.RAW_RETENTION),
         _Collection("aggregated_hourly", hourly, hours, hour_start, store.HOURLY_RETENTION),
-        _Collection("traffic_patterns", patterns.table, archived_patterns),
         log("incident_reports", reports, F.col("reported_at"), store.INCIDENT_RETENTION),
     ]
 
 
 def _sweep(collection: _Collection, now: datetime) -> DataFrame:
-    name, table, first_contents, time, retention, is_copy = collection
-    if not table.exists():
-        table.replace_partitions(first_contents, regroup=not is_copy)
-    expired = table.expire(time, now - retention) if retention else 0
-    return table.read().agg(
+    name, table, contents, time, retention, is_copy = collection
+    note, cutoff = f"{table.path}/_swept_until", now - retention
+    if swept := filesystem.read_note(table.spark, note):
+        # What an earlier sweep removed must not come back to be counted again.
+        contents = contents.filter(time >= min(datetime.fromisoformat(swept), cutoff))
+    if table.exists():
+        table.recover()
+        entries = F.count("*") if is_copy else F.sum("readings")
+        contents = _of_grown_days(table, contents, entries)
+    table.replace_partitions(contents, regroup=not is_copy)
+    expired = table.expire(time, cutoff)
+    filesystem.write_note(table.spark, note, cutoff.isoformat())
+    return _report(name, table.read(), expired)
+
+
+def _of_grown_days(table: StoredTable, contents: DataFrame, entries: Column) -> DataFrame:
+    day = table.layout.value.cast("string")
+    stored, offered = (
+        dict(x.groupBy(day).agg(entries).collect()) for x in (table.read(), contents)
+    )
+    return contents.filter(
+        day.isin([x for x, count in offered.items() if count > stored.get(x, 0)])
+    )
+
+
+def _keep_patterns(city: City, folder: str) -> DataFrame:
+    patterns = store.Patterns(city.spark, folder)
+    patterns.follow_archive(city.readings(), city.intersections)
+    return _report("traffic_patterns", patterns.read(), expired=0)
+
+
+def _report(name: str, kept: DataFrame, expired: int) -> DataFrame:
+    return kept.agg(
         F.lit(name).alias("collection_name"),
         F.count("*").alias("kept"),
         F.lit(expired).cast("bigint").alias("expired"),

@@ -29,6 +29,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(path)]
 
 
+def version_of(spark: SparkSession, location: str) -> tuple[int, int, int]:
+    """A value that changes when a file, or the files of a folder, are added to or replaced."""
+    filesystem, path = resolve(spark, location)
+    contents, status = filesystem.getContentSummary(path), filesystem.getFileStatus(path)
+    return contents.getFileCount(), contents.getLength(), status.getModificationTime()
+
+
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Store one line of text, replacing the previous one."""
     filesystem, path = resolve(spark, location)

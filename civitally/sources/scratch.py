@@ -62,16 +62,33 @@ def clear_scratch(spark: SparkSession) -> None:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Delete the tables that this thread materializes inside the block when the block ends."""
+def collected_tables() -> Iterator[list[str]]:
+    """List the tables that this thread materializes inside the block, for ``discard_all``.
+
+    An enclosing ``scratch_scope`` leaves them alone.
+    """
     tables: list[str] = []
     token = _scope.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _scope.reset(token)
-        for folder in _own_folders.intersection(tables):
-            discard(spark, folder)
+
+
+def discard_all(spark: SparkSession, tables: list[str]) -> None:
+    """Delete those of the ``collected_tables`` that are still there."""
+    for folder in _own_folders.intersection(tables):
+        discard(spark, folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that this thread materializes inside the block when the block ends."""
+    with collected_tables() as tables:
+        try:
+            yield
+        finally:
+            discard_all(spark, tables)
 
 
 def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -97,9 +114,16 @@ def release(*tables: DataFrame) -> None:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint; unlike a table, it keeps the partitions and their order."""
+    """A reliable checkpoint. It lasts as a table does, but keeps partitions and their order."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    folder = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    hadoop, path = filesystem.resolve(df.sparkSession, folder)
+    hadoop.deleteOnExit(path)
+    _own_folders.add(folder)
+    _scope.get([]).append(folder)
+    _folder_of[saved] = folder
+    return saved
 
 
 def _tables_folder(spark: SparkSession) -> str:

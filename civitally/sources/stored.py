@@ -36,6 +36,16 @@ def by_hour(time: Column | str, whole_days: Collection[str] = ()) -> Layout:
     return Layout("period", "string", F.when(day.isin(sorted(whole_days)), day).otherwise(hour))
 
 
+def period_of(instant: datetime) -> str:
+    """The folder of ``by_hour`` for an instant. It sorts right after the folder of its day."""
+    return instant.astimezone(UTC).isoformat(timespec="hours").removesuffix("+00:00")
+
+
+def by_week(time: Column | str) -> Layout:
+    """One folder per week, named after its Monday."""
+    return Layout("week", "date", F.trunc(utc.day(time), "week"))
+
+
 def by_hash(key: str, buckets: int = 8) -> Layout:
     """A fixed number of folders, for state that has no date. A folder may hold many files."""
     return Layout("bucket", "int", F.pmod(F.hash(key), F.lit(buckets)))
@@ -84,7 +94,7 @@ class StoredTable:
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into."""
-        return self.read_partitions(self.partitions() & _distinct(rows, self.layout.value))
+        return self.read_partitions(self.partitions() & self.partitions_of(rows))
 
     def find(self, **values: object) -> DataFrame:
         """The rows with the given column values, which must tell the one partition to read."""
@@ -92,67 +102,117 @@ class StoredTable:
         stored = self.read_beside(self.spark.range(1).withColumns(wanted))
         return stored.filter(all_of(F.col(name) == value for name, value in wanted.items()))
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` fall into."""
+        return distinct_values(rows, self.layout.value)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole contents; the old ones stay readable while they are computed."""
-        stale = set()
-        if self.exists():
-            rows = scratch.materialize(rows)
-            stale = _distinct(self.read(), self.layout.value) - _distinct(rows, self.layout.value)
-        self.replace_partitions(rows)
-        self._leave_without_rows(stale)
+        self.replace_partitions(rows, recomputed=self.partitions())
 
-    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
-        """Make ``rows`` the whole contents of their partitions; leave the others as they are.
+    def replace_partitions(
+        self, rows: DataFrame, regroup: bool = True, recomputed: Collection[str] = ()
+    ) -> None:
+        """Make ``rows`` the whole contents of their partitions and of the ``recomputed`` ones.
 
         A plain copy of large files needs no shuffle to ``regroup`` it into large files.
         """
         self.recover()
+        stale = set()
+        if recomputed:
+            rows = scratch.materialize(rows)
+            stale = self.partitions_of(self.read_partitions(recomputed)) - self.partitions_of(rows)
         self._publish(self._laid_out(rows) if regroup else self._placed(rows))
+        self._leave_without_rows(stale)
 
-    def upsert(self, rows: DataFrame, key: list[str]) -> None:
-        """Insert ``rows``, one per key, in place of the stored rows with the same key."""
-        self._change(rows, lambda stored: stored.join(rows, key, "left_anti").unionByName(rows))
+    def rewrite(
+        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the rows of ``partitions`` by ``change`` of them, which may leave one empty."""
+        self.recover()
+        stored = self.read_partitions(self.partitions().intersection(partitions))
+        self._rewrite(change(stored), self.partitions_of(stored))
+
+    def upsert(self, rows: DataFrame, key: list[str], keep: Column | None = None) -> None:
+        """Insert ``rows``, one per key, in place of the stored rows with the same key.
+
+        A row that does not satisfy ``keep`` only deletes.
+        """
+
+        def others(stored: DataFrame) -> DataFrame:
+            return stored.join(rows, key, "left_anti")
+
+        if keep is None:
+            self._change(rows, lambda stored: others(stored).unionByName(rows))
+        else:
+            kept = rows.filter(keep)
+            self.rewrite(self.partitions_of(rows), lambda stored: others(stored).unionByName(kept))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the touched partitions by ``combine`` of their stored rows and ``rows``."""
         self._change(rows, lambda stored: combine(stored.unionByName(rows)))
 
+    def add_once(
+        self, rows: DataFrame, key: list[str], batch_id: int, combine: Callable[..., DataFrame]
+    ) -> None:
+        """Add a batch's sums, one row per key, by ``combine(rows, key, *further_aggregates)``.
+
+        Each stored row names its last ``batch``, so a replayed batch adds nothing.
+        """
+        numbered = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+
+        def contents(stored: DataFrame) -> DataFrame:
+            fresh = numbered.join(stored.filter(F.col("batch") >= batch_id), key, "left_anti")
+            return combine(stored.unionByName(fresh), key, F.max("batch").alias("batch"))
+
+        self._change(rows, contents)
+
+    def append_once(self, rows: DataFrame, batch_id: int) -> None:
+        """Append rows that name their ``batch``. A replayed batch replaces itself."""
+        self.recover()
+        rows = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        is_own = F.col("batch") == batch_id
+        if self.exists() and not self.read_beside(rows).filter(is_own).isEmpty():
+            self._change(rows, lambda stored: stored.filter(~is_own).unionByName(rows))
+        else:
+            self._append(rows)
+
     def insert_missing(self, rows: DataFrame, key: list[str]) -> None:
         """Append those of ``rows`` whose key is not stored yet; no file is rewritten."""
         self.recover()
-        missing = self._laid_out(rows.join(self.read_beside(rows), key, "left_anti"))
-        missing.write.parquet(self.path, mode="append", partitionBy=self.layout.name)
-        filesystem.write_note(self.spark, self._pending_note, "")
+        self._append(rows.join(self.read_beside(rows), key, "left_anti"))
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch to an append-only table; a replayed batch overwrites itself."""
         self._publish(self._placed(rows).withColumn("batch", F.lit(batch_id)), "batch")
 
-    def expire(self, time: Column, cutoff: datetime) -> int:
-        """Drop the rows older than ``cutoff`` from a table laid out by the day of ``time``.
+    def expire(self, time: Column, cutoff: datetime, since: str = "") -> int:
+        """Drop the rows older than ``cutoff`` from a table laid out by the day or hour of ``time``.
 
-        Returns their number. Later days are neither read nor written; a day without survivors
-        stays behind as a partition without rows.
+        Returns their number. Later partitions, and those before ``since``, are neither read nor
+        written; one without survivors stays behind without rows.
         """
         self.recover()
-        last_day = cutoff.date().isoformat()
+        due = [period for period in self.partitions() if since <= period <= period_of(cutoff)]
+        if not due:
+            return 0
         affected = (
-            self.read_partitions([day for day in self.partitions() if day <= last_day])
-            .groupBy(self.layout.value.cast("string").alias("day"))
+            self.read_partitions(due)
+            .groupBy(self.layout.value.cast("string").alias("period"))
             .agg(F.count("*").alias("entries"), F.count_if(time < cutoff).alias("expired"))
             .filter(F.col("expired") > 0)
             .collect()
         )
-        emptied = [row.day for row in affected if row.expired == row.entries]
-        if len(emptied) < len(affected):
-            self._rewrite(self.read_partitions([last_day]).filter(time >= cutoff))
-        self._leave_without_rows(emptied)
+        if thinned := [row.period for row in affected if row.expired < row.entries]:
+            self._rewrite(self.read_partitions(thinned).filter(time >= cutoff))
+        self._leave_without_rows([row.period for row in affected if row.expired == row.entries])
         return sum(row.expired for row in affected)
 
     def recover(self) -> None:
         """Finish a change that was interrupted while its partitions were being swapped in."""
-        pending = filesystem.read_note(self.spark, self._pending_note)
+        pending, *emptied = filesystem.read_note(self.spark, self._pending_note).split("\t")
         if pending:
+            self._leave_without_rows(emptied)
             self._publish(self._scan(pending))
 
     @property
@@ -169,13 +229,18 @@ class StoredTable:
         else:
             self.replace_partitions(contents(self._no_rows()))
 
-    def _rewrite(self, contents: DataFrame) -> None:
+    def _rewrite(self, contents: DataFrame, replaced: Collection[str] = ()) -> None:
         aside = scratch.fresh_folder(f"{self.path}/_changes", "change")
         self._laid_out(contents).write.parquet(aside)
-        filesystem.write_note(self.spark, self._pending_note, aside)
-        self._publish(self._scan(aside))
+        emptied = set(replaced) - self.partitions_of(self._scan(aside)) if replaced else ()
+        filesystem.write_note(self.spark, self._pending_note, "\t".join([aside, *emptied]))
+        self.recover()
         scratch.discard(self.spark, aside)
 
+    def _append(self, rows: DataFrame) -> None:
+        self._laid_out(rows).write.parquet(self.path, mode="append", partitionBy=self.layout.name)
+        filesystem.write_note(self.spark, self._pending_note, "")
+
     def _publish(self, laid_out: DataFrame, *subfolders: str) -> None:
         laid_out.write.option("partitionOverwriteMode", "dynamic").parquet(
             self.path, mode="overwrite", partitionBy=[self.layout.name, *subfolders]
@@ -206,49 +271,6 @@ class StoredTable:
         return empty_table(self.spark, self.schema)
 
 
-@dataclass(frozen=True)
-class WindowTable:
-    """Time windows that a stream keeps updating, laid out by the hour of their ``time`` column.
-
-    A micro-batch therefore rewrites only the hours that are still open. Past days that arrive all
-    at once, in a backfill, get one folder each.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    time: str
-
-    def read(self) -> DataFrame:
-        """The stored windows."""
-        return self._table(whole_days=()).read()
-
-    def read_beside(self, rows: DataFrame) -> DataFrame:
-        """At least the stored windows of the hours that ``rows`` fall into."""
-        whole_days = [period for period in self._stored_periods() if "T" not in period]
-        return self._table(whole_days).read_beside(rows)
-
-    def read_between(self, start: datetime, end: datetime) -> DataFrame:
-        """The stored windows from ``start`` up to ``end``; only their own folders are listed."""
-        first, last = (f"{bound.astimezone(UTC):%Y-%m-%dT%H}" for bound in (start, end))
-        periods = [each for each in self._stored_periods() if first[: len(each)] <= each <= last]
-        in_range = (F.col(self.time) >= start) & (F.col(self.time) < end)
-        return self._table(whole_days=()).read_partitions(periods).filter(in_range)
-
-    def upsert(self, rows: DataFrame, key: list[str]) -> None:
-        """Insert ``rows``, one per key, in place of the stored windows with the same key."""
-        periods, days = self._stored_periods(), _distinct(rows, utc.day(self.time))
-        begun = {period.partition("T")[0] for period in periods}
-        backfilled = days - begun - {max(days, default=None)}
-        self._table((days & periods) | backfilled).upsert(rows, key)
-
-    def _stored_periods(self) -> set[str]:
-        return self._table(whole_days=()).partitions()
-
-    def _table(self, whole_days: Collection[str]) -> StoredTable:
-        return StoredTable(self.spark, self.path, self.schema, by_hour(self.time, whole_days))
-
-
-def _distinct(rows: DataFrame, partition: Column) -> set[str]:
+def distinct_values(rows: DataFrame, partition: Column) -> set[str]:
     """The partition values of ``rows`` as text: one per folder, however many rows there are."""
     return {row[0] for row in rows.select(partition.cast("string")).distinct().collect()}

@@ -19,6 +19,9 @@ SCHEMAS = {
     "intersections": """
         sensor_id string, zone_id string, lat double, lon double, speed_limit_kmh int,
         roads array<struct<to_sensor_id string, length_m int>>""",
+    "approach_counts": """
+        count_id bigint, sensor_id string, approach string, ts timestamp, lanes int,
+        vehicles int""",
     "weather_reports": "report_id bigint, ts timestamp, temp_c double, rain_mm double",
     "incident_reports": """
         incident_id bigint, revision int, reported_at timestamp, zone_id string, kind string,

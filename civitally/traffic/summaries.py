@@ -11,6 +11,8 @@ from civitally.operators.sizing import fits_broadcast
 from civitally.traffic.zones import sensor_zones, with_zone
 
 MOMENTS = ["readings", "speed_sum", "speed_m2", "total_vehicles", "vehicle_readings"]
+MOMENT_FIELDS = """readings bigint, speed_sum double, speed_m2 double, total_vehicles bigint,
+    vehicle_readings bigint"""
 
 
 def summarize(readings: DataFrame, keys: list[str], *more: Column) -> DataFrame:

@@ -65,8 +65,11 @@ class DataFolder:
         number = next(self._files)
         file = Path(table_path(self.path, name), f"part-{number}.parquet")
         file.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, file)
-        os.utime(file, (number, number))
+        # A running stream must not see the file before it is whole.
+        hidden = file.with_name(f".{file.name}")
+        pq.write_table(rows, hidden)
+        os.utime(hidden, (number, number))
+        hidden.rename(file)
 
     def add_lines(self, name, lines, file_name="lines.txt"):
         """Add lines to an archive of text files."""

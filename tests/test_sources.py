@@ -10,8 +10,9 @@ from civitally.session import configured
 from civitally.sources import broker, scratch
 from civitally.sources.exports import export_csv, export_json
 from civitally.sources.lines import read_lines
-from civitally.sources.stored import StoredTable, WindowTable, by_day
+from civitally.sources.stored import StoredTable, by_day
 from civitally.sources.tables import from_rows
+from civitally.sources.timed import WindowTable
 from tests.support import assert_same_rows, at, files_under, lines_under, rows
 
 SCHEMA = "id int, ts timestamp, amount bigint"
@@ -149,3 +150,12 @@ def test_rows_become_kafka_records(make):
     assert broker.sink_options("kafka://a:9092,b:9092/alerts") == options
     with pytest.raises(ValueError, match="names no topic"):
         broker.sink_options("kafka://a:9092")
+
+
+def test_a_scope_releases_its_checkpoints(spark):
+    shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("rdd-*"))
+    with scratch.scratch_scope(spark):
+        assert scratch.checkpoint(spark.range(3)).count() == 3
+        assert set(shared.glob("rdd-*")) > before
+    assert set(shared.glob("rdd-*")) == before

@@ -80,3 +80,52 @@ def test_second_sweep_removes_and_rewrites_nothing(spark, folder, output):
     second = upkeep.retention_sweep(spark, folder.path, output)
     assert_same_rows(second, [(name, kept, 0) for name, (kept, _) in counts.items()])
     assert files_under(output) == files
+
+
+def test_reruns_take_in_what_the_archive_has_gained(spark, folder, output):
+    def sweep(**where):
+        counts = rows(upkeep.retention_sweep(spark, folder.path, **where))
+        return {name: kept for name, kept, _ in counts}
+
+    folder.add("intersections", [intersection("a")])
+    folder.add("topic_messages", [])
+    folder.add("incident_reports", [(1, 1, at(days=-85), "Z", None, None, None, "old")])
+    folder.add("sensor_readings", [reading("a", at(), 10.0)])
+    for job in (upkeep.raw_traffic_merge, upkeep.incident_reports_upsert, upkeep.retention_sweep):
+        job(spark, folder.path, output)
+
+    folder.add("sensor_readings", [reading("a", at(days=10), 20.0)])
+    kept = {
+        "raw_traffic_data": 1,
+        "aggregated_hourly": 2,
+        "traffic_patterns": 2,
+        "incident_reports": 0,
+    }
+    assert sweep(output_dir=output) == sweep() == kept
+    assert spark.read.parquet(f"{output}/raw_traffic").isEmpty()
+    assert spark.read.parquet(f"{output}/incidents").first().details is None
+    assert rows(
+        upkeep.raw_traffic_merge(spark, folder.path, output).select("ts")
+    ) == [(at(days=10),)]
+
+
+def test_patterns_count_messages_that_come_out_of_order_once(spark, folder, output):
+    folder.add("intersections", [intersection("a")])
+    folder.add("sensor_readings", [reading("a", at(), 10.0)])
+    for ids in ([100], [50, 99, -3], []):
+        folder.add("topic_messages", [(n, *sensor_message("a", at(), 20)[1:]) for n in ids])
+        patterns = upkeep.traffic_patterns_merge(spark, folder.path, output)
+    assert rows(patterns.select("readings", "avg_speed")) == [(5, 18)]
+
+
+def test_a_new_report_rewrites_only_its_own_weeks(spark, output, tmp_path):
+    first, second = DataFolder(tmp_path / "first"), DataFolder(tmp_path / "second")
+    first.add(
+        "incident_reports", [(n, 1, at(days=7 * n), "Z", None, None, None, "") for n in range(4)]
+    )
+    second.add("incident_reports", [(2, 2, at(days=22), "Z", None, None, None, "revised")])
+    upkeep.incident_reports_upsert(spark, first.path, output)
+    before = files_under(f"{output}/incidents")
+    current = upkeep.incident_reports_upsert(spark, second.path, output)
+    assert_same_rows(current.select("incident_id", "revision"), [(0, 1), (1, 1), (2, 2), (3, 1)])
+    assert files_under(f"{output}/incidents")[:2] == before[:2]
