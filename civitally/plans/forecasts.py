@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitally.forecasting import arima, features
+from civitally.forecasting import features, reports
 from civitally.forecasting.arima import ARIMA_FORECASTS
 from civitally.forecasting.autoregression import fit_autoregression
 from civitally.forecasting.features import FORECASTS, LAGS, TARGETS, held_out, training_cut
 from civitally.forecasting.forest import Forests
+from civitally.forecasting.hybrid import Hybrid
 from civitally.forecasting.service import Forecaster, archive_features
-from civitally.learning.metrics import error_measures
 from civitally.sources.exports import export_json
 from civitally.sources.scratch import materialize, output_folder
 from civitally.traffic.city import City
-from civitally.traffic.windows import WINDOW_KEY, window_end
+from civitally.traffic.windows import WINDOW_KEY
 
 
 def forecast_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +26,8 @@ def forecast_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's season, same-hour history, weather and special events."""
     city = City(spark, data_dir)
-    surrounded = features.with_surroundings(
-        city.indexed_windows(), city.weather_reports, city.incident_reports
-    )
+    surroundings = features.Surroundings.of(city.weather_reports, city.incident_reports)
+    surrounded = surroundings.attach(city.indexed_windows())
     season = ["iso_weekday", "month_of_year", "hour_sin", "hour_cos"]
     return features.with_usual_levels(surrounded).select(
         *WINDOW_KEY, *season, "usual_speed", "temp_c", "rain_mm", "special_event"
@@ -48,62 +47,36 @@ def congestion_forecast_forest(
 ) -> DataFrame:
     """Train and save forests on history, weather, events and season; forecast the last week."""
     city = City(spark, data_dir)
-    archived = materialize(archive_features(city))
-    forecaster = Forecaster.fit(city, archived)
+    cut, archived = training_cut(city.now), materialize(archive_features(city))
+    forecaster = Forecaster.fit_forests(archived, cut)
     forecaster.save(output_folder(spark, output_dir))
-    series = held_out(archived, training_cut(city.now)).filter(F.isnotnull("congestion_index"))
-    return forecaster.forests.predict(series).select(*WINDOW_KEY, *FORECASTS.values())
+    series = held_out(archived, cut).filter(F.isnotnull("congestion_index"))
+    return forecaster.model.predict(series).select(*WINDOW_KEY, *FORECASTS.values())
 
 
 def congestion_forecast_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last week with an ARIMA model per zone, corrected by a random forest.
 
-    ARIMA follows the zone's own momentum; the forest learns ARIMA's errors from history, weather,
-    events and season (Zhang, 2003). Both the plain and the corrected forecasts are returned.
+    Returns the plain and the corrected forecasts, the zone's coefficients, and how many of its own
+    ``changes`` they rest on.
     """
     city = City(spark, data_dir)
     cut = training_cut(city.now)
-    series = archive_features(city).filter(F.isnotnull("congestion_index"))
-    changes = materialize(arima.with_changes(series))
-    linear = arima.with_arima_forecasts(changes, materialize(arima.fit_arima(changes, cut)))
-    forests = Forests.fit(
-        linear,
-        cut,
-        more_inputs=tuple(ARIMA_FORECASTS.values()),
-        label=lambda horizon: F.col(TARGETS[horizon]) - F.col(ARIMA_FORECASTS[horizon]),
-    )
-    corrected = [
-        (F.col(ARIMA_FORECASTS[horizon]) + F.col(name)).alias(name)
-        for horizon, name in FORECASTS.items()
-    ]
-    return forests.predict(held_out(linear, cut)).select(
-        *WINDOW_KEY, "congestion_index", *ARIMA_FORECASTS.values(), *corrected
-    )
+    hybrid, linear = Hybrid.fit(materialize(archive_features(city)), cut)
+    forecasts = [*ARIMA_FORECASTS.values(), *FORECASTS.values()]
+    predicted = hybrid.predict(held_out(linear, cut))
+    return predicted.select(*WINDOW_KEY, "congestion_index", *forecasts, "ar", "ma", "changes")
 
 
 def congestion_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the forecasts on the last week with simply repeating the current index."""
     city = City(spark, data_dir)
     cut, archived = training_cut(city.now), materialize(archive_features(city))
-    autoregression = fit_autoregression(archived, cut)
-    tested = Forests.fit(archived, cut).predict(
-        held_out(archived, cut).dropna(subset=["congestion_index", *LAGS])
-    )
-    scores = [
-        F.struct(
-            F.lit(model).alias("model"),
-            F.lit(horizon).alias("horizon_minutes"),
-            F.count(TARGETS[horizon]).alias("windows"),
-            *error_measures(forecast - F.col(TARGETS[horizon])),
-        )
-        for horizon, name in FORECASTS.items()
-        for model, forecast in (
-            ("persistence", F.col("congestion_index")),
-            ("autoregression", autoregression[name]),
-            ("forest", F.col(name)),
-        )
-    ]
-    return tested.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+    tested = reports.tested_windows(archived, cut).withColumns(fit_autoregression(archived, cut))
+    tested = tested.withColumnsRenamed(reports.named_after("autoregression"))
+    tested = Forests.fit(archived, cut).predict(tested)
+    tested = tested.withColumnsRenamed(reports.named_after("forest"))
+    return reports.compare(tested, ["autoregression", "forest"])
 
 
 def zone_record_export(
@@ -115,13 +88,9 @@ def zone_record_export(
     """
     city, folder = City(spark, data_dir), output_folder(spark, output_dir)
     cut, archived = training_cut(city.now), materialize(archive_features(city))
-    start = F.col("window_start")
-    forecasts = [F.when(start >= cut, F.col(name)).alias(name) for name in FORECASTS.values()]
     forests = Forests.load(spark, folder) if use_saved else Forests.fit(archived, cut)
-    records = forests.predict(archived).select(
-        "zone_id",
-        F.struct(start.alias("start"), window_end(start).alias("end")).alias("time_window"),
-        F.struct("avg_speed", "total_vehicles", "congestion_index").alias("statistics"),
-        F.struct(*forecasts).alias("predictions"),
-    )
+    unseen = {
+        name: F.when(F.col("window_start") >= cut, F.col(name)) for name in FORECASTS.values()
+    }
+    records = reports.zone_records(forests.predict(archived).withColumns(unseen))
     return export_json(records, f"{folder}/zone_records")

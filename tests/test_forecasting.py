@@ -1,6 +1,9 @@
 """Forecasts against least squares in NumPy, held-out accuracy and their batch counterparts."""
 
+import json
 from datetime import timedelta
+from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -8,22 +11,46 @@ import pytest
 from pyspark.sql import functions as F
 
 from civitally.forecasting import arima
-from civitally.forecasting.service import WINDOW_FACTS, Forecaster, archive_features, forecast_table
+from civitally.forecasting.features import Surroundings, training_cut
+from civitally.forecasting.forest import Forests
+from civitally.forecasting.hybrid import Hybrid
+from civitally.forecasting.service import (
+    Forecaster,
+    archive_features,
+    forecast_table,
+    window_features,
+)
 from civitally.plans import forecasts
 from civitally.plans.forecasts_sql import FORECAST_LAG_FEATURES
 from civitally.plans.inputs_sql import ARCHIVE_WINDOWS
+from civitally.session import configured
+from civitally.sources.scratch import materialize
 from civitally.sources.tables import from_rows
+from civitally.streaming.monitor import zone_dashboard_lookup
 from civitally.streaming.monitor_sql import MESSAGE_WINDOWS
-from civitally.streaming.predictions import congestion_forecast_stream
+from civitally.streaming.predictions import congestion_forecast_stream, forecast_service_run
 from civitally.traffic.city import City
 from civitally.traffic.congestion import with_congestion_index
 from civitally.traffic.messages import sensor_readings
 from civitally.traffic.readings import on_time
-from civitally.traffic.windows import WINDOW_KEY, zone_windows
-from tests.support import assert_same_rows, at, intersection, query, reading, rows, run_with_a_crash
+from civitally.traffic.windows import WINDOW_KEY, latest_windows, zone_windows
+from tests.support import (
+    DataFolder,
+    assert_same_rows,
+    at,
+    intersection,
+    lines_under,
+    query,
+    reading,
+    records,
+    rows,
+    run_with_a_crash,
+)
 
 HORIZONS = (15, 30)
 LEVELS = ["congestion_index", "lag_5", "lag_10", "lag_15"]
+SERIES = "zone_id string, window_start timestamp, congestion_index double"
+ARCHIVE = ["sensor_readings", "intersections", "weather_reports", "incident_reports"]
 
 
 def cut_of(data_dir):
@@ -115,11 +142,10 @@ def test_arima_recovers_each_zones_parameters(spark):
             level += change
             if step % 100 != 99:
                 table.append((zone, at(5 * step), level))
-    schema = "zone_id string, window_start timestamp, congestion_index double"
-    changes = arima.with_changes(from_rows(spark, table, schema))
+    changes = arima.with_changes(from_rows(spark, table, SERIES))
     models = arima.fit_arima(changes, at(days=99))
-    fitted = {row[0]: row[1:] for row in rows(models)}
-    assert fitted.keys() == {"smooth", "noisy", None}
+    fitted = {row[0]: row[1:3] for row in rows(models)}
+    assert fitted.keys() == {"smooth", "noisy", "new", None}
     for zone in ("smooth", "noisy"):
         assert fitted[zone] == pytest.approx(processes[zone][:2], abs=0.11)
 
@@ -131,6 +157,56 @@ def test_arima_recovers_each_zones_parameters(spark):
         assert rmse(later - own.arima_15min) < 0.95 * rmse(later - own.congestion_index)
 
 
+def arima_by_hand(levels, ar, ma, steps):
+    change = error = 0.0
+    for latest in np.diff(levels):
+        change, error = latest, latest - ar * change - ma * error
+    return levels[-1] + (ar * change + ma * error) * sum(ar**step for step in range(steps))
+
+
+def test_arima_keeps_a_long_memory_also_in_a_shortened_series(spark):
+    generator, levels = np.random.default_rng(2), {}
+    processes = {"plain": (0.0, -0.9), "mixed": (0.7, -0.9)}
+    for zone, (ar, ma) in processes.items():
+        shocks, changes = generator.normal(size=5_001), [0.0]
+        for previous, shock in zip(shocks, shocks[1:]):
+            changes.append(ar * changes[-1] + shock + ma * previous)
+        levels[zone] = np.cumsum(changes)
+    table = [(zone, at(5 * n), x) for zone in levels for n, x in enumerate(levels[zone])]
+    series = materialize(from_rows(spark, table, SERIES))
+    models = materialize(arima.fit_arima(arima.with_changes(series), at(days=99)))
+    cut_short = series.withColumns(
+        {"carried": F.lit(None).cast("array<double>"), "first": F.lit(at(24_990))}
+    )
+    for kept in (series, arima.shortened(cut_short, "first")):
+        for last in latest_windows(
+            arima.with_arima_forecasts(arima.with_changes(kept), models)
+        ).collect():
+            assert (last.ar, last.ma) == pytest.approx(processes[last.zone_id], abs=0.05)
+            expected = arima_by_hand(levels[last.zone_id], last.ar, last.ma, steps=6)
+            assert last.arima_30min == pytest.approx(expected, abs=1e-9)
+
+
+def test_forests_do_not_depend_on_the_shuffle_width_or_the_files(spark, quiet_city):
+    one = archive_features(City(spark, quiet_city)).dropna(subset=["target_30"]).limit(1)
+    n, noise = F.col("n"), F.hash("n") % 1_000 / 1_000
+    varied = {
+        "zone_id": n.cast("string"),
+        "congestion_index": F.sin(n),
+        "target_15": F.sin(n) + noise,
+    }
+    many = one.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(55_000)))).withColumns(varied)
+    predictions = []
+    for width in (2, 5):
+        with configured(spark, {"spark.sql.shuffle.partitions": str(width)}):
+            stored = materialize(
+                many.withColumn("target_30", F.lit(None).cast("double")).repartition(width)
+            )
+            predicted = Forests.fit(stored, at(days=1)).predict(stored.filter(n <= 2_000))
+            predictions.append(sorted(rows(predicted.select("n", "next_15min"))))
+    assert_same_rows(*predictions)
+
+
 @pytest.fixture
 def quiet_city(folder):
     folder.add("intersections", [intersection("a")])
@@ -143,7 +219,7 @@ def quiet_city(folder):
 def test_no_forecast_without_training_pairs(spark, quiet_city, output):
     predicted = rows(forecasts.congestion_forecast_forest(spark, quiet_city, output))
     assert [row[2:] for row in predicted] == [(None, None)] * 20
-    assert not Forecaster.load(spark, output).forests.pipelines[15].stages
+    assert not Forecaster.load(spark, output).model.pipelines[15].stages
 
 
 def test_impossible_weather_counts_as_missing(spark, quiet_city, folder):
@@ -170,9 +246,22 @@ def test_features_do_not_change_with_later_data(spark, quiet_city, folder):
     assert_same_rows(features(), before)
 
 
+def message_features(spark, data_dir):
+    """The features that the training path gives for the windows of the messages."""
+    city = City(spark, data_dir)
+    windows = zone_windows(on_time(sensor_readings(city.messages)), city.intersections)
+    cut, live = training_cut(city.now), with_congestion_index(windows, city.intersections)
+    both = city.indexed_windows().filter(F.col("window_start") < cut).unionByName(live)
+    features = window_features(
+        both, Surroundings.of(city.weather_reports, city.incident_reports), cut
+    )
+    return materialize(
+        features.filter(F.col("window_start") >= cut).dropna(subset="congestion_index")
+    )
+
+
 def test_live_forecasts_equal_batch_forecasts(spark, tiny_data, folder, output):
-    archive = ["sensor_readings", "intersections", "weather_reports", "incident_reports"]
-    folder.copy_from(tiny_data, *archive)
+    folder.copy_from(tiny_data, *ARCHIVE)
     job = congestion_forecast_stream
     live = run_with_a_crash(spark, job, tiny_data, "topic_messages", folder, output)
     sql = f"""WITH {MESSAGE_WINDOWS} SELECT zone_id, max(window_start) AS latest,
@@ -180,12 +269,60 @@ def test_live_forecasts_equal_batch_forecasts(spark, tiny_data, folder, output):
         FROM windows WHERE windows.congestion_index IS NOT NULL GROUP BY ALL"""
     assert_same_rows(live.dropna().drop("next_15min", "next_30min"), query(tiny_data, sql))
 
-    city = City(spark, tiny_data)
-    windows = zone_windows(on_time(sensor_readings(city.messages)), city.intersections)
-    indexed = with_congestion_index(windows, city.intersections).dropna(subset="congestion_index")
-    batch = Forecaster.load(spark, output).forecast_latest(
-        indexed.select(*WINDOW_FACTS), city.weather_reports, city.incident_reports
-    )
-    assert_same_rows(live, batch)
+    batch = Forests.load(spark, output).predict(message_features(spark, tiny_data))
+    assert_same_rows(live, latest_windows(batch.select(*live.columns)))
     one = rows(live)[0]
     assert rows(forecast_table(spark, output).find(zone_id=one[0])) == [one]
+
+
+@pytest.fixture(scope="module")
+def service(spark, tiny_data, tmp_path_factory):
+    """A forecast service that has been through the sample messages, with a stop on the way."""
+    root = tmp_path_factory.mktemp("service")
+    folder, output = DataFolder(root / "data"), str(root / "output")
+    folder.copy_from(tiny_data, *ARCHIVE)
+
+    def job(*arguments):
+        return forecast_service_run(
+            *arguments, use_saved=Forecaster.is_saved(spark, output, Hybrid)
+        )
+
+    result = run_with_a_crash(spark, job, tiny_data, "topic_messages", folder, output)
+    return SimpleNamespace(forecasts=records(result), data=folder.path, output=output)
+
+
+def test_served_forecasts_equal_those_of_the_saved_hybrid_in_batch(spark, tiny_data, service):
+    hybrid = Hybrid.load(spark, service.output)
+    batch = hybrid.predict(hybrid.with_momentum(message_features(spark, tiny_data)))
+    assert_same_rows(service.forecasts, latest_windows(batch.select(*service.forecasts[0])))
+    published = map(json.loads, lines_under(f"{service.output}/forecast_service/records"))
+    assert_same_rows(
+        [(record["zone_id"], record["predictions"]["next_30min"]) for record in published],
+        [(forecast["zone_id"], forecast["next_30min"]) for forecast in service.forecasts],
+    )
+
+
+def test_arima_beats_persistence_and_the_correction_beats_arima(spark, service):
+    comparison = rows(spark.read.parquet(f"{service.output}/forecast_service/comparison"))
+    errors = {row[:2]: row[3] for row in comparison}
+    assert len(errors) == 8
+    for horizon in HORIZONS:
+        assert errors["hybrid", horizon] < errors["arima", horizon] < errors["persistence", horizon]
+
+
+def test_dashboard_lookup_only_reads_the_stored_tables(spark, tiny_data, service):
+    answer = records(zone_dashboard_lookup(spark, service.data, service.output))
+    (served,) = (each for each in service.forecasts if each["zone_id"] == "ZN_000000")
+    is_forecast = f"window_start = '{served['window_start']}'::TIMESTAMPTZ"
+    sql = f"""WITH {MESSAGE_WINDOWS}
+        SELECT zone_id, window_start, readings, avg_speed, total_vehicles, alert_level,
+               alert_level IS NOT NULL AND window_start = max(window_start) OVER () AS alert_active,
+               if({is_forecast}, {served["next_15min"]}::DOUBLE, NULL) AS next_15min,
+               if({is_forecast}, {served["next_30min"]}::DOUBLE, NULL) AS next_30min
+        FROM windows WHERE zone_id = 'ZN_000000' AND window_start >= '2025-04-04 18:00:00Z'"""
+    assert_same_rows(answer, query(tiny_data, sql))
+
+    stored = sorted(Path(service.output).rglob("*"))
+    assert_same_rows(zone_dashboard_lookup(spark, "/no/inputs", service.output), answer)
+    assert zone_dashboard_lookup(spark, "/no/inputs", service.output, zone="nowhere").isEmpty()
+    assert sorted(Path(service.output).rglob("*")) == stored
