@@ -15,12 +15,25 @@ WITH quarters AS (
 SELECT reading_id, sensor_id, r.ts, report_id, temp_c, rain_mm
 FROM sensor_readings r LEFT JOIN quarters ON quarter_start = {floor_to("r.ts", 900)}"""
 
-MULTI_SOURCE_ZONE_SPEED_STREAM = f"""WITH {MESSAGES}, {NEAREST_INTERSECTIONS}
-SELECT coalesce(if(source = 'sensor', x.zone_id, nearest.zone_id), 'UNKNOWN') AS zone_id,
-       {floor_to("ts", 300)} AS window_start,
-       count(*) FILTER (source = 'sensor') AS sensor_messages,
+_OBSERVATIONS = f"""{MESSAGES}, {NEAREST_INTERSECTIONS},
+observed AS (
+    SELECT coalesce(if(source = 'sensor', x.zone_id, nearest.zone_id), 'UNKNOWN') AS zone_id,
+           {floor_to("ts", 300)} AS window_start, source, speed, vehicle_count
+    FROM messages LEFT JOIN nearest USING (message_id)
+    LEFT JOIN intersections x ON x.sensor_id = device_id
+    WHERE reason IS NULL AND {ON_TIME}
+)"""
+
+MULTI_SOURCE_ZONE_SPEED_STREAM = f"""WITH {_OBSERVATIONS}
+SELECT zone_id, window_start, count(*) FILTER (source = 'sensor') AS sensor_messages,
        count(*) FILTER (source = 'bus') AS bus_messages,
        count(*) FILTER (source = 'app') AS app_messages, avg(speed) AS avg_speed
-FROM messages LEFT JOIN nearest USING (message_id)
-LEFT JOIN intersections x ON x.sensor_id = device_id
-WHERE reason IS NULL AND {ON_TIME} GROUP BY 1, 2"""
+FROM observed GROUP BY ALL"""
+
+MULTI_SOURCE_MONITOR_STREAM = f"""WITH {_OBSERVATIONS}
+SELECT zone_id, window_start, count(*) AS observations, avg(speed) AS avg_speed,
+       stddev_samp(speed) AS speed_stddev, sum(vehicle_count)::BIGINT AS total_vehicles,
+       CASE WHEN avg_speed < 20 AND speed_stddev > 10
+            THEN if(avg_speed < 10, 'severe', 'moderate') END AS alert_level,
+       window_start = max(window_start) OVER (PARTITION BY zone_id) AS is_current
+FROM observed GROUP BY zone_id, window_start"""

@@ -3,18 +3,21 @@
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from civitally.functions import utc
 from civitally.operators.sizing import spread
 from civitally.session import configured, is_local, shuffle_partitions
 from civitally.sources import broker, filesystem, lines
 from civitally.sources.scratch import materialize, output_folder, scratch_scope
-from civitally.sources.stored import Layout, StoredTable, WindowTable
-from civitally.sources.tables import SCHEMAS, table_path
+from civitally.sources.stored import Layout, StoredTable
+from civitally.sources.tables import SCHEMAS, empty_table, table_path
+from civitally.sources.timed import WindowTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # A batch then uploads only its own changes, and a write is not preceded by a read.
@@ -23,8 +26,7 @@ _ON_ROCKSDB = {
     "rocksdb.changelogCheckpointing.enabled": "true",
     "rocksdb.trackTotalNumberOfRows": "false",
 }
-# Spark would skip a file that turns up with a modification time more than a week old.
-_ANY_AGE = {"maxFileAge": "36500d"}
+_RUNNING_FILE_MEMORY_DAYS, _FOR_EVER_DAYS = 30, 36_500
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,9 @@ class StreamSettings:
             everything that has arrived is processed.
         state_partitions: Into how many parts the state is split; the first run fixes this for good.
             By default the session's shuffle partitions, but on one machine no more than its cores.
+        file_memory_days: For how long the names of processed files are remembered. A file that
+            turns up older than that, compared with the newest one, is skipped. By default 30 days
+            for a job that keeps running, and otherwise for ever.
     """
 
     source: str | None = None
@@ -49,6 +54,7 @@ class StreamSettings:
     files_per_batch: int | None = None
     trigger_seconds: int | None = None
     state_partitions: int | None = None
+    file_memory_days: int | None = None
 
 
 CATCH_UP = StreamSettings()
@@ -61,10 +67,25 @@ class AppendedTable:
     spark: SparkSession
     path: str
     schema: StructType
+    expires: bool = False
 
     def read(self) -> DataFrame:
         """The rows of the finished batches, with the table's partition columns last."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        # The log may list the files of an expired day for a while longer.
+        reader = self.spark.read.schema(self.schema).option("ignoreMissingFiles", self.expires)
+        return reader.parquet(self.path)
+
+    def expire_days(self, subfolder: str, before: date) -> None:
+        """Leave the earlier ``day`` folders of one subfolder without rows."""
+        note = f"{self.path}/_expired_until_{subfolder.partition('=')[2]}"
+        since, until = f"day={filesystem.read_note(self.spark, note)}", f"day={before}"
+        if since >= until:
+            return
+        nothing = empty_table(self.spark, self.schema).drop("day", subfolder.partition("=")[0])
+        for day in filesystem.names_in(self.spark, f"{self.path}/{subfolder}"):
+            if since <= day < until:
+                nothing.write.parquet(f"{self.path}/{subfolder}/{day}", mode="overwrite")
+        filesystem.write_note(self.spark, note, before.isoformat())
 
 
 class StreamRun:
@@ -77,7 +98,7 @@ class StreamRun:
         self._spark = spark
         self._data_dir = data_dir
         self._settings = settings
-        self._queries: list[StreamingQuery] = []
+        self._queries: dict[str, StreamingQuery] = {}
 
     def __enter__(self) -> "StreamRun":
         return self
@@ -87,7 +108,7 @@ class StreamRun:
             if error_type is None:
                 self._await_queries()
         finally:
-            for query in self._queries:
+            for query in self._queries.values():
                 query.stop()
 
     def read_table(self, name: str, spread_by: str | None = None) -> DataFrame:
@@ -121,18 +142,31 @@ class StreamRun:
         """
         if not self._settings.trigger_seconds:
             self._await_queries()
-        return self._spark.readStream.options(**_ANY_AGE).schema(table.schema).parquet(table.path)
+        return self._reader().schema(table.schema).parquet(table.path)
+
+    def watermark_of(self, *names: str) -> datetime:
+        """A time that all the named queries have passed in batches that they will not repeat."""
+        progress = (name in self._queries and self._queries[name].lastProgress for name in names)
+        marks = [each and each["eventTime"].get("watermark") for each in progress]
+        return min(map(datetime.fromisoformat, marks)) if all(marks) else utc.EPOCH
 
     def table(self, name: str, like: DataFrame, layout: Layout) -> StoredTable:
         """A table in the output folder with the columns of ``like``."""
         return StoredTable(self._spark, f"{self.folder}/{name}", like.schema, layout)
 
-    def append(self, name: str, rows: DataFrame, *layouts: Layout) -> AppendedTable:
-        """Append final rows to a table exactly once, through Spark's file sink and its log."""
+    def append(
+        self, name: str, rows: DataFrame, *layouts: Layout, retention: timedelta | None = None
+    ) -> AppendedTable:
+        """Append final rows to a table exactly once, through Spark's file sink and its log.
+
+        With a ``retention``, the log forgets the files that were written longer ago than that.
+        """
         partitions = {layout.name: layout.value for layout in layouts}
         placed = rows.withColumns(partitions)
-        table = AppendedTable(self._spark, f"{self.folder}/{name}", placed.schema)
+        table = AppendedTable(self._spark, f"{self.folder}/{name}", placed.schema, bool(retention))
         writer = placed.writeStream.partitionBy(*partitions).format("parquet")
+        if retention:
+            writer = writer.option("retention", f"{retention.total_seconds():.0f}s")
         self._start(name, writer.option("path", table.path))
         return table
 
@@ -201,7 +235,7 @@ class StreamRun:
         partitions = self._settings.state_partitions or self._default_state_partitions()
         # A query works with a copy of the session's settings as they are when it starts.
         with configured(self._spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            self._queries.append(writer.start())
+            self._queries[name] = writer.start()
 
     def _default_state_partitions(self) -> int:
         # Spark cannot merge the partitions of a stream, and each writes files in every batch.
@@ -209,13 +243,17 @@ class StreamRun:
         return min(wanted, cores) if is_local(self._spark) else wanted
 
     def _await_queries(self) -> None:
-        running = self._queries
+        running = list(self._queries.values())
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
 
+    def _reader(self) -> DataStreamReader:
+        default = _RUNNING_FILE_MEMORY_DAYS if self._settings.trigger_seconds else _FOR_EVER_DAYS
+        days = self._settings.file_memory_days or default
+        return self._spark.readStream.option("maxFileAge", f"{days}d")
+
     def _files(self) -> DataStreamReader:
-        reader = self._spark.readStream.options(**_ANY_AGE)
-        limit = self._settings.files_per_batch
+        reader, limit = self._reader(), self._settings.files_per_batch
         return reader.option("maxFilesPerTrigger", limit) if limit else reader
 
     def _parquet(self, location: str, name: str) -> DataFrame:
@@ -225,6 +263,13 @@ class StreamRun:
         return self._files().schema(SCHEMAS[name]).parquet(location)
 
 
+def has_started(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a stream has begun on a table of an output folder. If so, others may only read it."""
+    return any(
+        filesystem.exists(spark, f"{folder}/{each}") for each in (name, f"_checkpoints/{name}")
+    )
+
+
 def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Start queries whose state never expires on RocksDB, unless the session names its store."""
     defaults = {f"{_STATE_STORE}.{name}": value for name, value in _ON_ROCKSDB.items()}

@@ -3,14 +3,17 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from civitally.sources.stored import by_day, by_hash, in_one_folder
-from civitally.streaming.runner import CATCH_UP, StreamRun, StreamSettings
+from civitally.sources.scratch import materialize, output_folder
+from civitally.sources.stored import StoredTable, by_day, by_hash, in_one_folder
+from civitally.streaming.runner import CATCH_UP, StreamRun, StreamSettings, has_started
 from civitally.traffic import congestion
 from civitally.traffic.city import City
 from civitally.traffic.readings import is_on_time, on_time, usable_readings
 from civitally.traffic.windows import (
     WINDOW_COLUMNS,
+    WINDOW_FIELDS,
     WINDOW_KEY,
     hourly_rollup,
     latest_versions,
@@ -69,7 +72,7 @@ def zone_current_state_stream(
     """Maintain one record per zone, its latest window; an earlier window never moves it back."""
     with StreamRun(spark, data_dir, output_dir, settings) as run:
         windows = _live_windows(run, City(spark, data_dir)).select(*WINDOW_COLUMNS)
-        state = run.table("zone_state", windows, by_hash("zone_id"))
+        state = _zone_state(spark, run.folder)
         advance = partial(state.merge, combine=latest_versions)
         run.on_change("zone_state", windows, advance, condense=latest_windows)
     return state.read()
@@ -102,6 +105,19 @@ def top_congested_zones_stream(
     return ranking.read()
 
 
+def stored_zone_state(city: City, output_dir: str | None) -> DataFrame:
+    """A snapshot of what ``zone_current_state_stream`` keeps, which is run only if it never was."""
+    folder = output_folder(city.spark, output_dir)
+    if not has_started(city.spark, folder, "zone_state"):
+        zone_current_state_stream(city.spark, city.data_dir, folder)
+    return materialize(_zone_state(city.spark, folder).read())
+
+
+def _zone_state(spark: SparkSession, folder: str) -> StoredTable:
+    schema = StructType.fromDDL(WINDOW_FIELDS)
+    return StoredTable(spark, f"{folder}/zone_state", schema, by_hash("zone_id"))
+
+
 def _live_windows(run: StreamRun, city: City) -> DataFrame:
     readings = on_time(usable_readings(run.read_table("sensor_readings")))
     return zone_windows(readings, city.intersections)

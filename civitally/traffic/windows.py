@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions import utc
+from civitally.operators.joins import lookup, split_by_keys
 from civitally.operators.rows import latest_per_key
-from civitally.operators.sizing import fits_broadcast
 from civitally.sources.scratch import materialize
 from civitally.traffic.summaries import MOMENTS, summarize_by_zone, with_statistics
-from civitally.traffic.zones import UNKNOWN_ZONE, sensor_zones
+from civitally.traffic.zones import UNKNOWN_ZONE, sensor_zones, with_zone
 
 WINDOW = timedelta(minutes=5)
+_MAX_LISTED_SENSORS = 1_000
 
 WINDOW_KEY = ["zone_id", "window_start"]
 HOUR_KEY = ["zone_id", "hour_start"]
@@ -21,6 +22,8 @@ PATTERN_KEY = ["zone_id", *WEEK_HOUR]
 
 STATISTICS = ["readings", "avg_speed", "speed_stddev", "total_vehicles"]
 WINDOW_COLUMNS = [*WINDOW_KEY, "window_end", *STATISTICS]
+WINDOW_FIELDS = """zone_id string, window_start timestamp, window_end timestamp, readings bigint,
+    avg_speed double, speed_stddev double, total_vehicles bigint"""
 HOUR_COLUMNS = [*HOUR_KEY, "windows", "readings", "avg_speed", "total_vehicles"]
 
 
@@ -58,16 +61,34 @@ def zone_history(
 ) -> DataFrame:
     """The whole windows of one zone that start in ``[start, end)``.
 
-    The time range reaches the scan, and other zones are dropped before anything is shuffled.
+    The time range and the zone's sensors reach the scan; a zone with too many sensors to list is
+    picked out after the join.
     """
     first, after_last = (bound + (utc.EPOCH - bound) % WINDOW for bound in (start, end))
     in_range = readings.filter((F.col("ts") >= first) & (F.col("ts") < after_last))
     register = sensor_zones(intersections)
-    if zone != UNKNOWN_ZONE and not fits_broadcast(register):
+    if zone != UNKNOWN_ZONE:
         register = materialize(register.filter(F.col("zone_id") == zone))
+        sensors = [row.sensor_id for row in register.take(_MAX_LISTED_SENSORS + 1)]
+        if len(sensors) <= _MAX_LISTED_SENSORS:
+            in_range = in_range.filter(F.col("sensor_id").isin(sensors))
     return zone_windows(in_range, register).filter(F.col("zone_id") == zone)
 
 
+def last_zone_windows(readings: DataFrame, intersections: DataFrame) -> DataFrame:
+    """Each zone's latest window. It is found first, so that no other window is summarised."""
+    # As a struct, a null sensor is a key like any other.
+    turn = F.struct("sensor_id", utc.slot("ts", WINDOW).alias("slot")).alias("turn")
+    last_heard = readings.groupBy("sensor_id").agg(F.max("ts").alias("ts"))
+    sensors = with_zone(last_heard, intersections, even=True).select("zone_id", turn)
+    sensors = materialize(sensors.withColumn("slot", F.col("turn.slot")))
+    zones = materialize(sensors.groupBy("zone_id").agg(F.max("slot").alias("slot")))
+    current = materialize(lookup(sensors, zones, ["zone_id", "slot"], "inner").select("turn"))
+    marked = readings.select("*", turn)
+    likely, _ = split_by_keys(marked, current, ["turn"])
+    return zone_windows(lookup(materialize(likely), current, ["turn"], "inner"), intersections)
+
+
 def latest_windows(windows: DataFrame) -> DataFrame:
     """Each zone's latest window."""
     return latest_per_key(windows, ["zone_id"], ["window_start"])

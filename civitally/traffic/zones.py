@@ -27,21 +27,19 @@ def with_zone(rows: DataFrame, intersections: DataFrame, even: bool = False) ->
     return matched.withColumn("zone_id", zone_or_unknown(F.col("zone_id")))
 
 
+def intersection_sites(intersections: DataFrame, radius_m: float = MATCH_RADIUS_M) -> NearestSites:
+    """An index that finds the ``sensor_id`` and ``zone_id`` nearest to a position."""
+    sites = intersections.select("lat", "lon", F.struct("sensor_id", "zone_id").alias("site"))
+    return NearestSites(sites, radius_m)
+
+
 def with_nearest_intersection(
     positions: DataFrame, intersections: DataFrame, radius_m: float = MATCH_RADIUS_M
 ) -> DataFrame:
     """Add ``sensor_id``, ``zone_id`` and ``distance_m`` of the nearest intersection in reach."""
-    sites = intersections.select("lat", "lon", F.struct("sensor_id", "zone_id").alias("site"))
-    return (
-        NearestSites(sites, radius_m)
-        .attach(positions)
-        .select(
-            *positions.columns,
-            "site.sensor_id",
-            zone_or_unknown(F.col("site.zone_id")),
-            "distance_m",
-        )
-    )
+    matched = intersection_sites(intersections, radius_m).attach(positions)
+    zone = zone_or_unknown(F.col("site.zone_id"))
+    return matched.select(*positions.columns, "site.sensor_id", zone, "distance_m")
 
 
 def free_flow_speeds(intersections: DataFrame) -> DataFrame:

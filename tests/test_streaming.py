@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from civitally.plans.inputs_sql import MESSAGES
 from civitally.sources.stored import StoredTable
-from civitally.streaming import feeds, files, zones
+from civitally.streaming import feeds, files, monitor, zones
 from civitally.streaming.runner import StreamRun, StreamSettings
 from tests.support import (
     DataFolder,
@@ -35,6 +35,8 @@ from tests.support import (
         (feeds.readings_with_weather_stream, "sensor_readings"),
         (feeds.sensor_message_ingest_stream, "topic_messages"),
         (feeds.multi_source_zone_speed_stream, "topic_messages"),
+        (feeds.multi_source_monitor_stream, "topic_messages"),
+        (monitor.monitor_retention_stream, "sensor_readings"),
         (files.integer_summary_stream, "integer_lines"),
         (files.pm10_days_over_limit_stream, "pm10_lines"),
     ],
