@@ -67,7 +67,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: list[str], how: str = "l
     return sharded.join(copies, [*key, _SHARD], how).drop(_SHARD)
 
 
-def split_by_keys(rows: DataFrame, others: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(
+    rows: DataFrame, others: DataFrame, key: list[str]
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may occur in ``others``, and those whose key certainly does not.
 
     ``rows`` are tested against a broadcast bitmap of hashed keys, so they are not shuffled.

@@ -19,7 +19,8 @@ from civitally.sources.scratch import materialize, release
 BLOCK_EDGES = 250_000
 MIN_BLOCKS = 4
 
-_LABELS = "node string, penalty bigint, cost double, previous string, found_in bigint"
+# A block's label of a node, or one that another block offers to it.
+_LABELS = "block bigint, node string, penalty bigint, cost double, previous string, offered boolean"
 
 
 def shortest_paths(
@@ -34,72 +35,85 @@ def shortest_paths(
     Relaxing one edge per shuffle would take as many shuffles as the longest route has edges:
     thousands, on a road map. So the edges are cut into blocks of bounded size, each step settles
     whole blocks, and only the labels that cross into another block start a further step. The edges
-    of a hub simply fill several blocks.
+    of a hub simply fill several blocks. Labels are kept by block, and a step reads and writes only
+    those of the blocks that it works on.
     """
     numbered = with_position(edges, ["locality", "source", "target"], "position")
     size = max(1, min(block_edges, math.ceil(numbered.count() / MIN_BLOCKS)))
     block = F.floor((F.col("position") - 1) / size).alias("block")
-    blocks = materialize(numbered.select(block, "source", "target", "penalty", "cost"))
-
-    unreached = blocks.groupBy(F.col("source").alias("node")).agg(
-        F.collect_set("block").alias("exits_in")
+    blocks = numbered.select(block, "source", "target", "penalty", "cost")
+    exits = materialize(
+        blocks.groupBy(F.col("source").alias("target")).agg(F.collect_set("block").alias("onward"))
     )
+    roads = materialize(lookup(blocks, exits, ["target"]).repartitionByRange("block"))
+
     start = origins.select(
         "node",
         F.lit(0).cast("bigint").alias("penalty"),
         F.lit(0.0).alias("cost"),
         F.lit(None).cast("string").alias("previous"),
-        F.lit(-1).cast("bigint").alias("found_in"),
     )
-    labels = materialize(_keep_best(unreached, start))
+    offers = start.join(exits, F.col("node") == F.col("target")).select(
+        F.explode("onward").alias("block"), *start.columns, F.lit(True).alias("offered")
+    )
+    labels = _BlockLabels()
+    while active := {row.block for row in offers.select("block").distinct().collect()}:
+        # The roads are stored in block order, so the scan skips the files of idle blocks.
+        known = union_all([offers, *labels.of(active)]).groupBy("block")
+        searched = _in_blocks(roads, active).groupBy("block").cogroup(known)
+        found = materialize(searched.applyInArrow(_block_search(), _LABELS))
+        labels.replace(active, found)
+        offers = found.filter("offered")
+    best = F.min(F.struct("penalty", "cost", "previous")).alias("best")
+    everywhere = union_all([start, *labels.of(None)])
+    return materialize(everywhere.groupBy("node").agg(best).select("node", "best.*"))
+
+
+def paths_back(labels: DataFrame, ends: DataFrame) -> DataFrame:
+    """For each ``node`` of ``ends``, as ``end``: every ``node`` that following ``previous`` passes,
+    with the number of ``steps`` to it.
+
+    Every pass doubles both the part of the paths that is known and the length of the jumps from
+    it, so a path of a thousand edges takes ten passes.
+    """
+    paths = materialize(ends.select(F.col("node").alias("end"), "node", F.lit(0).alias("steps")))
+    jumps, length = labels.select("node", F.col("previous").alias("landing")).dropna(), 1
     while True:
-        reached = labels.filter(F.isnotnull("cost"))
-        is_seed = F.col("improved") & (F.col("block") != F.col("found_in"))
-        known = reached.withColumn("block", F.explode("exits_in")).select(
-            "block", "node", "penalty", "cost", is_seed.alias("is_seed")
-        )
-        active = [row.block for row in known.filter("is_seed").select("block").distinct().collect()]
-        if not active:
-            return reached.select("node", "penalty", "cost", "previous")
-        # The edges are stored in block order, so the scan skips the files of idle blocks.
-        roads, stops = (
-            each.filter(F.col("block").isin(active)).groupBy("block") for each in (blocks, known)
+        jumped = lookup(paths, jumps, ["node"], "inner")
+        further = materialize(
+            jumped.select("end", "landing", (F.col("steps") + length).alias("steps"))
         )
-        found = roads.cogroup(stops).applyInArrow(_block_search(), _LABELS)
-        outdated, labels = labels, materialize(_keep_best(labels, found))
-        release(outdated)
+        if further.isEmpty():
+            return paths
+        paths, length = paths.union(further), 2 * length
+        doubled = lookup(jumps.toDF("node", "via"), jumps.toDF("via", "landing"), ["via"], "inner")
+        shorter, jumps = jumps, materialize(doubled.select("node", "landing"))
+        release(shorter)
 
 
 def path_to(labels: DataFrame, destination: DataFrame) -> DataFrame:
-    """The rows of a ``shortest_paths`` result on the way to the ``node`` of ``destination``.
+    """The rows of a ``shortest_paths`` result on the way to the ``node`` of ``destination``."""
+    return labels.join(paths_back(labels, destination), "node", "left_semi")
 
-    Every step doubles both the part of the path that is known and the length of the jumps back
-    from it, so a path of a thousand edges takes ten steps.
-    """
-    path = destination.select("node")
-    jumps = labels.select("node", F.col("previous").alias("landing")).dropna()
-    while True:
-        earlier = jumps.join(path, "node", "left_semi").select(F.col("landing").alias("node"))
-        earlier = materialize(earlier)
-        if earlier.isEmpty():
-            return labels.join(path, "node", "left_semi")
-        path = path.unionByName(earlier)
-        doubled = lookup(jumps.toDF("node", "via"), jumps.toDF("via", "landing"), ["via"], "inner")
-        shorter, jumps = jumps, materialize(doubled.select("node", "landing"))
-        release(shorter)
 
+class _BlockLabels:
+    """Which step's table holds the current labels of each block."""
 
-def _keep_best(known: DataFrame, found: DataFrame) -> DataFrame:
-    """One row per node; on equal totals the known label stays, so the search ends."""
-    candidates = union_all(
-        [known.withColumn("improved", F.lit(False)), found.withColumn("improved", F.lit(True))]
-    )
-    label = F.struct("penalty", "cost", "improved", "previous", "found_in")
-    best = candidates.groupBy("node").agg(
-        F.min(F.when(F.isnotnull("cost"), label)).alias("label"),
-        F.max("exits_in").alias("exits_in"),
-    )
-    return best.select("node", "exits_in", "label.*")
+    def __init__(self) -> None:
+        self._tables: list[tuple[set[int], DataFrame]] = []
+
+    def of(self, blocks: set[int] | None) -> list[DataFrame]:
+        parts = ((held if blocks is None else held & blocks, table) for held, table in self._tables)
+        return [_in_blocks(table, held).filter(~F.col("offered")) for held, table in parts if held]
+
+    def replace(self, blocks: set[int], table: DataFrame) -> None:
+        remaining = [(held - blocks, older) for held, older in self._tables]
+        release(*(older for held, older in remaining if not held))
+        self._tables = [*(each for each in remaining if each[0]), (blocks, table)]
+
+
+def _in_blocks(rows: DataFrame, blocks: set[int]) -> DataFrame:
+    return rows.filter(F.col("block").isin(sorted(blocks)))
 
 
 def _block_search() -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -110,24 +124,30 @@ def _block_search() -> Callable[[pa.Table, pa.Table], pa.Table]:
         return zip(*table.select(columns).to_pydict().values())
 
     def search(edges: pa.Table, known: pa.Table) -> pa.Table:
-        exits = defaultdict(list)
+        exits, onward = defaultdict(list), dict(rows_of(edges, "target", "onward"))
         for source, *edge in rows_of(edges, "source", "target", "penalty", "cost"):
             exits[source].append(edge)
-        best = {node: tuple(total) for node, *total in rows_of(known, "node", "penalty", "cost")}
-        previous = {}
-        seeds = known.filter(known["is_seed"])["node"].to_pylist()
-        queue = sorted((best[node], node) for node in seeds)
+        best, queue, improved = {}, [], set()
+        for offered, node, *label in rows_of(
+            known.sort_by("offered"), "offered", *schema.names[1:5]
+        ):
+            if node not in best or label[:2] < best[node][:2]:
+                best[node] = label
+                if offered:
+                    heapq.heappush(queue, (label[:2], node))
         while queue:
             total, node = heapq.heappop(queue)
-            if total > best[node]:
+            if total > best[node][:2]:
                 continue
             for target, penalty, cost in exits[node]:
-                onward = (total[0] + penalty, total[1] + cost)
-                if target not in best or onward < best[target]:
-                    best[target], previous[target] = onward, node
-                    heapq.heappush(queue, (onward, target))
-        block = known["block"][0].as_py()
-        found = [(node, *best[node], before, block) for node, before in previous.items()]
+                reached = [total[0] + penalty, total[1] + cost]
+                if target not in best or reached < best[target][:2]:
+                    best[target] = [*reached, node]
+                    improved.add(target)
+                    heapq.heappush(queue, (reached, target))
+        own = known["block"][0].as_py()
+        found = [(own, node, *label, False) for node, label in best.items()]
+        found += [(to, x, *best[x], True) for x in improved for to in onward[x] or () if to != own]
         return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
 
     return search

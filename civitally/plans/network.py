@@ -2,35 +2,67 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civitally.traffic import routing, signals
+from civitally.operators.joins import lookup
+from civitally.operators.rows import latest_per_key
+from civitally.sources.scratch import materialize
+from civitally.streaming import zones as zone_streams
+from civitally.traffic import congestion, messages, routing, signals
 from civitally.traffic.city import City
-from civitally.traffic.congestion import active_alerts
+from civitally.traffic.zones import with_nearest_intersection
 
-DEFAULT_ORIGIN = "IX_000000"
+CENTRE = "IX_000000"
 
 
-def fastest_routes(spark: SparkSession, data_dir: str, origin: str = DEFAULT_ORIGIN) -> DataFrame:
+def fastest_routes(spark: SparkSession, data_dir: str, origin: str = CENTRE) -> DataFrame:
     """The fastest route from an origin to every intersection under current traffic."""
     city = City(spark, data_dir)
     return routing.fastest_routes(city.readings(), city.intersections, origin, city.now)
 
 
+def alternative_routes(spark: SparkSession, data_dir: str, origin: str = CENTRE) -> DataFrame:
+    """Routes from an origin that avoid congested zones as far as possible."""
+    city = City(spark, data_dir)
+    return routing.calmest_routes(city.active_alerts(), city.intersections, origin)
+
+
 def route_directions(
-    spark: SparkSession, data_dir: str, origin: str = DEFAULT_ORIGIN, destination: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    origin: str = CENTRE,
+    destination: str | None = None,
+    avoid_congestion: bool = False,
 ) -> DataFrame:
-    """The fastest route to one destination, stop by stop; by default, to the remotest one."""
-    return routing.directions(fastest_routes(spark, data_dir, origin), destination)
+    """The fastest route to one destination, stop by stop; by default, to the remotest one.
 
+    With ``avoid_congestion`` it is the route of ``alternative_routes`` instead.
+    """
+    if avoid_congestion:
+        routes, distance = alternative_routes(spark, data_dir, origin), "length_m"
+    else:
+        routes, distance = fastest_routes(spark, data_dir, origin), "travel_seconds"
+    return routing.directions(routes, destination, distance)
 
-def alternative_routes(
-    spark: SparkSession, data_dir: str, origin: str = DEFAULT_ORIGIN
+
+def app_route_suggestions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, destination: str = CENTRE
 ) -> DataFrame:
-    """Routes from an origin that avoid congested zones as far as possible."""
+    """Give every app user directions to one destination that avoid the zones with a live alert.
+
+    A user starts at the intersection nearest to their latest position. The alerts come from the
+    zone state in the output folder, which is only read; if there is none, its stream is run first.
+    """
     city = City(spark, data_dir)
-    return routing.calmest_routes(active_alerts(city.windows()), city.intersections, origin)
+    alerts = congestion.alerts(zone_streams.stored_zone_state(city, output_dir))
+    positions = messages.accepted(messages.parse_messages(city.messages, [messages.APP]))
+    positions = positions.select("device_id", "ts", "message_id", "lat", "lon")
+    latest = latest_per_key(positions, ["device_id"], ["ts", "message_id"])
+    placed = with_nearest_intersection(latest, city.intersections).select("device_id", "sensor_id")
+    users = materialize(placed.toDF("user_id", "start").dropna())
+    stops = materialize(routing.calmest_routes_to(alerts, city.intersections, destination, users))
+    return lookup(users, stops, ["start"], "inner").drop("start")
 
 
 def signal_timing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a cycle length and green split per intersection, weekday and hour."""
+    """Propose a cycle length and green split for every intersection and hour of the week."""
     city = City(spark, data_dir)
-    return signals.timing_plan(city.readings(), city.intersections)
+    return signals.timing_plan(city.approach_counts, city.readings(), city.intersections)

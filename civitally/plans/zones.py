@@ -41,7 +41,7 @@ def zone_window_stats(
     windows = zone_windows(readings, city.intersections).select(*WINDOW_COLUMNS)
     path = f"{output_folder(spark, output_dir)}/zone_windows"
     table = StoredTable(spark, path, windows.schema, by_day("window_start"))
-    table.replace_partitions(windows)
+    _replace_days(table, windows, first_day, last_day)
     return table.read()
 
 
@@ -59,7 +59,7 @@ def zone_hourly_rollup(
     city = City(spark, data_dir)
     readings = _of_days(city.readings(), first_day, last_day)
     table = hourly_table(spark, output_folder(spark, output_dir))
-    table.replace_partitions(zone_hours(readings, city.intersections))
+    _replace_days(table, zone_hours(readings, city.intersections), first_day, last_day)
     return table.read()
 
 
@@ -139,7 +139,7 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones that are congested according to their latest window."""
-    return congestion.active_alerts(City(spark, data_dir).windows())
+    return City(spark, data_dir).active_alerts()
 
 
 def alerts_with_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +153,7 @@ def alert_subscriber_fanout(
 ) -> DataFrame:
     """Address each active alert to its zone's subscribers; the outbox gets each one only once."""
     city = City(spark, data_dir)
-    active = congestion.active_alerts(city.windows())
-    alerts = materialize(active.select(*WINDOW_KEY, "alert_level"))
+    alerts = materialize(city.active_alerts().select(*WINDOW_KEY, "alert_level"))
     addressed = lookup(subscriptions(city.messages), alerts, ["zone_id"], "inner")
     notifications = materialize(addressed.select("user_id", *alerts.columns))
     path = f"{output_folder(spark, output_dir)}/alert_outbox"
@@ -163,6 +162,14 @@ def alert_subscriber_fanout(
     return notifications
 
 
+def _replace_days(
+    table: StoredTable, rows: DataFrame, first_day: str | None, last_day: str | None
+) -> None:
+    first, last = (day and utc.parse_day(day).date().isoformat() for day in (first_day, last_day))
+    chosen = {day for day in table.partitions() if (first or day) <= day <= (last or day)}
+    table.replace_partitions(rows, recomputed=chosen)
+
+
 def _of_days(readings: DataFrame, first_day: str | None, last_day: str | None) -> DataFrame:
     if first_day:
         readings = readings.filter(F.col("ts") >= utc.parse_day(first_day))

@@ -7,10 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from civitally.functions import utc
-from civitally.sources.tables import read_table
-from civitally.traffic.congestion import with_congestion_index
+from civitally.sources import filesystem
+from civitally.sources.tables import SCHEMAS, from_rows, read_table, table_path
+from civitally.traffic.congestion import alerts, with_congestion_index
 from civitally.traffic.readings import flatten_archive, usable_readings
-from civitally.traffic.windows import zone_windows
+from civitally.traffic.windows import last_zone_windows, zone_windows
 
 
 @dataclass
@@ -35,6 +36,13 @@ class City:
         """The register of sensors, with zones, speed limits and roads."""
         return read_table(self.spark, self.data_dir, "intersections")
 
+    @cached_property
+    def approach_counts(self) -> DataFrame:
+        """Vehicles per approach and quarter of an hour; none for a city without such counters."""
+        if not filesystem.exists(self.spark, table_path(self.data_dir, "approach_counts")):
+            return from_rows(self.spark, [], SCHEMAS["approach_counts"])
+        return read_table(self.spark, self.data_dir, "approach_counts")
+
     @cached_property
     def weather_reports(self) -> DataFrame:
         """The weather feed, corrections included."""
@@ -62,6 +70,10 @@ class City:
         """The archive by zone and five minutes."""
         return zone_windows(self.readings(), self.intersections)
 
+    def active_alerts(self) -> DataFrame:
+        """The alerts that no later window of their zone has ended."""
+        return alerts(last_zone_windows(self.readings(), self.intersections))
+
     def indexed_windows(self) -> DataFrame:
         """``windows`` with their congestion index."""
         return with_congestion_index(self.windows(), self.intersections)

@@ -7,7 +7,7 @@ from civitally.functions import utc
 from civitally.operators.ordering import with_descending_rank
 from civitally.operators.sizing import fits_broadcast
 from civitally.sources.scratch import materialize
-from civitally.traffic.windows import STATISTICS, WINDOW, WINDOW_KEY, latest_windows, window_end
+from civitally.traffic.windows import WINDOW, WINDOW_KEY, window_end
 from civitally.traffic.zones import free_flow_speeds, sensor_zones
 
 # Stop-and-go traffic, in km/h: a low mean speed together with widely varying speeds.
@@ -32,11 +32,6 @@ def alerts(windows: DataFrame) -> DataFrame:
     return windows.select(*WINDOW_KEY, *evidence, alert_level()).filter(F.isnotnull("alert_level"))
 
 
-def active_alerts(windows: DataFrame) -> DataFrame:
-    """The alerts that no later window of their zone has ended."""
-    return alerts(latest_windows(windows.select(*WINDOW_KEY, *STATISTICS)))
-
-
 def episodes(alerts: DataFrame) -> DataFrame:
     """Each unbroken run of a zone's alerts as one row, with its span and how bad it got.
 

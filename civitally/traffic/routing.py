@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civitally.functions import geo
 from civitally.operators.joins import lookup
 from civitally.operators.ordering import with_position
-from civitally.operators.paths import path_to, shortest_paths
+from civitally.operators.paths import path_to, paths_back, shortest_paths
 from civitally.sources.scratch import materialize
 from civitally.traffic.zones import UNKNOWN_ZONE
 
@@ -59,10 +59,7 @@ def fastest_routes(
 
 def calmest_routes(active_alerts: DataFrame, intersections: DataFrame, origin: str) -> DataFrame:
     """The shortest among the routes that enter the fewest intersections of alerting zones."""
-    congested_zones = active_alerts.filter(F.col("zone_id") != UNKNOWN_ZONE)
-    ends = intersections.join(congested_zones, "zone_id", "left").select(
-        "sensor_id", _locality(), F.isnotnull("alert_level").alias("congested")
-    )
+    ends = _with_congestion(intersections, active_alerts)
     routes = _best_routes(
         intersections, ends, origin, penalty=F.col("at_target.congested"), cost=F.col("length_m")
     )
@@ -74,34 +71,85 @@ def calmest_routes(active_alerts: DataFrame, intersections: DataFrame, origin: s
     )
 
 
-def directions(routes: DataFrame, destination: str | None) -> DataFrame:
-    """The numbered stops on the way to ``destination``, from a result of ``fastest_routes``.
+def calmest_routes_to(
+    active_alerts: DataFrame, intersections: DataFrame, destination: str, starts: DataFrame
+) -> DataFrame:
+    """For each ``start``, the stops of its calmest route to ``destination`` with running totals.
+
+    One search backwards from the destination serves all starts. Among equal routes, each next stop
+    is the lowest ``sensor_id``.
+    """
+    ends = materialize(_with_congestion(intersections, active_alerts))
+    backwards = materialize(
+        _edges(intersections, ends, penalty=F.col("at_source.congested"), cost=F.col("length_m"))
+    )
+    labels = shortest_paths(backwards, _node(ends, destination))
+
+    def with_rest(rows: DataFrame, node: str, name: str) -> DataFrame:
+        """Add what remains to be travelled from the intersection in the column ``node``."""
+        rest = labels.select(F.col("node").alias(node), F.struct("penalty", "cost").alias(name))
+        return lookup(rows, rest, [node], "inner")
+
+    def saved(total: str) -> Column:
+        return F.col("before")[total] - F.col("after")[total]
+
+    steps = with_rest(with_rest(backwards, "target", "before"), "source", "after")
+    next_stops = materialize(
+        steps.filter((saved("penalty") == F.col("penalty")) & (saved("cost") == F.col("cost")))
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.min("source").alias("previous"))
+    )
+    stops = paths_back(next_stops, starts.select(F.col("start").alias("node")).distinct())
+    return with_rest(with_rest(stops, "end", "before"), "node", "after").select(
+        F.col("end").alias("start"),
+        F.col("steps").alias("stop_number"),
+        F.col("node").alias("sensor_id"),
+        saved("penalty").alias("congested_stops"),
+        saved("cost").cast("bigint").alias("length_m"),
+    )
+
+
+def directions(routes: DataFrame, destination: str | None, distance: str) -> DataFrame:
+    """The numbered stops on the way to ``destination``, from the fastest or the calmest routes.
 
-    Without a destination it is the intersection that takes longest to reach. An unreachable one
-    gives no rows.
+    Without a destination it is the intersection with the greatest value in the column ``distance``.
+    An unreachable one gives no rows.
     """
     labels = routes.withColumnsRenamed({name: label for label, name in _ROUTE_NAMES.items()})
     if destination is None:
-        last_stop = materialize(labels.orderBy(F.desc("travel_seconds"), "node").limit(1))
+        last_stop = labels.orderBy(F.desc(distance), "node").limit(1)
     else:
         last_stop = labels.filter(F.col("node") == destination)
     stops = path_to(labels, last_stop).withColumnsRenamed(_ROUTE_NAMES)
-    return with_position(stops, ["travel_seconds"], "stop_number")
+    return with_position(stops, [distance], "stop_number")
+
+
+def _with_congestion(intersections: DataFrame, active_alerts: DataFrame) -> DataFrame:
+    zones = active_alerts.filter(F.col("zone_id") != UNKNOWN_ZONE).select("zone_id", "alert_level")
+    marked = lookup(intersections, materialize(zones), ["zone_id"])
+    return marked.select("sensor_id", _locality(), F.isnotnull("alert_level").alias("congested"))
 
 
 def _best_routes(
     intersections: DataFrame, ends: DataFrame, origin: str, penalty: Column, cost: Column
 ) -> DataFrame:
     ends = materialize(ends)
-    edges = road_network(intersections, ends).select(
+    edges = _edges(intersections, ends, penalty, cost)
+    return shortest_paths(edges, _node(ends, origin)).withColumnsRenamed(_ROUTE_NAMES)
+
+
+def _edges(intersections: DataFrame, ends: DataFrame, penalty: Column, cost: Column) -> DataFrame:
+    return road_network(intersections, ends).select(
         "source",
         "target",
         penalty.cast("bigint").alias("penalty"),
         cost.cast("double").alias("cost"),
         F.coalesce("at_source.locality", "at_target.locality").alias("locality"),
     )
-    origins = ends.select(F.col("sensor_id").alias("node")).filter(F.col("node") == origin)
-    return shortest_paths(edges, origins).withColumnsRenamed(_ROUTE_NAMES)
+
+
+def _node(ends: DataFrame, sensor_id: str) -> DataFrame:
+    return ends.select(F.col("sensor_id").alias("node")).filter(F.col("node") == sensor_id)
 
 
 def _locality() -> Column:

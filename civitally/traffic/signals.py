@@ -1,40 +1,55 @@
 """Fixed-time traffic-light plans by Webster's method (Traffic Signal Settings, 1958)."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitally.functions import geo
 from civitally.operators.joins import lookup
+from civitally.operators.rows import latest_per_key
 from civitally.sources.scratch import materialize
 from civitally.traffic.routing import road_network
-from civitally.traffic.windows import WEEK_HOUR, with_week_hour
+from civitally.traffic.windows import PATTERN_KEY, WEEK_HOUR, with_week_hour
 from civitally.traffic.zones import sensor_zones, zone_or_unknown
 
-# A sensor counts the vehicles of 30 seconds.
+# A sensor counts the vehicles of 30 seconds, an approach counter those of 15 minutes.
 READINGS_PER_HOUR = 120
+COUNTS_PER_HOUR = 4
+_APPROACHES = ["north", "south", "east", "west"]
+_DAILY_HOUR = ["sensor_id", "hour_of_day"]
+# A counter's clock falls back to the year 2000 when it is reset.
+_CLOCK_IS_SET = datetime(2001, 1, 1, tzinfo=UTC)
 
 
 @dataclass(frozen=True)
 class SignalRules:
     """Engineering values of a two-phase signal. Times are in seconds."""
 
-    saturation_vehicles_per_hour: float = 7200.0
+    # The vehicles that one lane passes in an hour of green.
+    lane_saturation: float = 1800.0
     lost_time: int = 8
     min_green: int = 10
     min_cycle: int = 40
     max_cycle: int = 120
+    default_cycle: int = 60
+    # Fewer sensor readings than this say too little about an hour.
+    min_readings: int = 3
 
 
 def timing_plan(
-    readings: DataFrame, intersections: DataFrame, rules: SignalRules = SignalRules()
+    counts: DataFrame,
+    readings: DataFrame,
+    intersections: DataFrame,
+    rules: SignalRules = SignalRules(),
 ) -> DataFrame:
-    """A cycle length and green split per registered intersection, weekday and hour with counts.
+    """A cycle length and green split for each registered intersection, weekday and hour.
 
-    The cycle follows from the intersection's own flow. A sensor does not tell directions apart, so
-    green time is shared between the north-south and the east-west phase by the flow at the busiest
-    neighbour along each axis, and evenly where an axis has none.
+    ``basis`` names the best evidence there is, and ``observations`` how much of it: the approach
+    counts of that hour, those of the same hour on other days, the intersection's sensor, its zone's
+    sensors, or none. A sensor does not tell directions apart, so green time is then shared by the
+    flow at the busiest neighbour along each axis, and evenly where an axis has none.
     """
     counted = with_week_hour(readings.filter(F.col("vehicle_count") >= 0), "ts")
     demand = materialize(
@@ -43,30 +58,101 @@ def timing_plan(
             (F.avg("vehicle_count") * READINGS_PER_HOUR).alias("vehicles_per_hour"),
         )
     )
-    load = F.col("vehicles_per_hour") / rules.saturation_vehicles_per_hour
-    green = F.col("cycle_seconds") - rules.lost_time
-    share = F.try_divide("north_south", F.col("north_south") + F.col("east_west"))
+    loads, own_hour = materialize(_lane_loads(counts, rules)), ["sensor_id", *WEEK_HOUR]
+    flow = F.struct("readings", "vehicles_per_hour")
+    week = (
+        sensor_zones(intersections)
+        .withColumn("iso_weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
+        .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    )
+    evidence = (
+        lookup(week, _zone_flows(demand, intersections), PATTERN_KEY)
+        .join(demand.select(*own_hour, flow.alias("sensor")), own_hour, "left")
+        .join(_approach_flows(demand, intersections), own_hour, "left")
+        .join(_mean_loads(loads, own_hour, "this_hour"), own_hour, "left")
+        .join(_mean_loads(loads, _DAILY_HOUR, "any_day"), _DAILY_HOUR, "left")
+        .withColumn("best", _best_evidence(rules))
+    )
+    load, green = F.col("best.load"), F.col("cycle_seconds") - rules.lost_time
+    cycle = F.when(load.isNull(), rules.default_cycle).otherwise(_cycle(load, rules))
     green_north_south = _whole_seconds(
-        green * F.coalesce(share, F.lit(0.5)), F.lit(rules.min_green), green - rules.min_green
+        green * F.coalesce("best.share", F.lit(0.5)), F.lit(
+            rules.min_green
+        ), green - rules.min_green
     )
-    return (
-        demand.join(sensor_zones(intersections), "sensor_id")
-        .join(_approach_flows(demand, intersections), ["sensor_id", *WEEK_HOUR], "left")
-        .withColumn("cycle_seconds", _cycle(load, rules))
-        .select(
-            "sensor_id",
-            zone_or_unknown(F.col("zone_id")),
-            *WEEK_HOUR,
-            "readings",
-            "vehicles_per_hour",
-            "cycle_seconds",
-            green_north_south.alias("green_north_south"),
-            (green - green_north_south).alias("green_east_west"),
-            (load * F.col("cycle_seconds") / green).alias("degree_of_saturation"),
-        )
+    return evidence.withColumn("cycle_seconds", cycle).select(
+        "sensor_id",
+        zone_or_unknown(F.col("zone_id")),
+        *WEEK_HOUR,
+        F.coalesce("best.basis", F.lit("default")).alias("basis"),
+        F.zeroifnull("best.observations").alias("observations"),
+        load.alias("flow_ratio"),
+        "cycle_seconds",
+        green_north_south.alias("green_north_south"),
+        (green - green_north_south).alias("green_east_west"),
+        (load * F.col("cycle_seconds") / green).alias("degree_of_saturation"),
     )
 
 
+def _best_evidence(rules: SignalRules) -> Column:
+    """The summed flow ratio of the two phases' busiest lanes, and the north-south share of it."""
+
+    def evidence(basis: Column, observations: Column, load: Column, share: Column) -> Column:
+        values = {"basis": basis, "observations": observations, "load": load, "share": share}
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    north, south, east, west = (
+        F.coalesce(f"this_hour.{side}", f"any_day.{side}", F.lit(0.0)) for side in _APPROACHES
+    )
+    load = F.greatest(north, south) + F.greatest(east, west)
+    from_counts = evidence(
+        F.when(F.isnull("this_hour"), "counts_of_other_days").otherwise("counts"),
+        F.coalesce("this_hour.counts", "any_day.counts"),
+        load,
+        F.try_divide(F.greatest(north, south), load),
+    )
+
+    def from_sensors(scope: str) -> Column:
+        # The flow is taken to come evenly on two opposite lanes in each phase.
+        load = F.col(f"{scope}.vehicles_per_hour") / (2 * rules.lane_saturation)
+        share = F.try_divide("north_south", F.col("north_south") + F.col("east_west"))
+        readings = F.col(f"{scope}.readings")
+        return F.when(readings >= rules.min_readings, evidence(F.lit(scope), readings, load, share))
+
+    counted = F.when(F.isnotnull("any_day"), from_counts)
+    return F.coalesce(counted, from_sensors("sensor"), from_sensors("zone"))
+
+
+def _lane_loads(counts: DataFrame, rules: SignalRules) -> DataFrame:
+    """Per approach and hour of the week, the sum of its counts' flows as shares of saturation.
+
+    Of a count and its corrections, the latest plausible one holds.
+    """
+    load = F.try_divide("vehicles", "lanes") * COUNTS_PER_HOUR / rules.lane_saturation
+    named = counts.withColumns({"approach": F.lower(F.trim("approach")), "load": load})
+    plausible = (F.col("lanes") > 0) & F.col("load").between(0, 2) & (F.col("ts") >= _CLOCK_IS_SET)
+    usable = named.filter(plausible & F.col("approach").isin(_APPROACHES))
+    current = latest_per_key(usable, ["sensor_id", "approach", "ts"], ["count_id"])
+    by_hour = with_week_hour(current, "ts").groupBy("sensor_id", *WEEK_HOUR, "approach")
+    return by_hour.agg(F.sum("load").alias("loads"), F.count("*").alias("counts"))
+
+
+def _mean_loads(loads: DataFrame, key: list[str], name: str) -> DataFrame:
+    def total(column: str, side: str) -> Column:
+        return F.sum(F.when(F.col("approach") == side, F.col(column)))
+
+    means = [(total("loads", side) / total("counts", side)).alias(side) for side in _APPROACHES]
+    return loads.groupBy(*key).agg(F.struct(F.sum("counts").alias("counts"), *means).alias(name))
+
+
+def _zone_flows(demand: DataFrame, intersections: DataFrame) -> DataFrame:
+    readings = F.sum("readings")
+    mean = F.sum(F.col("vehicles_per_hour") * F.col("readings")) / readings
+    flow = F.struct(readings.alias("readings"), mean.alias("vehicles_per_hour"))
+    zoned = demand.join(sensor_zones(intersections).dropna(), "sensor_id")
+    return materialize(zoned.groupBy(*PATTERN_KEY).agg(flow.alias("zone")))
+
+
 def _approach_flows(demand: DataFrame, intersections: DataFrame) -> DataFrame:
     """The flow at each intersection's busiest neighbour along either axis."""
     located = intersections.filter(geo.is_position(F.col("lat"), F.col("lon")))

@@ -71,3 +71,7 @@ def test_history_filters_reach_the_scan(plan_of):
 def test_parsers_are_small_enough_to_be_compiled(plan_of, job):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(job, "codegen"))
     assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
+
+
+def test_history_lookup_scans_only_the_zones_sensors(plan_of):
+    assert re.search(r"PushedFilters: .*In\(sensor_id", plan_of(zones.zone_history_lookup))

@@ -3,15 +3,29 @@
 import math
 import random
 import statistics
+from pathlib import Path
 
 import pytest
 
 from civitally.plans import feeds, network, zones
 from civitally.plans.inputs_sql import ARCHIVE_WINDOWS
 from civitally.sources.tables import from_rows
+from civitally.streaming.zones import zone_current_state_stream
 from civitally.traffic.signals import SignalRules
 from civitally.traffic.summaries import combine, summarize, with_statistics
-from tests.support import assert_same_rows, at, intersection, message, query, reading, records, rows
+from tests.support import (
+    DataFolder,
+    assert_same_rows,
+    at,
+    files_under,
+    intersection,
+    message,
+    query,
+    reading,
+    records,
+    rows,
+    sensor_message,
+)
 
 
 def window_of(sensor, minute, *speeds):
@@ -46,6 +60,25 @@ def test_backfill_replaces_only_the_chosen_days(spark, folder, output, job):
     assert rows(table.orderBy(table.columns[1]).select("avg_speed")) == [(10,), (20,), (10,)]
 
 
+@pytest.mark.parametrize("job", [zones.zone_window_stats, zones.zone_hourly_rollup])
+def test_a_recomputed_day_without_readings_is_emptied(spark, folder, output, tmp_path, job):
+    corrected = DataFolder(tmp_path / "corrected")
+    for data, speed in ((folder, 10.0), (corrected, -1.0)):
+        data.add("intersections", [intersection("a")])
+        data.add("sensor_readings", [reading("a", at(days=day), speed) for day in (0, 1)])
+    job(spark, folder.path, output)
+    untouched = files_under(output)[0]
+    table = job(spark, corrected.path, output, first_day="2025-03-11")
+    assert [row[1] for row in rows(table)] == [at()]
+    assert untouched.exists()
+
+
+def test_a_huge_number_under_an_unknown_key_is_no_fault(spark, folder):
+    *head, payload = sensor_message("9" * 1_500, at(), 30)
+    folder.add("topic_messages", [(*head, f'{{"serial": {"7" * 1_500}, {payload[1:]}')])
+    assert feeds.unified_observations(spark, folder.path).first().device_id == "9" * 1_500
+
+
 @pytest.mark.parametrize("spread", [0, 1e-6, 40])
 def test_combined_summaries_equal_one_pass(spark, spread):
     generator = random.Random(1)
@@ -258,17 +291,86 @@ def test_routes_from_an_island_or_an_unknown_origin(spark, square):
     assert rows(network.fastest_routes(spark, square, "?")) == []
 
 
-def test_green_time_follows_the_busier_axis(spark, square, folder):
-    counts = {"o": 45, "s": 30, "l": 10}
-    folder.add("sensor_readings", [reading(s, at(hours=8), 30.0, n) for s, n in counts.items()])
-    plan = network.signal_timing_plan(spark, square).filter("sensor_id = 'o'")
-    assert_same_rows(plan, [("o", "west", 1, 8, 1, 5400, 68, 45, 15, 0.75 * 68 / 60)])
+def test_directions_can_avoid_congestion(spark, square):
+    stops = network.route_directions(spark, square, "o", "t", avoid_congestion=True)
+    assert rows(stops) == [(1, "o", 0, 0, None), (2, "l", 0, 200, "o"), (3, "t", 0, 250, "l")]
+
+
+def test_app_users_get_the_calmest_route_with_the_lowest_stops(spark, folder, output):
+    side, jammed, destination = 5, {"11", "21", "03", "44"}, "44"
+    places = {f"{x}{y}": (45 + x / 100, 9 + y / 100) for x in range(side) for y in range(side)}
+    neighbours = {a: [b for b in places if abs(int(a) - int(b)) in (1, 10)] for a in places}
+    grid = [intersection(a, a, 50, *places[a], [(b, 100) for b in neighbours[a]]) for a in places]
+    folder.add("intersections", [*grid, intersection("island", lat=46.0, lon=9.0)])
+    folder.add("sensor_readings", [row for a in jammed for row in window_of(a, 0, 0, 19)])
+
+    def position(user, minute, lat, lon):
+        payload = {"user_id": user, "timestamp": at(minute).isoformat(), "speed_kmh": 5}
+        return message("mobile-app", at(9), {**payload, "lat": lat, "lon": lon})
+
+    starts = ["00", "11", "30", destination]
+    earlier = [position(user, 0, *places["22"]) for user in [*starts, "lost"]]
+    cut_off = [position("lost", 1, 0.0, 0.0), position("stranded", 1, 46.0, 9.0)]
+    folder.add("topic_messages", [position(a, 1, *places[a]) for a in starts] + cut_off + earlier)
+
+    best = {destination: (0, 0, [destination])}
+    for _ in places:
+        for b, (jams, length, route) in list(best.items()):
+            for a in neighbours[b]:
+                via = (jams + (b in jammed), length + 100, [a, *route])
+                best[a] = min(best.get(a, via), via)
+    expected = [
+        (user, number, stop, sum(x in jammed for x in best[user][2][1 : number + 1]), 100 * number)
+        for user in starts
+        for number, stop in enumerate(best[user][2])
+    ]
+    zone_current_state_stream(spark, folder.path, output)
+    folder.add("sensor_readings", window_of("01", 9, 0, 19))
+    stored = sorted(Path(output).rglob("*"))
+    assert_same_rows(
+        network.app_route_suggestions(spark, folder.path, output, destination), expected
+    )
+    assert sorted(Path(output).rglob("*")) == stored
+
+
+def test_every_intersection_gets_a_signal_plan_from_the_best_evidence(spark, square, folder):
+    flows = {"o": 21, "s": 30, "l": 10}
+    folder.add("intersections", [intersection("silent", "west")])
+    folder.add("sensor_readings", [reading(s, at(hours=8), 30.0, n) for s, n in flows.items()] * 3)
+    counts = [
+        ("north", 2, 9),
+        (" North", 2, 540),
+        ("north", 2, 65_535),
+        ("west", 1, 90),
+        ("up", 1, 9),
+    ]
+    folder.add(
+        "approach_counts", [(n, "t", x, at(hours=8), *y) for n, (x, *y) in enumerate(counts)]
+    )
+    plans = {
+        row[:1] + row[2:4]: row[4:-1] for row in rows(network.signal_timing_plan(spark, square))
+    }
+    assert len(plans) == 6 * 7 * 24
+    assert_same_rows(
+        [
+            plans[key]
+            for key in [("t", 1, 8), ("t", 2, 8), ("o", 1, 8), ("silent", 1, 8), ("i", 1, 8)]
+        ],
+        [
+            ("counts", 2, 0.8, 85, 58, 19),
+            ("counts_of_other_days", 2, 0.8, 85, 58, 19),
+            ("sensor", 3, 0.7, 57, 37, 12),
+            ("zone", 3, 0.7, 57, 25, 24),
+            ("default", 0, None, 60, 26, 26),
+        ],
+    )
 
 
 def test_signal_plans_respect_their_rules(spark, sample_data):
     rules = SignalRules()
-    plans = records(network.signal_timing_plan(spark, sample_data).orderBy("vehicles_per_hour"))
-    cycles = [plan["cycle_seconds"] for plan in plans]
+    plans = records(network.signal_timing_plan(spark, sample_data).orderBy("flow_ratio"))
+    assert len(plans) == 7 * 24 * len(query(sample_data, "SELECT sensor_id FROM intersections"))
+    cycles = [plan["cycle_seconds"] for plan in plans if plan["basis"] != "default"]
     assert cycles == sorted(cycles)
     assert rules.min_cycle <= cycles[0] < cycles[-1] <= rules.max_cycle
     for plan in plans:
