@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,12 +30,17 @@ _OTHERS = [air_quality, integers, matrix, business, modelling]
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of the job modules that need only a session and a data folder."""
+    """The city and business jobs."""
+    return jobs_in(*_TRAFFIC, *_STREAMS, *_OTHERS)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of the modules that need only a session and a data folder."""
     return {
         name: member
-        for module in _TRAFFIC + _STREAMS + _OTHERS
+        for module in modules
         for name, member in vars(module).items()
-        if not name.startswith("_") and _is_job(member)
+        if not name.startswith("_") and _is_job(member) and member.__module__ == module.__name__
     }
 
 

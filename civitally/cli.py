@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args
 
 from civitally.catalog import Job, all_jobs
@@ -16,8 +16,8 @@ from civitally.streaming.runner import StreamSettings
 _EXPORTS = {"parquet": export_parquet, "csv": export_csv, "json": export_json}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """One subcommand per job, by default for ``all_jobs``."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("data_dir", help="the folder that holds the inputs")
     shared.add_argument("--save-result", metavar="PATH", help="a new folder for the whole result")
@@ -27,7 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="civitally")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, parents=[shared], help=description.splitlines()[0], description=description
@@ -37,9 +37,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job, deliver its result and remove the scratch tables it made."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("civitally").setLevel(logging.INFO)
