@@ -14,7 +14,7 @@ _TERM_BYTES = range(3, 17)
 _OFFSET, _MULTIPLIER = np.uint64(0xCBF29CE484222325), np.uint64(0x9E3779B97F4A7C15)
 _WORD_BYTES_ONLY = bytes(x if x > 0x7F or chr(x).isalnum() else 0 for x in range(256))
 # Latin-1, general and CJK punctuation and spaces.
-_WIDE_PUNCTUATION = re.compile(r"[\x80-\xbf -⁯　-〿]")
+_WIDE_PUNCTUATION = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f]")
 
 
 def hashed_terms(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
