@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage takes all that the stage before it kept. All but the last return the columns of their
-input. Null ids, null sources and further columns pass through every stage, and no rows give no rows.
+input. Null ids, null sources and further columns pass through every stage, and no rows give no
+rows.
 """
 
 import argparse
@@ -41,12 +42,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it: up to three times, and never without words."""
+    """Give each document as often as the mix takes it: up to three times, an empty one never."""
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).apply(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, none for a null text, with digests of them and of their decoding."""
+    """Each row's ``token_ids``, none for a null text, with digests of ids and decoded bytes."""
     bpe = ByteBpe(tokenizer_file(RANK_FILE))
     decoded = bpe.decode(bpe.encode(docs), keep_ids=True)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
