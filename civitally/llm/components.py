@@ -13,12 +13,12 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civitally.llm.shingles import scrambled
 from civitally.llm.tasks import Rows, map_rows
 from civitally.operators.joins import lookup
 from civitally.sources.scratch import materialize, release
 
 LINKS_PER_TASK = 250_000
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -46,8 +46,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 def _contract(links: Rows, step: int) -> Rows:
     ends = np.fromiter(chain.from_iterable(links), np.int64)
-    lots = (ends.view(np.uint64) + np.uint64(step)) * _GOLDEN_RATIO
-    lots = (lots ^ (lots >> 32)) * _GOLDEN_RATIO
+    lots = scrambled(scrambled(ends.view(np.uint64)) + np.uint64(step))
     _, first, places = np.unique(lots, return_index=True, return_inverse=True)
     nodes = ends[first]
     return zip(nodes.tolist(), nodes[_lowest_reachable(places[::2], places[1::2], len(nodes))].tolist())

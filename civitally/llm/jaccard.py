@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 from civitally.llm.components import connected_components
 from civitally.llm.corpus import KEY_FIELD, document_key, or_empty
 from civitally.llm.joins import join_to_groups, pick_rows, repeat_rows
-from civitally.llm.shingles import measure_commonness, rarest, shingle_set
+from civitally.llm.shingles import measure_commonness, rarest, with_shingle_sets
 from civitally.llm.signature_tree import SignatureTree
 from civitally.llm.tasks import Rows, map_rows
 from civitally.operators.ordering import with_running_total
@@ -127,8 +127,7 @@ def _distinct_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame,
 
 def _describe(rows: Rows, commonness: Broadcast[np.ndarray], similarity: Similarity) -> Rows:
     ratio = similarity.ratio
-    for key, text in rows:
-        tokens = shingle_set(text, similarity.width)
+    for key, tokens in with_shingle_sets(rows, similarity.width):
         may_miss = len(tokens) - math.ceil(len(tokens) * ratio)
         yield key, len(tokens), xxh3_128_digest(tokens), rarest(tokens, commonness.value, may_miss + 1)
 
@@ -177,7 +176,7 @@ def _tokens_of(
     wanted = sets.select("node", "first.key").join(members.select("node").distinct(), "node")
 
     def shingle(rows: Rows) -> Rows:
-        return ((node, shingle_set(text, similarity.width).tobytes()) for node, text in rows)
+        return ((node, x.tobytes()) for node, x in with_shingle_sets(rows, similarity.width))
 
     picked = pick_rows(texts, materialize(wanted)).select("node", "text")
     return materialize(map_rows(picked.dropDuplicates(["node"]), shingle, "node long, tokens binary"))

@@ -1,41 +1,47 @@
 """Word shingles as 63-bit tokens, and a corpus-wide order that puts the rare ones first."""
 
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from civitally.llm.tasks import Rows, map_rows
+from civitally.llm.corpus import WHITE_SPACE
+from civitally.llm.tasks import Rows, in_batches, map_rows
 
 _HASH_BITS = 56
 _LONGEST = 127
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _COUNTERS = 2**22
 _SEGMENTS = 64
+_BYTES_AT_ONCE = 2**17
+_SHORT_WORD = 24
+_IS_IN_WORD = bytes(byte not in WHITE_SPACE for byte in range(256))
+_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+# The multipliers of the SplitMix64 finaliser.
+_MULTIPLIERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The distinct runs of ``width`` words, A-Z in lower case; a shorter text is a single run.
+def with_shingle_sets(rows: Rows, width: int) -> Rows:
+    """Replace each row's last cell, a UTF-8 text, by its distinct runs of ``width`` words.
 
-    A token is the shingle's length above a hash of its words, and they are sorted longest first:
-    two texts seldom share a long shingle by chance.
+    A-Z count as lower case, and a shorter text is a single run. A token is the shingle's length
+    above a hash of its words, and a set is sorted longest first: two texts seldom share a long
+    shingle by chance.
     """
-    words = text.lower().split()
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    count = max(len(words) - width + 1, 1) if words else 0
-    mixed, length = np.zeros(count, np.uint64), np.zeros(count, np.int64)
-    for place in range(min(width, len(words))):
-        mixed = ((mixed ^ (mixed >> 32)) + hashes[place : place + count]) * _GOLDEN_RATIO
-        length += lengths[place : place + count]
-    tokens = np.maximum(_LONGEST - length, 0) << _HASH_BITS
-    tokens |= (mixed >> (64 - _HASH_BITS)).view(np.int64)
-    tokens.sort()
-    repeated = tokens[1:] == tokens[:-1]
-    return np.delete(tokens, np.flatnonzero(repeated)) if repeated.any() else tokens
+    for batch in in_batches(rows, lambda row: len(row[-1]) + 64, _BYTES_AT_ONCE):
+        for row, tokens in zip(batch, _shingle_sets([row[-1] for row in batch], width)):
+            yield *row[:-1], tokens
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of unsigned 64-bit numbers."""
+    for multiplier in _MULTIPLIERS:
+        values = (values ^ (values >> 30)) * multiplier
+    return values
 
 
 def measure_commonness(texts: DataFrame, width: int) -> Broadcast[np.ndarray]:
@@ -58,10 +64,50 @@ def rarest(tokens: np.ndarray, commonness: np.ndarray, count: int) -> np.ndarray
     return tokens[np.argsort(commonness[tokens & (_COUNTERS - 1)], kind="stable")[:count]]
 
 
+def _shingle_sets(texts: Sequence[bytes], width: int) -> Iterator[np.ndarray]:
+    data = b" ".join([b"", *texts, b" " * 8]).lower()
+    in_word = np.frombuffer(data.translate(_IS_IN_WORD), bool)
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    hashes = _word_hashes(data, starts, lengths)
+    runs = _tokens(hashes, lengths, width)
+    bounds = np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in texts)]))
+    for first, end in pairwise(bounds.tolist()):
+        if end - first < width:
+            yield _tokens(hashes[first:end], lengths[first:end], max(end - first, 1))
+            continue
+        tokens = np.sort(runs[first : end - width + 1])
+        repeated = (tokens[1:] == tokens[:-1]).nonzero()[0]
+        yield np.delete(tokens, repeated) if len(repeated) else tokens
+
+
+def _word_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Short words are hashed all together, eight bytes at a time."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = lengths.view(np.uint64) * _MULTIPLIERS[0]
+    for offset in range(0, _SHORT_WORD, 8):
+        words = np.flatnonzero(lengths > offset) if offset else slice(None)
+        part = eights[starts[words] + offset] & _FIRST_BYTES.take(lengths[words] - offset, mode="clip")
+        hashes[words] = scrambled(hashes[words] ^ part)
+    for word in np.flatnonzero(lengths > _SHORT_WORD):
+        hashes[word] = xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes
+
+
+def _tokens(hashes: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    count = max(len(hashes) - width + 1, 0)
+    mixed, length = np.zeros(count, np.uint64), np.zeros(count, np.int64)
+    for place in range(width):
+        mixed = ((mixed ^ (mixed >> 32)) + hashes[place : place + count]) * _MULTIPLIERS[0]
+        length += lengths[place : place + count]
+    shortness = np.maximum(_LONGEST - length, 0)
+    return shortness << _HASH_BITS | (mixed >> (64 - _HASH_BITS)).view(np.int64)
+
+
 def _count(rows: Rows, width: int) -> Rows:
     counts = np.zeros(_COUNTERS, np.uint32)
-    for (text,) in rows:
-        counts[shingle_set(text, width) & (_COUNTERS - 1)] += 1
+    for (tokens,) in with_shingle_sets(rows, width):
+        counts[tokens & (_COUNTERS - 1)] += 1
     for segment, part in enumerate(counts.reshape(_SEGMENTS, -1)):
         if part.any():
             yield segment, _saturated(part, np.uint16)
