@@ -30,7 +30,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         shares = links.select("a", "b").repartition(-(-count // links_per_task))
         pieces = map_rows(shares, partial(_contract, step=len(steps)), "node bigint, root bigint")
         parent = F.min("root").over(Window.partitionBy("node"))
-        steps.append(materialize(pieces.withColumn("parent", parent)))
+        steps.append(materialize(pieces.withColumn("parent", parent).distinct()))
         between = steps[-1].filter(F.col("root") != F.col("parent"))
         links = between.select(F.col("parent").alias("a"), F.col("root").alias("b"))
 
