@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles with signature trees, and the groups that it links.
 
 1. Documents with the same shingle set become one set.
-2. Two similar sets must share one of their rarest tokens. The sets that share such a token join the
-   block of the lowest among them, so every link lies inside some block.
+2. Two similar sets must share several of their rarest tokens. The sets that share such a token join
+   the block of the lowest among them, so every link lies inside some block.
 3. Blocks are cut into tiles of bounded size, and each tile is joined by ``SignatureTree``.
 4. Where a block has several tiles, these are the upper nodes of its tree. Pairs of them are pruned
    by their greatest possible overlap and by being connected already; the rest are joined likewise.
@@ -14,27 +14,28 @@ proportion to its size, not to its pairs.
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from civitally.llm.components import connected_components
 from civitally.llm.corpus import KEY_FIELD, document_key, or_empty
-from civitally.llm.joins import join_to_groups, pick_rows, repeat_rows
+from civitally.llm.joins import annotate_rows, join_to_groups, pick_rows, repeat_rows
 from civitally.llm.shingles import measure_commonness, rarest, with_shingle_sets
 from civitally.llm.signature_tree import SignatureTree
 from civitally.llm.tasks import Rows, map_rows
+from civitally.operators.joins import split_by_keys
 from civitally.operators.ordering import with_running_total
 from civitally.sources.scratch import materialize, release
 
 _SETS_PER_TILE = 512
 _MIXED = -1
+# A prefix is longer than it must be by one token in this many; similar sets share as many more.
+_TOKENS_PER_EXTRA = 25
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,11 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     gives an empty result.
     """
     texts = docs.select(document_key(), or_empty().cast("binary").alias("text"))
-    documents, sets = _distinct_sets(texts, similarity)
-    members = _block_members(sets, similarity)
+    described = _described(texts, similarity)
+    documents = materialize(described.drop("prefix"))
+    sets = _distinct_sets(documents)
+    members = _block_members(_shared_prefix_tokens(described, sets), similarity)
+    release(described)
     tokens = _tokens_of(texts, sets, members, similarity)
 
     links = _links_within(_dealt_tiles(members), tokens, similarity)
@@ -103,48 +107,58 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return repeat_rows(docs, document_key(), copies)
 
 
-def _distinct_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each document's ``digest``; and each distinct set with its ``first`` document and ``prefix``."""
-    commonness = measure_commonness(texts.select("text"), similarity.width)
-    describe = partial(_describe, commonness=commonness, similarity=similarity)
+def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document as a ``node``, with the ``size``, ``digest`` and rarest tokens of its set."""
+    commonness, ratio = measure_commonness(texts.select("text"), similarity.width), similarity.ratio
+
+    def describe(rows: Rows) -> Rows:
+        for key, tokens in with_shingle_sets(rows, similarity.width):
+            size = len(tokens)
+            length = size - math.ceil(size * ratio) + 1 + size // _TOKENS_PER_EXTRA
+            yield key, size, xxh3_128_digest(tokens), rarest(tokens, commonness.value, length)
+
     schema = f"{KEY_FIELD}, size bigint, digest binary, prefix array<bigint>"
-    described = materialize(map_rows(texts, describe, schema))
+    numbered = map_rows(texts, describe, schema).withColumn("node", F.monotonically_increasing_id())
+    described = materialize(numbered)
     commonness.destroy()
-    sets = materialize(
-        described.filter(F.col("size") > 0)
-        .groupBy("digest", "size")
-        .agg(
-            F.min(F.struct(F.col("key.id").isNull().alias("nameless"), "key")).alias("first"),
-            F.count("*").alias("copies"),
-            F.first("prefix").alias("prefix"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
+    return described
+
+
+def _distinct_sets(documents: DataFrame) -> DataFrame:
+    """Each set's number of ``copies`` and its ``first`` document, whose ``node`` stands for it."""
+    first = F.min(F.struct(F.col("key.id").isNull().alias("nameless"), "key", "node"))
+    return materialize(
+        documents.filter(F.col("size") > 0)
+        .groupBy("digest")
+        .agg(first.alias("first"), F.count("*").alias("copies"))
+        .select("*", "first.node")
     )
-    documents = materialize(described.drop("prefix"))
-    release(described)
-    return documents, sets
 
 
-def _describe(rows: Rows, commonness: Broadcast[np.ndarray], similarity: Similarity) -> Rows:
-    ratio = similarity.ratio
-    for key, tokens in with_shingle_sets(rows, similarity.width):
-        may_miss = len(tokens) - math.ceil(len(tokens) * ratio)
-        yield key, len(tokens), xxh3_128_digest(tokens), rarest(tokens, commonness.value, may_miss + 1)
+def _shared_prefix_tokens(described: DataFrame, sets: DataFrame) -> DataFrame:
+    """A row for each ``place`` in a set's prefix whose token is in another's, with its ``block``."""
+    copies = described.select("node").join(sets, "node", "left_anti").withColumn("copy", F.lit(True))
+    originals = annotate_rows(described, materialize(copies), "node").filter(F.isnull("copy"))
+    postings = originals.select("node", "size", F.posexplode("prefix").alias("place", "token"))
+    holders = postings.groupBy("token").agg(F.min("node").alias("block"), F.count("*").alias("sets"))
+    shared = materialize(holders.filter(F.col("sets") > 1))
+    likely, _ = split_by_keys(postings, shared, ["token"])
+    return join_to_groups(likely, shared, "token", "sets", spread_by="node")
 
 
-def _block_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _block_members(shared: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` of each ``block``, with the ``largest_partner`` size it could link with there.
 
     If the first token that two sets share has ``place`` tokens before it, those add to no overlap.
     """
-    postings = sets.select("node", "size", F.posexplode("prefix").alias("place", "token"))
-    holders = postings.groupBy("token").agg(F.min("node").alias("block"), F.count("*").alias("sets"))
-    shared = materialize(holders.filter(F.col("sets") > 1))
     top, bottom = similarity.ratio.as_integer_ratio()
+    least_overlap = F.ceil(F.col("size") * top / bottom)
+    shares_enough = F.count("*").over(Window.partitionBy("node")) * _TOKENS_PER_EXTRA > least_overlap
     summed_sizes = F.floor((F.col("size") - F.min("place")) * (top + bottom) / top)
     candidates = materialize(
-        join_to_groups(postings, shared, "token", "sets", spread_by="node")
-        .groupBy("block", "node", "size")
+        shared.withColumn("enough", shares_enough)
+        .filter(F.col("enough") & (F.col("size") - F.col("place") >= least_overlap))
+        .groupBy("node", "size", "block")
         .agg((summed_sizes - F.col("size")).alias("largest_partner"))
         .withColumn("weight", F.greatest("size", F.lit(similarity.tile_tokens // _SETS_PER_TILE)))
     )
@@ -161,7 +175,7 @@ def _block_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .filter(fits)
         .select(*candidates.columns, "tiles")
     )
-    release(shared, candidates, blocks)
+    release(candidates, blocks)
     return members
 
 
@@ -178,8 +192,8 @@ def _tokens_of(
     def shingle(rows: Rows) -> Rows:
         return ((node, x.tobytes()) for node, x in with_shingle_sets(rows, similarity.width))
 
-    picked = pick_rows(texts, materialize(wanted)).select("node", "text")
-    return materialize(map_rows(picked.dropDuplicates(["node"]), shingle, "node long, tokens binary"))
+    picked = pick_rows(texts, materialize(wanted)).dropDuplicates(["key"])
+    return materialize(map_rows(picked.select("node", "text"), shingle, "node long, tokens binary"))
 
 
 def _dealt_tiles(members: DataFrame) -> DataFrame:
