@@ -187,16 +187,13 @@ def test_logistic_grid_scores_match_cross_validation_in_numpy(spark, tiny_data):
     ids = from_rows(spark, [(int(n),) for n in data.ids], "id bigint")
     folds = np.array([fold for _, fold in sorted(rows(ids.select("id", fold_of(ids.id, 3))))])
 
-    def minimiser(chosen, strength, share):
-        penalties = strength * share, strength * (1 - share)
-        return exact_models.elastic_net(
-            data.features[chosen], data.labels[chosen], True, *penalties
+    def fold_auc(fold, strength, share):
+        fitted, judged = ~data.test & (folds != fold), ~data.test & (folds == fold)
+        features = exact_models.standardized(data.features, fitted)
+        weights, _ = exact_models.elastic_net(
+            features[fitted], data.labels[fitted], True, strength * share, strength * (1 - share)
         )
-
-    def fold_auc(fold, *setting):
-        weights, _ = minimiser(~data.test & (folds != fold), *setting)
-        judged = ~data.test & (folds == fold)
-        return exact_models.auc(data.labels[judged], data.features[judged] @ weights)
+        return exact_models.auc(data.labels[judged], features[judged] @ weights)
 
     for *setting, mean_auc, _, _ in rows(modelling.churn_logistic_tuning(spark, tiny_data)):
         assert mean_auc == pytest.approx(
@@ -206,7 +203,7 @@ def test_logistic_grid_scores_match_cross_validation_in_numpy(spark, tiny_data):
 
 def test_best_model_of_both_grids_is_saved_and_scores_everyone(spark, folder, output):
     # Only the middle ages leave, which a tree can learn and a logistic regression cannot.
-    labelled = [(n, n % 61, 1_000, 1, 1, 1, 1, int(20 <= n % 61 < 40)) for n in range(600)]
+    labelled = [(n, 20 + n % 29, 1_000, 1, 1, 1, 1, int(8 <= n % 29 < 20)) for n in range(600)]
     unlabelled = [(700, 30, 1_000, 1, 1, 1, 1, None), (701, None, 1_000, 1, 1, 1, 1, None)]
     folder.add("churn_customers", labelled + unlabelled)
     scores = sorted(rows(modelling.churn_best_model_scores(spark, folder.path, output)))
