@@ -7,6 +7,7 @@ its language.
 """
 
 import math
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,8 +20,10 @@ from civitally.operators.rows import with_computed
 from civitally.sources.scratch import materialize
 
 SYMBOLS = "[#*$%&|<>]"
-# White space and the letters that are not capitals: nearly all of a normal text.
-_PLAIN = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# White space and the letters that are not capitals are nearly all of a normal text. Those of ASCII
+# go first, spelt out: a listed character is a table lookup, a range or a category is not.
+_PLAIN_ASCII = rf"[{string.ascii_lowercase} \t\n\x0B\f\r]+"
+_PLAIN = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 # The classes of the remainder: capitals, digits, symbols and sentence punctuation.
 _MARKED_CLASSES = [r"[\p{Lu}\p{Lt}]", r"\p{N}", SYMBOLS, r"[\p{P}&&[^#*%&]]"]
 _POSITION_BITS = 32
@@ -104,12 +107,9 @@ def _assessed(
         references = fit_references(docs, rules)
     texts = docs.select(row.alias("row"), F.col("lang").cast("string"), or_empty().alias("text"))
     texts = _with_reference(texts, references)
-    texts = with_computed(
-        _with_char_shares(texts),
-        words=words_of(F.col("text")),
-        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-    )
-    texts = _with_repeat_words(_with_word_shares(texts))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    texts = with_computed(_with_char_shares(texts), lines=lines)
+    texts = _with_repeat_words(_with_word_shares(texts, rules))
     measures = {
         "n_words": F.size("words").cast("long"),
         "n_symbols": F.regexp_count("marked", F.lit(SYMBOLS)).cast("long"),
@@ -137,7 +137,7 @@ def _with_reference(texts: DataFrame, references: DataFrame) -> DataFrame:
     fallback = F.lit(overall.char_shares if overall else None).cast("array<double>")
     usual = references.filter(F.col("common_words").isNotNull()).select(
         "lang",
-        "common_words",
+        F.array_join("common_words", ",").alias("common_list"),
         F.col("char_shares").alias("usual_chars"),
         F.col("word_shares").alias("usual_words"),
     )
@@ -155,7 +155,8 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     return (
-        counts.withColumn("rank", rank)
+        counts.filter(~F.col("word").contains(","))
+        .withColumn("rank", rank)
         .filter(F.col("rank") <= rules.common_words)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
@@ -169,15 +170,11 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _with_char_shares(texts: DataFrame) -> DataFrame:
-    """Add the shares of white space, plain letters, each marked class and everything else."""
-    # Deleting the spaces first, without a pattern, leaves the pattern few matches to handle.
-    in_words = F.regexp_replace(F.replace("text", F.lit(" ")), r"[\x09-\x0D]+", "")
-    texts = with_computed(
-        texts,
-        n_chars=F.length("text"),
-        word_chars=F.length(in_words).cast("long"),
-        marked=F.regexp_replace("text", _PLAIN, ""),
-    )
+    """Add ``words``, and the shares of space, plain letters, each marked class and the rest."""
+    marked = F.regexp_replace(F.regexp_replace("text", _PLAIN_ASCII, ""), _PLAIN, "")
+    texts = with_computed(texts, words=words_of(F.col("text")), marked=marked)
+    word_chars = F.length(F.concat_ws("", "words")).cast("long")
+    texts = with_computed(texts, n_chars=F.length("text"), word_chars=word_chars)
     counts = F.array(
         F.col("n_chars") - F.col("word_chars"),
         F.col("word_chars") - F.length("marked"),
@@ -188,14 +185,13 @@ def _with_char_shares(texts: DataFrame) -> DataFrame:
     return with_computed(texts, char_shares=shares)
 
 
-def _with_word_shares(texts: DataFrame) -> DataFrame:
-    words = F.col("words")
-    texts = with_computed(texts, hits=F.filter(words, lambda x: F.array_contains("common_words", x)))
-    counts = F.transform(
-        "common_words", lambda word: F.size("hits") - F.size(F.array_remove("hits", word))
-    )
-    texts = with_computed(texts, word_counts=counts)
-    return texts.withColumn("word_shares", _shares_and_rest(F.col("word_counts"), F.size(words)))
+def _with_word_shares(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    ranks = F.transform("words", lambda word: F.find_in_set(word, F.col("common_list")))
+    texts = with_computed(with_computed(texts, ranks=ranks), hits=F.array_remove("ranks", 0))
+    places = range(1, rules.common_words + 1)
+    counts = F.array(*(F.size("hits") - F.size(F.array_remove("hits", rank)) for rank in places))
+    texts = with_computed(texts, word_counts=F.slice(counts, 1, F.array_size("usual_words") - 1))
+    return texts.withColumn("word_shares", _shares_and_rest(F.col("word_counts"), F.size("words")))
 
 
 def _with_repeat_words(texts: DataFrame) -> DataFrame:
