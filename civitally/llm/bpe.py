@@ -5,12 +5,13 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,9 @@ from civitally.llm.tasks import Rows, map_rows
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_LENGTH = 2**16
 
+_DECODED = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded binary"
+_WITH_IDS = ", token_ids array<int>"
+
 # White space as that pattern sees it; Python's \s also holds four separator controls.
 _SPACE = r"[^\S\x1c-\x1f]"
 # No match of the split pattern runs from another character into white space.
@@ -63,16 +67,8 @@ class ByteBpe:
         Long texts are encoded in ``safe_pieces``. Null ids and repeated rows pass through, other
         columns are ignored, and an empty table gives an empty result.
         """
-        ranks = docs.sparkSession.sparkContext.broadcast(Path(self.rank_file).read_bytes())
-
-        def encode_rows(rows: Rows) -> Rows:
-            encoding = _encoding(ranks.value)
-            for doc_id, text in rows:
-                pieces = safe_pieces(text, self.piece_length)
-                parts = [ids for piece in pieces for ids in _encode_piece(encoding, piece)]
-                yield doc_id, np.concatenate(parts).view(np.int32)
-
-        return map_rows(id_and_text(docs), encode_rows, "doc_id bigint, token_ids array<int>")
+        encode = partial(_encode_rows, ranks=self._ranks(docs), piece_length=self.piece_length)
+        return map_rows(id_and_text(docs), encode, f"doc_id bigint{_WITH_IDS}")
 
     def decode(self, encoded: DataFrame, keep_ids: bool = False) -> DataFrame:
         """The raw bytes that each row's ``token_ids`` stand for, whether or not they are UTF-8.
@@ -80,19 +76,37 @@ class ByteBpe:
         Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the ids as little-endian 32-bit
         integers) and ``decoded``, and with ``keep_ids`` the ids too. A null list counts as empty.
         """
-        ranks = encoded.sparkSession.sparkContext.broadcast(Path(self.rank_file).read_bytes())
+        decode = partial(_decode_rows, ranks=self._ranks(encoded), keep_ids=keep_ids)
+        rows = encoded.select("doc_id", F.coalesce("token_ids", F.array()))
+        return map_rows(rows, decode, _DECODED + _WITH_IDS if keep_ids else _DECODED)
 
-        def decode_rows(rows: Rows) -> Rows:
-            encoding = _encoding(ranks.value)
-            for doc_id, ids in rows:
-                parts = (ids[at : at + PIECE_LENGTH] for at in range(0, len(ids), PIECE_LENGTH))
-                decoded = b"".join(encoding.decode_bytes(part.tolist()) for part in parts)
-                row = (doc_id, len(ids), sha256(ids.astype("<u4")).hexdigest(), decoded)
-                yield (*row, ids) if keep_ids else row
+    def round_trip(self, docs: DataFrame, keep_ids: bool = False) -> DataFrame:
+        """``decode`` of ``encode`` in one Python worker, which spares the ids two transfers."""
+        ranks = self._ranks(docs)
+        return map_rows(
+            id_and_text(docs),
+            lambda rows: _decode_rows(_encode_rows(rows, ranks, self.piece_length), ranks, keep_ids),
+            _DECODED + _WITH_IDS if keep_ids else _DECODED,
+        )
 
-        schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded binary"
-        rows = encoded.select("doc_id", F.coalesce("token_ids", F.array()))
-        return map_rows(rows, decode_rows, schema + (", token_ids array<int>" if keep_ids else ""))
+    def _ranks(self, df: DataFrame) -> Broadcast[bytes]:
+        return df.sparkSession.sparkContext.broadcast(Path(self.rank_file).read_bytes())
+
+
+def _encode_rows(rows: Rows, ranks: Broadcast[bytes], piece_length: int) -> Rows:
+    encoding = _encoding(ranks.value)
+    for doc_id, text in rows:
+        parts = [ids for piece in safe_pieces(text, piece_length) for ids in _encode(encoding, piece)]
+        yield doc_id, np.concatenate(parts).view(np.int32)
+
+
+def _decode_rows(rows: Rows, ranks: Broadcast[bytes], keep_ids: bool) -> Rows:
+    encoding = _encoding(ranks.value)
+    for doc_id, ids in rows:
+        parts = (ids[at : at + PIECE_LENGTH] for at in range(0, len(ids), PIECE_LENGTH))
+        decoded = b"".join(encoding.decode_bytes(part.tolist()) for part in parts)
+        row = (doc_id, len(ids), sha256(ids.astype("<u4")).hexdigest(), decoded)
+        yield (*row, ids) if keep_ids else row
 
 
 @lru_cache(maxsize=2)
@@ -104,7 +118,7 @@ def _encoding(rank_file: bytes) -> tiktoken.Encoding:
     )
 
 
-def _encode_piece(encoding: tiktoken.Encoding, piece: str) -> Iterator[np.ndarray]:
+def _encode(encoding: tiktoken.Encoding, piece: str) -> Iterator[np.ndarray]:
     parts = _LONG_BLANK.split(piece) if len(piece) > 2 * PIECE_LENGTH else [piece]
     for place, part in enumerate(parts):
         if place % 2:

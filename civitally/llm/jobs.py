@@ -24,7 +24,7 @@ HELD_OUT_FOLDS = 5
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the decoded bytes."""
     bpe = ByteBpe(tokenizer_file(RANK_FILE, tokenizer_dir))
-    decoded = bpe.decode(bpe.encode(read_corpus(spark, data_dir)))
+    decoded = bpe.round_trip(read_corpus(spark, data_dir))
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 

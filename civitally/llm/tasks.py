@@ -19,6 +19,7 @@ Item = TypeVar("Item")
 Rows = Iterator[tuple]
 
 _BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CELL_BYTES = 256
 _ROWS_CONVERTED_AT_ONCE = 128
 
@@ -49,9 +50,13 @@ def ship_library(spark: SparkSession) -> None:
 def map_rows(df: DataFrame, work: Callable[[Rows], Iterable[Sequence]], schema: str) -> DataFrame:
     """``mapInArrow`` for a generator that reads a partition's rows and yields rows of ``schema``.
 
-    Rows are tuples. They leave in batches of bounded size, however long their texts are.
+    Rows are tuples. They travel in batches of bounded size, however long their texts are; on the
+    way in that takes a session setting, which is made here unless the session has its own.
     """
-    ship_library(df.sparkSession)
+    spark = df.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
