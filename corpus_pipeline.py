@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, none for a null text, with digests of ids and decoded bytes."""
     bpe = ByteBpe(tokenizer_file(RANK_FILE))
-    decoded = bpe.decode(bpe.encode(docs), keep_ids=True)
+    decoded = bpe.round_trip(docs, keep_ids=True)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
