@@ -2,7 +2,8 @@
 
 1. Documents with the same shingle set become one set.
 2. Two similar sets must share several of their rarest tokens. The sets that share such a token join
-   the block of the lowest among them, so every link lies inside some block.
+   the block of the lowest among them, so every link lies inside some block. A block whose lowest
+   set is in a lower block merges into that, which leaves about one block for a family of copies.
 3. Blocks are cut into tiles of bounded size, and each tile is joined by ``SignatureTree``.
 4. Where a block has several tiles, these are the upper nodes of its tree. Pairs of them are pruned
    by their greatest possible overlap and by being connected already; the rest are joined likewise.
@@ -74,15 +75,17 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     described = _described(texts, similarity)
     documents = materialize(described.drop("prefix"))
     sets = _distinct_sets(documents)
-    members = _block_members(_shared_prefix_tokens(described, sets), similarity)
-    release(described)
+    candidates = _candidates(_shared_prefix_tokens(described, sets), similarity)
+    members = _block_members(_merged(candidates), similarity)
+    release(described, candidates)
     tokens = _tokens_of(texts, sets, members, similarity)
 
-    links = _links_within(_dealt_tiles(members), tokens, similarity)
+    links = _links_within(_dealt_tiles(tokens), similarity)
     labels = connected_components(links)
     in_cut_blocks = members.filter(F.col("tiles") > 1)
     if not in_cut_blocks.isEmpty():
-        more = _links_within(_open_tile_pairs(in_cut_blocks, labels, similarity), tokens, similarity)
+        tasks = materialize(_open_tile_pairs(in_cut_blocks, labels, similarity))
+        more = _links_within(pick_rows(tokens, tasks, "node"), similarity)
         if not more.isEmpty():
             labels = connected_components(links.union(more))
         release(more)
@@ -146,7 +149,7 @@ def _shared_prefix_tokens(described: DataFrame, sets: DataFrame) -> DataFrame:
     return join_to_groups(likely, shared, "token", "sets", spread_by="node")
 
 
-def _block_members(shared: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidates(shared: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` of each ``block``, with the ``largest_partner`` size it could link with there.
 
     If the first token that two sets share has ``place`` tokens before it, those add to no overlap.
@@ -155,13 +158,28 @@ def _block_members(shared: DataFrame, similarity: Similarity) -> DataFrame:
     least_overlap = F.ceil(F.col("size") * top / bottom)
     shares_enough = F.count("*").over(Window.partitionBy("node")) * _TOKENS_PER_EXTRA > least_overlap
     summed_sizes = F.floor((F.col("size") - F.min("place")) * (top + bottom) / top)
-    candidates = materialize(
+    return materialize(
         shared.withColumn("enough", shares_enough)
         .filter(F.col("enough") & (F.col("size") - F.col("place") >= least_overlap))
         .groupBy("node", "size", "block")
         .agg((summed_sizes - F.col("size")).alias("largest_partner"))
-        .withColumn("weight", F.greatest("size", F.lit(similarity.tile_tokens // _SETS_PER_TILE)))
     )
+
+
+def _merged(candidates: DataFrame) -> DataFrame:
+    homes = candidates.groupBy("node").agg(F.min("block")).toDF("block", "home")
+    moves = materialize(candidates.groupBy("block").count().join(homes, "block").filter("home < block"))
+    return (
+        join_to_groups(candidates, moves, "block", "count", spread_by="node", how="left")
+        .groupBy("node", "size", F.coalesce("home", "block").alias("block"))
+        .agg(F.max("largest_partner").alias("largest_partner"))
+    )
+
+
+def _block_members(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The candidates whose size fits another's in their block, with the block's number of tiles."""
+    weight = F.greatest("size", F.lit(similarity.tile_tokens // _SETS_PER_TILE))
+    candidates = materialize(candidates.withColumn("weight", weight))
     blocks = materialize(
         candidates.groupBy("block").agg(
             *_size_bounds(),
@@ -172,7 +190,7 @@ def _block_members(shared: DataFrame, similarity: Similarity) -> DataFrame:
     fits = (F.col("size") <= F.col("max_partner")) & (F.col("largest_partner") >= F.col("min_size"))
     members = materialize(
         join_to_groups(candidates, blocks, "block", "sets", spread_by="node")
-        .filter(fits)
+        .filter(fits & (F.col("sets") > 1))
         .select(*candidates.columns, "tiles")
     )
     release(candidates, blocks)
@@ -186,23 +204,27 @@ def _size_bounds() -> list[Column]:
 def _tokens_of(
     texts: DataFrame, sets: DataFrame, members: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The whole sets of the block members. They are made again, as storing all would cost more."""
-    wanted = sets.select("node", "first.key").join(members.select("node").distinct(), "node")
+    """The members' ``blocks`` and whole sets. These are made again, as storing all costs more."""
+    blocks = members.groupBy("node").agg(F.collect_list(F.struct("block", "tiles")).alias("blocks"))
+    wanted = materialize(sets.select("node", "first.key").join(blocks, "node"))
 
     def shingle(rows: Rows) -> Rows:
-        return ((node, x.tobytes()) for node, x in with_shingle_sets(rows, similarity.width))
+        return ((*row, tokens.tobytes()) for *row, tokens in with_shingle_sets(rows, similarity.width))
 
-    picked = pick_rows(texts, materialize(wanted)).dropDuplicates(["key"])
-    return materialize(map_rows(picked.select("node", "text"), shingle, "node long, tokens binary"))
+    picked = pick_rows(texts, wanted).dropDuplicates(["key"]).select("node", "blocks", "text")
+    schema = "node bigint, blocks array<struct<block: bigint, tiles: bigint>>, tokens binary"
+    return materialize(map_rows(picked, shingle, schema))
 
 
-def _dealt_tiles(members: DataFrame) -> DataFrame:
-    """Deal each block out to its tiles. Its lowest set goes to all, which ties a family together."""
+def _dealt_tiles(tokens: DataFrame) -> DataFrame:
+    """Deal each block out to its tiles. Its lowest set goes to all, to tie a family together."""
     own = F.array(F.pmod(F.xxhash64("block", "node"), "tiles"))
     every = F.sequence(F.lit(0), F.col("tiles") - 1)
-    tile = F.explode(F.when(F.col("node") == F.col("block"), every).otherwise(own))
-    task = F.struct("block", "tile").alias("task")
-    return members.withColumn("tile", tile).select(task, "node", F.col("node").alias("component"))
+    return (
+        tokens.select("node", "tokens", F.inline("blocks"))
+        .withColumn("tile", F.explode(F.when(F.col("node") == F.col("block"), every).otherwise(own)))
+        .select(F.struct("block", "tile").alias("task"), F.col("node").alias("component"), "tokens")
+    )
 
 
 def _open_tile_pairs(members: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
@@ -257,7 +279,7 @@ def _tiles_by_component(members: DataFrame, labels: DataFrame, similarity: Simil
     return materialize(in_order.select(tile, "node", "component", "size", "largest_partner"))
 
 
-def _links_within(tasks: DataFrame, tokens: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_within(tasks: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that span whatever the sets of each ``task`` connect."""
     ratio = similarity.ratio
 
@@ -269,7 +291,7 @@ def _links_within(tasks: DataFrame, tokens: DataFrame, similarity: Similarity) -
                 reached = SignatureTree(sets, np.array(components)).connect(ratio).tolist()
                 yield from sorted({(a, b) for a, b in zip(components, reached) if a != b})
 
-    loaded = tasks.join(tokens, "node").select("task", "component", "tokens")
+    loaded = tasks.select("task", "component", "tokens")
     by_task = loaded.repartition("task").sortWithinPartitions("task")
     return materialize(map_rows(by_task, join_tiles, "a bigint, b bigint"))
 
