@@ -1,6 +1,6 @@
 """Preparing text corpora for language model training.
 
 The operators take and return DataFrames; ``jobs`` applies them to a data folder. Documents have an
-integer ``doc_id`` and a ``text``, pages an integer ``page_id``, a ``url`` and ``html``. Nothing else
-in the library depends on this package.
+integer ``doc_id`` and a ``text``, pages an integer ``page_id``, a ``url`` and ``html``. Nothing
+else in the library depends on this package.
 """

@@ -85,7 +85,9 @@ class ByteBpe:
         ranks = self._ranks(docs)
         return map_rows(
             id_and_text(docs),
-            lambda rows: _decode_rows(_encode_rows(rows, ranks, self.piece_length), ranks, keep_ids),
+            lambda rows: _decode_rows(
+                _encode_rows(rows, ranks, self.piece_length), ranks, keep_ids
+            ),
             _DECODED + _WITH_IDS if keep_ids else _DECODED,
         )
 
@@ -96,7 +98,9 @@ class ByteBpe:
 def _encode_rows(rows: Rows, ranks: Broadcast[bytes], piece_length: int) -> Rows:
     encoding = _encoding(ranks.value)
     for doc_id, text in rows:
-        parts = [ids for piece in safe_pieces(text, piece_length) for ids in _encode(encoding, piece)]
+        parts = [
+            ids for piece in safe_pieces(text, piece_length) for ids in _encode(encoding, piece)
+        ]
         yield doc_id, np.concatenate(parts).view(np.int32)
 
 

@@ -39,7 +39,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         own = step.filter(F.col("root") == F.col("parent"))
         merged = lookup(own, labels.withColumnRenamed("node", "root"), ["root"])
         coarser = labels
-        labels = materialize(merged.select("node", F.coalesce("component", "root").alias("component")))
+        labels = materialize(
+            merged.select("node", F.coalesce("component", "root").alias("component"))
+        )
         release(step, coarser)
     return labels
 
@@ -49,7 +51,9 @@ def _contract(links: Rows, step: int) -> Rows:
     lots = scrambled(scrambled(ends.view(np.uint64)) + np.uint64(step))
     _, first, places = np.unique(lots, return_index=True, return_inverse=True)
     nodes = ends[first]
-    return zip(nodes.tolist(), nodes[_lowest_reachable(places[::2], places[1::2], len(nodes))].tolist())
+    return zip(
+        nodes.tolist(), nodes[_lowest_reachable(places[::2], places[1::2], len(nodes))].tolist()
+    )
 
 
 def _lowest_reachable(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:

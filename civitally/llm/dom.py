@@ -48,7 +48,7 @@ class Element:
             elements += element.children()
         return elements
 
-    def path_up(self) -> "Iterator[Element]":
+    def path_up(self) -> Iterator["Element"]:
         """This element and its ancestors."""
         element = self
         while element is not None:

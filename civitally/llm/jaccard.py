@@ -140,10 +140,14 @@ def _distinct_sets(documents: DataFrame) -> DataFrame:
 
 def _shared_prefix_tokens(described: DataFrame, sets: DataFrame) -> DataFrame:
     """A row for each ``place`` in a set's prefix whose token is in another's, with its ``block``."""
-    copies = described.select("node").join(sets, "node", "left_anti").withColumn("copy", F.lit(True))
+    copies = described.select("node").join(sets, "node", "left_anti").withColumn(
+        "copy", F.lit(True)
+    )
     originals = annotate_rows(described, materialize(copies), "node").filter(F.isnull("copy"))
     postings = originals.select("node", "size", F.posexplode("prefix").alias("place", "token"))
-    holders = postings.groupBy("token").agg(F.min("node").alias("block"), F.count("*").alias("sets"))
+    holders = postings.groupBy("token").agg(
+        F.min("node").alias("block"), F.count("*").alias("sets")
+    )
     shared = materialize(holders.filter(F.col("sets") > 1))
     likely, _ = split_by_keys(postings, shared, ["token"])
     return join_to_groups(likely, shared, "token", "sets", spread_by="node")
@@ -156,7 +160,9 @@ def _candidates(shared: DataFrame, similarity: Similarity) -> DataFrame:
     """
     top, bottom = similarity.ratio.as_integer_ratio()
     least_overlap = F.ceil(F.col("size") * top / bottom)
-    shares_enough = F.count("*").over(Window.partitionBy("node")) * _TOKENS_PER_EXTRA > least_overlap
+    shares_enough = F.count("*").over(
+        Window.partitionBy("node")
+    ) * _TOKENS_PER_EXTRA > least_overlap
     summed_sizes = F.floor((F.col("size") - F.min("place")) * (top + bottom) / top)
     return materialize(
         shared.withColumn("enough", shares_enough)
@@ -168,7 +174,9 @@ def _candidates(shared: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _merged(candidates: DataFrame) -> DataFrame:
     homes = candidates.groupBy("node").agg(F.min("block")).toDF("block", "home")
-    moves = materialize(candidates.groupBy("block").count().join(homes, "block").filter("home < block"))
+    moves = materialize(
+        candidates.groupBy("block").count().join(homes, "block").filter("home < block")
+    )
     return (
         join_to_groups(candidates, moves, "block", "count", spread_by="node", how="left")
         .groupBy("node", "size", F.coalesce("home", "block").alias("block"))
@@ -209,7 +217,9 @@ def _tokens_of(
     wanted = materialize(sets.select("node", "first.key").join(blocks, "node"))
 
     def shingle(rows: Rows) -> Rows:
-        return ((*row, tokens.tobytes()) for *row, tokens in with_shingle_sets(rows, similarity.width))
+        return (
+            (*row, tokens.tobytes()) for *row, tokens in with_shingle_sets(rows, similarity.width)
+        )
 
     picked = pick_rows(texts, wanted).dropDuplicates(["key"]).select("node", "blocks", "text")
     schema = "node bigint, blocks array<struct<block: bigint, tiles: bigint>>, tokens binary"
@@ -222,7 +232,9 @@ def _dealt_tiles(tokens: DataFrame) -> DataFrame:
     every = F.sequence(F.lit(0), F.col("tiles") - 1)
     return (
         tokens.select("node", "tokens", F.inline("blocks"))
-        .withColumn("tile", F.explode(F.when(F.col("node") == F.col("block"), every).otherwise(own)))
+        .withColumn(
+            "tile", F.explode(F.when(F.col("node") == F.col("block"), every).otherwise(own))
+        )
         .select(F.struct("block", "tile").alias("task"), F.col("node").alias("component"), "tokens")
     )
 

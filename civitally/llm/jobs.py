@@ -21,8 +21,10 @@ SOURCE_WEIGHTS = (5, 2, 1)
 HELD_OUT_FOLDS = 5
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every document, and give the digests of its ids and of the decoded bytes."""
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document, and give the digests of its ids and decoded bytes."""
     bpe = ByteBpe(tokenizer_file(RANK_FILE, tokenizer_dir))
     decoded = bpe.round_trip(read_corpus(spark, data_dir))
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
@@ -66,7 +68,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     return warc.page_records(warc.read_warc(spark, folder))
 
 
-def repeated_lines(spark: SparkSession, data_dir: str, min_length: int = MIN_LINE_LENGTH) -> DataFrame:
+def repeated_lines(
+    spark: SparkSession, data_dir: str, min_length: int = MIN_LINE_LENGTH
+) -> DataFrame:
     """Drop the lines that an earlier document holds, and give the digest of what remains."""
     cleaned = drop_repeated_lines(read_corpus(spark, data_dir), min_length)
     return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
@@ -89,7 +93,7 @@ def token_file_round_trip(
     tokenizer_dir: str | None = None,
     end_id: int = 2,
 ) -> DataFrame:
-    """Write every document's ids to the subfolder ``tokens``, and report each as it is read back."""
+    """Write every document's ids to the subfolder ``tokens``, and report each as read back."""
     folder = f"{output_folder(spark, output_dir)}/tokens"
     tokenizer = tokenizer_file(TOKENIZER_FILE, tokenizer_dir)
     token_files.write_tokens(read_corpus(spark, data_dir), folder, tokenizer, end_id)

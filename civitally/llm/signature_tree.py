@@ -23,7 +23,8 @@ class _Level:
     bitmaps: np.ndarray
     min_size: np.ndarray
     max_size: np.ndarray
-    # The most tokens that a set below shares with any others, and that it hides behind a shared bit.
+    # The most tokens that a set below shares with any others, and that it hides behind a shared
+    # bit.
     max_shared: np.ndarray
     max_hidden: np.ndarray
 
@@ -66,7 +67,7 @@ class SignatureTree:
         self.checked = 0
 
     def connect(self, threshold: Fraction) -> np.ndarray:
-        """For each set, the lowest label it reaches by links of at least that Jaccard similarity."""
+        """For each set, the lowest label it reaches by links of at least that similarity."""
         root = np.zeros(1, np.int64)
         pending = [(len(self._levels) - 1, root, root)]
         while pending:
@@ -97,7 +98,9 @@ class SignatureTree:
                 continue
             self.checked += 1
             x, y = self._sets[one], self._sets[other]
-            if _is_similar(len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y), threshold):
+            if _is_similar(
+                len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y), threshold
+            ):
                 low, high = sorted((labels[one], labels[other]))
                 labels[labels == high] = low
 

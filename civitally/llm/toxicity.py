@@ -28,7 +28,7 @@ _ROWS_PER_SHARE = 8_000
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``max_training_rows`` bounds the sample of labelled rows, which is drawn by a hash of the id."""
+    """``max_training_rows`` bounds the sample of labelled rows, drawn by a hash of the id."""
 
     max_training_rows: int = 40_000
     features: int = 2_048
@@ -94,7 +94,9 @@ def fit_toxicity(
     rows, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     vocabulary = _telling_terms(examples, rows, toxic, settings.features)
     prior = (toxic + 0.5) / (rows + 2)
-    machine = FactorizationMachine.untrained(len(vocabulary.terms), settings.rank, prior, settings.seed)
+    machine = FactorizationMachine.untrained(
+        len(vocabulary.terms), settings.rank, prior, settings.seed
+    )
     if len(vocabulary.terms):
         encoded = _encoded(examples, vocabulary)
         for number in range(settings.passes):
@@ -146,7 +148,10 @@ def _telling_terms(examples: DataFrame, rows: int, toxic: int, count: int) -> Vo
     with_term, toxic_with_term = F.col("all"), F.col("toxic")
     evidence = sum(
         F.when(seen > 0, seen * F.log(seen / (among * share))).otherwise(0.0)
-        for among, hits in [(with_term, toxic_with_term), (rows - with_term, toxic - toxic_with_term)]
+        for among, hits in [
+            (with_term, toxic_with_term),
+            (rows - with_term, toxic - toxic_with_term),
+        ]
         for seen, share in [(hits, toxic / rows), (among - hits, 1 - toxic / rows)]
     )
     best = totals.filter(with_term > 1).orderBy(evidence.desc(), "term").limit(count)
@@ -156,7 +161,9 @@ def _telling_terms(examples: DataFrame, rows: int, toxic: int, count: int) -> Vo
 def _count_terms(rows: Rows) -> Rows:
     for batch in in_batches(rows, _text_weight, _CHARS_COUNTED_AT_ONCE):
         for label in {label for label, _ in batch}:
-            parts = in_batches((row for row in batch if row[0] == label), _text_weight, _CHARS_AT_ONCE)
+            parts = in_batches(
+                (row for row in batch if row[0] == label), _text_weight, _CHARS_AT_ONCE
+            )
             found = [counted_terms(hashed_terms([text for _, text in part]))[1] for part in parts]
             terms, texts = np.unique(np.concatenate(found, dtype=np.int32), return_counts=True)
             yield label, terms, texts.astype(np.int32)
@@ -180,6 +187,8 @@ def _train_once(
     dealt = encoded.withColumn("share", F.pmod("example.lot", F.lit(shares)))
     in_order = dealt.repartitionByRange(shares, "share").sortWithinPartitions("share", "example")
     schema = "share bigint, rows bigint, parameters binary"
-    copies = sorted(map_rows(in_order.select("share", "example.toxic", "features"), train, schema).collect())
+    copies = sorted(
+        map_rows(in_order.select("share", "example.toxic", "features"), train, schema).collect()
+    )
     parameters = [np.frombuffer(copy.parameters) for copy in copies]
     return machine.with_parameters(np.average(parameters, 0, [copy.rows for copy in copies]))

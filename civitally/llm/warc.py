@@ -34,7 +34,9 @@ CHUNKS = """
     digest_so_far string, headers map<string, string>"""
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _RECORD_END = b"\r\n\r\n"
 _GZIP_LEVEL = 3
 _MAX_HEAD_BYTES = 2**24
@@ -80,7 +82,9 @@ def read_warc(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES)
     payload up to its end; the last also has the WARC ``headers``, named in lower case. An empty
     payload is one empty chunk. A cut-off record or a wrong SHA-256 digest is an error.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.format("binaryFile").option(
+        "pathGlobFilter", "*.{warc,warc.gz}"
+    ).load(folder)
 
     def read(rows: Rows) -> Rows:
         for (path,) in rows:
