@@ -83,13 +83,11 @@ class ByteBpe:
     def round_trip(self, docs: DataFrame, keep_ids: bool = False) -> DataFrame:
         """``decode`` of ``encode`` in one Python worker, which spares the ids two transfers."""
         ranks = self._ranks(docs)
-        return map_rows(
-            id_and_text(docs),
-            lambda rows: _decode_rows(
-                _encode_rows(rows, ranks, self.piece_length), ranks, keep_ids
-            ),
-            _DECODED + _WITH_IDS if keep_ids else _DECODED,
-        )
+
+        def both(rows: Rows) -> Rows:
+            return _decode_rows(_encode_rows(rows, ranks, self.piece_length), ranks, keep_ids)
+
+        return map_rows(id_and_text(docs), both, _DECODED + _WITH_IDS if keep_ids else _DECODED)
 
     def _ranks(self, df: DataFrame) -> Broadcast[bytes]:
         return df.sparkSession.sparkContext.broadcast(Path(self.rank_file).read_bytes())

@@ -51,9 +51,8 @@ def _contract(links: Rows, step: int) -> Rows:
     lots = scrambled(scrambled(ends.view(np.uint64)) + np.uint64(step))
     _, first, places = np.unique(lots, return_index=True, return_inverse=True)
     nodes = ends[first]
-    return zip(
-        nodes.tolist(), nodes[_lowest_reachable(places[::2], places[1::2], len(nodes))].tolist()
-    )
+    roots = nodes[_lowest_reachable(places[::2], places[1::2], len(nodes))]
+    return zip(nodes.tolist(), roots.tolist())
 
 
 def _lowest_reachable(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:

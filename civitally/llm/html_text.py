@@ -147,18 +147,16 @@ def _is_main(element: Element) -> bool:
 
 
 def _is_header(element: Element) -> bool:
-    return element.tag == "header" or _FURNITURE_WORDS.intersection(
-        _name_words(element)
-    ) == {"header"}
+    purposes = _FURNITURE_WORDS.intersection(_name_words(element))
+    return element.tag == "header" or purposes == {"header"}
 
 
 def _headed_by(heading: Element) -> Element | None:
     """The article, or the run of paragraphs, that a top heading belongs to."""
     container = next(x for x in heading.parent.path_up() if not _is_header(x))
     paragraphs = sum(child.tag == "p" for child in container.children())
-    return container if container.tag == "article" or _is_main(
-        container
-    ) or paragraphs > 1 else None
+    is_article = container.tag == "article" or _is_main(container) or paragraphs > 1
+    return container if is_article else None
 
 
 def _headlines(header: Element) -> Iterator[Element]:

@@ -104,7 +104,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each of the ``similar_groups``, that with the smallest id, with all its columns."""
+    """One row of each of the ``similar_groups``, the smallest id, with all its columns."""
     grouped = similar_groups(docs, similarity).filter(F.col("component_size") > 1)
     copies = grouped.select("key", F.col("leads").cast("long").alias("copies")).distinct()
     return repeat_rows(docs, document_key(), copies)
@@ -139,10 +139,8 @@ def _distinct_sets(documents: DataFrame) -> DataFrame:
 
 
 def _shared_prefix_tokens(described: DataFrame, sets: DataFrame) -> DataFrame:
-    """A row for each ``place`` in a set's prefix whose token is in another's, with its ``block``."""
-    copies = described.select("node").join(sets, "node", "left_anti").withColumn(
-        "copy", F.lit(True)
-    )
+    """A row for each ``place`` in a set's prefix whose token is shared, with its ``block``."""
+    copies = described.join(sets, "node", "left_anti").select("node", F.lit(True).alias("copy"))
     originals = annotate_rows(described, materialize(copies), "node").filter(F.isnull("copy"))
     postings = originals.select("node", "size", F.posexplode("prefix").alias("place", "token"))
     holders = postings.groupBy("token").agg(
@@ -160,12 +158,10 @@ def _candidates(shared: DataFrame, similarity: Similarity) -> DataFrame:
     """
     top, bottom = similarity.ratio.as_integer_ratio()
     least_overlap = F.ceil(F.col("size") * top / bottom)
-    shares_enough = F.count("*").over(
-        Window.partitionBy("node")
-    ) * _TOKENS_PER_EXTRA > least_overlap
+    n_shared = F.count("*").over(Window.partitionBy("node"))
     summed_sizes = F.floor((F.col("size") - F.min("place")) * (top + bottom) / top)
     return materialize(
-        shared.withColumn("enough", shares_enough)
+        shared.withColumn("enough", n_shared * _TOKENS_PER_EXTRA > least_overlap)
         .filter(F.col("enough") & (F.col("size") - F.col("place") >= least_overlap))
         .groupBy("node", "size", "block")
         .agg((summed_sizes - F.col("size")).alias("largest_partner"))

@@ -122,9 +122,8 @@ def _assessed(
     base_failed = (n_words < rules.min_words) | too_repetitive
     # The divergence to be expected of so many words drawn from the reference itself.
     noise = F.try_divide(F.lit(rules.common_words / (8 * math.log(2))), n_words)
-    of_words = F.greatest(
-        F.col("word_distance") ** 2 - noise, F.lit(0)
-    ) / rules.max_word_distance**2
+    beyond_noise = F.greatest(F.col("word_distance") ** 2 - noise, F.lit(0))
+    of_words = beyond_noise / rules.max_word_distance**2
     diverges = (F.col("char_distance") / rules.max_char_distance) ** 2 + of_words > 1
     return with_computed(texts, **measures).select(
         *["row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],

@@ -87,9 +87,8 @@ def _word_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     hashes = lengths.view(np.uint64) * _MULTIPLIERS[0]
     for offset in range(0, _SHORT_WORD, 8):
         words = np.flatnonzero(lengths > offset) if offset else slice(None)
-        part = eights[starts[words] + offset] & _FIRST_BYTES.take(
-            lengths[words] - offset, mode="clip"
-        )
+        own_bytes = _FIRST_BYTES.take(lengths[words] - offset, mode="clip")
+        part = eights[starts[words] + offset] & own_bytes
         hashes[words] = scrambled(hashes[words] ^ part)
     for word in np.flatnonzero(lengths > _SHORT_WORD):
         hashes[word] = xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])

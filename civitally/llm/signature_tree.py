@@ -23,8 +23,7 @@ class _Level:
     bitmaps: np.ndarray
     min_size: np.ndarray
     max_size: np.ndarray
-    # The most tokens that a set below shares with any others, and that it hides behind a shared
-    # bit.
+    # The most tokens that one set below shares with others, and that have no bit of their own.
     max_shared: np.ndarray
     max_hidden: np.ndarray
 
@@ -98,9 +97,8 @@ class SignatureTree:
                 continue
             self.checked += 1
             x, y = self._sets[one], self._sets[other]
-            if _is_similar(
-                len(np.intersect1d(x, y, assume_unique=True)), len(x) + len(y), threshold
-            ):
+            overlap = len(np.intersect1d(x, y, assume_unique=True))
+            if _is_similar(overlap, len(x) + len(y), threshold):
                 low, high = sorted((labels[one], labels[other]))
                 labels[labels == high] = low
 

@@ -82,9 +82,7 @@ def read_warc(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES)
     payload up to its end; the last also has the WARC ``headers``, named in lower case. An empty
     payload is one empty chunk. A cut-off record or a wrong SHA-256 digest is an error.
     """
-    files = spark.read.format("binaryFile").option(
-        "pathGlobFilter", "*.{warc,warc.gz}"
-    ).load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
 
     def read(rows: Rows) -> Rows:
         for (path,) in rows:

@@ -104,6 +104,5 @@ def test_job_stores_the_sample_in_under_twelve_bits_an_id(spark, tiny_data, outp
     lengths = list(map(len, ids))
     expected = zip(doc_ids, accumulate(lengths, initial=0), lengths, map(zlib.crc32, ids))
     assert_same_rows(jobs.token_file_round_trip(spark, tiny_data, output), expected)
-    assert 8 * sum(
-        file.stat().st_size for file in Path(output).rglob("*.tokens")
-    ) < 12 * sum(lengths)
+    stored_bytes = sum(file.stat().st_size for file in Path(output).rglob("*.tokens"))
+    assert 8 * stored_bytes < 12 * sum(lengths)
