@@ -179,9 +179,8 @@ def test_arima_keeps_a_long_memory_also_in_a_shortened_series(spark):
         {"carried": F.lit(None).cast("array<double>"), "first": F.lit(at(24_990))}
     )
     for kept in (series, arima.shortened(cut_short, "first")):
-        for last in latest_windows(
-            arima.with_arima_forecasts(arima.with_changes(kept), models)
-        ).collect():
+        predicted = arima.with_arima_forecasts(arima.with_changes(kept), models)
+        for last in latest_windows(predicted).collect():
             assert (last.ar, last.ma) == pytest.approx(processes[last.zone_id], abs=0.05)
             expected = arima_by_hand(levels[last.zone_id], last.ar, last.ma, steps=6)
             assert last.arima_30min == pytest.approx(expected, abs=1e-9)

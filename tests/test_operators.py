@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from civitally.functions.geo import EARTH_RADIUS_M
+from civitally.operators import paths
 from civitally.operators.asof import Timeline
 from civitally.operators.intervals import count_covering, with_covered
 from civitally.operators.joins import HotKeySplit, lookup
@@ -236,3 +237,20 @@ def test_path_is_traced_back_to_the_origin_and_takes_no_side_road(spark, depth):
     labels = from_rows(spark, main_road + side_roads, "node string, previous string")
     destination = from_rows(spark, [(f"n{depth}",)], "node string")
     assert_same_rows(path_to(labels, destination), main_road[: depth + 1])
+
+
+def test_a_route_step_writes_only_the_labels_of_its_own_blocks(spark, monkeypatch):
+    written, store = [], paths.materialize
+
+    def count_and_store(df):
+        table = store(df)
+        if "offered" in df.columns:
+            written.append(table.count())
+        return table
+
+    monkeypatch.setattr(paths, "materialize", count_and_store)
+    road = [(f"n{i}", f"n{i + 1}", 0, 1.0, i) for i in range(50)]
+    schema = "source string, target string, penalty bigint, cost double, locality bigint"
+    origins = from_rows(spark, [("n0",)], "node string")
+    assert shortest_paths(from_rows(spark, road, schema), origins, block_edges=10).count() == 51
+    assert len(written) == 5 and max(written) <= 12

@@ -104,9 +104,8 @@ def test_reruns_take_in_what_the_archive_has_gained(spark, folder, output):
     assert sweep(output_dir=output) == sweep() == kept
     assert spark.read.parquet(f"{output}/raw_traffic").isEmpty()
     assert spark.read.parquet(f"{output}/incidents").first().details is None
-    assert rows(
-        upkeep.raw_traffic_merge(spark, folder.path, output).select("ts")
-    ) == [(at(days=10),)]
+    merged = upkeep.raw_traffic_merge(spark, folder.path, output)
+    assert rows(merged.select("ts")) == [(at(days=10),)]
 
 
 def test_patterns_count_messages_that_come_out_of_order_once(spark, folder, output):
