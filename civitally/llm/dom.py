@@ -1,5 +1,6 @@
 """A forgiving element tree for web pages, on the standard library's HTML tokenizer."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -26,6 +27,8 @@ _IMPLIED_ENDS = {
     "a": ({"a"}, BLOCKS),
 }
 _HOLD_OWN_PARAGRAPHS = frozenset("button noscript object template svg".split())
+# Python refuses to read a number of thousands of digits. Eight are beyond Unicode already.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False, repr=False)
@@ -60,7 +63,7 @@ def parse_page(html: str) -> Element:
     """The body of a page, with character references decoded. Any text is accepted."""
     builder = _TreeBuilder()
     # Browsers read a marked section as a comment; the tokenizer rejects those it does not know.
-    builder.feed(html.replace("<![", "<! ["))
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
     builder.close()
     return builder.body
 

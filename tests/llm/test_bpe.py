@@ -30,7 +30,7 @@ def bpe(**options):
     return ByteBpe(tokenizer_file(jobs.RANK_FILE), **options)
 
 
-@settings(max_examples=500, deadline=None, database=None)
+@settings(max_examples=500, deadline=None, derandomize=True)
 @given(st.text("ab's 1.\n\t\x1c\x85\xa0\u3000é漢", max_size=40), st.integers(1, 5))
 def test_pieces_give_the_tokens_of_the_whole_text(text, length):
     encode = library().encode_ordinary

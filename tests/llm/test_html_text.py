@@ -73,7 +73,11 @@ def test_blocks_references_and_unclosed_tags():
     assert main_text(page).split("\n") == lines
 
 
-@settings(max_examples=400, deadline=None, database=None)
+def test_references_of_thousands_of_digits():
+    assert main_text(f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65;") == "\N{REPLACEMENT CHARACTER} A"
+
+
+@settings(max_examples=400, deadline=None, derandomize=True)
 @given(
     st.lists(
         st.sampled_from(

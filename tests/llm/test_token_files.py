@@ -60,7 +60,7 @@ def test_each_order_of_context_shortens_the_code():
     assert bits_per_id([cycle * 24]) < 2
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.text("ab's 1.\n\r\t\x1c\x85\xa0\u3000«é漢", max_size=30), min_size=1, max_size=4))
 def test_remembered_words_give_the_ids_of_the_whole_text(texts):
     found = encoders()[1].encode([text.encode() for text in texts])
