@@ -20,8 +20,9 @@ _ORDER_2, _ORDER_1, _ORDER_0, _UNIFORM = range(4)
 _SHARE_BITS = 15
 _LEARNING_SHIFT = 6
 _SITUATIONS = 16
-_CONTEXT_BITS = 12
-_FIRST_COUNT, _LONGEST_BETWEEN_COUNTS = 32, 2048
+_CONTEXT_BITS = 11
+_FIRST_COUNT, _LONGEST_BETWEEN_COUNTS = 32, 1024
+_STEPS_AT_ONCE = 8
 _WORD_BITS = 32
 _MIN_RANGE = 2**30
 
@@ -41,21 +42,16 @@ def encode_blocks(blocks: np.ndarray, vocabulary: int) -> list[bytes]:
     for start, end in _segments(length):
         totals = np.array([1, 1, start, vocabulary])
         found = _look_up(blocks[:, :start], blocks[:, start:end], vocabulary)
-        for ids, counted in zip(blocks[:, start:end].T, found.T):
-            ids, counted = ids.astype(np.int64), np.ascontiguousarray(counted)
-            after_two, after_one = model.predict()
+        # Knowing the ids in advance, the encoder can put several steps into each array operation.
+        for step in range(0, end - start, _STEPS_AT_ONCE):
+            ids, first, count = _unpack(found[:, step : step + _STEPS_AT_ONCE].T.copy())
+            after_two, after_one = model.predict_and_remember(ids)
             missed_two = ids != after_two
             missed = missed_two & (ids != after_one)
-            unseen = counted == 0
-            source = missed_two.astype(np.int64) + missed + (missed & unseen)
-            _, first, count = _unpack(counted)
-            encoder.narrow(
-                *model.share(source),
-                totals[source],
-                (first + ids * unseen) * missed,
-                np.maximum(count * missed, 1),
-            )
-            model.learn(ids, source)
+            source = (missed_two.view(np.uint8) + missed + (missed & (count == 0))).astype(np.int64)
+            ends = model.mix_and_learn(after_two, after_one, source)
+            slots = totals.take(source), first * missed, np.maximum(count * missed, 1)
+            encoder.narrow(*_share(ends, source), *slots)
     return encoder.finish()
 
 
@@ -70,112 +66,150 @@ def decode_blocks(codes: Sequence[bytes], length: int, vocabulary: int) -> np.nd
         runs, _ = _runs(blocks[:start].T)
         by_slot, first_slot = np.repeat(runs, _unpack(runs)[2]), lane * start
         for step in range(start, end):
-            after_two, after_one = model.predict()
-            source = model.source_at(decoder.point())
-            slot = decoder.slot(*model.share(source), totals[source])
-            offers[_ORDER_2], offers[_ORDER_1] = after_two, after_one
-            offers[:_ORDER_0] = _pack(offers[:_ORDER_0], 0, 1)
+            offers[_ORDER_2], offers[_ORDER_1] = predictions = model.predict()
+            ends = model.mix(*predictions)
+            source = _source_at(ends, decoder.point())
+            slot = decoder.slot(*_share(ends, source), totals.take(source))
             if start:
-                offers[_ORDER_0] = by_slot.take(first_slot + slot, mode="clip")
-            offers[_UNIFORM] = _pack(slot, slot, 1)
+                by_slot.take(first_slot + slot, mode="clip", out=offers[_ORDER_0])
+            np.multiply(slot, _pack(1, 1, 0), out=offers[_UNIFORM])
             ids, first, count = _unpack(offers.take(source * lanes + lane))
-            decoder.narrow(first, count)
-            model.learn(ids, source)
+            decoder.narrow(first, np.maximum(count, 1))
+            model.learn(ends, ids, source)
             blocks[step] = ids
     return blocks.T
 
 
 class _Model:
-    """The order-1 and order-2 predictions and the mixer, for each lane."""
+    """The order-1 and order-2 predictions and the mixers of each lane.
+
+    The decoder calls ``predict``, ``mix`` and ``learn`` for one step. The encoder has the same done
+    for several steps, the rows of its arrays. The four ends of a mixer travel as one 64-bit word.
+    """
 
     def __init__(self, lanes: int):
         lane = np.arange(lanes)
-        self._tables, self._mixers, self._rows = lane << _CONTEXT_BITS, lane * _SITUATIONS, lane * 4
-        self._after_one, self._after_two = np.full((2, lanes << _CONTEXT_BITS), -1, np.int32)
-        self._one = self._two = self._tables
-        self._previous = self._last_source = np.zeros(lanes, np.int64)
-        # The four ends of a mixer are fetched and stored as one 64-bit word.
-        self._all_ends = np.tile(_FIRST_ENDS, lanes * _SITUATIONS).view(np.uint64)
+        self._tables, self._mixers = lane << _CONTEXT_BITS, lane * _SITUATIONS
+        self._after_two, self._after_one = np.full((2, lanes << _CONTEXT_BITS), -1, np.int32)
+        self._ends = np.tile(_FIRST_ENDS, lanes * _SITUATIONS).view(np.uint64)
+        self._before_last = self._last = self._last_source = np.zeros(lanes, np.int64)
 
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
-        two, one = self._after_two.take(self._two), self._after_one.take(self._one)
-        self._mixer = self._mixers + self._last_source * 4 + (two >= 0) * 2 + (one == two)
-        self._ends = self._all_ends.take(self._mixer).view(np.uint16)
-        return two, one
-
-    def source_at(self, point: np.ndarray) -> np.ndarray:
-        passed = self._ends <= np.repeat(point.astype(np.uint16), 4)
-        return np.minimum(np.bitwise_count(passed.view(np.uint32)), _UNIFORM).astype(np.int64)
-
-    def share(self, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where a prediction's share starts, and its width."""
-        at = self._rows + source
-        # Before a lane's first end stands the last of another lane, which the mask turns into 0.
-        start = self._ends.take(at - 1) & (2**_SHARE_BITS - 1)
-        return start, self._ends.take(at) - start
-
-    def learn(self, ids: np.ndarray, source: np.ndarray) -> None:
-        self._ends += _REWARDS.take(source).view(np.uint16) - (self._ends >> _LEARNING_SHIFT)
-        self._all_ends[self._mixer] = self._ends.view(np.uint64)
-        self._after_one[self._one] = self._after_two[self._two] = ids.astype(np.int32)
-        self._one = self._tables + (ids & (2**_CONTEXT_BITS - 1))
-        self._two = self._tables + ((self._previous * 2_531 + ids) & (2**_CONTEXT_BITS - 1))
-        self._previous, self._last_source = ids, source
+        self._two, self._one = self._contexts(self._before_last, self._last)
+        return self._after_two.take(self._two), self._after_one.take(self._one)
+
+    def mix(self, after_two: np.ndarray, after_one: np.ndarray) -> np.ndarray:
+        self._mixer = self._situation(after_two, after_one, self._last_source)
+        return self._ends.take(self._mixer)
+
+    def learn(self, ends: np.ndarray, ids: np.ndarray, source: np.ndarray) -> None:
+        self._ends[self._mixer] = _moved(ends, _REWARDS.take(source))
+        self._after_two[self._two] = self._after_one[self._one] = ids.astype(np.int32)
+        self._before_last, self._last, self._last_source = self._last, ids, source
+
+    def predict_and_remember(self, ids: np.ndarray) -> np.ndarray:
+        history = np.vstack([self._before_last, self._last, ids])
+        self._before_last, self._last = history[-2:]
+        predictions, actual = np.empty((2, *ids.shape), np.int32), ids.astype(np.int32)
+        contexts = self._contexts(history[:-2], history[1:-1])
+        for table, places, rows in zip((self._after_two, self._after_one), contexts, predictions):
+            for place, predicted, seen in zip(places, rows, actual):
+                table.take(place, mode="clip", out=predicted)
+                table[place] = seen
+        return predictions
+
+    def mix_and_learn(
+        self, after_two: np.ndarray, after_one: np.ndarray, source: np.ndarray
+    ) -> np.ndarray:
+        mixers = self._situation(after_two, after_one, np.vstack([self._last_source, source[:-1]]))
+        self._last_source, used = source[-1], np.empty(source.shape, np.uint64)
+        for mixer, ends, reward in zip(mixers, used, _REWARDS.take(source)):
+            self._ends[mixer] = _moved(self._ends.take(mixer, mode="clip", out=ends), reward)
+        return used
+
+    def _contexts(self, before_last: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        mask = 2**_CONTEXT_BITS - 1
+        return self._tables + ((before_last * 1_307 + last) & mask), self._tables + (last & mask)
+
+    def _situation(
+        self, after_two: np.ndarray, after_one: np.ndarray, last_source: np.ndarray
+    ) -> np.ndarray:
+        offered = (after_two >= 0).view(np.uint8)
+        return self._mixers + (last_source << 2) + (offered + offered + (after_two == after_one))
+
+
+def _moved(ends: np.ndarray, reward: np.ndarray) -> np.ndarray:
+    return ends - (ends.view(np.uint16) >> _LEARNING_SHIFT).view(np.uint64) + reward
+
+
+def _share(ends: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a prediction's share starts, and its width."""
+    ends, place = ends.view(np.int64), source << 4
+    start = (ends << 16 >> place) & 0xFFFF
+    return start, ((ends >> place) & 0xFFFF) - start
+
+
+def _source_at(ends: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """The prediction in whose share a point lies: the number of ends that it has passed."""
+    passed = ends.view(np.uint16) <= (point * 0x1_0001_0001).view(np.uint16)
+    return np.bitwise_count(passed.view(np.uint32)).astype(np.int64)
 
 
 class _Encoder:
     def __init__(self, lanes: int, length: int):
         self._low, self._range = np.zeros(lanes, np.int64), np.full(lanes, _MIN_RANGE)
-        self._words = np.zeros((length + 1, lanes), np.int64)
-        self._written = np.zeros(lanes, np.int64)
-
-    def narrow(self, start, width, total, first, count) -> None:
-        """Narrow to a share, and within it to ``count`` of ``total`` slots from ``first`` on."""
-        step = self._range >> _SHARE_BITS
-        unit = step * width // total
-        self._low += step * start + unit * first
-        self._range = unit * count
-        full = np.flatnonzero(self._range < _MIN_RANGE)
-        self._words[self._written[full], full] = self._low[full]
-        self._written[full] += 1
-        self._low[full] = 0
-        self._range[full] <<= _WORD_BITS
+        self._words, self._at = np.zeros((length + 1) * lanes, np.int64), np.arange(lanes)
+
+    def narrow(self, *steps: np.ndarray) -> None:
+        """For each step, narrow to a share, and within it to ``count`` of ``total`` slots."""
+        for start, width, total, first, count in zip(*steps):
+            step = self._range >> _SHARE_BITS
+            unit = step * width // total
+            self._low += step * start + unit * first
+            self._words[self._at] = self._low
+            self._range = unit * count
+            full = _mask_below(self._range, _MIN_RANGE)
+            self._at += full & len(self._at)
+            self._low &= ~full
+            self._range <<= full & _WORD_BITS
 
     def finish(self) -> list[bytes]:
         """Pass every word's overflow on to the word before it, and return each lane's words."""
-        words = self._words
-        words[self._written, np.arange(len(self._low))] = self._low
-        for place in range(self._written.max(), 0, -1):
+        words, lasts = self._words.reshape(-1, len(self._at)), self._at // len(self._at)
+        for place in range(lasts.max(), 0, -1):
             words[place - 1] += words[place] >> _WORD_BITS
-        return [words[: n + 1, i].astype("<u4").tobytes() for i, n in enumerate(self._written)]
+        return [words[: last + 1, lane].astype("<u4").tobytes() for lane, last in enumerate(lasts)]
 
 
 class _Decoder:
     def __init__(self, codes: Sequence[bytes]):
-        self._words = np.frombuffer(b"".join(codes), "<u4")
-        self._read = np.cumsum([0, *(len(code) // 4 for code in codes[:-1])])
-        self._code = self._words[self._read].astype(np.int64)
-        self._range = np.full(len(codes), _MIN_RANGE)
+        self._words = np.frombuffer(b"".join(codes), "<u4").astype(np.int64)
+        self._at = np.cumsum([0, *(len(code) // 4 for code in codes[:-1])])
+        self._code, self._range = self._words[self._at], np.full(len(codes), _MIN_RANGE)
 
     def point(self) -> np.ndarray:
         """Where the code lies among the shares."""
         self._step = self._range >> _SHARE_BITS
         return self._code // self._step
 
-    def slot(self, start, width, total) -> np.ndarray:
+    def slot(self, start: np.ndarray, width: np.ndarray, total: np.ndarray) -> np.ndarray:
         """Enter a share, and tell in which of its ``total`` slots the code lies."""
         self._code -= self._step * start
         self._unit = self._step * width // total
         return self._code // self._unit
 
-    def narrow(self, first, count) -> None:
-        self._code -= self._unit * first
+    def narrow(self, first: np.ndarray, count: np.ndarray) -> None:
         self._range = self._unit * count
-        empty = np.flatnonzero(self._range < _MIN_RANGE)
-        self._read[empty] += 1
-        word = self._words.take(self._read[empty], mode="clip")
-        self._code[empty] = self._code[empty] << _WORD_BITS | word
-        self._range[empty] <<= _WORD_BITS
+        empty = _mask_below(self._range, _MIN_RANGE)
+        self._at -= empty
+        shift, word = empty & _WORD_BITS, empty & self._words.take(self._at, mode="clip")
+        self._code = (self._code - self._unit * first) << shift | word
+        self._range <<= shift
+
+
+def _mask_below(values: np.ndarray, limit: int) -> np.ndarray:
+    """All bits set, that is -1, where a value is below the limit; else 0."""
+    return (values - limit) >> 63
 
 
 def _segments(length: int) -> Iterator[tuple[int, int]]:
@@ -199,21 +233,21 @@ def _runs(history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _look_up(history: np.ndarray, coming: np.ndarray, vocabulary: int) -> np.ndarray:
-    """The run of each coming id in its lane's history; 0 for an id that is not there."""
+    """The run of each coming id in its lane's history; for a new id its uniform slot, uncounted."""
     runs, bounds = _runs(history)
-    ids, by_id = _unpack(runs)[0], np.zeros(vocabulary, np.int64)
-    found = np.empty(coming.shape, np.int64)
+    ids, by_id = _unpack(runs)[0], np.arange(vocabulary) * _pack(1, 1, 0)
+    found, as_new = np.empty(coming.shape, np.int64), by_id[ids]
     for lane, own in enumerate(map(slice, bounds, bounds[1:])):
         by_id[ids[own]] = runs[own]
-        found[lane] = by_id.take(coming[lane])
-        by_id[ids[own]] = 0
+        by_id.take(coming[lane], mode="clip", out=found[lane])
+        by_id[ids[own]] = as_new[own]
     return found
 
 
 def _pack(ids, first, count):
-    return ids << (2 * _FIELD_BITS) | (first << _FIELD_BITS | count)
+    return ids | first << _FIELD_BITS | count << (2 * _FIELD_BITS)
 
 
 def _unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     mask = 2**_FIELD_BITS - 1
-    return packed >> (2 * _FIELD_BITS), (packed >> _FIELD_BITS) & mask, packed & mask
+    return packed & mask, (packed >> _FIELD_BITS) & mask, packed >> (2 * _FIELD_BITS)

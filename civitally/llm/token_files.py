@@ -32,7 +32,7 @@ from civitally.operators.ordering import with_running_total
 from civitally.session import shuffle_partitions
 
 FRAME_TOKENS = 2**23
-MAX_BLOCK_LENGTH = 8_000
+MAX_BLOCK_LENGTH = 4_000
 # A small frame gets shorter blocks, so that enough of them are coded side by side.
 _MIN_BLOCK_LENGTH, _WANTED_BLOCKS = 500, 256
 _TEXT_BYTES_AT_ONCE = 8 * 2**20

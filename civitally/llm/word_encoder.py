@@ -16,13 +16,15 @@ _IDS = pa.list_(pa.int32())
 # The first bytes in UTF-8 that white space may have: controls and space, and those of U+0085 and
 # U+00A0, U+1680, U+2000 to U+205F, and U+3000.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class WordEncoder:
     """Gives the ids that ``Tokenizer.encode`` gives without special tokens, several times faster.
 
-    A byte-level tokenizer always starts a new token at the last white space before a word, so texts
-    can be cut there and the ids of a word reused. Any other tokenizer gets the texts whole.
+    A byte-level tokenizer always starts a new token at the last white space before a word and at a
+    stop or comma after a letter, so texts can be cut there and the ids of a word reused. Any other
+    tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str):
@@ -45,7 +47,8 @@ class WordEncoder:
         text_starts = np.cumsum([0, *map(len, texts)])
         starts = _word_starts(np.frombuffer(data, np.uint8), text_starts)
         buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers)
+        words = pieces.dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         cuts = ids.offsets.to_numpy()[np.searchsorted(starts, text_starts[1:-1])]
         return np.split(ids.values.to_numpy(), cuts)
@@ -98,5 +101,9 @@ def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     is_start = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_start[spaces] = ~_MAY_START_SPACE[data[spaces + 1]]
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_start[stops + 1] = _IS_LETTER[data[stops]]
+    # No word follows the last byte of a text, whatever the next text begins with.
+    is_start[text_starts - 1] = False
     is_start[text_starts] = True
     return np.flatnonzero(is_start)

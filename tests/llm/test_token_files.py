@@ -8,7 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -62,6 +62,7 @@ def test_each_order_of_context_shortens_the_code():
 
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.text("ab's 1.\n\r\t\x1c\x85\xa0\u3000«é漢", max_size=30), min_size=1, max_size=4))
+@example(["\n\n", "1"])
 def test_remembered_words_give_the_ids_of_the_whole_text(texts):
     found = encoders()[1].encode([text.encode() for text in texts])
     assert [ids.tolist() for ids in found] == list(map(ids_of, texts))
