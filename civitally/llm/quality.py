@@ -59,12 +59,20 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     medians = F.array(*(F.median(F.round(F.col("char_shares")[i], 3)) for i in classes))
     own_and_all = F.explode(F.array_distinct(F.array("lang", F.lit(None))))
     chars = (
-        measured.select(own_and_all.alias("lang"), "char_shares")
+        measured.select("lang", "char_shares", F.size("words").alias("n_words"))
+        .withColumn("lang", own_and_all)
         .groupBy("lang")
-        .agg(medians.alias("medians"))
-        .select("lang", _normalised(F.col("medians")).alias("char_shares"))
+        .agg(medians.alias("medians"), F.sum("n_words").alias("total"))
+    )
+    top = F.when(F.col("total") >= rules.min_reference_words, F.col("top"))
+    return materialize(
+        chars.join(_commonest_words(texts, rules.common_words), "lang", "left").select(
+            "lang",
+            _normalised(F.col("medians")).alias("char_shares"),
+            top["word"].alias("common_words"),
+            _shares_and_rest(top["count"], F.col("total")).alias("word_shares"),
+        )
     )
-    return materialize(chars.join(_common_words(texts, rules), "lang", "left"))
 
 
 def assess_quality(
@@ -107,13 +115,10 @@ def _assessed(
         references = fit_references(docs, rules)
     texts = docs.select(row.alias("row"), F.col("lang").cast("string"), or_empty().alias("text"))
     texts = _with_reference(texts, references)
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    texts = with_computed(_with_char_shares(texts), lines=lines)
+    texts = _with_reported_counts(_with_char_shares(texts))
     texts = _with_repeat_words(_with_word_shares(texts, rules))
     measures = {
         "n_words": F.size("words").cast("long"),
-        "n_symbols": F.regexp_count("marked", F.lit(SYMBOLS)).cast("long"),
-        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "char_distance": jensen_shannon_distance(F.col("char_shares"), F.col("usual_chars")),
         "word_distance": jensen_shannon_distance(F.col("word_shares"), F.col("usual_words")),
     }
@@ -146,27 +151,20 @@ def _with_reference(texts: DataFrame, references: DataFrame) -> DataFrame:
     return joined.withColumn("usual_chars", F.coalesce("usual_chars", fallback))
 
 
-def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    counts = materialize(
+def _commonest_words(texts: DataFrame, limit: int) -> DataFrame:
+    """Each language's ``top`` words with their counts. A word that occurs once is not common."""
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    return (
         texts.filter(F.col("lang").isNotNull())
         .select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+        .filter(~F.col("word").contains(","))
         .groupBy("lang", "word")
         .count()
-    )
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    return (
-        counts.filter(~F.col("word").contains(","))
+        .filter(F.col("count") > 1)
         .withColumn("rank", rank)
-        .filter(F.col("rank") <= rules.common_words)
+        .filter(F.col("rank") <= limit)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
-        .join(totals.filter(F.col("total") >= rules.min_reference_words), "lang")
-        .select(
-            "lang",
-            F.col("top.word").alias("common_words"),
-            _shares_and_rest(F.col("top.count"), F.col("total")).alias("word_shares"),
-        )
     )
 
 
@@ -186,6 +184,16 @@ def _with_char_shares(texts: DataFrame) -> DataFrame:
     return with_computed(texts, char_shares=shares)
 
 
+def _with_reported_counts(texts: DataFrame) -> DataFrame:
+    """Add the counts that no rule reads, as plain columns that cost nothing unless selected."""
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    counts = {
+        "n_symbols": F.regexp_count("marked", F.lit(SYMBOLS)).cast("long"),
+        "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+    }
+    return texts.withColumn("lines", lines).withColumns(counts)
+
+
 def _with_word_shares(texts: DataFrame, rules: QualityRules) -> DataFrame:
     ranks = F.transform("words", lambda word: F.find_in_set(word, F.col("common_list")))
     texts = with_computed(with_computed(texts, ranks=ranks), hits=F.array_remove("ranks", 0))

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from civitally.llm import jobs, jobs_sql
-from civitally.llm.quality import assess_quality, drop_low_quality, jensen_shannon_distance
+from civitally.llm.quality import (
+    QualityRules,
+    assess_quality,
+    drop_low_quality,
+    fit_references,
+    jensen_shannon_distance,
+)
 from tests.llm.corpora import LONG_TEXT, documents, prose, query, words_of
 from tests.support import assert_same_rows, rows
 
@@ -73,5 +79,16 @@ def test_junk_goes_and_prose_stays_even_if_a_third_is_one_junk_text(spark, any_s
     assert_same_rows(drop_low_quality(documents(spark, table)), documents(spark, clean))
 
 
+def test_references_hold_the_shares_of_repeated_words_among_all_words(spark):
+    table = [(1, "a a b x, once", "en"), (2, "a b\nx,", "en"), (3, "c c", "rare"), (4, "a a", None)]
+    references = fit_references(documents(spark, table), QualityRules(min_reference_words=5))
+    found = {row.lang: (row.common_words, row.word_shares) for row in references.collect()}
+    assert found == {
+        "en": (["a", "b"], [3 / 8, 2 / 8, 3 / 8]),
+        "rare": (None, None),
+        None: (None, None),
+    }
+
+
 def test_empty_table(spark):
     assert rows(drop_low_quality(documents(spark, []))) == []
