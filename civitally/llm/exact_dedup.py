@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from civitally.llm.bloom import RepeatFilter, find_repeats
 from civitally.llm.corpus import WHITE_SPACE, document_key, or_empty
-from civitally.llm.joins import repeat_rows
+from civitally.llm.joins import keep_one_or_none
 from civitally.llm.tasks import Rows, in_batches, map_rows
 from civitally.operators.sizing import estimated_bytes
 from civitally.sources.scratch import materialize
@@ -97,8 +97,7 @@ def duplicate_groups(
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that ``duplicate_groups`` keeps, with all their columns."""
     copies = duplicate_groups(docs).filter(F.col("group_size") > 1)
-    kept = copies.groupBy("key").agg(F.count_if("kept").alias("copies"))
-    return repeat_rows(docs, document_key(), kept)
+    return keep_one_or_none(docs, document_key(), copies, "kept")
 
 
 def _squeezed(text: bytes) -> bytes:

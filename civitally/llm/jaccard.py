@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from civitally.llm.components import connected_components
 from civitally.llm.corpus import KEY_FIELD, document_key, or_empty
-from civitally.llm.joins import annotate_rows, join_to_groups, pick_rows, repeat_rows
+from civitally.llm.joins import annotate_rows, join_to_groups, keep_one_or_none, pick_rows
 from civitally.llm.shingles import measure_commonness, rarest, with_shingle_sets
 from civitally.llm.signature_tree import SignatureTree
 from civitally.llm.tasks import Rows, map_rows
@@ -106,8 +106,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each of the ``similar_groups``, the smallest id, with all its columns."""
     grouped = similar_groups(docs, similarity).filter(F.col("component_size") > 1)
-    copies = grouped.select("key", F.col("leads").cast("long").alias("copies")).distinct()
-    return repeat_rows(docs, document_key(), copies)
+    return keep_one_or_none(docs, document_key(), grouped, "leads")
 
 
 def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -59,17 +59,28 @@ def annotate_rows(rows: DataFrame, notes: DataFrame, on: str = "key") -> DataFra
     return likely.join(notes, on, "left").unionByName(others, allowMissingColumns=True)
 
 
-def repeat_rows(df: DataFrame, key: Column, copies: DataFrame) -> DataFrame:
-    """The rows of ``df``, with ``copies.copies`` of each ``copies.key`` in all; 0 drops them.
+def repeat_rows(df: DataFrame, key: Column, changes: DataFrame) -> DataFrame:
+    """``df`` with ``copies`` rows in place of the ``rows`` that have each ``key`` of ``changes``.
 
-    Rows whose key is not listed stay as they are. The columns of ``df`` may have any names.
+    No copies drop a key, and one that is not listed stays as it is. The columns of ``df`` may have
+    any names. Only repeated rows that cannot share their copies evenly have to be grouped.
     """
-    rows = annotate_rows(df.select(key, F.struct("*").alias("row")), materialize(copies))
-    unlisted = rows.filter(F.col("copies").isNull())
-    repeated = (
-        rows.filter(F.col("copies") > 0)
-        .groupBy("key", "copies")
-        .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
-    )
-    return unlisted.select("row").union(repeated.select("row")).select("row.*")
+    changes = materialize(changes.filter(F.col("copies") != F.col("rows")))
+    keyed = df.select(key, F.struct("*").alias("row"))
+    is_uneven = F.col("copies") % F.col("rows") != 0
+    share = F.when(is_uneven, 0).otherwise(F.coalesce(F.col("copies") / F.col("rows"), F.lit(1)))
+    counted = annotate_rows(keyed, changes).select("row", share.cast("int").alias("copies"))
+    if not changes.filter(is_uneven).isEmpty():
+        counted = counted.union(
+            pick_rows(keyed, materialize(changes.filter(is_uneven)))
+            .groupBy("key", "copies")
+            .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+            .select("row", F.col("copies").cast("int"))
+        )
+    return counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+
+
+def keep_one_or_none(df: DataFrame, key: Column, verdicts: DataFrame, stays: str) -> DataFrame:
+    """Of the rows with a ``key`` in ``verdicts``, keep one if any of them ``stays``, else none."""
+    copies = F.max(F.col(stays).cast("long")).alias("copies")
+    return repeat_rows(df, key, verdicts.groupBy("key").agg(F.count("*").alias("rows"), copies))

@@ -47,8 +47,8 @@ class Mix:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The planned documents with all their columns, each as often as the mix uses it."""
-        changed = self._with_uses().filter(F.col("uses") != F.col("rows"))
-        return repeat_rows(docs, _key(), changed.select("key", F.col("uses").alias("copies")))
+        changes = self._with_uses().select("key", "rows", F.col("uses").alias("copies"))
+        return repeat_rows(docs, _key(), changes)
 
     def _with_uses(self) -> DataFrame:
         uses = self.schedule.groupBy("key").agg(F.count("*").alias("uses"))

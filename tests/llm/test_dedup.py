@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from civitally.llm import jobs, jobs_sql
 from civitally.llm.bloom import find_repeats
 from civitally.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
-from civitally.llm.joins import join_to_groups
+from civitally.llm.joins import join_to_groups, repeat_rows
 from civitally.llm.line_dedup import drop_repeated_lines
 from civitally.sources.scratch import materialize
+from civitally.sources.tables import from_rows
 from tests.llm.corpora import LONG_TEXT, documents, query
 from tests.support import assert_same_rows, rows
 
@@ -104,6 +105,25 @@ def test_a_hot_group_is_joined_by_several_tasks(spark, as_if_large):
     assert max(per_task) < 4_000
 
 
+def test_rows_are_dropped_and_repeated_to_the_wanted_number(spark, any_size):
+    changes = [(0, 1, 0), (1, 1, 3), (2, 2, 4), (3, 2, 3), (4, 3, 1), (5, 2, 2), (6, 2, 0)]
+    table = [(key, "clash") for key, held, _ in changes for _ in range(held)] + [(9, None)] * 2
+    repeated = repeat_rows(
+        from_rows(spark, table, "row int, copies string"),
+        F.col("row").alias("key"),
+        from_rows(spark, changes, "key int, rows bigint, copies bigint"),
+    )
+    wanted = [(key, "clash") for key, _, copies in changes for _ in range(copies)]
+    assert_same_rows(repeated, wanted + [(9, None)] * 2)
+
+
+def test_distinct_rows_are_repeated_without_a_shuffle(spark):
+    changes = from_rows(spark, [(0, 1, 0), (1, 1, 3)], "key bigint, rows bigint, copies bigint")
+    repeated = repeat_rows(spark.range(3), F.col("id").alias("key"), changes)
+    assert "hashpartitioning" not in repeated._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(repeated, [(1,), (1,), (1,), (2,)])
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert rows(drop_exact_duplicates(docs)) == rows(drop_repeated_lines(docs)) == []
