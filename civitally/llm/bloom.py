@@ -2,21 +2,33 @@
 
 Every task fills its own pair of filters. Pairs merge as ``twice = twice1 | twice2 | once1 & once2``
 and ``once = once1 | once2``, a segment at a time on the executors. Only the twice-seen filter, of
-bounded size, is broadcast. It never misses a repeat; when it is too small for the corpus, it merely
-suspects more.
+bounded size, is broadcast.
+
+A corpus that needs larger filters gets a pair for each range of hashes, which stays on its
+executor. Tasks send their hashes there, eight bytes each, and get back those that were seen once.
+Neither way misses a repeat; filters that are too small merely suspect more.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice
+from functools import cached_property, partial
+from itertools import groupby, islice
+from operator import itemgetter
+from typing import Protocol
 
 import numpy as np
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from civitally.llm import shard_files
+from civitally.llm.tasks import Rows, in_batches, map_rows
+from civitally.session import shuffle_partitions
+from civitally.sources.scratch import discard, fresh_folder, shared_folder
 
-from civitally.llm.tasks import Rows, map_rows
+HashesOf = Callable[[Rows], Iterable[int]]
 
 MAX_FILTER_BYTES = 128 * 2**20
 BITS_PER_KEY = 16
@@ -25,29 +37,63 @@ _SEGMENT_WORDS = 2**15
 _HASHES_AT_ONCE = 2**19
 
 
-@dataclass(frozen=True)
-class RepeatFilter:
-    """The twice-seen filter. All bits of a hash lie in one of its 64-bit words."""
-
-    words: np.ndarray
+class RepeatFilter(Protocol):
+    """What tasks ask about the hashes of their rows."""
 
     def suspects(self, hashes: Iterable[int]) -> np.ndarray:
         """For each unsigned 64-bit hash, whether it may have been seen more than once."""
-        bits = _bits_of(np.fromiter(hashes, np.uint64), len(self.words))
-        return ((self.words[bits >> 6] >> (bits & 63)) & 1).all(axis=1)
 
 
 def find_repeats(
-    df: DataFrame,
-    hashes_of: Callable[[Rows], Iterable[int]],
-    expected_keys: int,
-    max_bytes: int = MAX_FILTER_BYTES,
-) -> Broadcast[RepeatFilter]:
-    """Build the filter over the hashes that ``hashes_of`` yields for the rows of each partition."""
-    size = max(min(max(expected_keys * BITS_PER_KEY // 64, _SEGMENT_WORDS), max_bytes // 8), 1)
+    df: DataFrame, hashes_of: HashesOf, expected_keys: int, max_bytes: int = MAX_FILTER_BYTES
+) -> AbstractContextManager[RepeatFilter]:
+    """Build the filter over the hashes that ``hashes_of`` yields for the rows of each partition.
+
+    It serves further passes over the same rows inside the ``with`` block. No single filter is
+    larger than ``max_bytes``.
+    """
+    needed, limit = expected_keys * BITS_PER_KEY // 64, max(max_bytes // 8, 1)
+    if needed <= limit:
+        return _broadcast_filter(df, hashes_of, min(max(needed, _SEGMENT_WORDS), limit))
+    shards = shuffle_partitions(df.sparkSession)
+    return _sharded_filter(df, hashes_of, shards, min(-(-needed // shards), limit))
+
+
+@dataclass(frozen=True)
+class _TwiceSeen:
+    words: Broadcast[np.ndarray]
+
+    def suspects(self, hashes: Iterable[int]) -> np.ndarray:
+        return _holds(self.words.value, np.fromiter(hashes, np.uint64))
+
+
+@dataclass(frozen=True)
+class _ClearedHashes:
+    """A file for each partition, with those of its hashes that occur once in the whole table.
+
+    A task whose rows were in another partition before finds fewer of them, and so suspects more.
+    """
+
+    folder: str
+
+    def suspects(self, hashes: Iterable[int]) -> np.ndarray:
+        asked = np.fromiter(hashes, np.uint64)
+        return self._own.searchsorted(asked, "left") == self._own.searchsorted(asked, "right")
+
+    @cached_property
+    def _own(self) -> np.ndarray:
+        try:
+            with shard_files.open_file(f"{self.folder}/{TaskContext.get().partitionId()}") as file:
+                return np.sort(np.frombuffer(file.read(), np.uint64))
+        except FileNotFoundError:
+            return np.empty(0, np.uint64)
+
+
+@contextmanager
+def _broadcast_filter(df: DataFrame, hashes_of: HashesOf, size: int) -> Iterator[RepeatFilter]:
     filled = map_rows(
         df,
-        lambda rows: _fill(iter(hashes_of(rows)), size),
+        lambda rows: _fill(hashes_of(rows), size),
         "segment int, offsets binary, once binary, twice binary",
     )
     merge = partial(_merge, length=min(size, _SEGMENT_WORDS))
@@ -56,37 +102,122 @@ def find_repeats(
     for segment, twice in merged.collect():
         part = words[segment * _SEGMENT_WORDS : (segment + 1) * _SEGMENT_WORDS]
         part[:] = np.frombuffer(twice, np.uint64, len(part))
-    return df.sparkSession.sparkContext.broadcast(RepeatFilter(words))
+    shared = df.sparkSession.sparkContext.broadcast(words)
+    try:
+        yield _TwiceSeen(shared)
+    finally:
+        shared.destroy()
+
+
+@contextmanager
+def _sharded_filter(
+    df: DataFrame, hashes_of: HashesOf, shards: int, size: int
+) -> Iterator[RepeatFilter]:
+    spark = df.sparkSession
+    parcels = map_rows(
+        df, lambda rows: _deal(hashes_of(rows), shards), "shard int, origin int, hashes binary"
+    )
+    # A shard goes through its parcels twice, to fill its filters and then to ask them.
+    both_turns = (
+        parcels.repartition(shards, "shard")
+        .select("shard", F.explode(F.lit([False, True])).alias("asking"), "origin", "hashes")
+        .sortWithinPartitions("shard", "asking")
+    )
+    cleared = map_rows(both_turns, partial(_clear, size=size), "origin int, hashes binary")
+    by_origin = cleared.repartition("origin").sortWithinPartitions("origin")
+    scratch = fresh_folder(shared_folder(spark), "cleared")
+    folder = shard_files.qualified(spark, scratch)
+    try:
+        files = map_rows(by_origin, partial(_store, folder=folder), "origin int")
+        shard_files.write_manifest(files, folder)
+        yield _ClearedHashes(folder)
+    finally:
+        discard(spark, scratch)
+
+
+def _arrays(hashes: Iterable[int]) -> Iterator[np.ndarray]:
+    remaining = iter(hashes)
+    while len(batch := np.fromiter(islice(remaining, _HASHES_AT_ONCE), np.uint64)):
+        yield batch
 
 
 def _bits_of(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A row of bit positions for each hash: one in every quarter of its word."""
+    """A row of bit positions for each hash: one in every quarter of a single 64-bit word."""
     quarter = np.arange(_PROBES, dtype=np.uint64)
     word = (hashes[:, None] >> 16) % size
     return word * 64 + quarter * 16 + ((hashes[:, None] >> (quarter * 4)) & 15)
 
 
-def _fill(hashes: Iterator[int], size: int) -> Rows:
+def _holds(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bits = _bits_of(hashes, len(words))
+    return ((words[bits >> 6] >> (bits & 63)) & 1).all(axis=1)
+
+
+def _filters_of(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of the words that the hashes touch, and those words of both filters."""
+    bits, counts = np.unique(_bits_of(hashes, size), return_counts=True)
+    places, starts = np.unique(bits >> 6, return_index=True)
+    masks = np.uint64(1) << (bits & 63)
+    once = np.bitwise_or.reduceat(masks, starts)
+    return places, once, np.bitwise_or.reduceat(masks * (counts > 1), starts)
+
+
+def _add(filters: np.ndarray, places: np.ndarray, once: np.ndarray, twice: np.ndarray) -> None:
+    seen_once, seen_twice = filters
+    seen_twice[places] |= twice | (seen_once[places] & once)
+    seen_once[places] |= once
+
+
+def _packed_by(owners: np.ndarray, *columns: np.ndarray) -> Rows:
+    """Each of the ascending ``owners`` with its part of every column, as bytes."""
+    distinct, cuts = np.unique(owners, return_index=True)
+    pieces = (np.split(column, cuts[1:]) for column in columns)
+    for owner, *parts in zip(distinct.tolist(), *pieces):
+        yield owner, *(part.tobytes() for part in parts)
+
+
+def _fill(hashes: Iterable[int], size: int) -> Rows:
     """A task's filters, as the words that are not zero."""
-    while len(batch := np.fromiter(islice(hashes, _HASHES_AT_ONCE), np.uint64)):
-        bits, counts = np.unique(_bits_of(batch, size), return_counts=True)
-        words, starts = np.unique(bits >> 6, return_index=True)
-        masks = np.uint64(1) << (bits & 63)
-        once = np.bitwise_or.reduceat(masks, starts)
-        twice = np.bitwise_or.reduceat(masks * (counts > 1), starts)
-        offsets = (words % _SEGMENT_WORDS).astype(np.uint16)
-        segments, cuts = np.unique(words // _SEGMENT_WORDS, return_index=True)
-        pieces = (np.split(column, cuts[1:]) for column in (offsets, once, twice))
-        for segment, *columns in zip(segments.tolist(), *pieces):
-            yield segment, *(column.tobytes() for column in columns)
+    for batch in _arrays(hashes):
+        places, once, twice = _filters_of(batch, size)
+        offsets = (places % _SEGMENT_WORDS).astype(np.uint16)
+        yield from _packed_by(places // _SEGMENT_WORDS, offsets, once, twice)
 
 
 def _merge(rows: Rows, length: int) -> Rows:
     filters = defaultdict(lambda: np.zeros((2, length), np.uint64))
-    for segment, offsets, once, twice in rows:
-        seen_once, seen_twice = filters[segment]
-        at, once = np.frombuffer(offsets, np.uint16), np.frombuffer(once, np.uint64)
-        seen_twice[at] |= np.frombuffer(twice, np.uint64) | (seen_once[at] & once)
-        seen_once[at] |= once
+    for segment, offsets, *words in rows:
+        once, twice = (np.frombuffer(packed, np.uint64) for packed in words)
+        _add(filters[segment], np.frombuffer(offsets, np.uint16), once, twice)
     for segment, (_, seen_twice) in filters.items():
         yield segment, seen_twice.tobytes()
+
+
+def _deal(hashes: Iterable[int], shards: int) -> Rows:
+    """A task's hashes in parcels for their shards. No parcel holds a hash more than twice."""
+    origin = TaskContext.get().partitionId()
+    for batch in _arrays(hashes):
+        distinct, counts = np.unique(batch, return_counts=True)
+        sent = np.repeat(distinct, np.minimum(counts, 2))
+        for shard, parcel in _packed_by(((sent >> 40) * shards) >> 24, sent):
+            yield shard, origin, parcel
+
+
+def _clear(rows: Rows, size: int) -> Rows:
+    for (_, asking), parcels in groupby(rows, itemgetter(0, 1)):
+        if not asking:
+            filters = np.zeros((2, size), np.uint64)
+            for batch in in_batches(map(itemgetter(3), parcels), len, 8 * _HASHES_AT_ONCE):
+                _add(filters, *_filters_of(np.frombuffer(b"".join(batch), np.uint64), size))
+            continue
+        for _, _, origin, parcel in parcels:
+            hashes = np.frombuffer(parcel, np.uint64)
+            yield origin, hashes[~_holds(filters[1], hashes)].tobytes()
+
+
+def _store(rows: Rows, folder: str) -> Rows:
+    for origin, parcels in groupby(rows, itemgetter(0)):
+        with shard_files.create(folder, str(origin)) as file:
+            for _, hashes in parcels:
+                file.write(hashes)
+        yield (origin,)

@@ -11,12 +11,11 @@ from dataclasses import dataclass, field
 from functools import partial
 from hashlib import sha256
 
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from civitally.llm.bloom import RepeatFilter, find_repeats
+from civitally.llm.bloom import MAX_FILTER_BYTES, RepeatFilter, find_repeats
 from civitally.llm.corpus import WHITE_SPACE, document_key, or_empty
 from civitally.llm.joins import keep_one_or_none
 from civitally.llm.tasks import Rows, in_batches, map_rows
@@ -54,13 +53,17 @@ class _LocalGroups:
 
 
 def duplicate_groups(
-    docs: DataFrame, salts: int = SALTS, digest_of: Callable[[bytes], bytes] = _sha256
+    docs: DataFrame,
+    salts: int = SALTS,
+    digest_of: Callable[[bytes], bytes] = _sha256,
+    filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Group the documents whose texts are identical once all white space is deleted.
 
     Returns a row for each input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, the
     hexadecimal ``digest`` of the text without white space, and the row's ``key``. The longest
-    original text of a group is kept, and of those the smallest id.
+    original text of a group is kept, and of those the smallest id. ``filter_bytes`` bounds each
+    filter that finds the unique digests, and has no effect on the result.
 
     Null, empty and blank texts form one group. A null id loses a tie to any other. Repeated rows
     all count, and only one of them is kept. Texts are compared whole, whatever their length. Other
@@ -68,13 +71,14 @@ def duplicate_groups(
     """
     text = or_empty()
     rows = docs.select(document_key(), F.length(text), text.cast("binary"))
-    repeats = find_repeats(
+    with find_repeats(
         docs.select(text.cast("binary")),
         lambda texts: (xxh3_64_intdigest(digest_of(_squeezed(raw))) for (raw,) in texts),
         estimated_bytes(docs) // _STORED_BYTES_PER_DOCUMENT,
-    )
-    combine = partial(_combine_locally, repeats=repeats, digest_of=digest_of)
-    salted = materialize(_merge_salted(map_rows(rows, combine, _LOCAL_GROUPS), salts))
+        filter_bytes,
+    ) as repeats:
+        combine = partial(_combine_locally, repeats=repeats, digest_of=digest_of)
+        salted = materialize(_merge_salted(map_rows(rows, combine, _LOCAL_GROUPS), salts))
     same_text = Window.partitionBy("digest", "content")
     winners = salted.filter(F.col("best") == F.col("salt_best")).select(
         "salt_best",
@@ -105,13 +109,13 @@ def _squeezed(text: bytes) -> bytes:
 
 
 def _combine_locally(
-    rows: Rows, repeats: Broadcast[RepeatFilter], digest_of: Callable[[bytes], bytes]
+    rows: Rows, repeats: RepeatFilter, digest_of: Callable[[bytes], bytes]
 ) -> Rows:
     groups = _LocalGroups()
     for batch in in_batches(rows, lambda row: len(row[2]) + _MEMBER_BYTES, 2**20):
         contents = [_squeezed(text) for _, _, text in batch]
         digests = list(map(digest_of, contents))
-        suspected = repeats.value.suspects(map(xxh3_64_intdigest, digests))
+        suspected = repeats.suspects(map(xxh3_64_intdigest, digests))
         for (key, length, _), content, digest, suspect in zip(batch, contents, digests, suspected):
             member = (key["id"], key["content"], length)
             if suspect:

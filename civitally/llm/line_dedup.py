@@ -8,7 +8,6 @@ from collections import defaultdict
 from functools import partial
 from itertools import compress
 
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -33,23 +32,22 @@ def drop_repeated_lines(
 
     Lines are compared without outer white space and with A-Z in lower case; those shorter than
     ``min_length`` code points always stay. Returns a row for each input row: ``doc_id``, the
-    remaining ``text``, ``n_lines`` before dropping and ``n_dropped``. ``filter_bytes`` bounds the
-    broadcast filter and has no effect on the result.
+    remaining ``text``, ``n_lines`` before dropping and ``n_dropped``. ``filter_bytes`` bounds each
+    Bloom filter and has no effect on the result.
 
     A null or empty text is one empty line. Rows that share an id, null included, are one document,
     so repeated rows take nothing from each other; a null id comes last. Texts and lines may have
     any length. Other columns are ignored, and an empty table gives an empty result.
     """
     raw = docs.select(document_key(), or_empty().cast("binary"))
-    repeats = find_repeats(
+    with find_repeats(
         raw,
         lambda rows: (xxh3_64_intdigest(x) for _, text in rows for x in _lines(text, min_length)),
         estimated_bytes(docs) // _STORED_BYTES_PER_LINE,
         filter_bytes,
-    )
-    find = partial(_suspected_lines, repeats=repeats, min_length=min_length)
-    suspects = materialize(map_rows(raw, find, f"{KEY_FIELD}, line binary, numbers array<int>"))
-    repeats.destroy()
+    ) as repeats:
+        find = partial(_suspected_lines, repeats=repeats, min_length=min_length)
+        suspects = materialize(map_rows(raw, find, f"{KEY_FIELD}, line binary, numbers array<int>"))
     drops = _confirmed_drops(suspects)
     release(suspects)
 
@@ -77,11 +75,11 @@ def _lines(text: bytes, min_length: int) -> dict[bytes, list[int]]:
     return numbers
 
 
-def _suspected_lines(rows: Rows, repeats: Broadcast[RepeatFilter], min_length: int) -> Rows:
+def _suspected_lines(rows: Rows, repeats: RepeatFilter, min_length: int) -> Rows:
     lines = ((key, *line) for key, text in rows for line in _lines(text, min_length).items())
     for batch in in_batches(lines, lambda line: len(line[1]) + 64, 2**20):
         hashes = (xxh3_64_intdigest(line) for _, line, _ in batch)
-        yield from compress(batch, repeats.value.suspects(hashes))
+        yield from compress(batch, repeats.suspects(hashes))
 
 
 def _confirmed_drops(suspects: DataFrame) -> DataFrame:

@@ -1,15 +1,20 @@
 """Exact and line deduplication against SQL and on odd rows."""
 
-import numpy as np
+from itertools import compress
+
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from civitally.llm import jobs, jobs_sql
 from civitally.llm.bloom import find_repeats
+from civitally.llm.corpus import read_corpus
 from civitally.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
 from civitally.llm.joins import join_to_groups, repeat_rows
 from civitally.llm.line_dedup import drop_repeated_lines
-from civitally.sources.scratch import materialize
+from civitally.llm.tasks import map_rows
+from civitally.sources import filesystem
+from civitally.sources.scratch import materialize, shared_folder
 from civitally.sources.tables import from_rows
 from tests.llm.corpora import LONG_TEXT, documents, query
 from tests.support import assert_same_rows, rows
@@ -52,18 +57,40 @@ def test_colliding_digests_merge_no_different_texts(spark, as_if_large):
     )
 
 
-def test_filter_suspects_every_repeat_and_little_else(spark):
-    numbers = spark.range(0, 60_000, numPartitions=5).union(spark.range(0, 60_000, 100))
-    hashes = numbers.select("id", F.xxhash64("id"))
-    repeats = find_repeats(
-        hashes, lambda table: (x % 2**64 for _, x in table), expected_keys=60_000
-    )
-    ids, values = zip(*rows(hashes))
-    suspected, repeated = repeats.value.suspects(
-        x % 2**64 for x in values
-    ), np.array(ids) % 100 == 0
-    assert suspected[repeated].all()
-    assert suspected[~repeated].mean() < 0.01
+def suspected_ids(built_on, asked_by, max_bytes):
+    """The ids that the tasks of one table suspect, by a filter over the ids of another."""
+
+    def hashes_of(table):
+        return (xxh3_64_intdigest(str(n).encode()) for (n,) in table)
+
+    with find_repeats(built_on, hashes_of, 60_000, max_bytes) as repeats:
+
+        def ask(table):
+            ids = list(table)
+            return compress(ids, repeats.suspects(hashes_of(ids)))
+
+        return {n for (n,) in rows(map_rows(asked_by, ask, "id bigint"))}
+
+
+@pytest.mark.parametrize("max_bytes", [2**20, 2**14], ids=["broadcast", "sharded"])
+def test_filter_suspects_every_repeat_and_little_else(spark, max_bytes):
+    hot = spark.range(30_000, numPartitions=1).select(F.lit(-1).cast("long"))
+    numbers = spark.range(0, 60_000, numPartitions=5).union(spark.range(0, 60_000, 100)).union(hot)
+    suspected, repeated = suspected_ids(numbers, numbers, max_bytes), {-1, *range(0, 60_000, 100)}
+    assert suspected >= repeated
+    assert len(suspected - repeated) < 0.01 * 59_400
+    assert not any("cleared" in name for name in filesystem.names_in(spark, shared_folder(spark)))
+
+
+def test_sharded_filter_misses_no_repeat_in_other_partitions(spark):
+    numbers = spark.range(0, 6_000, numPartitions=2).union(spark.range(0, 6_000, 100, 1))
+    assert suspected_ids(numbers, numbers.repartition(7), 2**14) >= set(range(0, 6_000, 100))
+
+
+def test_sharded_filters_give_the_same_results(spark, sample_data):
+    docs = read_corpus(spark, sample_data).repartition(5, "doc_id")
+    for operator in (duplicate_groups, drop_repeated_lines):
+        assert_same_rows(operator(docs, filter_bytes=512).drop("key"), operator(docs).drop("key"))
 
 
 @pytest.mark.parametrize("filter_bytes", [8, 2**20])
