@@ -82,14 +82,28 @@ def read_warc(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES)
     payload up to its end; the last also has the WARC ``headers``, named in lower case. An empty
     payload is one empty chunk. A cut-off record or a wrong SHA-256 digest is an error.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
+    return map_rows(_archives(spark, folder), partial(_chunks_in, chunk_bytes=chunk_bytes), CHUNKS)
 
-    def read(rows: Rows) -> Rows:
-        for (path,) in rows:
-            with shard_files.open_file(unquote(path)) as file:
-                yield from _read_archive(_as_stream(file, path), chunk_bytes)
 
-    return map_rows(files.select("path"), read, CHUNKS)
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """``page_id``, ``url`` and ``html`` of every response in a folder, ready for text extraction.
+
+    A page is put together by the task that reads it. Bytes that are not UTF-8 become U+FFFD, and
+    the id is null in archives from elsewhere. Revisits, being copies, give no row.
+    """
+
+    def assemble(paths: Rows) -> Rows:
+        payload = bytearray()
+        for _, _, is_last, data, _, _, headers in _chunks_in(paths, CHUNK_BYTES):
+            payload += data
+            if is_last:
+                if headers.get("warc-type") == "response":
+                    html = payload.decode(errors="replace")
+                    yield headers.get("page-id"), headers.get("warc-target-uri"), html
+                payload.clear()
+
+    pages = map_rows(_archives(spark, folder), assemble, "page_id string, url string, html string")
+    return pages.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
 def page_records(chunks: DataFrame) -> DataFrame:
@@ -199,6 +213,16 @@ def _target_uri(capture: dict) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda match: quote(match[0]), capture["url"])
 
 
+def _archives(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}").select("path")
+
+
+def _chunks_in(paths: Rows, chunk_bytes: int) -> Rows:
+    for (path,) in paths:
+        with shard_files.open_file(unquote(path)) as file:
+            yield from _read_archive(_as_stream(file, path), chunk_bytes)
+
+
 def _as_stream(file: BinaryIO, path: str) -> BinaryIO:
     return gzip.GzipFile(fileobj=file, mode="rb") if path.endswith(".gz") else BufferedReader(file)
 

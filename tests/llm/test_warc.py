@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from civitally.llm import jobs, jobs_sql
-from civitally.llm.warc import page_records, read_warc, write_warc
+from civitally.llm.warc import CHUNK_BYTES, page_records, read_pages, read_warc, write_warc
 from tests.llm.corpora import LONG_TEXT, pages, query
 from tests.support import assert_same_rows, records, rows
 
@@ -61,6 +61,16 @@ def test_chunks_are_bounded_and_carry_the_digest_so_far(spark, output):
     assert so_far == LONG_TEXT.encode()
 
 
+def test_responses_come_back_as_whole_pages(spark, output):
+    # The border between two chunks falls inside a character.
+    oversized = "x" + "é" * CHUNK_BYTES
+    table = [(1, "a", oversized), (None, "b", "<p>x</p>"), (3, "c", "")]
+    write_warc(pages(spark, [*table, (4, "revisit", oversized)]).coalesce(1), output)
+    foreign = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 2\r\n\r\na\xff\r\n\r\n"
+    Path(output, "foreign.warc").write_bytes(foreign)
+    assert_same_rows(read_pages(spark, output), [*table, (None, None, "a\ufffd")])
+
+
 def test_each_record_is_a_well_formed_gzip_member(spark, output):
     write_warc(pages(spark, [(n, "u", "x" * 200) for n in (1, 2)]).coalesce(1), output)
     (file,) = Path(output).glob("*.warc.gz")
@@ -92,6 +102,6 @@ def test_foreign_archives_are_read_and_checked(spark, tmp_path, body, error):
 
 def test_empty_table_and_a_folder_in_use(spark, output):
     assert rows(write_warc(pages(spark, []), output)) == []
-    assert rows(page_records(read_warc(spark, output))) == []
+    assert rows(page_records(read_warc(spark, output))) == rows(read_pages(spark, output)) == []
     with pytest.raises(FileExistsError):
         write_warc(pages(spark, []), output)
