@@ -25,7 +25,13 @@ from xxhash import xxh3_128_digest
 
 from civitally.llm.components import connected_components
 from civitally.llm.corpus import KEY_FIELD, document_key, or_empty
-from civitally.llm.joins import annotate_rows, join_to_groups, keep_one_or_none, pick_rows
+from civitally.llm.joins import (
+    annotate_rows,
+    join_to_groups,
+    keep_one_or_none,
+    pick_once,
+    pick_rows,
+)
 from civitally.llm.shingles import measure_commonness, rarest, with_shingle_sets
 from civitally.llm.signature_tree import SignatureTree
 from civitally.llm.tasks import Rows, map_rows
@@ -127,12 +133,17 @@ def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _distinct_sets(documents: DataFrame) -> DataFrame:
-    """Each set's number of ``copies`` and its ``first`` document, whose ``node`` stands for it."""
-    first = F.min(F.struct(F.col("key.id").isNull().alias("nameless"), "key", "node"))
+    """Each set's number of ``copies`` and its ``first`` document, whose ``node`` stands for it.
+
+    That document is ``repeated`` if several rows have its key.
+    """
+    order = [F.col("key.id").isNull().alias("nameless"), "key"]
+    first = F.min(F.struct(*order, "node"))
+    repeated = first["node"] != F.min_by("node", F.struct(*order, -F.col("node")))
     return materialize(
         documents.filter(F.col("size") > 0)
         .groupBy("digest")
-        .agg(first.alias("first"), F.count("*").alias("copies"))
+        .agg(first.alias("first"), F.count("*").alias("copies"), repeated.alias("repeated"))
         .select("*", "first.node")
     )
 
@@ -209,14 +220,14 @@ def _tokens_of(
 ) -> DataFrame:
     """The members' ``blocks`` and whole sets. These are made again, as storing all costs more."""
     blocks = members.groupBy("node").agg(F.collect_list(F.struct("block", "tiles")).alias("blocks"))
-    wanted = materialize(sets.select("node", "first.key").join(blocks, "node"))
+    wanted = materialize(sets.select("node", "first.key", "repeated").join(blocks, "node"))
 
     def shingle(rows: Rows) -> Rows:
         return (
             (*row, tokens.tobytes()) for *row, tokens in with_shingle_sets(rows, similarity.width)
         )
 
-    picked = pick_rows(texts, wanted).dropDuplicates(["key"]).select("node", "blocks", "text")
+    picked = pick_once(texts, wanted, F.col("repeated")).select("node", "blocks", "text")
     schema = "node bigint, blocks array<struct<block: bigint, tiles: bigint>>, tokens binary"
     return materialize(map_rows(picked, shingle, schema))
 

@@ -1,4 +1,4 @@
-"""Joins for corpora: one that splits huge groups, and two that leave most texts where they are."""
+"""Joins for corpora: one that splits huge groups, and some that leave most texts in place."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +51,14 @@ def pick_rows(rows: DataFrame, notes: DataFrame, on: str = "key") -> DataFrame:
     return likely.join(notes, on)
 
 
+def pick_once(rows: DataFrame, notes: DataFrame, is_repeated: Column) -> DataFrame:
+    """``pick_rows``, one for each key. Only the rows whose note ``is_repeated`` are grouped."""
+    if notes.filter(is_repeated).isEmpty():
+        return pick_rows(rows, notes)
+    repeated = pick_rows(rows, materialize(notes.filter(is_repeated))).dropDuplicates(["key"])
+    return pick_rows(rows, notes.filter(~is_repeated)).union(repeated)
+
+
 def annotate_rows(rows: DataFrame, notes: DataFrame, on: str = "key") -> DataFrame:
     """Like ``pick_rows``, but a left join: rows that the bitmap rules out bypass the shuffle."""
     if fits_broadcast(notes):
