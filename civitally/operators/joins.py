@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civitally.operators.sizing import fits_broadcast
+from civitally.session import shuffle_partitions
 from civitally.sources.scratch import materialize
 
 ROWS_PER_SHARD = 200_000
@@ -11,6 +12,8 @@ ROWS_PER_SHARD = 200_000
 MAX_HOT_KEYS = 1_000
 MAX_SHARDS = 10_000
 STREAM_SHARDS = 16
+# Fewer past rows than this say too little about which keys of a stream are hot.
+MIN_HISTORY_ROWS = 10_000
 # A bitmap of keys has at most this many 64-bit words, which bounds what is broadcast.
 _BITMAP_WORDS = 2**20
 
@@ -36,7 +39,11 @@ class HotKeySplit:
             .select(F.struct(*key).alias("_hot_key"), shards.cast("int").alias(_SHARDS))
         )
         self.join_key = [*key, _SHARD]
-        self.facts = _pick_shard(self._with_shard_count(facts))
+        self.facts = self.deal(facts)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """``rows``, a batch or a stream, each with one of the shards of its key."""
+        return _pick_shard(self._with_shard_count(rows))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """``dimension`` with a copy of each row for every shard of its key."""
@@ -49,21 +56,28 @@ class HotKeySplit:
         return marked.withColumn(_SHARDS, F.coalesce(_SHARDS, F.lit(1)))
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: list[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: list[str],
+    how: str = "left",
+    history: DataFrame | None = None,
+) -> DataFrame:
     """Join ``facts``, a batch or a stream, to ``dimension`` without a hot key filling one task.
 
-    A dimension within the broadcast limit is broadcast. Beyond it a batch splits its hot keys; a
-    stream, whose keys cannot be counted in advance, splits every key.
+    A dimension within the broadcast limit is broadcast. Beyond it a batch splits its hot keys. A
+    stream gives each key as many tasks as its share of ``history``, a batch of past rows, calls
+    for when the stream starts; without enough history it splits every key.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    if facts.isStreaming:
+    split = _split_like(history, key) if facts.isStreaming else HotKeySplit(facts, key)
+    if split:
+        sharded, copies = split.deal(facts), split.replicate(dimension)
+    else:
         shards = F.lit(STREAM_SHARDS)
         sharded = _pick_shard(facts.withColumn(_SHARDS, shards))
         copies = _every_shard(dimension.withColumn(_SHARDS, shards))
-    else:
-        split = HotKeySplit(facts, key)
-        sharded, copies = split.facts, split.replicate(dimension)
     return sharded.join(copies, [*key, _SHARD], how).drop(_SHARD)
 
 
@@ -90,6 +104,12 @@ def needed_part(dimension: DataFrame, facts: DataFrame, key: list[str]) -> DataF
     return materialize(split_by_keys(dimension, facts, key)[0])
 
 
+def _split_like(history: DataFrame | None, key: list[str]) -> HotKeySplit | None:
+    if history is None or (rows := history.count()) < MIN_HISTORY_ROWS:
+        return None
+    return HotKeySplit(history, key, rows // shuffle_partitions(history.sparkSession) + 1)
+
+
 def _pick_shard(facts: DataFrame) -> DataFrame:
     # Unlike a random salt, the partition number is the same when a lost task is run again; unlike
     # a hash of the row, it separates identical copies.

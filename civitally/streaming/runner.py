@@ -113,12 +113,14 @@ class StreamRun:
 
     def read_table(self, name: str, spread_by: str | None = None) -> DataFrame:
         """An input table as a stream of its files; for costly work, ``spread`` by an id column."""
-        location = self._settings.source or table_path(self._data_dir, name)
-        arriving = self._parquet(location, name)
+        arriving = self._parquet(self._location_of(name), name)
         if spread_by is None:
             return arriving
-        arrived = self._spark.read.schema(arriving.schema).parquet(location)
-        return spread(arriving, spread_by, sized_like=arrived)
+        return spread(arriving, spread_by, sized_like=self.read_arrived(name))
+
+    def read_arrived(self, name: str) -> DataFrame:
+        """The files of an input table that are there already, as a batch."""
+        return self._spark.read.schema(SCHEMAS[name]).parquet(self._location_of(name))
 
     def read_lines(self, name: str) -> DataFrame:
         """``file_name`` and ``line`` of arriving text files or archives of them, each file once."""
@@ -247,6 +249,9 @@ class StreamRun:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
 
+    def _location_of(self, name: str) -> str:
+        return self._settings.source or table_path(self._data_dir, name)
+
     def _reader(self) -> DataStreamReader:
         default = _RUNNING_FILE_MEMORY_DAYS if self._settings.trigger_seconds else _FOR_EVER_DAYS
         days = self._settings.file_memory_days or default

@@ -120,4 +120,4 @@ def _zone_state(spark: SparkSession, folder: str) -> StoredTable:
 
 def _live_windows(run: StreamRun, city: City) -> DataFrame:
     readings = on_time(usable_readings(run.read_table("sensor_readings")))
-    return zone_windows(readings, city.intersections)
+    return zone_windows(readings, city.intersections, run.read_arrived("sensor_readings"))

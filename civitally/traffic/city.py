@@ -39,7 +39,7 @@ class City:
     @cached_property
     def approach_counts(self) -> DataFrame:
         """Vehicles per approach and quarter of an hour; none for a city without such counters."""
-        if not filesystem.exists(self.spark, table_path(self.data_dir, "approach_counts")):
+        if not self.has_table("approach_counts"):
             return from_rows(self.spark, [], SCHEMAS["approach_counts"])
         return read_table(self.spark, self.data_dir, "approach_counts")
 
@@ -58,6 +58,10 @@ class City:
         """When the archive last received anything."""
         return utc.latest_instant(self.archive, "received_at")
 
+    def has_table(self, name: str) -> bool:
+        """Whether the data folder holds this table."""
+        return filesystem.exists(self.spark, table_path(self.data_dir, name))
+
     def all_readings(self) -> DataFrame:
         """Every archived reading, faulty ones included."""
         return flatten_archive(self.archive)

@@ -55,17 +55,23 @@ def combine(summaries: DataFrame, keys: list[str], *more: Column) -> DataFrame:
 
 
 def summarize_by_zone(
-    readings: DataFrame, intersections: DataFrame, period: list[str], *more: Column
+    readings: DataFrame,
+    intersections: DataFrame,
+    period: list[str],
+    *more: Column,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Summaries per ``zone_id`` and the ``period`` columns.
 
     If the register is too large to broadcast, readings are summarized per sensor before the join.
     The busiest sensor then has no more rows than any other. Any ``more`` aggregates are then also
-    applied to their own results, so they must allow that, as a maximum does.
+    applied to their own results, so they must allow that, as a maximum does. A stream instead
+    splits the sensors that are hot in its ``history``.
     """
     keys = ["zone_id", *period]
     if readings.isStreaming or fits_broadcast(sensor_zones(intersections)):
-        return summarize(with_zone(readings, intersections), keys, *more).drop("recency")
+        zoned = with_zone(readings, intersections, history=history)
+        return summarize(zoned, keys, *more).drop("recency")
     per_sensor = summarize(readings, ["sensor_id", *period], *more)
     zoned = with_zone(per_sensor, intersections, even=True)
     return combine(zoned, keys, *_latest_speed(F.col("current_speed")), *more).drop("recency")

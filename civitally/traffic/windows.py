@@ -44,11 +44,17 @@ def with_week_hour(rows: DataFrame, time: str) -> DataFrame:
     )
 
 
-def zone_windows(readings: DataFrame, intersections: DataFrame) -> DataFrame:
-    """The summary and statistics of each zone and window. Columns not selected cost nothing."""
+def zone_windows(
+    readings: DataFrame, intersections: DataFrame, history: DataFrame | None = None
+) -> DataFrame:
+    """The summary and statistics of each zone and window. Columns not selected cost nothing.
+
+    Past readings in ``history`` tell a stream which sensors are hot, and do not affect its result.
+    """
     if readings.isStreaming:
         # Only a window column lets the watermark close a group. A plain time is faster to group by.
-        summaries = summarize_by_zone(with_window(readings), intersections, ["window"])
+        timed = with_window(readings)
+        summaries = summarize_by_zone(timed, intersections, ["window"], history=history)
         summaries = summaries.withColumn("window_start", F.col("window.start"))
     else:
         timed = readings.withColumn("window_start", utc.floor_to("ts", WINDOW))

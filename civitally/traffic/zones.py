@@ -20,10 +20,18 @@ def sensor_zones(intersections: DataFrame) -> DataFrame:
     return intersections.select("sensor_id", "zone_id")
 
 
-def with_zone(rows: DataFrame, intersections: DataFrame, even: bool = False) -> DataFrame:
-    """Add the ``zone_id`` of each row's ``sensor_id``; ``even`` says that no sensor can be hot."""
+def with_zone(
+    rows: DataFrame, intersections: DataFrame, even: bool = False, history: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``zone_id`` of each row's ``sensor_id``.
+
+    ``even`` says that no sensor can be hot; for a stream, past rows in ``history`` tell which are.
+    """
     zones = sensor_zones(intersections)
-    matched = rows.join(zones, "sensor_id", "left") if even else lookup(rows, zones, ["sensor_id"])
+    if even:
+        matched = rows.join(zones, "sensor_id", "left")
+    else:
+        matched = lookup(rows, zones, ["sensor_id"], history=history)
     return matched.withColumn("zone_id", zone_or_unknown(F.col("zone_id")))
 
 

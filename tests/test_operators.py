@@ -121,6 +121,31 @@ def test_only_hot_keys_are_split(spark, skewed):
     assert split.facts.join(copies, split.join_key).count() == matches
 
 
+def test_a_stream_copies_only_the_keys_that_were_hot(spark, tmp_path, as_if_large):
+    source, sink = str(tmp_path / "source"), str(tmp_path / "sink")
+    sensor = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000).alias("sensor")
+    spark.range(30_000, numPartitions=8).select("id", sensor).write.parquet(source)
+    history = spark.read.parquet(source)
+    register = spark.range(4_000).select(F.col("id").alias("sensor"), (-F.col("id")).alias("zone"))
+    stream = spark.readStream.schema(history.schema).parquet(source)
+    joined = lookup(stream, register, ["sensor"], history=history)
+    writer = joined.writeStream.trigger(availableNow=True)
+    query = writer.start(sink, "parquet", checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert_same_rows(spark.read.parquet(sink), history.join(register, "sensor", "left"))
+
+    steps = [query._jsq.streamingQuery().lastExecution().executedPlan()]
+    for step in steps:
+        if "AdaptiveSparkPlan" in step.nodeName():
+            steps.append(step.executedPlan())
+        elif "QueryStage" in step.nodeName():
+            steps.append(step.plan())
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+    (copying,) = [step for step in steps if step.nodeName() == "Generate"]
+    # A third of the rows is three of the eight tasks' shares.
+    assert copying.metrics().apply("numOutputRows").value() == 4_000 + 2
+
+
 def test_timeline_finds_the_latest_entry_across_gaps_and_bursts(spark, any_size):
     generator = random.Random(4)
     far = [datetime(year, 1, 1, tzinfo=timezone.utc) for year in (1950, 9000)]
