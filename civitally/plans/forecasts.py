@@ -10,6 +10,7 @@ from civitally.forecasting.features import FORECASTS, LAGS, TARGETS, held_out, t
 from civitally.forecasting.forest import Forests
 from civitally.forecasting.hybrid import Hybrid
 from civitally.forecasting.service import Forecaster, archive_features
+from civitally.operators.sizing import sorting_tasks
 from civitally.sources.exports import export_json
 from civitally.sources.scratch import materialize, output_folder
 from civitally.traffic.city import City
@@ -18,8 +19,10 @@ from civitally.traffic.windows import WINDOW_KEY
 
 def forecast_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's index with its recent history and its values 15 and 30 minutes later."""
-    series = City(spark, data_dir).indexed_windows().filter(F.isnotnull("congestion_index"))
-    lagged = features.with_series_features(series)
+    city = City(spark, data_dir)
+    series = city.indexed_windows().filter(F.isnotnull("congestion_index"))
+    by_zone = series.repartition(sorting_tasks(city.archive), "zone_id")
+    lagged = features.with_series_features(by_zone)
     return lagged.select(*WINDOW_KEY, "congestion_index", *LAGS, *TARGETS.values())
 
 
@@ -27,7 +30,7 @@ def forecast_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's season, same-hour history, weather and special events."""
     city = City(spark, data_dir)
     surroundings = features.Surroundings.of(city.weather_reports, city.incident_reports)
-    surrounded = surroundings.attach(city.indexed_windows())
+    surrounded = surroundings.attach(city.indexed_windows(), sorting_tasks(city.archive))
     season = ["iso_weekday", "month_of_year", "hour_sin", "hour_cos"]
     return features.with_usual_levels(surrounded).select(
         *WINDOW_KEY, *season, "usual_speed", "temp_c", "rain_mm", "special_event"

@@ -4,6 +4,7 @@ import importlib.util
 import json
 import math
 import os
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
@@ -12,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -151,6 +153,12 @@ def rows(df: DataFrame):
     return [tuple(record.values()) for record in records(df)]
 
 
+def largest_partition(df: DataFrame):
+    """The most rows that one task yields. Every column is computed, as for a write."""
+    placed = records(df.withColumn("task", F.spark_partition_id()))
+    return max(Counter(record["task"] for record in placed).values())
+
+
 def assert_same_rows(actual, expected):
     """Equal rows in any order, up to floating-point noise. Either side may be a frame."""
     actual, expected = (sorted(_tuples(side), key=_sort_key) for side in (actual, expected))
