@@ -64,6 +64,7 @@ def test_features_are_the_same_in_smaller_tasks(spark, many_zones, monkeypatch,
     "job",
     [
         forecasts.congestion_forecast_backtest,
+        forecasts.congestion_forecast_forest,
     ],
 )
 def test_the_archive_is_sorted_in_small_tasks(spark, many_zones, task_sizes_of, job):
