@@ -2,7 +2,7 @@
 
 import pytest
 
-from civitally.forecasting import features
+from civitally.forecasting import arima, features
 from civitally.operators import sizing
 from civitally.plans import forecasts
 from tests.support import (
@@ -71,3 +71,9 @@ def test_the_archive_is_sorted_in_small_tasks(spark, many_zones, task_sizes_of,
     sizes = task_sizes_of(features, "with_usual_levels")
     assert not job(spark, many_zones).isEmpty()
     assert max(sizes) <= 3 * ROWS_PER_TASK
+
+
+def test_the_hybrid_sorts_features_and_changes_in_small_tasks(spark, many_zones, task_sizes_of):
+    steps = [task_sizes_of(features, "with_usual_levels"), task_sizes_of(arima, "with_changes")]
+    assert forecasts.congestion_forecast_hybrid(spark, many_zones).count() == ZONES * WINDOWS
+    assert max(map(max, steps)) <= 3 * ROWS_PER_TASK
