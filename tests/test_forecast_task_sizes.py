@@ -5,6 +5,7 @@ import pytest
 from civitally.forecasting import arima, features
 from civitally.operators import sizing
 from civitally.plans import forecasts
+from civitally.streaming import predictions
 from tests.support import (
     assert_same_rows,
     at,
@@ -65,6 +66,7 @@ def test_features_are_the_same_in_smaller_tasks(spark, many_zones, monkeypatch,
     [
         forecasts.congestion_forecast_backtest,
         forecasts.congestion_forecast_forest,
+        predictions.congestion_forecast_stream,
     ],
 )
 def test_the_archive_is_sorted_in_small_tasks(spark, many_zones, task_sizes_of, job):
