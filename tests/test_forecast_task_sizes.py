@@ -67,6 +67,7 @@ def test_features_are_the_same_in_smaller_tasks(spark, many_zones, monkeypatch,
         forecasts.congestion_forecast_backtest,
         forecasts.congestion_forecast_forest,
         predictions.congestion_forecast_stream,
+        forecasts.zone_record_export,
     ],
 )
 def test_the_archive_is_sorted_in_small_tasks(spark, many_zones, task_sizes_of, job):
