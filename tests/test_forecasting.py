@@ -186,6 +186,26 @@ def test_arima_keeps_a_long_memory_also_in_a_shortened_series(spark):
             assert last.arima_30min == pytest.approx(expected, abs=1e-9)
 
 
+def test_arima_filters_every_run_in_one_pass(spark, capsys):
+    generator, coefficients = np.random.default_rng(3), {"a": (0.5, -0.9), "b": (-0.3, 0.6)}
+    table, expected = [], []
+    for zone, (ar, ma) in coefficients.items():
+        for first, length in [(0, 17), (18, 1), (20, 9)]:
+            levels = generator.normal(size=length)
+            for step, level in enumerate(levels):
+                window = (zone, at(5 * (first + step)))
+                table.append((*window, level))
+                expected.append((*window, arima_by_hand(levels[: step + 1], ar, ma, steps=3)))
+    fitted = [(zone, *values, 1) for zone, values in coefficients.items()]
+    models = from_rows(spark, fitted, "zone_id string, ar double, ma double, changes bigint")
+    changes = arima.with_changes(from_rows(spark, table[::-1], SERIES))
+    predicted = arima.with_arima_forecasts(changes, models).select(*WINDOW_KEY, "arima_15min")
+    predicted.explain()
+    assert capsys.readouterr().out.count("Window [") <= 2
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert_same_rows(materialize(predicted), expected)
+
+
 def test_forests_do_not_depend_on_the_shuffle_width_or_the_files(spark, quiet_city):
     one = archive_features(City(spark, quiet_city)).dropna(subset=["target_30"]).limit(1)
     n, noise = F.col("n"), F.hash("n") % 1_000 / 1_000
