@@ -54,6 +54,22 @@ def classification_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
+def roc_areas(scored: DataFrame, group: list[str]) -> DataFrame:
+    """The exact ``auc`` of ``probability`` against ``label`` within each group.
+
+    As with MLlib's evaluator, it is 0 without positives and 1 without negatives.
+    """
+    histogram = scored.groupBy(*group, "probability").agg(
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.count_if(F.col("label") == 0).alias("negatives"),
+    )
+    ranked = with_running_total(histogram, group, "probability", "negatives")
+    in_order = F.sum(F.col("positives") * (F.col("running") - F.col("negatives") / 2))
+    positives, negatives = F.sum("positives").cast("double"), F.sum("negatives")
+    area = F.coalesce(F.try_divide(in_order, positives * negatives), F.signum(positives))
+    return ranked.groupBy(*group).agg(area.alias("auc"))
+
+
 def error_measures(error: Column) -> list[Column]:
     """The aggregates ``rmse`` and ``mae``."""
     return [F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae")]

@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass, replace
 from itertools import product
+from statistics import fmean
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civitally.learning.metrics import classification_metrics
+from civitally.learning.metrics import classification_metrics, roc_areas
 from civitally.learning.models import (
     CHURN_LOGISTIC,
     CHURN_TREE,
@@ -19,9 +20,14 @@ from civitally.learning.models import (
     prepared,
 )
 from civitally.learning.split import fold_of, held_out_rows
+from civitally.operators.rows import union_all
+from civitally.session import cached, map_concurrently
+from civitally.sources.scratch import scratch_scope
 from civitally.sources.tables import from_rows
 
 FOLDS = 3
+# An iteration of the logistic regression over fewer rows than this is not worth a task.
+_LINEAR_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -71,29 +77,40 @@ class Search:
         # logistic regression standardises again by the rows it is given.
         fold = fold_of(F.col(self.recipe.task.key), FOLDS).alias("fold")
         rows = self.recipe.rows_of(training).select("features", "label", fold)
-        if rows.select("fold").distinct().count() == FOLDS:
-            validated = self._validator().fit(rows)
-            scores = dict(zip(self.settings(), map(float, validated.avgMetrics)))
-            pipeline = PipelineModel([*training.scaling.stages, validated.bestModel])
-        else:
-            first = self.recipe.settings | dict(zip(self.grid, self.settings()[0]))
-            scores, pipeline = {}, replace(self.recipe, settings=first).fit_on(training).pipeline
+        has_all_folds = rows.select("fold").distinct().count() == FOLDS
+        scores = self._mean_areas(rows, training.size) if has_all_folds else {}
         best = max(self.settings(), key=lambda values: scores.get(values, 0))
-        model = Model(f"{self.recipe.name}_tuned", self.recipe.task, pipeline)
+        model = replace(self._recipe_for(best).fit_on(training), name=f"{self.recipe.name}_tuned")
         return Outcome(self, best, model, scores)
 
-    def _validator(self) -> CrossValidator:
-        estimator = self.recipe.estimator()
-        parameters = [estimator.getParam(name) for name in self.grid]
-        return CrossValidator(
-            estimator=estimator,
-            estimatorParamMaps=[dict(zip(parameters, values)) for values in self.settings()],
-            # A tree's raw prediction is a row count, which would rank large leaves first.
-            evaluator=BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0),
-            numFolds=FOLDS,
-            foldCol="fold",
-            parallelism=len(self.settings()),
-        )
+    def _recipe_for(self, values: tuple) -> Recipe:
+        return replace(self.recipe, settings=self.recipe.settings | dict(zip(self.grid, values)))
+
+    def _mean_areas(self, rows: DataFrame, size: int) -> dict[tuple, float]:
+        """Each setting's mean over the folds. One aggregation ranks the scores of all models."""
+        scored = union_all(self._scored_fold(rows, size, fold) for fold in range(FOLDS))
+        with scratch_scope(rows.sparkSession):
+            areas = roc_areas(scored, ["setting", "fold"]).collect()
+        return {
+            values: fmean(area.auc for area in areas if area.setting == place)
+            for place, values in enumerate(self.settings())
+        }
+
+    def _scored_fold(self, rows: DataFrame, size: int, fold: int) -> DataFrame:
+        """A fold's rows with their ``probability`` by each ``setting``, fitted on the others."""
+        with cached(rows.filter(F.col("fold") != fold)) as others:
+            # A tree depends on the layout of its rows; the logistic regression does not.
+            if self.recipe.algorithm is LogisticRegression:
+                others = others.coalesce(size // _LINEAR_ROWS_PER_TASK + 1)
+            estimators = [self._recipe_for(values).estimator() for values in self.settings()]
+            models = map_concurrently(rows.sparkSession, lambda each: each.fit(others), estimators)
+        scored = rows.filter(F.col("fold") == fold)
+        names = [f"probability_{place}" for place in range(len(models))]
+        for name, model in zip(names, models):
+            model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(name)
+            scored = model.transform(scored)
+        shares = F.array(*[vector_to_array(F.col(name))[1] for name in names])
+        return scored.select("fold", "label", F.posexplode(shares).alias("setting", "probability"))
 
 
 LOGISTIC_SEARCH = Search(

@@ -1,20 +1,23 @@
 """The churn and house models against exact solutions, and their metrics against definitions."""
 
 import math
+from dataclasses import replace
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.linalg import SparseVector
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from civitally.learning import encoding
-from civitally.learning.metrics import classification_metrics, regression_metrics
-from civitally.learning.models import CHURN_LOGISTIC, CHURN_TREE, HOUSE_LINEAR, HOUSE_TREE
+from civitally.learning import encoding, tuning
+from civitally.learning.metrics import classification_metrics, regression_metrics, roc_areas
+from civitally.learning.models import CHURN_LOGISTIC, CHURN_TREE, HOUSE_LINEAR, HOUSE_TREE, prepared
 from civitally.learning.split import fold_of
 from civitally.learning.tasks import CHURN, HOUSES
 from civitally.plans import modelling
@@ -201,6 +204,45 @@ def test_logistic_grid_scores_match_cross_validation_in_numpy(spark, tiny_data):
         )
 
 
+def test_areas_of_many_groups_at_once_equal_those_of_the_evaluator(spark, as_if_large):
+    generator = np.random.default_rng(4)
+    shares = generator.random(300)
+    labels = (generator.random(300) < shares).astype(float)
+    groups = {
+        "distinct": (labels, shares),
+        "tied": (labels, shares.round(1)),
+        "constant": (labels, np.full(300, 0.3)),
+        "no_positives": (np.zeros(300), shares),
+        "no_negatives": (np.ones(300), shares),
+    }
+    table = [(name, *pair) for name, columns in groups.items() for pair in zip(*columns)]
+    scored = from_rows(spark, table, "name string, label double, probability double")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+    expected = [(x, evaluator.evaluate(scored.filter(F.col("name") == x))) for x in groups]
+    assert_same_rows(roc_areas(scored, ["name"]), expected)
+
+
+def test_a_search_ranks_once_and_scores_as_the_cross_validator(spark, monkeypatch):
+    features = {name: F.hash("id", F.lit(name)) % 50 for name in CHURN.features}
+    churn = (F.col("eta") + F.hash("id") % 60 > 0).cast("long")
+    customers = spark.range(900).withColumns(features).withColumn("churn", churn)
+    search = replace(tuning.TREE_SEARCH, grid={"maxDepth": (2, 4)})
+    ranking = Mock(wraps=roc_areas)
+    monkeypatch.setattr(tuning, "roc_areas", ranking)
+    tree = CHURN_TREE.estimator()
+    validator = CrossValidator(
+        estimator=tree,
+        estimatorParamMaps=[{tree.maxDepth: depth} for (depth,) in search.settings()],
+        evaluator=BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0),
+        foldCol="fold",
+    )
+    with prepared(CHURN, CHURN.examples(customers.withColumnRenamed("id", CHURN.key))) as training:
+        scores = search.run_on(training).scores
+        folded = CHURN_TREE.rows_of(training).withColumn("fold", fold_of(F.col(CHURN.key), 3))
+        assert list(scores.values()) == pytest.approx(validator.fit(folded).avgMetrics, abs=1e-12)
+    ranking.assert_called_once()
+
+
 def test_best_model_of_both_grids_is_saved_and_scores_everyone(spark, folder, output):
     # Only the middle ages leave, which a tree can learn and a logistic regression cannot.
     labelled = [(n, 20 + n % 29, 1_000, 1, 1, 1, 1, int(8 <= n % 29 < 20)) for n in range(600)]
