@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     at,
     intersection,
+    largest_partition,
     message,
     query,
     reading,
@@ -120,6 +122,25 @@ def test_new_weather_is_picked_up_without_a_restart(spark, folder, output, monke
     assert dict(rows(enriched.select("ts", "report_id"))) == {at(1): 1, at(16): 2}
 
 
+def test_a_backlog_of_readings_is_filed_in_small_tasks(spark, folder, output, monkeypatch):
+    folder.add("weather_reports", [(1, at(), 5.0, 0.0)])
+    folder.add("sensor_readings", [reading("a", at(minute), 10.0) for minute in range(2_000)])
+    (file,) = Path(folder.path, "sensor_readings.parquet").iterdir()
+    pq.write_table(pq.read_table(file), file, row_group_size=100)
+    append_batch, sizes = StoredTable.append_batch, []
+
+    def measure_then_append(table, batch, batch_id):
+        sizes.append(largest_partition(batch))
+        append_batch(table, batch, batch_id)
+
+    monkeypatch.setattr(StoredTable, "append_batch", measure_then_append)
+    monkeypatch.setattr(feeds, "SORTED_SPLIT_BYTES", file.stat().st_size // 10)
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert feeds.readings_with_weather_stream(spark, folder.path, output).count() == 2_000
+    assert max(sizes) <= 400
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
 def test_integer_summary_follows_arriving_text_files(spark, folder, output):
     Path(folder.path, "integer_lines").mkdir(parents=True)
     assert rows(files.integer_summary_stream(spark, folder.path, output)) == [(0, 0, None, None, 0)]
