@@ -9,7 +9,7 @@ from civitally.forecasting.autoregression import fit_autoregression
 from civitally.forecasting.features import FORECASTS, LAGS, TARGETS, held_out, training_cut
 from civitally.forecasting.forest import Forests
 from civitally.forecasting.hybrid import Hybrid
-from civitally.forecasting.service import Forecaster, archive_features
+from civitally.forecasting.service import Forecaster, archive_features, stored_features
 from civitally.operators.sizing import sorting_tasks
 from civitally.sources.exports import export_json
 from civitally.sources.scratch import materialize, output_folder
@@ -50,7 +50,7 @@ def congestion_forecast_forest(
 ) -> DataFrame:
     """Train and save forests on history, weather, events and season; forecast the last week."""
     city = City(spark, data_dir)
-    cut, archived = training_cut(city.now), materialize(archive_features(city))
+    cut, archived = training_cut(city.now), stored_features(city)
     forecaster = Forecaster.fit_forests(archived, cut)
     forecaster.save(output_folder(spark, output_dir))
     series = held_out(archived, cut).filter(F.isnotnull("congestion_index"))
@@ -65,7 +65,7 @@ def congestion_forecast_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     city = City(spark, data_dir)
     cut = training_cut(city.now)
-    hybrid, linear = Hybrid.fit(materialize(archive_features(city)), cut)
+    hybrid, linear = Hybrid.fit(stored_features(city), cut)
     forecasts = [*ARIMA_FORECASTS.values(), *FORECASTS.values()]
     predicted = hybrid.predict(held_out(linear, cut))
     return predicted.select(*WINDOW_KEY, "congestion_index", *forecasts, "ar", "ma", "changes")
@@ -74,7 +74,7 @@ def congestion_forecast_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 def congestion_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the forecasts on the last week with simply repeating the current index."""
     city = City(spark, data_dir)
-    cut, archived = training_cut(city.now), materialize(archive_features(city))
+    cut, archived = training_cut(city.now), stored_features(city)
     tested = reports.tested_windows(archived, cut).withColumns(fit_autoregression(archived, cut))
     tested = tested.withColumnsRenamed(reports.named_after("autoregression"))
     tested = Forests.fit(archived, cut).predict(tested)

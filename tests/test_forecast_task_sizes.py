@@ -2,10 +2,12 @@
 
 import pytest
 
-from civitally.forecasting import arima, features
+from civitally.forecasting import arima, features, service
 from civitally.operators import sizing
 from civitally.plans import forecasts
+from civitally.session import configured, shuffle_partitions, size_setting
 from civitally.streaming import predictions
+from civitally.traffic import city
 from tests.support import (
     assert_same_rows,
     at,
@@ -50,6 +52,13 @@ def task_sizes_of(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def outgrown_shuffle(spark, as_if_large):
+    """A session with far too few shuffle partitions for the archive."""
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.mark.parametrize(
     "job", [forecasts.forecast_lag_features, forecasts.forecast_context_features]
 )
@@ -80,3 +89,49 @@ def test_the_hybrid_sorts_features_and_changes_in_small_tasks(spark, many_zones,
     steps = [task_sizes_of(features, "with_usual_levels"), task_sizes_of(arima, "with_changes")]
     assert forecasts.congestion_forecast_hybrid(spark, many_zones).count() == ZONES * WINDOWS
     assert max(map(max, steps)) <= 3 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(
+    ("job", "result_rows"),
+    [
+        (forecasts.congestion_forecast_forest, ZONES * WINDOWS),
+        (forecasts.congestion_forecast_hybrid, ZONES * WINDOWS),
+    ],
+)
+def test_the_archive_is_summarized_and_joined_in_small_tasks(
+    spark, many_zones, outgrown_shuffle, task_sizes_of, job, result_rows
+):
+    steps = [task_sizes_of(city, "zone_windows"), task_sizes_of(city, "with_congestion_index")]
+    assert job(spark, many_zones).count() == result_rows
+    assert max(map(max, steps)) <= 3 * ROWS_PER_TASK
+
+
+def test_the_archive_is_read_in_small_splits(spark, many_zones, folder, task_sizes_of, monkeypatch):
+    for _ in range(3 * spark.sparkContext.defaultParallelism):
+        folder.add("sensor_readings", [reading("s0", at(), 30.0)] * ZONES * WINDOWS)
+    monkeypatch.setattr(sizing, "GROUPED_BYTES_PER_TASK", 2**20)
+    sizes = task_sizes_of(city, "usable_readings")
+    service.stored_features(city.City(spark, many_zones))
+    assert sizes == [ZONES * WINDOWS]
+
+
+def test_stored_features_are_the_same_in_smaller_tasks(spark, many_zones, any_size, monkeypatch):
+    expected = rows(service.archive_features(city.City(spark, many_zones)))
+    monkeypatch.setattr(sizing, "SORTED_ROWS_PER_TASK", ROWS_PER_TASK)
+    stored = service.stored_features(city.City(spark, many_zones))
+    assert stored.sparkSession is spark
+    assert_same_rows(stored, expected)
+
+
+def test_a_sized_session_keeps_stricter_settings_and_leaves_the_callers_alone(spark):
+    splits = "spark.sql.files.maxPartitionBytes"
+    merged = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    own = {splits: "1m", "spark.sql.shuffle.partitions": "50", "spark.sql.session.timeZone": "CET"}
+    with configured(spark, own):
+        before = spark.conf.getAll
+        sized = sizing.session_sized_for(spark.range(10))
+        assert spark.conf.getAll == before
+    assert size_setting(sized, splits) == 2**20
+    assert size_setting(sized, merged) == sizing.GROUPED_BYTES_PER_TASK
+    assert shuffle_partitions(sized) == 50
+    assert sized.conf.get("spark.sql.session.timeZone") == "CET"
