@@ -9,7 +9,7 @@ from civitally.forecasting.autoregression import fit_autoregression
 from civitally.forecasting.features import FORECASTS, LAGS, TARGETS, held_out, training_cut
 from civitally.forecasting.forest import Forests
 from civitally.forecasting.hybrid import Hybrid
-from civitally.forecasting.service import Forecaster, archive_features, stored_features
+from civitally.forecasting.service import Forecaster, stored_features
 from civitally.operators.sizing import sorting_tasks
 from civitally.sources.exports import export_json
 from civitally.sources.scratch import materialize, output_folder
@@ -90,7 +90,7 @@ def zone_record_export(
     The forests are trained first, unless ``use_saved`` asks for those in ``output_dir``.
     """
     city, folder = City(spark, data_dir), output_folder(spark, output_dir)
-    cut, archived = training_cut(city.now), materialize(archive_features(city))
+    cut, archived = training_cut(city.now), stored_features(city)
     forests = Forests.load(spark, folder) if use_saved else Forests.fit(archived, cut)
     unseen = {
         name: F.when(F.col("window_start") >= cut, F.col(name)) for name in FORECASTS.values()

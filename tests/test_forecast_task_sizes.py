@@ -97,6 +97,7 @@ def test_the_hybrid_sorts_features_and_changes_in_small_tasks(spark, many_zones,
         (forecasts.congestion_forecast_forest, ZONES * WINDOWS),
         (forecasts.congestion_forecast_hybrid, ZONES * WINDOWS),
         (predictions.congestion_forecast_stream, 1),
+        (forecasts.zone_record_export, ZONES * WINDOWS),
     ],
 )
 def test_the_archive_is_summarized_and_joined_in_small_tasks(
